@@ -36,13 +36,11 @@ MISSING_TOKENS = (
 )
 
 _NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_PLAIN_INTEGER = r"^-?[0-9]{1,18}\z"
 
 
-def present(cell: str, value: str | None = None) -> Column:
-    """Null if the cell is one of the missing-value tokens, else ``value`` or the cell itself."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"if({cell} IN ({tokens}), NULL, {value or cell})")
+def present(cell: str) -> Column:
+    """The cell, or null if it is one of the missing-value tokens."""
+    return F.expr(f"if({cell} IN {MISSING_TOKENS}, NULL, {cell})")
 
 
 def to_number(text: str) -> Column:
@@ -56,13 +54,15 @@ def to_integer(text: str) -> Column:
     The digits are cut as text. A double would corrupt 18-digit ids, and a decimal would carry a
     long run of nines up to the next integer.
     """
-    width = f"cast(greatest(0, least(20, {_whole_digits(text)})) AS int)"
-    sign = f"if(startswith(ltrim({text}), '-'), '-0', '0')"
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({text} AS bigint)
-             WHEN {_is_number(text)}
-             THEN try_cast(concat({sign}, rpad({_digits(text)}, {width}, '0')) AS bigint)
-        END""")
+    return F.expr(_integer(text))
+
+
+def to_integers(*texts: str) -> Column:
+    """``to_integer`` of several columns, as an array.
+
+    Written out per column, the generated code outgrows what the JVM compiles and runs 3x slower.
+    """
+    return F.expr(f"transform(array({', '.join(texts)}), text -> {_integer('text')})")
 
 
 def to_int32(text: str) -> Column:
@@ -74,7 +74,7 @@ def has_fraction(text: str) -> Column:
     """Whether the text is a number that ``to_integer`` would change."""
     needed = f"length(rtrim('0', {_digits(text)}))"
     return F.expr(f"""
-        {text} NOT RLIKE r'{_PLAIN_INTEGER}' AND {_is_number(text)}
+        NOT {_is_plain_integer(text)} AND {_is_number(text)}
         AND {needed} > greatest(0, {_whole_digits(text)})""")
 
 
@@ -93,6 +93,20 @@ def zero_if_missing(number: str) -> Column:
     return F.expr(f"coalesce(nanvl({number}, NULL), 0)")
 
 
+def _integer(text: str) -> str:
+    width = f"cast(greatest(0, least(20, {_whole_digits(text)})) AS int)"
+    sign = f"if(startswith(ltrim({text}), '-'), '-0', '0')"
+    return f"""
+        CASE WHEN {_is_plain_integer(text)} THEN try_cast({text} AS bigint)
+             WHEN {_is_number(text)}
+             THEN try_cast(concat({sign}, rpad({_digits(text)}, {width}, '0')) AS bigint)
+        END"""
+
+
+def _is_plain_integer(text: str) -> str:
+    return rf"({text} RLIKE r'^-?[0-9]{{1,18}}\z')"
+
+
 def _is_number(text: str) -> str:
     return f"({text} RLIKE r'{_NUMBER}' AND abs(try_cast({text} AS double)) < double('inf'))"
 

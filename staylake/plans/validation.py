@@ -8,26 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.casts import has_fraction, to_int32, to_integer, to_number, to_text
+from staylake.functions.casts import has_fraction, to_integer, to_integers, to_number, to_text
 from staylake.functions.predicates import first_failing
 from staylake.operators.joins import lookup
 from staylake.operators.numbering import number_rows
 from staylake.plans.cleaning import DOCUMENT_REQUIRED, STAR_REQUIRED
-from staylake.schemas import LISTING_COLUMNS, LISTING_TYPES, LONG, TEXT
+from staylake.schemas import LISTING_COLUMNS, LISTING_TYPES, LONG
 from staylake.scratch import materialize
 from staylake.sources.csv_exports import split_exports
 
-# How each strictly checked column is read. A price is not among them: a bad one refuses nothing.
-STRICT_CASTS = {
-    **{name: to_integer for name, kind in LISTING_TYPES.items() if kind == LONG},
-    "host_id": lambda cell: to_int32(cell).cast("long"),
-    "latitude": to_number,
-    "longitude": to_number,
-    "reviews_per_month": to_number,
-}
+INTEGER_COLUMNS = tuple(name for name, kind in LISTING_TYPES.items() if kind == LONG)
+# The price is not among these, because a bad one refuses nothing.
+DOUBLE_COLUMNS = ("latitude", "longitude", "reviews_per_month")
 
 # Positions below this leave room in 64 bits for thousands of further loads.
 _MAX_POSITION = 2**50
@@ -39,13 +34,24 @@ def stage_records(exports: DataFrame) -> DataFrame:
     Beside the columns of ``split_exports`` come ``id_text``, the id as written, and
     ``document_fault`` and ``star_fault``, which name the first column that a model can't take.
     """
-    cells = split_exports(exports).selectExpr("*", *(f"{c} AS {c}_cell" for c in STRICT_CASTS))
-    typed = cells.withColumns({name: cast(name) for name, cast in STRICT_CASTS.items()})
+    checked = INTEGER_COLUMNS + DOUBLE_COLUMNS
+    read = split_exports(exports).withColumns(
+        {
+            "integers": to_integers(*INTEGER_COLUMNS),
+            **{name: to_number(name) for name in DOUBLE_COLUMNS},
+            **{f"{name}_cell": F.expr(name) for name in checked},
+        }
+    )
+    typed = read.withColumns(
+        {name: F.expr(f"integers[{place}]") for place, name in enumerate(INTEGER_COLUMNS)}
+    )
 
-    def fault(required: Sequence[str], unused: str):
-        optional = [name for name in STRICT_CASTS if name not in (*required, unused)]
+    def fault(required: Sequence[str], unused: str) -> Column:
         failures = {name: f"{name} IS NULL" for name in required}
-        failures |= {name: f"{name} IS NULL AND {name}_cell IS NOT NULL" for name in optional}
+        for name in checked:
+            failures.setdefault(name, f"{name} IS NULL AND {name}_cell IS NOT NULL")
+        failures["host_id"] = "try_cast(host_id AS int) IS NULL"
+        del failures[unused]
         return F.when(F.expr("record_no > 0"), first_failing(failures))
 
     return materialize(
@@ -131,8 +137,7 @@ def cast_audit(exports: DataFrame) -> DataFrame:
     Counts are summed per file first, so that malformed files drop out without a join.
     """
     names = ", ".join(f"'{name}'" for name in LISTING_COLUMNS)
-    numeric = tuple(name for name, kind in LISTING_TYPES.items() if kind != TEXT)
-    integer = tuple(name for name, kind in LISTING_TYPES.items() if kind == LONG)
+    integer, numeric = INTEGER_COLUMNS, (*INTEGER_COLUMNS, *DOUBLE_COLUMNS, "price")
     cells = split_exports(exports).selectExpr(
         "file_id",
         "fault",
@@ -171,7 +176,7 @@ def cast_audit(exports: DataFrame) -> DataFrame:
 
 
 def _value_verdicts(staged: DataFrame, model_fault: str) -> DataFrame:
-    def earliest(fault: str):
+    def earliest(fault: str) -> Column:
         return F.expr(f"min(struct(record_no, {fault} AS why)) FILTER (WHERE {fault} IS NOT NULL)")
 
     # The first aggregate holds numbers only, so Spark hashes the records instead of sorting them.

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join in a caller's own SQL even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more classes than the default 100, and a stream repeats them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

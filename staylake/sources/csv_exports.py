@@ -71,14 +71,13 @@ def split_exports(exports: DataFrame) -> DataFrame:
              WHEN cells IS NULL THEN 'broken quoting'
              WHEN size(cells) != width THEN concat(size(cells), ' cells instead of ', width)
         END AS fault"""
-    cells = {name: f"get(cells, places[{index}])" for index, name in enumerate(LISTING_COLUMNS)}
     return records.withColumn("cells", F.expr(_cells_of("record"))).select(
         "file_id",
         F.expr("cast(coalesce(place, 0) AS bigint) AS record_no"),
         F.expr(fault),
         *(
-            present(cell, f"""replace({cell}, '""', '"')""").alias(name)
-            for name, cell in cells.items()
+            present(f"get(cells, places[{index}])").alias(name)
+            for index, name in enumerate(LISTING_COLUMNS)
         ),
     )
 
@@ -122,9 +121,10 @@ def _with_layout(exports: DataFrame) -> DataFrame:
 
 
 def _cells_of(record: str) -> str:
-    """SQL for a record's cells without their outer quotes, or null if the quoting is broken."""
+    """SQL for a record's cells with their quoting undone, or null if the quoting is broken."""
+    inside_quotes = f"regexp_extract_all(concat({record}, ','), r'{_CELL_TEXT}', 1)"
     return f"""
         CASE WHEN NOT contains({record}, '"') THEN split({record}, ',', -1)
              WHEN {record} RLIKE r'{_WELL_QUOTED}'
-             THEN regexp_extract_all(concat({record}, ','), r'{_CELL_TEXT}', 1)
+             THEN transform({inside_quotes}, cell -> replace(cell, '""', '"'))
         END"""

@@ -23,6 +23,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        self.path = path
         self.keys = list(keys)
         self.columns = schema.names
         self.log = Table(spark, path, schema).widened(_version=LONG, _removed=BooleanType())
@@ -35,7 +36,7 @@ class KeyedTable:
         """The current rows, or only those found in ``matching``: distinct values of key columns."""
         rows = self.log.read()
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
+            rows = lookup(rows, matching, matching.columns, "left_semi", null_safe=True)
         return last_per_key(rows, self.keys, "_version").where("NOT _removed").select(*self.columns)
 
     def upsert(self, rows: DataFrame, batch: str, remove_if: str = "false") -> DataFrame:

@@ -20,14 +20,16 @@ SPARK_TYPES = {
 }
 
 
-def duckdb_over(data_dir):
-    """An in-process DuckDB with a view per table of the data folder."""
-    connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-    return connection
+def run_duckdb(statement, data_dir):
+    """A statement's columns, with Spark's type names, and its rows over a data folder."""
+    with duckdb.connect() as connection:
+        for name in TABLE_SCHEMAS:
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        result = connection.sql(statement)
+        types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def tuples(frame, *columns):
@@ -49,14 +51,6 @@ def assert_same_rows(actual, expected, ordered=False):
         assert len(ours) == len(theirs) and all(map(_same, ours, theirs)), f"{ours} != {theirs}"
 
 
-def assert_matches_sql(frame, statement, data_dir, ordered=False):
-    """The DataFrame has the columns, types and rows of the DuckDB statement."""
-    expected = duckdb_over(data_dir).sql(statement)
-    types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types)), f"{frame.dtypes} != {types}"
-    assert_same_rows(tuples(frame), expected.fetchall(), ordered)
-
-
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
