@@ -72,7 +72,7 @@ def to_int32(text: str) -> Column:
 
 def has_fraction(text: str) -> Column:
     """Whether the text is a number that ``to_integer`` would change."""
-    needed = f"length(rtrim('0', {_digits(text)}))"
+    needed = f"length(trim(TRAILING '0' FROM {_digits(text)}))"
     return F.expr(f"""
         NOT {_is_plain_integer(text)} AND {_is_number(text)}
         AND {needed} > greatest(0, {_whole_digits(text)})""")
@@ -113,7 +113,7 @@ def _is_number(text: str) -> str:
 
 def _digits(text: str) -> str:
     """The digits before any exponent, without the point and without leading zeros."""
-    return f"ltrim('0', regexp_replace({text}, '[eE].*|[^0-9]', ''))"
+    return f"trim(LEADING '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', ''))"
 
 
 def _whole_digits(text: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.operators.joins import lookup
@@ -21,14 +21,12 @@ def exact_quantiles(
     placed = counted.sum_before("_below", "count").sum_after("_above", "count").rows()
     reached = "(coalesce(_below, 0) + count)"
     total = f"({reached} + coalesce(_above, 0))"
-    return placed.groupBy(*groups).agg(
-        *(
-            F.expr(
-                f"min({value}) FILTER (WHERE {reached} * {q.denominator} >= {total} * {q.numerator})"
-            ).alias(name)
-            for name, q in quantiles.items()
-        )
-    )
+
+    def quantile(q: Fraction) -> Column:
+        far_enough = f"{reached} * {q.denominator} >= {total} * {q.numerator}"
+        return F.expr(f"min({value}) FILTER (WHERE {far_enough})")
+
+    return placed.groupBy(*groups).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
 
 
 def rank_descending(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:

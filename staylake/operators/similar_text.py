@@ -12,6 +12,7 @@ edits of each other, so linking each to the lowest connects them all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations_with_replacement, product
 
@@ -23,7 +24,7 @@ from staylake.scratch import materialize
 
 MAX_EDITS = 2
 FIRST_PARTS = 4
-SMALL_BUCKET = 12
+SMALL_BUCKET = 20
 
 # Where the slots are (parts i <= j) and whether the text has a character in each (1 or 0).
 _GUESS = ("i", "j", "fills_i", "fills_j")
@@ -37,17 +38,20 @@ def near_equal_links(texts: DataFrame) -> DataFrame:
     its block. It is read several times. An edit inserts, deletes or replaces one code point.
     Every edge is a true link; a link is left out only where others already connect its ends.
     """
-    candidates = []
-    guesses, parts = _first_guesses(texts), FIRST_PARTS
-    while True:
+    sizes = texts.groupBy("block").count()
+    large = materialize(sizes.where(f"count > {SMALL_BUCKET}").select("block"))
+    candidates = [_pairs_inside(lookup(texts, large, ["block"], "left_anti"), ["block"])]
+
+    guesses, parts = _first_guesses(lookup(texts, large, ["block"], "left_semi")), FIRST_PARTS
+    undecided = large
+    while not undecided.isEmpty():
         members = _shared_buckets(materialize(_remainders(guesses, parts)))
         crowded = members.where(f"size > {SMALL_BUCKET}")
-        candidates.append(_pairs_inside(members.where(f"size <= {SMALL_BUCKET}")))
+        candidates.append(_pairs_inside(members.where(f"size <= {SMALL_BUCKET}"), _BUCKET))
         candidates.append(crowded.where("blank = 2").selectExpr("lowest AS a", "node AS b"))
         undecided = crowded.where("blank > 2").select("node", *_GUESS)
-        if undecided.isEmpty():
-            return _verified(reduce(DataFrame.union, candidates), texts)
         guesses, parts = _halved(undecided, texts), parts * 2
+    return _verified(reduce(DataFrame.union, candidates), texts)
 
 
 def _first_guesses(texts: DataFrame) -> DataFrame:
@@ -76,13 +80,13 @@ def _remainders(guesses: DataFrame, parts: int) -> DataFrame:
     )
     # Past an empty first slot, the character in column c is the text's c-th rather than c+1-th.
     between = "if(i = j, '', substr(text, to_i + fills_i, from_j - to_i))"
-    remainder = f"xxhash64(columns, i, j, left(text, from_i), {between}, right(text, columns - to_j))"
+    remains = f"left(text, from_i), {between}, right(text, columns - to_j)"
     return (
         cut.selectExpr("*", "to_j - from_j + if(i = j, 0, to_i - from_i) AS blank")
         .where("from_i < to_i AND from_j < to_j AND blank >= 2")
         .selectExpr(
             "block",
-            f"{remainder} AS remainder",
+            f"xxhash64(columns, i, j, {remains}) AS remainder",
             "node",
             *_GUESS,
             "blank",
@@ -111,9 +115,10 @@ def _shared_buckets(remainders: DataFrame) -> DataFrame:
     return materialize(lookup(members, shared, _BUCKET, "inner"))
 
 
-def _pairs_inside(small_buckets: DataFrame) -> DataFrame:
+def _pairs_inside(small_buckets: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Candidates from buckets of at most ``SMALL_BUCKET`` texts, so under ten per member."""
     return (
-        small_buckets.groupBy(*_BUCKET)
+        small_buckets.groupBy(*bucket)
         .agg(F.sort_array(F.collect_set("node")).alias("nodes"))
         .select("nodes")
         .distinct()

@@ -70,7 +70,8 @@ def load_staged_documents(
 ) -> DocumentLoad:
     """``load_documents`` for exports that ``stage_records`` has already parsed."""
     batch = batch or new_batch_name()
-    return _append_accepted(staged, store.files.append(document_verdicts(staged), batch), store, batch)
+    verdicts = store.files.append(document_verdicts(staged), batch)
+    return _append_accepted(staged, verdicts, store, batch)
 
 
 def load_documents_once(exports: DataFrame, store: CollectionStore) -> DocumentLoad:
@@ -138,7 +139,9 @@ def quarantine_invalid(
     return store.quarantine.append(checked.where("reason IS NOT NULL"), batch)
 
 
-def restore_dump(lines: DataFrame, store: CollectionStore, batch: str | None = None) -> DocumentLoad:
+def restore_dump(
+    lines: DataFrame, store: CollectionStore, batch: str | None = None
+) -> DocumentLoad:
     """Load a JSON Lines dump without filling anything in; corrupt lines are set aside unchanged."""
     parsed = parse_lines(lines, DOCUMENT)
     parsed = materialize(parsed.withColumn("body", F.expr("if(readable, NULL, body)")))

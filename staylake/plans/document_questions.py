@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.predicates import above
 from staylake.operators.nesting import flatten, project
+from staylake.plans import tallies
 from staylake.schemas import DOCUMENT
 
 PREMIUM_PRICE = 300
@@ -25,21 +26,19 @@ _REVIEWS = "review.number_of_reviews"
 
 def popular_neighbourhoods(documents: DataFrame, min_price: float = PREMIUM_PRICE) -> DataFrame:
     """Listings above a price, counted per neighbourhood name and minimum stay, largest first."""
-    return (
-        documents.where(above("price", min_price))
-        .groupBy("location.neighbourhood", "minimum_nights")
-        .agg(F.count("*").alias("total_listings"), F.avg("price").alias("avg_price"))
-        .orderBy(F.desc("total_listings"), "neighbourhood", "minimum_nights")
-    )
+    groups = tallies.per_neighbourhood(premium_listings(documents, min_price))
+    return groups.orderBy(F.desc("total_listings"), "neighbourhood", "minimum_nights")
+
+
+def premium_listings(documents: DataFrame, min_price: float = PREMIUM_PRICE) -> DataFrame:
+    """Neighbourhood, minimum stay and price of the documents strictly above a price."""
+    premium = documents.where(above("price", min_price))
+    return premium.select("location.neighbourhood", "minimum_nights", "price")
 
 
 def room_types(documents: DataFrame) -> DataFrame:
     """Listings per room type, commonest first."""
-    return (
-        documents.groupBy("room_type")
-        .agg(F.count("*").alias("total_bookings"))
-        .orderBy(F.desc("total_bookings"), "room_type")
-    )
+    return tallies.per_room_type(documents).orderBy(F.desc("total_bookings"), "room_type")
 
 
 def most_reviewed(documents: DataFrame) -> DataFrame:
@@ -70,11 +69,8 @@ def find_stays(documents: DataFrame, neighbourhood: str, nights: tuple[int, int]
 
 def active_hosts(documents: DataFrame) -> DataFrame:
     """Host names by their number of documents. Documents have no host id, so namesakes merge."""
-    return (
-        documents.groupBy("host.host_name")
-        .agg(F.count("*").alias("calculated_host_listings_count"))
-        .orderBy(F.desc("calculated_host_listings_count"), "host_name")
-    )
+    names = tallies.per_host_name(documents)
+    return names.orderBy(F.desc("calculated_host_listings_count"), "host_name")
 
 
 def _first_by_reviews(documents: DataFrame, order: Column) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.casts import to_number
+from staylake.functions.casts import to_number, to_text
 from staylake.operators.sequences import Sequences
+from staylake.plans.document_questions import PREMIUM_PRICE
 from staylake.sources.table import Table
 
 TRACKED = ("host_id", "room_type", "price", "minimum_nights", "availability_365")
@@ -47,3 +51,32 @@ def write_history(records: DataFrame, path: str) -> DataFrame:
     """Rebuild the history table at ``path`` from all records and return it."""
     history = listing_history(records)
     return Table(records.sparkSession, path, history.schema).replace(history)
+
+
+def market_as_of(history: DataFrame, days: Sequence[date], min_price: float) -> DataFrame:
+    """Per room type, the listings as they stood when each of the given days began.
+
+    Counts all listings known by then, those with open days and those above a price.
+    """
+    starts = F.array(*(F.lit(day) for day in sorted(set(days)))).cast("array<date>")
+    midnight = "cast(as_of AS timestamp_ntz)"
+    return (
+        history.withColumn("as_of", F.explode(starts))
+        .where(f"valid_from <= {midnight} AND (valid_to IS NULL OR {midnight} < valid_to)")
+        .groupBy("as_of", to_text("room_type").alias("room_type"))
+        .agg(
+            F.expr("count(*) AS n_listings"),
+            F.expr("count_if(availability_365 > 0) AS n_available"),
+            F.count_if(F.col("price") > min_price).alias("n_premium"),
+            F.expr("avg(price) AS avg_price"),
+        )
+    )
+
+
+def weekly_market(
+    records: DataFrame, weeks: int = 13, min_price: float = PREMIUM_PRICE
+) -> DataFrame:
+    """``market_as_of`` for the day after the last capture and the same weekday of earlier weeks."""
+    last = records.selectExpr("cast(max(exported_at) AS date)").first()[0]
+    days = [last + timedelta(days=1, weeks=-week) for week in range(weeks)] if last else []
+    return market_as_of(listing_history(records), days, min_price)

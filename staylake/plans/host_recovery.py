@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,63 +17,59 @@ from staylake.sources.models import Star
 
 _COUNT = "calculated_host_listings_count"
 
-# Each clue is a set of fields on which a document can agree with a listing of the star.
+# The sets of fields on which a document can agree with a listing of the star, most telling first.
 CLUES = {
     "spot_and_title": ("latitude", "longitude", "name"),
     "name_and_spot": ("host_name", "latitude", "longitude"),
     "name_and_title": ("host_name", "city", "name"),
-    "name_neighbourhood_and_count": ("host_name", "city", "neighbourhood", _COUNT),
     "name_city_and_count": ("host_name", "city", _COUNT),
     "name_and_city": ("host_name", "city"),
     "name_and_count": ("host_name", _COUNT),
     "name": ("host_name",),
 }
 
-# Clues are rated apart by how many listings back them, and by the count that the listing states.
-_BACKING_LEVELS = 4
-_COUNT_LEVELS = 3
-_RATING = ["clue", "backing", "stated"]
+# Suggestions are rated by which clues agree, by the host's size and by the document's own count.
+_CASE = ["clues", "host_size", "stated"]
 
 
 def recover_document_hosts(
-    documents: DataFrame, star: Star, min_confidence: float = 0.6
+    documents: DataFrame, star: Star, min_confidence: float = 0.7
 ) -> DataFrame:
     """``doc_no, id, host_id, matched_by, confidence`` for every document.
 
-    A listing that the star holds under one host takes that host. For the others, a clue names a
-    host only if no second host of the star fits it, so no candidate pairs are ever listed. The
-    most reliable such clue wins, and ``confidence`` is how often it is right within the star.
-    Many hosts aren't in the star at all, so weaker clues leave a document 'unmatched'.
+    A listing that the star holds under one host takes that host. For the others, a clue suggests
+    a host only if no second host of the star fits it, so namesakes are never paired up. The same
+    clues are tried on the documents whose host is known, with their own listing left out, and
+    ``confidence`` is how often a suggestion of the same kind was right there. Many hosts aren't in
+    the star at all, so a document without a confident suggestion stays 'unmatched'.
     """
-    listings = flatten(documents).selectExpr("*", "cast(id AS string) AS accommodation_id")
     holders = star.facts.groupBy("accommodation_id").agg(
         F.expr("if(min(host_id) = max(host_id), min(host_id), NULL) AS holder")
     )
+    listings = flatten(documents).selectExpr("*", "cast(id AS string) AS accommodation_id")
     listings = materialize(lookup(listings, holders, ["accommodation_id"]))
 
-    evidence = _evidence(without_nan(star.joined("host_id", "location_id", how="left")))
-    pointers = evidence.where("hosts = 1").selectExpr(
-        "clue", "value", "one.host_id", f"least(one.listings, {_BACKING_LEVELS}) AS backing"
-    )
-    unknown = materialize(_clues(listings.where("holder IS NULL"), "doc_no"))
-    hints = lookup(unknown, pointers, ["clue", "value"], "inner")
-    # There is at most one rating per clue, backing level and count level.
-    rated = hints.join(F.broadcast(_ratings(evidence)), _RATING)
+    suggestions = materialize(_suggestions(listings, _evidence(star)))
+    rated = lookup(suggestions.where("holder IS NULL"), _ratings(suggestions), _CASE, "inner")
+    confident = rated.where(F.col("confidence") >= min_confidence)
     best = last_per_key(
-        rated.where(F.col("confidence") >= min_confidence), ["doc_no"], F.struct("confidence", "clue")
+        confident.select("doc_no", "host_id", "best_clue", "confidence"),
+        ["doc_no"],
+        F.expr("struct(confidence, -best_clue)"),
     )
+    clue = f"get(array{tuple(CLUES)}, best_clue)"
     return listings.join(best, "doc_no", "left").selectExpr(
         "doc_no",
         "id",
         "coalesce(holder, host_id) AS host_id",
-        "if(holder IS NULL, coalesce(clue, 'unmatched'), 'listing_id') AS matched_by",
+        f"if(holder IS NULL, coalesce({clue}, 'unmatched'), 'listing_id') AS matched_by",
         "if(holder IS NULL, confidence, 1D) AS confidence",
     )
 
 
 def _clues(listings: DataFrame, *keep: str) -> DataFrame:
     """One row per listing and clue for which it has every field. Case and padding don't count."""
-    texts = ("name", "host_name", "city", "neighbourhood")
+    texts = ("name", "host_name", "city")
     comparable = listings.withColumns(
         {
             **{name: F.expr(f"nullif(lower(trim({name})), '{MISSING_TEXT}')") for name in texts},
@@ -79,53 +77,52 @@ def _clues(listings: DataFrame, *keep: str) -> DataFrame:
             "latitude": F.expr("if(latitude = 0 AND longitude = 0, NULL, latitude)"),
         }
     )
-    values = ", ".join(
-        f"'{clue}', if({' OR '.join(f'{f} IS NULL' for f in fields)}, NULL, xxhash64({', '.join(fields)}))"
-        for clue, fields in CLUES.items()
-    )
-    return comparable.selectExpr(
-        *keep,
-        f"least(greatest({_COUNT}, 0), {_COUNT_LEVELS}) AS stated",
-        f"stack({len(CLUES)}, {values}) AS (clue, value)",
-    ).where("value IS NOT NULL")
-
 
-def _evidence(listings: DataFrame) -> DataFrame:
-    """Per clue value: how many hosts fit it, and ``one`` and ``other``, the lowest and highest."""
-    per_host = (
-        _clues(last_per_key(listings, ["accommodation_id", "host_id"], F.struct("*")), "host_id")
-        .groupBy("clue", "value", "host_id")
-        .agg(F.expr("count(*) AS listings"), F.expr("max(stated) AS stated"))
-    )
-    host = "struct(host_id, listings, stated)"
-    per_value = per_host.groupBy("clue", "value").agg(
-        F.expr("count(*) AS hosts"), F.expr(f"min({host}) AS one"), F.expr(f"max({host}) AS other")
-    )
-    return materialize(per_value.where("hosts <= 2"))
+    def value(fields: Sequence[str]) -> str:
+        incomplete = " OR ".join(f"{field} IS NULL" for field in fields)
+        return f"if({incomplete}, NULL, xxhash64({', '.join(fields)}))"
 
+    values = ", ".join(value(fields) for fields in CLUES.values())
+    clues = comparable.selectExpr(*keep, f"posexplode(array({values})) AS (clue, value)")
+    return clues.where("value IS NOT NULL")
 
-def _ratings(evidence: DataFrame) -> DataFrame:
-    """How often a clue names the right host for a listing of the star that is itself left out.
 
-    It is right for each listing of a sole host that has more. It is wrong for a host's only
-    listing when just one other host fits. In every other case it names nobody.
-    """
+def _evidence(star: Star) -> DataFrame:
+    """The ``hosts`` that fit each clue value, for the values that fit at most two."""
+    listings = without_nan(star.joined("host_id", "location_id", how="left"))
+    sole = "if(min(listing) = max(listing), min(listing), NULL)"
+    host = "struct(host_id, n_facts, sole_listing)"
+    return materialize(
+        _clues(listings, "host_id", "xxhash64(accommodation_id) AS listing")
+        .groupBy("clue", "value", "host_id")
+        .agg(F.expr("count(*) AS n_facts"), F.expr(f"{sole} AS sole_listing"))
+        .groupBy("clue", "value")
+        .agg(F.expr("count(*) AS n"), F.expr(f"array(min({host}), max({host})) AS ends"))
+        .where("n <= 2")
+        .selectExpr("clue", "value", "array_distinct(ends) AS hosts")
+    )
 
-    def trial(applies: str, backing: str, host: str, right: str, wrong: int) -> str:
-        fields = (
-            f"least({backing}, {_BACKING_LEVELS}) AS backing, {host}.stated AS stated, "
-            f"{right} AS hits, {wrong} AS misses"
-        )
-        return f"if({applies}, struct({fields}), NULL)"
 
-    trials = [
-        trial("hosts = 1 AND one.listings > 1", "one.listings - 1", "one", "one.listings", 0),
-        trial("hosts = 2 AND one.listings = 1", "other.listings", "one", "0L", 1),
-        trial("hosts = 2 AND other.listings = 1", "one.listings", "other", "0L", 1),
-    ]
+def _suggestions(listings: DataFrame, evidence: DataFrame) -> DataFrame:
+    """One row per document and host that some clue singles out, its own listing aside."""
+    stated = f"least(greatest({_COUNT}, 0), 3) AS stated"
+    clues = _clues(listings, "doc_no", "id", "accommodation_id", "holder", stated)
+    others = "filter(hosts, host -> NOT host.sole_listing <=> xxhash64(accommodation_id))"
     return (
-        evidence.selectExpr("clue", f"inline(array({', '.join(trials)}))")
-        .where("backing IS NOT NULL")
-        .groupBy(*_RATING)
-        .agg(F.expr("(sum(hits) + 1) / (sum(hits) + sum(misses) + 2) AS confidence"))
+        lookup(clues, evidence, ["clue", "value"], "inner")
+        .withColumn("hosts", F.expr(others))
+        .where("size(hosts) = 1")
+        .groupBy("doc_no", "id", "holder", "stated", F.expr("hosts[0].host_id AS host_id"))
+        .agg(
+            F.expr("bit_or(shiftleft(1, clue)) AS clues"),
+            F.expr("min(clue) AS best_clue"),
+            F.expr("least(2, floor(log10(max(hosts[0].n_facts)))) AS host_size"),
+        )
     )
+
+
+def _ratings(suggestions: DataFrame) -> DataFrame:
+    """The share of known listings on which each kind of suggestion is right, erring low."""
+    right = "count(DISTINCT id) FILTER (WHERE host_id = holder)"
+    tried = suggestions.where("holder IS NOT NULL").groupBy(*_CASE)
+    return materialize(tried.agg(F.expr(f"{right} / (count(DISTINCT id) + 1) AS confidence")))

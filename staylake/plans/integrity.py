@@ -48,7 +48,8 @@ def constraint_violations(star: Star, incoming: DataFrame) -> DataFrame:
             dangling.selectExpr(f"'{ORPHAN_RULES[key]}'", f"cast({key} AS string)", "count")
         )
     nulls = incoming.selectExpr(
-        "count_if(id IS NULL) AS incoming_null_id", "count_if(host_id IS NULL) AS incoming_null_host"
+        "count_if(id IS NULL) AS incoming_null_id",
+        "count_if(host_id IS NULL) AS incoming_null_host",
     ).unpivot([], None, "rule", "n_rows")
     return violations.unionByName(nulls.where("n_rows > 0"), allowMissingColumns=True)
 

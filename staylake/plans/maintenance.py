@@ -5,6 +5,7 @@ Every job writes a new version of its tables, so a failed run leaves the old one
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from staylake.functions.ordering import recency
-from staylake.functions.predicates import all_present
+from staylake.functions.predicates import all_present, has_coordinates
 from staylake.operators.dimensions import lowest_keys, without_nan
 from staylake.operators.joins import lookup, lookup_each
 from staylake.operators.nesting import flatten
-from staylake.operators.selection import last_per_key
-from staylake.plans.cleaning import DOCUMENT_REQUIRED, clean_for_tables
+from staylake.operators.selection import first_per_key
+from staylake.plans.cleaning import DOCUMENT_REQUIRED, STAR_REQUIRED, clean_for_tables
 from staylake.plans.document_load import quarantine_invalid, to_documents, with_doc_no
 from staylake.plans.star_load import finish_loads
 from staylake.schemas import COLLECTION, FACT_VALUES, LONG, TEXT
@@ -73,12 +74,9 @@ def refresh_facts(records: DataFrame, facts: Table) -> DataFrame:
     """
     usable = records.where(all_present(["id", "minimum_nights", "availability_365"]))
     values = F.struct(*FACT_VALUES)
-    latest = last_per_key(
-        clean_for_tables(usable).select("accommodation_id", recency().alias("at"), values.alias("new")),
-        ["accommodation_id"],
-        "at",
-    )
-    matched = lookup(without_nan(facts.read()), latest.drop("at"), ["accommodation_id"])
+    per_listing = clean_for_tables(usable).groupBy("accommodation_id")
+    latest = per_listing.agg(F.max_by(values, recency()).alias("new"))
+    matched = lookup(without_nan(facts.read()), latest, ["accommodation_id"])
     refreshed = matched.withColumns(
         {
             "changed": F.coalesce(F.col("new") != values, F.lit(False)),
@@ -129,12 +127,51 @@ def prune_dimensions(store: StarStore) -> DataFrame:
 
     def prune(name: str, table: Table) -> DataFrame:
         key, before = table.schema.names[0], table.read()
-        unused = materialize(before.select(key).join(facts.select(key).distinct(), key, "left_anti"))
+        used = facts.select(key).distinct()
+        unused = materialize(before.select(key).join(used, key, "left_anti"))
         table.replace(before.join(unused, key, "left_anti"))
         return unused.selectExpr(f"'{name}' AS dimension", f"{key} AS row_id")
 
+    return _for_each_dimension(store, prune)
+
+
+def repair_orphans(records: DataFrame, store: StarStore) -> DataFrame:
+    """Rebuild the dimension rows that facts refer to but that are gone, from a running export.
+
+    A key takes its values from the first complete record of a listing that holds it; for a host,
+    from that host's first. Returns ``dimension, row_id, n_facts, src_order`` for every dangling
+    key, with a null ``src_order`` where the export has no such record and the key still dangles.
+    """
+    finish_loads(store)
+    facts = store.facts.read()
+    complete = clean_for_tables(
+        records.where(all_present(["id", *STAR_REQUIRED]) & has_coordinates())
+    )
+
+    def repair(name: str, table: Table) -> DataFrame:
+        key, *values = table.schema.names
+        held = facts.groupBy(key).agg(F.count("*").alias("n_facts"))
+        dangling = materialize(held.join(table.read(), key, "left_anti"))
+        if key in complete.columns:
+            sources = lookup(complete, dangling, [key], "left_semi")
+        else:
+            holders = lookup(facts, dangling, [key], "left_semi").select("accommodation_id", key)
+            described = complete.select("accommodation_id", *values, "src_order")
+            firsts = first_per_key(described, ["accommodation_id"], "src_order")
+            sources = lookup(materialize(holders.distinct()), firsts, ["accommodation_id"], "inner")
+        rebuilt = first_per_key(sources.select(key, *values, "src_order"), [key], "src_order")
+        added = table.widened("src_order").append(rebuilt)
+        return dangling.join(added, key, "left").selectExpr(
+            f"'{name}' AS dimension", f"{key} AS row_id", "n_facts", "src_order"
+        )
+
+    return _for_each_dimension(store, repair)
+
+
+def _for_each_dimension(store: StarStore, job: Callable[[str, Table], DataFrame]) -> DataFrame:
+    """Run a job on the three dimensions side by side and gather what it reports."""
     tables = {"host": store.hosts, "location": store.locations, "reviews": store.reviews}
-    steps = (partial(prune, name, table) for name, table in tables.items())
+    steps = (partial(job, name, table) for name, table in tables.items())
     return reduce(DataFrame.union, concurrently(store.spark, *steps))
 
 

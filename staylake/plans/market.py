@@ -100,7 +100,8 @@ def review_extremes_by_city(star: Star) -> DataFrame:
     )
     tie = F.struct("number_of_reviews", "accommodation_id", "n_tied")
     ends = per_count.groupBy("city").agg(F.max(tie).alias("high"), F.min(tie).alias("low"))
-    return ends.unpivot("city", ["high", "low"], "extreme", "tie").select("city", "extreme", "tie.*")
+    extremes = ends.unpivot("city", ["high", "low"], "extreme", "tie")
+    return extremes.select("city", "extreme", "tie.*")
 
 
 def top_hosts_by_city(star: Star, k: int = 5) -> DataFrame:
@@ -111,10 +112,11 @@ def top_hosts_by_city(star: Star, k: int = 5) -> DataFrame:
         .agg(F.expr("count(DISTINCT accommodation_id) AS n_listings"))
     )
     top = top_per_group(per_host, ["city"], [F.desc("n_listings"), "host_id"], k)
-    totals = per_host.groupBy(F.col("city").alias("of")).agg(F.expr("sum(n_listings) AS in_city"))
+    totals = per_host.groupBy("city").sum("n_listings").toDF("its_city", "in_city")
     named = lookup(top, star.hosts.select("host_id", "host_name"), ["host_id"])
-    return named.join(totals, F.expr("city <=> of")).selectExpr(
-        "city", "position", "host_id", "host_name", "n_listings", "n_listings / in_city AS city_share"
+    share = "n_listings / in_city AS city_share"
+    return named.join(totals, F.expr("city <=> its_city")).selectExpr(
+        "city", "position", "host_id", "host_name", "n_listings", share
     )
 
 
@@ -138,7 +140,9 @@ def price_outliers(documents: DataFrame, fence: float = 3.0) -> DataFrame:
     priced = documents.where(is_real_price()).select(
         "doc_no", "id", "location.city", "room_type", "price"
     )
-    quartiles = exact_quantiles(priced, market, "price", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
+    quartiles = exact_quantiles(
+        priced, market, "price", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+    )
     margin = F.expr("q3 - q1") * float(fence)
     price, q1, q3 = F.col("price"), F.col("q1"), F.col("q3")
     side = F.when(price > q3 + margin, "high").when(price < q1 - margin, "low")

@@ -70,7 +70,9 @@ def documents_to_star(documents: DataFrame, store: StarStore) -> DataFrame:
         store.spark, f"{store.path}/rejected_documents", schema_of("doc_no", "id", reason=TEXT)
     ).append(checked.where("reason IS NOT NULL"))
 
-    records = clean_for_tables(checked.where("reason IS NULL").withColumnRenamed("doc_no", "src_order"))
+    records = clean_for_tables(
+        checked.where("reason IS NULL").withColumnRenamed("doc_no", "src_order")
+    )
     first_key = next_key(store.hosts.read(), "host_id")
     hosts = build_dimension(records, ["host_name"], "host_id", "src_order", first_key)
     store.accepted.append(lookup(records, hosts, ["host_name"], "inner"))

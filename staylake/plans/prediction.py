@@ -42,7 +42,9 @@ def predict_prices(documents: DataFrame) -> DataFrame:
             "terms": _terms(room="lower(trim(room_type))", stay="least(minimum_nights, 30) div 7"),
         }
     )
-    listings = materialize(described.select("doc_no", "role", "city", "neighbourhood", "terms", "label"))
+    listings = materialize(
+        described.select("doc_no", "role", "city", "neighbourhood", "terms", "label")
+    )
     featured = _with_features(listings)
     if featured is None:
         return listings.selectExpr("doc_no", "role", "cast(NULL AS double) AS predicted_price")
@@ -100,8 +102,8 @@ def _terms(**traits: str) -> Column:
 def _with_features(listings: DataFrame) -> DataFrame | None:
     """Add ``features`` over the commonest training terms; None if there are no training rows."""
     terms = listings.where("role = 'train'").selectExpr("explode(terms) AS term")
-    commonest = terms.groupBy("term").count().orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
-    vocabulary = [row.term for row in commonest.collect()]
+    ranked = terms.groupBy("term").count().orderBy(F.desc("count"), "term")
+    vocabulary = [row.term for row in ranked.take(VOCABULARY_SIZE)]
     if not vocabulary:
         return None
     return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(listings)

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.operators.selection import head
-from staylake.plans import document_questions, star_questions
+from staylake.plans import document_questions, star_questions, tallies
 from staylake.plans.document_load import load_staged_documents
 from staylake.plans.document_questions import PREMIUM_PRICE
-from staylake.plans.star_load import accept_staged, finish_loads
+from staylake.plans.star_load import load_staged_star
 from staylake.plans.validation import stage_records
 from staylake.session import concurrently
 from staylake.sources.clustered import cluster
 from staylake.sources.models import CollectionStore, Star, StarStore
-from staylake.sources.table import Table, new_batch_name
+from staylake.sources.table import Table
 
 # The sorted copies of the collection, one per question: its sort keys and the fields it holds.
 LAYOUTS = {
@@ -62,14 +62,13 @@ def document_report(store: CollectionStore, min_price: float = PREMIUM_PRICE) ->
     reviews = "review.number_of_reviews"
     reviewed = layouts["by_reviews"].where(f"{reviews} IS NOT NULL")
     bookable = layouts["by_availability"].where("availability_365 > 0")
-    popular = document_questions.popular_neighbourhoods(layouts["by_price"], min_price)
-    room_types = document_questions.room_types(layouts["by_room_type"])
-    hosts = document_questions.active_hosts(layouts["by_host_name"])
+    premium = document_questions.premium_listings(layouts["by_price"], min_price)
+    hosts = tallies.per_host_name(layouts["by_host_name"])
 
     listing, by_id = {"label": "name", "price": "price"}, ["id", "doc_no"]
     sections = [
-        _section("a", _popular_cells(popular), 1),
-        _section("b", _cells(room_types, label="room_type", amount="total_bookings"), 1),
+        _section("a", _neighbourhood_cells(premium), 1),
+        _section("b", _room_type_cells(layouts["by_room_type"]), 1),
         _section("c_high", _cells(reviewed, *by_id, **listing, amount=reviews), 1, by_id),
         _section("c_low", _cells(reviewed, *by_id, **listing, amount=reviews), 1, by_id, True),
         _section("d", _cells(bookable, *by_id, **listing, amount="availability_365"), 1, by_id),
@@ -80,7 +79,7 @@ def document_report(store: CollectionStore, min_price: float = PREMIUM_PRICE) ->
 
 def star_report(star: Star, rows: int = 5, min_price: float = PREMIUM_PRICE) -> DataFrame:
     """The first ``rows`` rows of each question's answer; question c has one per extreme."""
-    room_types = star_questions.room_types(star.facts)
+    premium = star_questions.premium_listings(star, min_price)
     reviews = _cells(star.reviews, "review_id", label="review_id", amount="number_of_reviews")
     bookable = _cells(
         star_questions.open_listings(star.facts),
@@ -90,8 +89,8 @@ def star_report(star: Star, rows: int = 5, min_price: float = PREMIUM_PRICE) ->
     )
     hosts = _cells(star.hosts, "host_id", label="host_name", amount=_HOST_COUNT)
     sections = [
-        _section("a", _popular_cells(star_questions.popular_neighbourhoods(star, min_price)), rows),
-        _section("b", _cells(room_types, label="room_type", amount="total_bookings"), rows),
+        _section("a", _neighbourhood_cells(premium), rows),
+        _section("b", _room_type_cells(star.facts), rows),
         _section("c_high", reviews, 1, ["review_id"]),
         _section("c_low", reviews, 1, ["review_id"], lowest_first=True),
         _section("d", bookable, rows),
@@ -106,30 +105,24 @@ def load_and_compare(exports: DataFrame, collection: CollectionStore, star: Star
     Each store's ``files`` table tells which exports it refused.
     """
     staged = stage_records(exports)
-
-    def load_star() -> None:
-        accept_staged(staged, star, new_batch_name())
-        finish_loads(star)
-
-    concurrently(star.spark, lambda: load_staged_documents(staged, collection), load_star)
+    concurrently(
+        star.spark,
+        partial(load_staged_documents, staged, collection),
+        partial(load_staged_star, staged, star),
+    )
     return compare_answers(collection.documents.read(), star.read())
 
 
 def compare_answers(documents: DataFrame, star: Star) -> DataFrame:
     """Each question's figures in both models, group by group, and whether they agree."""
     from_documents = _figures(
-        popular=document_questions.popular_neighbourhoods(documents),
-        room_types=document_questions.room_types(documents),
-        reviews=documents.select("review.number_of_reviews"),
         listings=documents,
-        hosts=document_questions.active_hosts(documents),
+        premium=document_questions.premium_listings(documents),
+        reviews=documents.select("review.number_of_reviews"),
+        hosts=tallies.per_host_name(documents),
     )
     from_star = _figures(
-        popular=star_questions.popular_neighbourhoods(star),
-        room_types=star_questions.room_types(star.facts),
-        reviews=star.reviews,
-        listings=star.facts,
-        hosts=star.hosts,
+        star.facts, star_questions.premium_listings(star), star.reviews, star.hosts
     )
     return (
         from_documents.withColumnRenamed("amount", "doc_value")
@@ -141,18 +134,14 @@ def compare_answers(documents: DataFrame, star: Star) -> DataFrame:
 
 
 def _figures(
-    popular: DataFrame,
-    room_types: DataFrame,
-    reviews: DataFrame,
-    listings: DataFrame,
-    hosts: DataFrame,
+    listings: DataFrame, premium: DataFrame, reviews: DataFrame, hosts: DataFrame
 ) -> DataFrame:
     """One model's figures, as amounts that add up within a question's group."""
     extremes = reviews.selectExpr("max(number_of_reviews) AS high", "min(number_of_reviews) AS low")
     bookable = listings.where("availability_365 > 0")
     parts = {
-        "a": _popular_cells(popular),
-        "b": _cells(room_types, label="room_type", amount="total_bookings"),
+        "a": _neighbourhood_cells(premium),
+        "b": _room_type_cells(listings),
         "c": _cells(extremes.unpivot([], None, "end", "n"), label="end", amount="n"),
         "d": _cells(bookable, label="'available'", amount="1"),
         "e": _cells(hosts, label="host_name", amount=_HOST_COUNT),
@@ -164,14 +153,20 @@ def _figures(
 def _cells(answer: DataFrame, *keep: str, **cells: str) -> DataFrame:
     """Bring an answer into a report's common columns; those not named are null."""
     typed = answer.selectExpr(
-        *keep, *(f"cast({cells.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in _CELL_TYPES.items())
+        *keep, *(
+            f"cast({cells.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in _CELL_TYPES.items()
+        )
     )
     return typed.withColumn("price", F.expr("nanvl(price, NULL)"))
 
 
-def _popular_cells(popular: DataFrame) -> DataFrame:
+def _room_type_cells(listings: DataFrame) -> DataFrame:
+    return _cells(tallies.per_room_type(listings), label="room_type", amount="total_bookings")
+
+
+def _neighbourhood_cells(premium: DataFrame) -> DataFrame:
     return _cells(
-        popular,
+        tallies.per_neighbourhood(premium),
         label="neighbourhood",
         minimum_nights="minimum_nights",
         amount="total_listings",

@@ -46,6 +46,13 @@ def load_star(exports: DataFrame, store: StarStore) -> str:
     return batch
 
 
+def load_staged_star(staged: DataFrame, store: StarStore) -> str:
+    """``load_star`` for exports that are already staged."""
+    batch = _accept_staged(staged, store, new_batch_name())
+    finish_loads(store)
+    return batch
+
+
 def load_records(
     records: DataFrame, store: StarStore, batch: str | None = None, reuse_keys: bool = False
 ) -> str:
@@ -70,15 +77,7 @@ def accept_exports(exports: DataFrame, store: StarStore) -> str:
     for batch in store.accepted.batch_names():
         if batch.startswith(fingerprint):
             return batch
-    return accept_staged(stage_records(exports), store, fingerprint + new_batch_name())
-
-
-def accept_staged(staged: DataFrame, store: StarStore, batch: str) -> str:
-    """Step 1 for parsed exports. Earlier loads are finished first, so their ids count as taken."""
-    finish_loads(store)
-    verdicts = store.files.append(star_verdicts(staged, store.facts.read()), batch)
-    store.accepted.append(clean_for_tables(accepted_records(staged, verdicts), "id_text"), batch)
-    return batch
+    return _accept_staged(stage_records(exports), store, fingerprint + new_batch_name())
 
 
 def triage(records: DataFrame, facts: DataFrame) -> DataFrame:
@@ -208,7 +207,9 @@ def rows_gained(store: StarStore) -> DataFrame:
     gained = facts.selectExpr(
         "'fact_accommodation' AS table_name", "accommodation_id AS row_key", "1L AS n_facts"
     )
-    tables = {"dim_host": store.hosts, "dim_location": store.locations, "dim_reviews": store.reviews}
+    tables = {
+        "dim_host": store.hosts, "dim_location": store.locations, "dim_reviews": store.reviews
+    }
     for name, table in tables.items():
         key = table.schema.names[0]
         counted = added(table).join(facts.groupBy(key).count(), key, "left")
@@ -218,6 +219,14 @@ def rows_gained(store: StarStore) -> DataFrame:
     return gained
 
 
+def _accept_staged(staged: DataFrame, store: StarStore, batch: str) -> str:
+    """Earlier loads are finished first, so their ids count as taken."""
+    finish_loads(store)
+    verdicts = store.files.append(star_verdicts(staged, store.facts.read()), batch)
+    store.accepted.append(clean_for_tables(accepted_records(staged, verdicts), "id_text"), batch)
+    return batch
+
+
 def _in_use(stored: DataFrame, records: DataFrame, values: Sequence[str]) -> DataFrame:
     """The stored rows that the records could use, so that a small batch shuffles few of them."""
     return lookup(stored, records.select(*values).distinct(), values, "left_semi", null_safe=True)

@@ -14,29 +14,28 @@ from pyspark.sql import functions as F
 from staylake.functions.predicates import above
 from staylake.operators.dimensions import without_nan
 from staylake.operators.joins import lookup
+from staylake.plans import tallies
 from staylake.plans.document_questions import PREMIUM_PRICE
 from staylake.sources.models import Star
 
 
 def popular_neighbourhoods(star: Star, min_price: float = PREMIUM_PRICE) -> DataFrame:
     """Facts above a price, counted per neighbourhood name and minimum stay, largest first."""
+    groups = tallies.per_neighbourhood(premium_listings(star, min_price))
+    return groups.orderBy(F.desc("total_listings"), "neighbourhood", "minimum_nights")
+
+
+def premium_listings(star: Star, min_price: float = PREMIUM_PRICE) -> DataFrame:
+    """Neighbourhood, minimum stay and price of the located facts strictly above a price."""
     premium = star.facts.where(above("price", min_price))
     names = star.locations.select("location_id", "neighbourhood")
-    return (
-        lookup(premium, names, ["location_id"], "inner")
-        .groupBy("neighbourhood", "minimum_nights")
-        .agg(F.count("*").alias("total_listings"), F.avg("price").alias("avg_price"))
-        .orderBy(F.desc("total_listings"), "neighbourhood", "minimum_nights")
-    )
+    located = lookup(premium, names, ["location_id"], "inner")
+    return located.select("neighbourhood", "minimum_nights", "price")
 
 
 def room_types(facts: DataFrame) -> DataFrame:
     """Facts per room type, commonest first."""
-    return (
-        facts.groupBy("room_type")
-        .agg(F.count("*").alias("total_bookings"))
-        .orderBy(F.desc("total_bookings"), "room_type")
-    )
+    return tallies.per_room_type(facts).orderBy(F.desc("total_bookings"), "room_type")
 
 
 def most_reviewed(reviews: DataFrame) -> DataFrame:
@@ -68,7 +67,9 @@ def active_hosts(hosts: DataFrame) -> DataFrame:
     return hosts.orderBy(F.desc(count), "host_id").select("host_name", count)
 
 
-def run_sql(star: Star, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def run_sql(
+    star: Star, statement: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
     """Run Spark SQL over the star, with optional ``:name`` parameters.
 
     The tables become temporary views under their stored names and under the short names

@@ -29,13 +29,18 @@ _MAX_POSITION = 2**50
 
 
 def stage_records(exports: DataFrame) -> DataFrame:
-    """Parse and type the exports once, into scratch.
+    """Parse and type the exports once, into scratch."""
+    return stage_cells(split_exports(exports))
 
-    Beside the columns of ``split_exports`` come ``id_text``, the id as written, and
-    ``document_fault`` and ``star_fault``, which name the first column that a model can't take.
+
+def stage_cells(cells: DataFrame) -> DataFrame:
+    """Type the result of ``split_exports`` or ``split_large_export``, into scratch.
+
+    Adds ``id_text``, the id as written, and ``document_fault`` and ``star_fault``, which name the
+    first column of a record that the model can't take.
     """
     checked = INTEGER_COLUMNS + DOUBLE_COLUMNS
-    read = split_exports(exports).withColumns(
+    read = cells.withColumns(
         {
             "integers": to_integers(*INTEGER_COLUMNS),
             **{name: to_number(name) for name in DOUBLE_COLUMNS},

@@ -39,7 +39,8 @@ def merge_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_HOSTS_SQL = f"""
 WITH {MERGED_HOSTS}
-SELECT host_id, host_name, {HOST_COUNT}, first_src_order IS NOT NULL AS inserted FROM merged_hosts"""
+SELECT host_id, host_name, {HOST_COUNT}, first_src_order IS NOT NULL AS inserted
+FROM merged_hosts"""
 
 
 def upsert_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def host_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOST_CONFLICTS_SQL = f"""
 WITH {HOST_RECORDS}, kept AS (
-    SELECT *, first_value(host_name) OVER w AS kept_name, first_value({HOST_COUNT}) OVER w AS kept_count
+    SELECT *, first_value(host_name) OVER w AS kept_name,
+           first_value({HOST_COUNT}) OVER w AS kept_count
     FROM host_records WINDOW w AS (PARTITION BY host_id ORDER BY src_order))
 SELECT host_id, count(*) AS n_rows, count(DISTINCT host_name) AS n_names,
        count(DISTINCT {HOST_COUNT}) AS n_counts, kept_name, kept_count,
@@ -85,7 +87,8 @@ SELECT host_id, {HOST_COUNT} AS stored_count, count(DISTINCT accommodation_id) A
        CASE WHEN stored_count IS NULL THEN 'unknown_host' WHEN n_listings = 0 THEN 'no_listings'
             WHEN stored_count = n_listings THEN 'match'
             WHEN stored_count > n_listings THEN 'stored_higher' ELSE 'stored_lower' END AS status
-FROM fact_accommodation LEFT JOIN dim_location USING (location_id) FULL JOIN dim_host USING (host_id)
+FROM fact_accommodation LEFT JOIN dim_location USING (location_id)
+FULL JOIN dim_host USING (host_id)
 GROUP BY 1, 2"""
 
 
@@ -138,7 +141,8 @@ def resolve_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 RESOLVE_STORED_KEYS_SQL = f"""
 WITH {CLEANED}
 SELECT src_order, id, location_id, review_id,
-       CASE WHEN location_id IS NULL OR review_id IS NULL THEN 'skipped' ELSE 'resolved' END AS status
+       CASE WHEN location_id IS NULL OR review_id IS NULL THEN 'skipped' ELSE 'resolved' END
+           AS status
 FROM cleaned
 LEFT JOIN (SELECT min(location_id) AS location_id, {PLACE} FROM dim_location GROUP BY ALL)
      USING ({PLACE})

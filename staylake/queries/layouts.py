@@ -43,7 +43,8 @@ def clustered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTERED_LOOKUP_SQL = f"""
-WITH {DOCS} SELECT * FROM docs WHERE neighbourhood = 'Downtown' AND minimum_nights BETWEEN 2 AND 7"""
+WITH {DOCS} SELECT * FROM docs
+WHERE neighbourhood = 'Downtown' AND minimum_nights BETWEEN 2 AND 7"""
 
 
 def available_pages(spark: SparkSession, data_dir: str) -> DataFrame:

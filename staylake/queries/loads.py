@@ -137,7 +137,8 @@ WHERE {FITS_DOCUMENTS}"""
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore a collection from its JSON Lines dump, setting corrupt lines aside."""
-    load = document_load.restore_dump(read_table(spark, data_dir, "doc_dump"), scratch_collection(spark))
+    lines = read_table(spark, data_dir, "doc_dump")
+    load = document_load.restore_dump(lines, scratch_collection(spark))
     stored = flatten(load.documents.selectExpr("line_no", "'ok' AS status", *DOCUMENT.names))
     corrupt = load.refused.selectExpr("line_no", "'corrupt' AS status")
     return stored.unionByName(corrupt, allowMissingColumns=True)
@@ -233,7 +234,8 @@ def _figures(listings: str, reviews: str, hosts: str, per_host: str) -> str:
         SELECT 'a' AS question, neighbourhood AS label, minimum_nights, count(*) AS amount
         FROM {listings} WHERE price > 300 GROUP BY neighbourhood, minimum_nights
         UNION ALL SELECT 'b', room_type, NULL, count(*) FROM {listings} GROUP BY room_type
-        UNION ALL SELECT 'c', 'high', NULL, max(number_of_reviews) FROM {reviews} HAVING count(*) > 0
+        UNION ALL SELECT 'c', 'high', NULL, max(number_of_reviews) FROM {reviews}
+        HAVING count(*) > 0
         UNION ALL SELECT 'c', 'low', NULL, min(number_of_reviews) FROM {reviews} HAVING count(*) > 0
         UNION ALL SELECT 'd', 'available', NULL, count(*) FROM {listings}
                   WHERE availability_365 > 0 HAVING count(*) > 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.plans import estimates, market
-from staylake.queries.shared_sql import DOCS, FACTS
+from staylake.queries.shared_sql import DOCS, FACTS, is_date
 from staylake.sources.catalog import read_star, read_table
 
 PRICE_THRESHOLDS = (0, 100, 200, 300, 500, 1000)
@@ -19,7 +19,8 @@ def price_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_THRESHOLD_SWEEP_SQL = f"""
 WITH {DOCS}
-SELECT min_price, neighbourhood, minimum_nights, count(*) AS total_listings, avg(price) AS avg_price,
+SELECT min_price, neighbourhood, minimum_nights, count(*) AS total_listings,
+       avg(price) AS avg_price,
        rank() OVER (PARTITION BY min_price ORDER BY count(*) DESC) AS popularity_rank
 FROM docs JOIN (SELECT unnest({list(PRICE_THRESHOLDS)})::BIGINT AS min_price) ON price > min_price
 GROUP BY min_price, neighbourhood, minimum_nights"""
@@ -68,7 +69,8 @@ WITH listed AS (
     SELECT city, accommodation_id, number_of_reviews,
            max(number_of_reviews) OVER (PARTITION BY city) AS high,
            min(number_of_reviews) OVER (PARTITION BY city) AS low
-    FROM fact_accommodation JOIN dim_location USING (location_id) JOIN dim_reviews USING (review_id))
+    FROM fact_accommodation JOIN dim_location USING (location_id)
+    JOIN dim_reviews USING (review_id))
 SELECT city, extreme, number_of_reviews, min(accommodation_id) AS accommodation_id,
        count(DISTINCT accommodation_id) AS n_tied
 FROM (SELECT *, 'high' AS extreme FROM listed WHERE number_of_reviews = high
@@ -100,9 +102,7 @@ REVIEW_RECENCY_SQL = f"""
 WITH {DOCS}
 SELECT city,
        CASE WHEN coalesce(last_review, '') = '' THEN 'none'
-            WHEN regexp_full_match(last_review, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                 AND last_review >= '0001' AND try_cast(last_review AS DATE) IS NOT NULL
-            THEN last_review[:7] ELSE 'invalid' END AS review_month,
+            WHEN {is_date("last_review")} THEN last_review[:7] ELSE 'invalid' END AS review_month,
        count(*) AS n_listings, count(*) FILTER (availability_365 > 0) AS n_available
 FROM docs GROUP BY 1, 2"""
 

@@ -63,7 +63,8 @@ def premium_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 PREMIUM_HOTSPOTS_SQL = f"""
 WITH RECURSIVE {DOCS}, nodes AS (
     SELECT *, row_number() OVER (ORDER BY cell_lat, cell_lon) AS node FROM (
-        SELECT floor(latitude * 100)::BIGINT AS cell_lat, floor(longitude * 100)::BIGINT AS cell_lon,
+        SELECT floor(latitude * 100)::BIGINT AS cell_lat,
+               floor(longitude * 100)::BIGINT AS cell_lon,
                count(*) AS n_listings
         FROM docs WHERE price > 300 AND abs(latitude) <= 90 AND abs(longitude) <= 180 GROUP BY 1, 2)
 ), links AS (

@@ -24,6 +24,12 @@ def real(value: str) -> str:
     return f"(CASE WHEN NOT isnan({value}) THEN {value} END)"
 
 
+def is_date(text: str) -> str:
+    """Whether the text is exactly a real yyyy-MM-dd date from year 1 on."""
+    shaped = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+    return f"({shaped} AND {text} >= '0001' AND try_cast({text} AS DATE) IS NOT NULL)"
+
+
 def unreadable(cell: str) -> str:
     """Whether a cell is present but no number."""
     return f"({cell} IS NOT NULL AND {number(cell)} IS NULL)"
@@ -92,7 +98,8 @@ RAW = rf"""tokens AS (
 ), cells AS MATERIALIZED (
     SELECT file_id, record_no,
            row_number() OVER (PARTITION BY file_id, record_no ORDER BY place) AS cell_no,
-           CASE WHEN written LIKE '"%' THEN replace(written[2:-2], '""', '"') ELSE written END AS text
+           CASE WHEN written LIKE '"%' THEN replace(written[2:-2], '""', '"') ELSE written END
+               AS text
     FROM lines
 ), headings AS (
     SELECT file_id, cell_no, CASE text WHEN 'accommodation_id' THEN 'id' ELSE text END AS heading
@@ -111,7 +118,9 @@ RAW = rf"""tokens AS (
 
 _INTEGERS = ", ".join(
     f"{integer(name)} AS {name}"
-    for name in ("id", "host_id", "minimum_nights", "availability_365", HOST_COUNT, "number_of_reviews")
+    for name in (
+        "id", "host_id", "minimum_nights", "availability_365", HOST_COUNT, "number_of_reviews"
+    )
 )
 
 # parsed: the records of sound files, cleaned, and whether each is bad for a model.
@@ -143,7 +152,8 @@ NEW_DOCUMENTS = """new_documents AS (
 def accepted_for_star(stored: bool) -> str:
     """claims: records of files with sound values. accepted: those of files with free ids too."""
     return f"""claims AS (
-        SELECT *, accommodation_id IN (SELECT accommodation_id FROM fact_accommodation WHERE {stored})
+        SELECT *, accommodation_id IN (SELECT accommodation_id FROM fact_accommodation
+                                       WHERE {stored})
                OR src_order > min(src_order) OVER (PARTITION BY accommodation_id) AS taken
         FROM (SELECT * FROM parsed QUALIFY NOT bool_or(bad_fact) OVER (PARTITION BY file_id))
     ), accepted AS (SELECT * FROM claims QUALIFY NOT bool_or(taken) OVER (PARTITION BY file_id))"""

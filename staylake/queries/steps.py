@@ -30,7 +30,7 @@ from staylake.queries.shared_sql import (
     number,
     real,
 )
-from staylake.schemas import DOCUMENT, HOST_VALUES, LISTING_COLUMNS, SUB_DOCUMENTS
+from staylake.schemas import DOCUMENT, HOST_VALUES, SUB_DOCUMENTS
 from staylake.scratch import scratch_folder
 from staylake.sources.catalog import read_star, read_table, scratch_collection, scratch_star
 from staylake.sources.csv_exports import write_staging
@@ -43,7 +43,8 @@ _KEYED = f"""{CLEANED}, keyed AS (
     SELECT * REPLACE (coalesce(price, 0) AS price), id::VARCHAR AS accommodation_id FROM cleaned
     LEFT JOIN (SELECT min(location_id) AS location_id, {PLACE} FROM dim_location GROUP BY ALL)
          USING ({PLACE})
-    LEFT JOIN (SELECT min(review_id) AS review_id, {REVIEW_STATISTICS} FROM dim_reviews GROUP BY ALL)
+    LEFT JOIN (SELECT min(review_id) AS review_id, {REVIEW_STATISTICS} FROM dim_reviews
+               GROUP BY ALL)
          USING ({REVIEW_STATISTICS})
     WHERE {FITS_STAR})"""
 
@@ -86,7 +87,8 @@ def cast_int32(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CAST_INT32_SQL = f"""
-WITH {RAW} SELECT file_id, record_no, host_id, {integer("host_id", "INT")} AS host_id_value FROM raw"""
+WITH {RAW} SELECT file_id, record_no, host_id, {integer("host_id", "INT")} AS host_id_value
+FROM raw"""
 
 
 def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,8 @@ def cast_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CAST_TEXT_SQL = f"""
 WITH {CLEANED}
-SELECT src_order, coalesce(id::VARCHAR, 'nan') AS id, {", ".join(cleaning.TEXT_COLUMNS)} FROM cleaned"""
+SELECT src_order, coalesce(id::VARCHAR, 'nan') AS id, {", ".join(cleaning.TEXT_COLUMNS)}
+FROM cleaned"""
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +126,8 @@ WITH {CLEANED} SELECT src_order, last_review, reviews_per_month,
 
 def clean_for_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the collection takes, cleaned by its rules."""
-    records = _records(spark, data_dir, cleaning.DOCUMENT_REQUIRED)
-    return cleaning.clean_for_documents(records).select("src_order", *LISTING_COLUMNS).drop("host_id")
+    cleaned = cleaning.clean_for_documents(_records(spark, data_dir, cleaning.DOCUMENT_REQUIRED))
+    return cleaned.drop("exported_at", "host_id")
 
 
 CLEAN_FOR_DOCUMENTS_SQL = f"""
@@ -227,7 +230,8 @@ def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRST_PER_KEY_SQL = f"""
-WITH {HOST_RECORDS} FROM host_records QUALIFY src_order = min(src_order) OVER (PARTITION BY host_id)"""
+WITH {HOST_RECORDS} FROM host_records
+QUALIFY src_order = min(src_order) OVER (PARTITION BY host_id)"""
 
 
 def merge_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +240,8 @@ def merge_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.merge_hosts(read_table(spark, data_dir, "listing_rows"), table)
 
 
-MERGE_INSERT_MISSING_SQL = f"WITH {MERGED_HOSTS} FROM merged_hosts WHERE first_src_order IS NOT NULL"
+MERGE_INSERT_MISSING_SQL = f"""
+WITH {MERGED_HOSTS} FROM merged_hosts WHERE first_src_order IS NOT NULL"""
 
 
 def build_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +273,8 @@ def nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(read_table(spark, data_dir, "listing_docs"), paths)
 
 
-NESTED_FIELD_SQL = f"WITH {DOCS} SELECT doc_no, neighbourhood, host_name, number_of_reviews FROM docs"
+NESTED_FIELD_SQL = f"""
+WITH {DOCS} SELECT doc_no, neighbourhood, host_name, number_of_reviews FROM docs"""
 
 
 def filter_greater(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ STREAM_LOAD_DOCUMENTS_SQL = LOAD_DOCUMENTS_SQL
 
 def stream_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a star from arriving records, with keys that are stable across batches and restarts."""
-    return _on_records(loads.LoadStar(scratch_folder(spark, "stream"), scratch_star(spark)), data_dir)
+    job = loads.LoadStar(scratch_folder(spark, "stream"), scratch_star(spark))
+    return _on_records(job, data_dir)
 
 
 STREAM_LOAD_STAR_SQL = f"""
@@ -81,7 +82,8 @@ STREAM_PRICE_CHANGES_SQL = f"""
 WITH {CLEANED}, fresh AS (
     FROM cleaned WHERE id IS NOT NULL AND exported_at IS NOT NULL AND price IS NOT NULL
     QUALIFY exported_at = max(exported_at) OVER (PARTITION BY id ORDER BY src_order))
-SELECT src_order, id, exported_at, lag(price) OVER (PARTITION BY id ORDER BY src_order) AS old_price,
+SELECT src_order, id, exported_at,
+       lag(price) OVER (PARTITION BY id ORDER BY src_order) AS old_price,
        price AS new_price, (old_price > 300) <> (price > 300) AS crossed_300
 FROM fresh QUALIFY old_price <> price"""
 

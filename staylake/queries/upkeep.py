@@ -12,6 +12,7 @@ from staylake.queries.shared_sql import (
     DOCUMENT_FIELDS,
     FACTS,
     FITS_DOCUMENTS,
+    FITS_STAR,
     NEWEST_FIRST,
     WIDE_FACT,
     new_star,
@@ -66,7 +67,8 @@ REFRESH_FACTS_SQL = f"""
 WITH {CLEANED}, {FACTS}, latest AS (
     SELECT id::VARCHAR AS accommodation_id, name, room_type, coalesce(price, 0) AS price,
            minimum_nights, availability_365
-    FROM cleaned WHERE id IS NOT NULL AND minimum_nights IS NOT NULL AND availability_365 IS NOT NULL
+    FROM cleaned
+    WHERE id IS NOT NULL AND minimum_nights IS NOT NULL AND availability_365 IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1)
 SELECT *, false AS changed FROM facts ANTI JOIN latest USING (accommodation_id)
 UNION ALL BY NAME
@@ -92,8 +94,10 @@ WITH mapping AS (
     SELECT 'location', location_id FROM fact_accommodation
     UNION ALL SELECT 'reviews', review_id FROM fact_accommodation
 ), repointed(dimension, old_id, n) AS (
-    SELECT dimension, new_id, count(*) FROM held JOIN mapping USING (dimension, old_id) GROUP BY 1, 2)
-SELECT mapping.*, coalesce(n, 0) AS n_facts FROM mapping LEFT JOIN repointed USING (dimension, old_id)"""
+    SELECT dimension, new_id, count(*) FROM held JOIN mapping USING (dimension, old_id)
+    GROUP BY 1, 2)
+SELECT mapping.*, coalesce(n, 0) AS n_facts FROM mapping
+LEFT JOIN repointed USING (dimension, old_id)"""
 
 
 def prune_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +114,29 @@ UNION ALL SELECT 'reviews', review_id FROM dim_reviews
 ANTI JOIN fact_accommodation USING (review_id)"""
 
 
+def repair_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild from the export the dimension rows that facts refer to but that are gone."""
+    store = scratch_star(spark, copy_of=data_dir)
+    return maintenance.repair_orphans(read_table(spark, data_dir, "listing_rows"), store)
+
+
+REPAIR_ORPHANS_SQL = f"""
+WITH {CLEANED}, complete AS (
+    SELECT *, id::VARCHAR AS accommodation_id FROM cleaned
+    WHERE {FITS_STAR} AND latitude IS NOT NULL AND longitude IS NOT NULL
+), dated AS (
+    FROM fact_accommodation
+    LEFT JOIN (SELECT host_id, min(src_order) AS of_host FROM complete GROUP BY 1) USING (host_id)
+    LEFT JOIN (SELECT accommodation_id, min(src_order) AS of_listing FROM complete GROUP BY 1)
+         USING (accommodation_id))
+SELECT 'host' AS dimension, host_id AS row_id, count(*) AS n_facts, min(of_host) AS src_order
+FROM dated ANTI JOIN dim_host USING (host_id) GROUP BY 2
+UNION ALL SELECT 'location', location_id, count(*), min(of_listing)
+FROM dated ANTI JOIN dim_location USING (location_id) GROUP BY 2
+UNION ALL SELECT 'reviews', review_id, count(*), min(of_listing)
+FROM dated ANTI JOIN dim_reviews USING (review_id) GROUP BY 2"""
+
+
 def star_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the stored star to a new collection."""
     load = migration.star_to_documents(read_star(spark, data_dir), scratch_collection(spark))
@@ -197,3 +224,20 @@ WITH captures AS (
 SELECT id, row_number() OVER w AS version, {", ".join(history.TRACKED)}, exported_at AS valid_from,
        lead(exported_at) OVER w AS valid_to
 FROM starts WINDOW w AS (PARTITION BY id ORDER BY exported_at)"""
+
+
+def weekly_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply and prices per room type, as they stood in each of the last 13 weeks."""
+    return history.weekly_market(read_table(spark, data_dir, "listing_rows"))
+
+
+WEEKLY_MARKET_SQL = f"""
+WITH {CLEANED}, days AS (
+    SELECT (SELECT max(exported_at)::DATE FROM cleaned) + 1 - 7 * range::INT AS as_of FROM range(13)
+), in_force AS (
+    FROM cleaned JOIN days ON exported_at <= as_of WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY {NEWEST_FIRST}) = 1)
+SELECT as_of, room_type, count(*) AS n_listings,
+       count(*) FILTER (availability_365 > 0) AS n_available,
+       count(*) FILTER (price > 300) AS n_premium, avg(price) AS avg_price
+FROM in_force GROUP BY 1, 2"""

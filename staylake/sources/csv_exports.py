@@ -41,7 +41,8 @@ class Staging(NamedTuple):
 def read_exports(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
     """Read the UTF-8 files at a path, folder or glob as exports, numbered by age, then name.
 
-    Each file becomes one value, so it must be under 2 GB.
+    A file that isn't valid UTF-8 gets null content, so loads refuse it. Spark leaves out files of
+    zero bytes. Each file becomes one value in memory; beyond some 100 MB, see ``large_csv``.
     """
     files = spark.read.format("binaryFile").load(path)
     listing = files.select("path", "modificationTime")
@@ -50,7 +51,7 @@ def read_exports(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame
         "file_id",
         "path AS file_name",
         "cast(modificationTime AS timestamp_ntz) AS arrived_at",
-        r"regexp_replace(cast(content AS string), r'^\x{FEFF}', '') AS content",
+        r"regexp_replace(try_validate_utf8(string(content)), r'^\x{FEFF}', '') AS content",
     )
 
 
@@ -58,8 +59,8 @@ def split_exports(exports: DataFrame) -> DataFrame:
     """Split exports into ``file_id, record_no, fault`` and the 17 listing columns as text.
 
     Cells are found by header name; missing ones are null and all others keep their exact text.
-    Every file has a row with ``record_no`` 0 for its header, so that empty files are accounted
-    for. ``fault`` says why a row makes its file malformed, and is null for a sound row.
+    Every file has a row without cells for its header, ``record_no`` 0, so that empty files are
+    accounted for. ``fault`` says why a row makes its file malformed, and is null for a sound row.
     """
     records = _with_layout(exports).selectExpr(
         "file_id", "width", "places", "header_fault", "posexplode_outer(records) AS (place, record)"
@@ -67,11 +68,12 @@ def split_exports(exports: DataFrame) -> DataFrame:
     if leaves_cores_idle(exports):
         records = records.repartition(task_count(exports), "file_id", F.expr("place div 256"))
     fault = """
-        CASE WHEN header_fault IS NOT NULL THEN header_fault
+        CASE WHEN place = 0 OR header_fault IS NOT NULL THEN header_fault
              WHEN cells IS NULL THEN 'broken quoting'
              WHEN size(cells) != width THEN concat(size(cells), ' cells instead of ', width)
         END AS fault"""
-    return records.withColumn("cells", F.expr(_cells_of("record"))).select(
+    cells = F.expr(f"if(place > 0, {_cells_of('record')}, NULL)")
+    return records.withColumn("cells", cells).select(
         "file_id",
         F.expr("cast(coalesce(place, 0) AS bigint) AS record_no"),
         F.expr(fault),
@@ -110,7 +112,7 @@ def _with_layout(exports: DataFrame) -> DataFrame:
             "records",
             "size(header) AS width",
             f"transform({wanted}, c -> cast(array_position(header, c) - 1 AS int)) AS places",
-            """CASE WHEN records IS NULL THEN 'no content'
+            """CASE WHEN records IS NULL THEN 'no readable content'
                     WHEN size(records) = 0 THEN 'no header'
                     WHEN header IS NULL THEN 'broken quoting'
                     WHEN size(unclear) > 0

@@ -16,6 +16,8 @@ from staylake.sources.filesystem import create_marker, list_names
 
 APPEND, REPLACE = "append", "replace"
 
+_BATCH_FOLDER = re.compile(rf"\d+\.({APPEND}|{REPLACE})\.")
+
 
 class Batch(NamedTuple):
     """One finished write. Its folder and its marker are named by these fields, joined by dots."""
@@ -67,7 +69,7 @@ class Table:
         return batch in self.batch_names()
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. All other batch folders are history."""
+        """The folders that hold the current rows."""
         current = [self.base] if self.base else []
         for batch in self.batches():
             if batch.mode == REPLACE:
@@ -75,6 +77,11 @@ class Table:
             current.append(self._folder(batch))
         return current
 
+    def stale_folders(self) -> list[str]:
+        """Replaced versions and failed writes, for the owner to delete when no job is running."""
+        names = [name for name in list_names(self.spark, self.path) if _BATCH_FOLDER.match(name)]
+        return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
+
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change a DataFrame that was already returned."""
         return self._scan(self.folders())

@@ -64,7 +64,9 @@ class DailyRoomTypes(StreamJob):
     GROUP = ("export_day", "room_type")
 
     def __init__(self, spark: SparkSession, path: str):
-        answer = schema_of(export_day=DateType(), room_type=TEXT, n_records=LONG, total_bookings=LONG)
+        answer = schema_of(
+            export_day=DateType(), room_type=TEXT, n_records=LONG, total_bookings=LONG
+        )
         super().__init__(spark, path, KeyedTable(spark, f"{path}/answer", answer, self.GROUP))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -83,11 +85,15 @@ class DailyRoomTypes(StreamJob):
                 F.expr("count_if(is_new AND id IS NOT NULL) AS total_bookings"),
             )
         )
+        # The state counts a group's records in full, but yields only its new listings.
         totals = (
             self.output.read(matching=changed.select(*self.GROUP))
             .unionByName(changed)
             .groupBy(*self.GROUP)
-            .agg(F.expr("max(n_records) AS n_records"), F.expr("sum(total_bookings) AS total_bookings"))
+            .agg(
+                F.expr("max(n_records) AS n_records"),
+                F.expr("sum(total_bookings) AS total_bookings"),
+            )
         )
         self.output.upsert(totals, batch)
 
@@ -97,7 +103,9 @@ class ReviewExtremes(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         answer = schema_of(city=TEXT, extreme=TEXT, id=LONG, name=TEXT, number_of_reviews=LONG)
-        super().__init__(spark, path, KeyedTable(spark, f"{path}/answer", answer, ["city", "extreme"]))
+        super().__init__(
+            spark, path, KeyedTable(spark, f"{path}/answer", answer, ["city", "extreme"])
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         record = "struct(id, name, number_of_reviews)"

@@ -35,7 +35,9 @@ class DropResends(StreamJob):
         return aggregate_marking_new(comparable, content, F.min("original").alias("original"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.output.append(rows.where("is_new").drop(*self.VARYING).select("*", "original.*"), batch)
+        self.output.append(
+            rows.where("is_new").drop(*self.VARYING).select("*", "original.*"), batch
+        )
 
 
 class PriceChanges(StreamJob):
@@ -46,9 +48,8 @@ class PriceChanges(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        events = schema_of(
-            "src_order", "id", "exported_at", old_price=DOUBLE, new_price=DOUBLE, crossed_300=BooleanType()
-        )
+        change = {"old_price": DOUBLE, "new_price": DOUBLE, "crossed_300": BooleanType()}
+        events = schema_of("src_order", "id", "exported_at", **change)
         super().__init__(spark, path, Table(spark, f"{path}/events", events))
         self.listings = CurrentRecords(spark, f"{path}/listings", "price")
 

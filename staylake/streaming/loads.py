@@ -14,7 +14,9 @@ class LoadDocuments(StreamJob):
     """Load CSV exports as they arrive. Refused files are noted in the store and stop nothing."""
 
     def __init__(self, path: str, collection: CollectionStore):
-        super().__init__(collection.spark, path, collection.documents.widened("file_id", "record_no"))
+        super().__init__(
+            collection.spark, path, collection.documents.widened("file_id", "record_no")
+        )
         self.collection = collection
 
     def store(self, rows: DataFrame, batch: str) -> None:

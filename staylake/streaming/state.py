@@ -33,18 +33,16 @@ class CurrentRecords:
 
     def __init__(self, spark: SparkSession, path: str, *values: str):
         record = schema_of("exported_at", "src_order", *values)
-        self.table = KeyedTable(spark, path, schema_of("id", current=record, replaced=record), ["id"])
-
-    def of(self, listings: DataFrame) -> DataFrame:
-        """``id, stored`` for those of the ids in ``listings`` that have a record."""
-        known = self.table.read(matching=listings.select("id").distinct())
-        return known.selectExpr("id", "current AS stored")
+        self.table = KeyedTable(
+            spark, path, schema_of("id", current=record, replaced=record), ["id"]
+        )
 
     def advance(self, records: DataFrame, batch: str) -> DataFrame:
         """Take in ``id, record`` rows. Returns ``id, current, replaced`` where one was newer."""
         newest = materialize(records.groupBy("id").agg(F.max("record").alias("current")))
-        newer = newest.join(self.of(newest), "id", "left").where("stored IS NULL OR current > stored")
-        return self.table.upsert(newer.withColumnRenamed("stored", "replaced"), batch)
+        stored = self.table.read(matching=newest.select("id"))
+        compared = newest.join(stored.selectExpr("id", "current AS replaced"), "id", "left")
+        return self.table.upsert(compared.where("replaced IS NULL OR current > replaced"), batch)
 
 
 def signed(moves: DataFrame) -> DataFrame:

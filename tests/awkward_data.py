@@ -22,7 +22,9 @@ VALUES = {
     "latitude": [40.1, 40.1, 40.1, 40.11, 40.12, 40.14, 0.0, -0.01, 90.0, 91.0, nan],
     "longitude": [-73.1, -73.1, -73.1, -73.11, -73.12, 0.0, 180.0, -180.0, nan],
     "room_type": ["Entire home/apt"] * 3 + ["Private room", "private room ", "Hotel room", "nan"],
-    "price": ["300", "300.0", "301", " 120 ", "1e3", ".5", "75.", "-4", "$90", "12d", "inf", "1e99"],
+    "price": [
+        "300", "300.0", "301", " 120 ", "1e3", ".5", "75.", "-4", "$90", "12d", "inf", "1e99"
+    ],
     "minimum_nights": [1, 2, 2, 7, 8, 0, 99999999],
     "number_of_reviews": [0, 0, 0, 5, 120, 120],
     "last_review": ["2020-02-29", "2022-02-30", "2022-7-4", "0000-01-01", "2023-01-05\n", ""],
@@ -73,7 +75,9 @@ def awkward_tables(seed=0, size=300):
             "accommodation_id": chance.choice([str(key(size))] * 20 + ["007", "x1", "1" * 19]),
             "price": chance.choice(PRICES),
             **{name: key(size // 3) for name in ("host_id", "location_id", "review_id")},
-            **{name: chance.choice(VALUES[name]) for name in ("minimum_nights", "availability_365")},
+            **{
+                name: chance.choice(VALUES[name]) for name in ("minimum_nights", "availability_365")
+            },
         }
 
     def dimension(name, *required):

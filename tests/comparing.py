@@ -43,7 +43,7 @@ def sorted_tuples(frame, *columns):
 
 
 def assert_same_rows(actual, expected, ordered=False):
-    """Equal as bags of tuples, or as lists if ``ordered``; doubles may differ in the last digits."""
+    """Equal as bags of tuples, or as lists if ``ordered``, but for the last digits of doubles."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

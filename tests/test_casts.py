@@ -17,7 +17,8 @@ from tests.comparing import tuples
 EDGE_CASES = [
     *(" 120 ", ".5", "75.", "1e3", "+7", "-0", "007", "1.9", "-1.9", "2.0", "12E-1 ", "0e999"),
     *("$90", "1,200", "12d", "12f", "inf", "NaN", "0x1F", "١٢٠", "\t5", "5\n", "1 2", ".", "e5"),
-    *("", " ", "-", "1e", "1..2", "1e999", "1e-999", "812345678901234567", "8.12345678901234567e17"),
+    *("", " ", "-", "1e", "1..2", "1e999", "1e-999"),
+    *("812345678901234567", "8.12345678901234567e17"),
     *(str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1), f"{2**63 - 1}.9"),
     *(str(2**31 - 1), str(2**31), f"{-(2**31)}.5", "0." + "9" * 45, "1" + "0" * 45 + "e-44"),
 ]

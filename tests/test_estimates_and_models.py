@@ -36,7 +36,8 @@ def data_dir(request, awkward_dir, sample_data):
 def test_distinct_counts_are_close_and_ignore_repeats(spark, data_dir):
     export = read_table(spark, data_dir, "listing_rows")
     counted = ["id", "host_id", F.struct(*LOCATION_VALUES), F.struct(*REVIEW_VALUES)]
-    exact = clean_for_tables(export).rollup("city").agg(F.count("*"), *map(F.count_distinct, counted))
+    scopes = clean_for_tables(export).rollup("city")
+    exact = scopes.agg(F.count("*"), *map(F.count_distinct, counted))
     found = sorted_tuples(estimates.dimension_sizes(export))
     assert [row[1:3] for row in found] == [row[:2] for row in sorted_tuples(exact)]
     for ours, true in zip(found, sorted_tuples(exact)):
@@ -46,7 +47,9 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark, data_dir):
 
 
 def test_tuples_that_differ_only_in_where_the_null_is_are_distinct(spark):
-    swapped = records(spark, {"latitude": None, "longitude": 1.0}, {"latitude": 1.0, "longitude": None})
+    swapped = records(
+        spark, {"latitude": None, "longitude": 1.0}, {"latitude": 1.0, "longitude": None}
+    )
     assert estimates.dimension_sizes(swapped).first().est_locations == 2
 
 
@@ -75,7 +78,7 @@ def test_a_name_right_at_the_threshold_survives_a_long_tail(spark):
 
 def by_role(collection, predicted, value):
     rows = defaultdict(list)
-    for role, *values in tuples(predicted.join(collection.select("doc_no", value), "doc_no").drop("doc_no")):
+    for _, role, *values in tuples(predicted.join(collection.select("doc_no", value), "doc_no")):
         rows[role].append(values)
     return rows
 
@@ -119,8 +122,10 @@ def test_every_row_gets_a_room_type_and_held_out_types_play_no_part(spark, awkwa
 def test_models_cope_with_one_training_row_or_none(spark):
     bare = {"id": 2, "name": None, "price": None, "room_type": None, "location": None}
     one, none = documents(spark, {"id": 1}, bare), documents(spark, {"id": 5}, bare)
-    assert sorted_tuples(prediction.predict_prices(one)) == [(1, "train", 400.0), (2, "fill", 400.0)]
-    assert tuples(prediction.predict_room_types(one), "predicted_room_type") == [("Entire home/apt",)] * 2
+    assert sorted_tuples(prediction.predict_prices(one)) == [
+        (1, "train", 400.0), (2, "fill", 400.0)
+    ]
+    assert {kind for *_, kind in tuples(prediction.predict_room_types(one))} == {"Entire home/apt"}
     for predict in (prediction.predict_prices, prediction.predict_room_types):
         assert sorted_tuples(predict(none)) == [(1, "test", None), (2, "fill", None)]
 
@@ -129,8 +134,12 @@ def test_hosts_of_listings_hidden_from_the_star_are_recovered(spark, sample_data
     star = read_star(spark, sample_data("sf0.1"))
     collection = read_table(spark, sample_data("sf0.1"), "listing_docs")
     hidden = F.expr("pmod(xxhash64(accommodation_id), 10) = 0")
-    found = recover_document_hosts(collection, dataclasses.replace(star, facts=star.facts.where(~hidden)))
-    truth = star.facts.where(hidden).selectExpr("bigint(accommodation_id) AS id", "host_id AS true_host")
+    found = recover_document_hosts(
+        collection, dataclasses.replace(star, facts=star.facts.where(~hidden))
+    )
+    truth = star.facts.where(hidden).selectExpr(
+        "bigint(accommodation_id) AS id", "host_id AS true_host"
+    )
     pairs = tuples(found.join(truth.distinct(), "id"), "host_id", "true_host")
     answered = [guess == true for guess, true in pairs if guess is not None]
     assert len(answered) >= 0.5 * len(pairs)
@@ -148,7 +157,8 @@ def test_a_host_is_named_only_if_no_namesake_fits_too(spark, awkward_dir):
 
 
 def test_sub_documents_hold_exactly_the_cleaned_columns(spark, awkward_dir):
-    cleaned = {row.src_order: row.asDict() for row in steps.clean_for_documents(spark, awkward_dir).collect()}
+    flat_rows = steps.clean_for_documents(spark, awkward_dir).collect()
+    cleaned = {row.src_order: row.asDict() for row in flat_rows}
     for row in steps.nest_columns(spark, awkward_dir).collect():
         flat = row.asDict()
         for name in SUB_DOCUMENTS:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from staylake.plans import document_load, document_questions, star_load, star_questions
 from staylake.plans.integrity import ConstraintError, require_constraints
@@ -60,7 +61,9 @@ def test_answers_from_documents(loaded):
         *[(1, 400.0), (2, 501.0), (6, 350.0), (5, None)],
         *[(7, 900.0), (812345678901234567, None), (4, 300.0)],
     ]
-    assert tuples(document_questions.active_hosts(documents)) == [("Alex", 4), ("Sam", 3), ("nan", 1)]
+    assert tuples(document_questions.active_hosts(documents)) == [
+        ("Alex", 4), ("Sam", 3), ("nan", 1)
+    ]
 
 
 def test_answers_from_the_star(loaded):
@@ -80,12 +83,14 @@ def test_answers_from_the_star(loaded):
     ]
     ranking = [("Sam", 3), ("Alex", 2), ("Alex", 1), ("nan", 1)]
     assert tuples(star_questions.active_hosts(star.hosts)) == ranking
-    statement = "SELECT count(*) FROM accommodation JOIN dim_host USING (host_id) WHERE host_name = :n"
+    statement = "SELECT count(*) FROM accommodation NATURAL JOIN dim_host WHERE host_name = :n"
     assert tuples(star_questions.run_sql(star, statement, {"n": "Alex"})) == [(4,)]
 
 
 def test_the_models_disagree_on_the_skipped_listing_and_on_namesakes(loaded):
-    differing = {(r.question, r.label): (r.doc_value, r.star_value) for r in loaded[2] if not r.agree}
+    differing = {
+        (r.question, r.label): (r.doc_value, r.star_value) for r in loaded[2] if not r.agree
+    }
     assert differing == {
         ("a", "Hills"): (1, None),
         ("b", "Entire home/apt"): (4, 3),
@@ -136,9 +141,11 @@ def test_documents_are_appended_in_order_after_those_stored(spark, tmp_path):
 
 def test_no_file_holds_more_than_a_batch_of_documents(spark, tmp_path):
     store = CollectionStore(spark, str(tmp_path))
-    many = records(spark, {}).drop("src_order").selectExpr("*", "explode(sequence(1L, 45000L)) src_order")
+    many = records(spark, {}).withColumn("src_order", F.expr("explode(sequence(1L, 45000L))"))
     document_load.load_records(many, store)
-    sizes = [pq.read_metadata(path).num_rows for path in Path(tmp_path).glob("documents/*/*.parquet")]
+    sizes = [
+        pq.read_metadata(path).num_rows for path in Path(tmp_path).glob("documents/*/*.parquet")
+    ]
     assert sorted(sizes) == [5000, 20000, 20000]
 
 
@@ -182,11 +189,15 @@ def test_a_stopped_star_load_ends_like_an_unbroken_one(spark, tmp_path, loaded,
 def test_a_new_load_first_finishes_a_stopped_one(spark, tmp_path):
     store = StarStore(spark, str(tmp_path))
     star_load.accept_exports(exports(spark, csv_text({"id": 1})), store)
-    later = exports(spark, csv_text({"id": 1, "name": "Again"}), csv_text({"id": 2, "host_name": "Al"}))
+    later = exports(
+        spark, csv_text({"id": 1, "name": "Again"}), csv_text({"id": 2, "host_name": "Al"})
+    )
     batch = star_load.load_star(later, store)
     assert sorted_tuples(store.files.read_batches(batch), "file_id", "reason") == [
         (1, "id 1 is taken"),
         (2, None),
     ]
     shown = ("accommodation_id", "host_name", "location_id", "review_id")
-    assert sorted_tuples(store.read().joined(), *shown) == [("1", "Alex", 1, 1), ("2", "Alex", 2, 2)]
+    assert sorted_tuples(store.read().joined(), *shown) == [
+        ("1", "Alex", 1, 1), ("2", "Alex", 2, 2)
+    ]

@@ -140,8 +140,10 @@ def test_components_of_a_chain_a_hub_and_a_tangle(spark, as_if_large):
     assert sorted_tuples(found) == sorted(lowest_connected(edges).items())
 
 
-@pytest.mark.parametrize("small_bucket", [1, 12])
-def test_near_equal_texts_are_connected_as_comparing_all_pairs_would(spark, monkeypatch, small_bucket):
+@pytest.mark.parametrize("small_bucket", [1, 12, similar_text.SMALL_BUCKET])
+def test_near_equal_texts_are_connected_as_comparing_all_pairs_would(
+    spark, monkeypatch, small_bucket
+):
     monkeypatch.setattr(similar_text, "SMALL_BUCKET", small_bucket)
     chance = random.Random(4)
 
@@ -154,14 +156,20 @@ def test_near_equal_texts_are_connected_as_comparing_all_pairs_would(spark, monk
     seeds = ["".join(chance.choices("abé🌿", k=chance.randrange(30))) for _ in range(400)]
     blocks = [{seed, mutated(seed, chance.randint(1, 4))} for seed in seeds]
     blocks += [{mutated(seed, chance.randrange(5)) for _ in range(25)} for seed in seeds[:12]]
-    blocks += [{f"flat {chance.randrange(10**5)} by the pier" for _ in range(120)}, {"", "ab", "xyz"}]
-    rows = [(b, 1000 * b + n, text) for b, ts in enumerate(blocks) for n, text in enumerate(sorted(ts))]
+    blocks += [
+        {f"flat {chance.randrange(10**5)} by the pier" for _ in range(120)}, {"", "ab", "xyz"}
+    ]
+    rows = [
+        (b, 1000 * b + n, text) for b, ts in enumerate(blocks) for n, text in enumerate(sorted(ts))
+    ]
     true_links = {
         (a, b)
         for (block, a, one), (other_block, b, other) in combinations(rows, 2)
         if block == other_block and edits(one, other) <= 2
     }
-    links = tuples(similar_text.near_equal_links(stored(spark, rows, "block long, node long, text string")))
+    links = tuples(
+        similar_text.near_equal_links(stored(spark, rows, "block long, node long, text string"))
+    )
     assert set(links) <= true_links
     assert lowest_connected(links) == lowest_connected(true_links)
 

@@ -45,7 +45,9 @@ def outcomes(request, session, sample_data, tmp_path_factory):
             result = QUERIES[name](session, data_dir)
             return result.dtypes, tuples(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     selected = [case["name"] for case in cases if case["outcomes"] == request.param]
     sizing = treating_data_as_large(session) if request.param == "awkward" else nullcontext()
     with sizing, ThreadPoolExecutor(5) as pool:

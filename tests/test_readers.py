@@ -12,8 +12,9 @@ import pytest
 from staylake.functions.casts import MISSING_TOKENS
 from staylake.operators.nesting import flatten
 from staylake.schemas import DOCUMENT, DUMP_LINES, LISTING_COLUMNS
-from staylake.sources.csv_exports import read_exports, write_staging
+from staylake.sources.csv_exports import read_exports, split_exports, write_staging
 from staylake.sources.json_lines import parse_lines
+from staylake.sources.large_csv import split_large_export
 from tests.builders import HEADER, csv_text, exports, frame
 from tests.comparing import sorted_tuples
 
@@ -26,10 +27,13 @@ def test_any_text_survives_any_layout(spark, tmp_path):
     contents, expected = [], []
     for file_id in range(1, 41):
         rows = [
-            {name: "".join(chance.choices(pieces, k=chance.randrange(4))) for name in LISTING_COLUMNS}
+            {name: "".join(chance.choices(pieces, k=chance.randrange(4)))
+            for name in LISTING_COLUMNS}
             for _ in range(chance.randrange(6))
         ]
-        columns = [chance.choice(["id", "accommodation_id"]), *LISTING_COLUMNS[1:], "extra", "extra"]
+        columns = [
+            chance.choice(["id", "accommodation_id"]), *LISTING_COLUMNS[1:], "extra", "extra"
+        ]
         ending = chance.choice(["\n", "\r\n", "\r\n\n"])
         text = csv_text(
             *rows,
@@ -37,7 +41,9 @@ def test_any_text_survives_any_layout(spark, tmp_path):
             lineterminator=ending,
             quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
         )
-        contents.append(chance.choice(["", ending]) + text.removesuffix(chance.choice(["", ending])))
+        contents.append(
+            chance.choice(["", ending]) + text.removesuffix(chance.choice(["", ending]))
+        )
         expected += [
             (file_id, number, *(None if cell in MISSING_TOKENS else cell for cell in row.values()))
             for number, row in enumerate(rows, 1)
@@ -55,7 +61,7 @@ def test_a_very_long_quoted_cell_stays_whole(spark, tmp_path):
 
 def test_malformed_files_give_no_records_and_say_why(spark, tmp_path):
     faults = {
-        None: (0, "no content"),
+        None: (0, "no readable content"),
         "": (0, "no header"),
         "\r\n\n": (0, "no header"),
         HEADER.replace(",city", ""): (0, "header lacks or repeats city"),
@@ -77,14 +83,44 @@ def test_files_are_numbered_by_age_and_lose_their_byte_order_mark(spark, tmp_pat
     for age, name in enumerate(["b.csv", "a.csv"]):
         (tmp_path / name).write_text(csv_text({"name": name}), encoding="utf-8-sig", newline="")
         os.utime(tmp_path / name, (1000 + age, 1000 + age))
+    (tmp_path / "not UTF-8.csv").write_text(csv_text({"name": "Café"}), encoding="latin-1")
     found = sorted_tuples(read_exports(spark, str(tmp_path)), "file_id", "content")
-    assert found == [(1, csv_text({"name": "b.csv"})), (2, csv_text({"name": "a.csv"}))]
+    assert found == [(1, csv_text({"name": "b.csv"})), (2, csv_text({"name": "a.csv"})), (3, None)]
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_export_reads_like_a_small_one(spark, tmp_path, line_breaks):
+    names = ['Loft, "top"', " a\\b ", "NA", "", "two\nlines" if line_breaks else "one line"]
+    rows = [{"id": n, "name": names[n % 5]} for n in range(600)]
+    layout = {"columns": ["extra", *LISTING_COLUMNS[:0:-1], "accommodation_id"]}
+    (tmp_path / "part-1.csv").write_text(csv_text(*rows[:100], **layout), newline="")
+    (tmp_path / "part-2.csv").write_text(csv_text(*rows[100:], **layout), newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        large = split_large_export(spark, str(tmp_path), line_breaks_in_cells=line_breaks)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    small = split_exports(exports(spark, csv_text(*rows)))
+    assert sorted_tuples(large) == sorted_tuples(small)
+
+
+def test_a_large_export_is_checked_too(spark, tmp_path):
+    path = tmp_path / "listings.csv"
+    path.write_text(f"{HEADER}\n{RECORD}\n{RECORD},more\n1,cut off\n")
+    faulty = split_large_export(spark, str(path)).where("fault IS NOT NULL")
+    assert sorted_tuples(faulty, "record_no") == [(2,), (3,)]
+    path.write_text(HEADER.replace("city", "price"))
+    with pytest.raises(ValueError, match="lacks or repeats price, city"):
+        split_large_export(spark, str(path))
 
 
 def restored(spark, *bodies):
     lines = frame(spark, [{"line_no": n, "body": b} for n, b in enumerate(bodies)], DUMP_LINES)
-    rows = flatten(parse_lines(lines, DOCUMENT)).orderBy("line_no").drop("line_no", "body").collect()
-    return [{name: value for name, value in row.asDict().items() if value is not None} for row in rows]
+    parsed = flatten(parse_lines(lines, DOCUMENT))
+    rows = parsed.orderBy("line_no").drop("line_no", "body").collect()
+    return [
+        {name: value for name, value in row.asDict().items() if value is not None} for row in rows
+    ]
 
 
 def test_a_line_is_readable_only_as_exactly_one_object(spark):
@@ -109,10 +145,13 @@ def test_a_line_is_readable_only_as_exactly_one_object(spark):
                 "812345678901234567.0": 812345678901234567,
                 "8.12345678901234567e17": 812345678901234567,
                 str(-(2**63)): -(2**63),
-                **dict.fromkeys(["3.5", "35e-1", "1e-30", "1e30", str(2**63), '"3"', "true", "NaN"]),
+                **dict.fromkeys(
+                    ["3.5", "35e-1", "1e-30", "1e30", str(2**63), '"3"', "true", "NaN"]
+                ),
             },
         ),
-        ("price", {"3": 3.0, "0.1": 0.1, "1e2": 100.0, "1" + "0" * 40: 1e40, '"3"': None, "[3]": None}),
+        ("price", {"3": 3.0, "0.1": 0.1, "1e2": 100.0, "1" + "0" * 40: 1e40}),
+        ("price", dict.fromkeys(['"3"', "[3]", "NaN"])),
         ("name", {r'"é🌿\n"': "é🌿\n", '"NaN"': "NaN", '""': "", "3": None, "{}": None}),
     ],
 )
@@ -123,6 +162,10 @@ def test_a_field_takes_only_its_own_json_type(spark, field, values):
 
 
 def test_a_bad_sub_document_spoils_nothing_else(spark):
-    line = {"host": [{"host_name": "A"}], "location": "", "ID": 1, "review": {"number_of_reviews": 2e1}}
-    found = restored(spark, json.dumps(line), '{"review": {"number_of_reviews": 2e1}, "a": 1, "a": 2}')
+    line = {
+        "host": [{"host_name": "A"}], "location": "", "ID": 1, "review": {"number_of_reviews": 2e1}
+    }
+    found = restored(
+        spark, json.dumps(line), '{"review": {"number_of_reviews": 2e1}, "a": 1, "a": 2}'
+    )
     assert found == [{"readable": True, "number_of_reviews": 20}] * 2

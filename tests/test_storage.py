@@ -44,6 +44,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
         assert ids(table) == [0, 1]
     table.replace(table.read().where("id = 1"), "second")
     assert ids(table) == [1]
+    assert len(table.stale_folders()) == 3 and table.folders()[0] not in table.stale_folders()
 
 
 def test_a_base_is_read_but_never_changed(spark, tmp_path):

@@ -62,7 +62,9 @@ def crashing_after_its_writes(job):
 
 @pytest.mark.parametrize("kind", IN_ANY_ORDER | IN_ORDER)
 def test_crashes_lose_and_double_nothing(spark, tmp_path, data_dir, kind):
-    source = read_table(spark, data_dir, "listing_files" if kind is loads.LoadDocuments else "listing_rows")
+    source = read_table(
+        spark, data_dir, "listing_files" if kind is loads.LoadDocuments else "listing_rows"
+    )
     deliveries = split_in_order(source, source.columns[0], 3)
     first, second, third = deliveries if kind in IN_ORDER else reversed(deliveries)
     inbox = str(tmp_path / "inbox")

@@ -26,7 +26,9 @@ def export(spark, data_dir):
 
 
 def facts_with_values(store):
-    return sorted_tuples(without_nan(store.read().joined(how="left")).drop("location_id", "review_id"))
+    return sorted_tuples(
+        without_nan(store.read().joined(how="left")).drop("location_id", "review_id")
+    )
 
 
 def test_merging_or_upserting_hosts_again_changes_nothing(spark, data_dir, export):
@@ -56,7 +58,9 @@ def test_a_stopped_refresh_leaves_the_old_facts(spark, data_dir, export):
         maintenance.refresh_facts(export, store.facts)
     assert facts_with_values(store) == before
     maintenance.refresh_facts(export, store.facts)
-    assert tuples(maintenance.refresh_facts(export, store.facts), "changed") == [(False,)] * len(before)
+    assert tuples(maintenance.refresh_facts(export, store.facts), "changed") == [(False,)] * len(
+        before
+    )
 
 
 def test_facts_keep_their_values_through_compacting_and_pruning(spark, data_dir):
@@ -80,9 +84,19 @@ def test_pruning_spares_the_rows_of_a_stopped_load(spark):
     assert store.read().joined().count() == 1
 
 
+def test_repaired_keys_no_longer_dangle(spark, data_dir, export):
+    store = scratch_star(spark, data_dir)
+    before = maintenance.repair_orphans(export, store)
+    still_dangling = sorted_tuples(before.where("src_order IS NULL"))
+    assert len(still_dangling) < before.count()
+    assert sorted_tuples(maintenance.repair_orphans(export, store)) == still_dangling
+
+
 def test_documents_survive_a_migration_there_and_back(spark):
     sound = [{"id": n, "host_name": f"Host {n % 2}", "last_review": ""} for n in range(5)]
-    collection = documents(spark, *sound, {"id": 8, "latitude": float("nan")}, {"id": 9, "host": None})
+    collection = documents(
+        spark, *sound, {"id": 8, "latitude": float("nan")}, {"id": 9, "host": None}
+    )
     star = scratch_star(spark)
     rejected = migration.documents_to_star(collection, star)
     assert sorted_tuples(rejected) == [(6, 8, "latitude"), (7, 9, "calculated_host_listings_count")]
@@ -100,7 +114,9 @@ def test_documents_survive_a_migration_there_and_back(spark):
 def test_sorted_copies_are_rewritten_only_when_the_collection_changes(spark):
     store = scratch_collection(spark)
     load_records(records(spark, {}), store)
-    first, second = ([c.inputFiles() for c in reports.prepare_layouts(store).values()] for _ in "12")
+    first, second = (
+        [c.inputFiles() for c in reports.prepare_layouts(store).values()] for _ in "12"
+    )
     assert first == second
     load_records(records(spark, {"name": "Busy", "number_of_reviews": 99}), store)
     assert reports.document_report(store).where("question = 'c_high'").first().label == "Busy"
