@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from staylake.functions.casts import nan_to_null
 from staylake.functions.predicates import all_present
-from staylake.operators.joins import lookup
 from staylake.operators.numbering import number_rows
 from staylake.operators.selection import first_per_key
 
@@ -21,20 +20,10 @@ def next_key(dimension: DataFrame, key: str) -> int:
 
 
 def build_dimension(
-    rows: DataFrame,
-    values: Sequence[str],
-    key: str,
-    order: str,
-    start: int = 1,
-    known: DataFrame | None = None,
+    rows: DataFrame, values: Sequence[str], key: str, order: str, start: int = 1
 ) -> DataFrame:
-    """Give each distinct tuple of ``values`` a key, consecutive in order of first appearance.
-
-    Null equals null. Tuples that occur in ``known`` are left out.
-    """
+    """Key each distinct tuple of ``values`` in order of first appearance; null equals null."""
     distinct = rows.groupBy(*values).agg(F.min(order).alias("_first_seen"))
-    if known is not None:
-        distinct = lookup(distinct, known.select(*values), values, "left_anti", null_safe=True)
     return number_rows(distinct, ["_first_seen"], key, start).select(key, *values)
 
 

@@ -55,10 +55,11 @@ def lookup_each(
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str, null_safe: bool
 ) -> DataFrame:
+    pieces = hot.pieces_of_row()
     # The salt is the partition that a row comes from. That spreads exact copies too, and unlike a
     # random number it is the same when a lost task runs again.
-    salt = F.spark_partition_id() % hot.pieces_for(on)
-    every_salt = F.explode(F.sequence(F.lit(0), hot.pieces_for(on) - 1))
+    salt = F.spark_partition_id() % pieces
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted, copied = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
     return _join(salted, copied, [*on, "_salt"], how, null_safe).drop("_salt")
 

@@ -1,4 +1,4 @@
-"""Find the keys that hold too many rows for one task."""
+"""Find the keys that hold a large share of the rows, without shuffling all keys."""
 
 from __future__ import annotations
 
@@ -13,49 +13,61 @@ from staylake.session import shuffle_partitions
 
 # Below this many rows a key is no burden on a task, whatever its share.
 MIN_HOT_ROWS = 20_000
-SLOTS_PER_PARTITION = 64
-PIECES_PER_PARTITION = 4
+# With this many slots for each one that can be crowded, under 4% of the other keys share one.
+SLOTS_PER_SHARE = 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys are hashed into ``slots``; ``pieces`` says how many ways to cut each crowded slot."""
+    """The hash slots that hold at least one in ``one_in`` of ``total`` rows, with their counts.
 
-    slots: int
-    pieces: dict[int, int]
+    Every key with such a share lies in one of them. It is false if there are none.
+    """
+
+    keys: Sequence[str]
+    one_in: int
+    counts: dict[int, int]
+    total: int
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return bool(self.counts)
 
-    def contain(self, keys: Sequence[str]) -> Column:
+    def is_hot(self) -> Column:
         """Whether a row's key falls into a crowded slot."""
-        return F.expr(f"{_slot(keys, self.slots)} IN ({', '.join(map(str, self.pieces))})")
+        return F.expr(_slot(self.keys, self.one_in)).isin(list(self.counts))
 
-    def pieces_for(self, keys: Sequence[str]) -> Column:
+    def pieces(self) -> dict[int, int]:
+        """Into how many pieces to cut each crowded slot, so that none has over half that share."""
+        return {s: math.ceil(2 * self.one_in * n / self.total) for s, n in self.counts.items()}
+
+    def pieces_of_row(self) -> Column:
         """Into how many pieces a row's key is cut: 1 unless it is hot."""
-        entries = ", ".join(f"{slot}, {pieces}" for slot, pieces in self.pieces.items())
-        of_slot = F.expr(f"map({entries})[{_slot(keys, self.slots)}]")
-        return F.when(self.contain(keys), of_slot).otherwise(1)
+        entries = ", ".join(f"{slot}, {pieces}" for slot, pieces in self.pieces().items())
+        of_slot = F.expr(f"map({entries})[{_slot(self.keys, self.one_in)}]")
+        return F.when(self.is_hot(), of_slot).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count rows per hash slot and keep the slots that would fill over half a shuffle partition.
+def find_frequent_keys(
+    rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int = 1
+) -> HotKeys:
+    """Count rows per hash slot of their key, reading only the key columns.
 
-    This reads the key columns only. Counting slots rather than keys keeps the shuffle tiny, and
-    fewer than two slots per shuffle partition can qualify, which bounds what is collected.
+    At most ``one_in`` slots can hold that share, which bounds what is collected.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    slots = partitions * SLOTS_PER_PARTITION
-    counts = rows.groupBy(F.expr(f"{_slot(keys, slots)} AS slot")).count()
-    crowded = counts.withColumn("total", counts.agg(F.sum("count")).scalar()).where(
-        f"count >= {MIN_HOT_ROWS} AND count * {2 * partitions} > total"
+    counts = rows.groupBy(F.expr(f"{_slot(keys, one_in)} AS slot")).count()
+    crowded = (
+        counts.withColumn("total", counts.agg(F.sum("count")).scalar())
+        .where(f"count >= {min_rows} AND count * {one_in} >= total")
+        .collect()
     )
-    pieces = {
-        slot: math.ceil(count / total * partitions * PIECES_PER_PARTITION)
-        for slot, count, total in crowded.collect()
-    }
-    return HotKeys(slots, pieces)
+    total = crowded[0].total if crowded else 0
+    return HotKeys(keys, one_in, {slot: count for slot, count, _ in crowded}, total)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that would fill half a shuffle partition or more on their own."""
+    return find_frequent_keys(rows, keys, 2 * shuffle_partitions(rows.sparkSession), MIN_HOT_ROWS)
 
 
-def _slot(keys: Sequence[str], slots: int) -> str:
-    return f"cast(pmod(xxhash64({', '.join(keys)}), {slots}) AS int)"
+def _slot(keys: Sequence[str], one_in: int) -> str:
+    return f"cast(pmod(xxhash64({', '.join(keys)}), {one_in * SLOTS_PER_SHARE}) AS int)"

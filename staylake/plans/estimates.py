@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.predicates import is_real_price
+from staylake.operators.skew import find_frequent_keys
 from staylake.plans.cleaning import clean_for_tables
 from staylake.schemas import LOCATION_VALUES, REVIEW_VALUES
 
 # 2^14 entries make a theta sketch exact up to 16,384 values, with 0.8% standard error beyond.
-SKETCH_BITS = 14
-# A quantile is off by at most 1/2,000 of its group's rows.
-QUANTILE_ACCURACY = 2_000
+DISTINCT_SKETCH_BITS = 14
+# A KLL sketch of this size is exact up to as many values, and off by under 0.2% of them beyond.
+QUANTILE_SKETCH_SIZE = 2_000
 PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+SKETCHES_PER_MERGE = 1_000
+
 
 def dimension_sizes(records: DataFrame) -> DataFrame:
     """Distinct listings, hosts, locations and review rows in an export, per city and overall.
@@ -27,43 +30,37 @@ def dimension_sizes(records: DataFrame) -> DataFrame:
         "est_locations": _tuple_hash(LOCATION_VALUES),
         "est_reviews": _tuple_hash(REVIEW_VALUES),
     }
-    per_city = (
-        clean_for_tables(records)
-        .groupBy("city")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            *(F.expr(f"theta_sketch_agg({v}, {SKETCH_BITS}) AS {n}") for n, v in counted.items()),
-        )
-    )
-    # Cleaned cities are never null, so null can stand for the whole export.
-    return (
-        per_city.rollup("city")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            *(
-                F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {SKETCH_BITS})) AS {name}")
-                for name in counted
-            ),
-        )
-        .selectExpr("if(city IS NULL, 'all', 'city') AS scope", "*")
+    bits = DISTINCT_SKETCH_BITS
+    sketch = [F.expr(f"theta_sketch_agg({of}, {bits}) AS {name}") for name, of in counted.items()]
+    merge = [F.expr("coalesce(sum(n_rows), 0) AS n_rows")]
+    merge += [F.expr(f"theta_union_agg({name}, {bits}) AS {name}") for name in counted]
+
+    parts = clean_for_tables(records).select("*", _merge_group()).groupBy("city", "merge_group")
+    per_city = parts.agg(F.expr("count(*) AS n_rows"), *sketch).groupBy("city").agg(*merge)
+    overall = per_city.agg(*merge).selectExpr("'all' AS scope", "string(NULL) AS city", "*")
+    return overall.union(per_city.selectExpr("'city'", "*")).withColumns(
+        {name: F.expr(f"theta_sketch_estimate({name})") for name in counted}
     )
 
 
 def price_quantiles(documents: DataFrame) -> DataFrame:
     """Quartiles and the 95th percentile of the real prices, per city and room type."""
-    shares = list(PRICE_QUANTILES.values())
     return (
         documents.where(is_real_price())
-        .groupBy("location.city", "room_type")
-        .agg(
-            F.count("*").alias("n_prices"),
-            F.percentile_approx("price", shares, QUANTILE_ACCURACY).alias("found"),
-        )
+        .select("location.city", "room_type", "price")
+        .select("*", _merge_group())
+        .groupBy("city", "room_type", "merge_group")
+        .agg(F.expr(f"kll_sketch_agg_double(price, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .groupBy("city", "room_type")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"))
         .selectExpr(
             "city",
             "room_type",
-            "n_prices",
-            *(f"found[{place}] AS {name}" for place, name in enumerate(PRICE_QUANTILES)),
+            "kll_sketch_get_n_double(sketch) AS n_prices",
+            *(
+                f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}"
+                for name, share in PRICE_QUANTILES.items()
+            ),
         )
     )
 
@@ -71,20 +68,24 @@ def price_quantiles(documents: DataFrame) -> DataFrame:
 def top_host_names(documents: DataFrame, one_in: int = 200) -> DataFrame:
     """The host names on at least one in ``one_in`` of the named documents, with their counts.
 
-    A frequent-items summary of ``2 * one_in`` counters can't miss such a name. A second scan
-    counts just its candidates, so the long tail of names is never shuffled.
+    A first scan counts documents per hash of the name, which can't miss a frequent name. A second
+    counts only the names behind the frequent hashes, so the long tail is never shuffled.
     """
     names = documents.select("host.host_name").where("host_name IS NOT NULL")
-    candidates = names.freqItems(["host_name"], 1 / (2 * one_in)).first()[0]
-    name = F.col("host_name")
-    counts = names.groupBy(F.when(name.isin(candidates), name).alias("host_name")).count()
+    frequent = find_frequent_keys(names, ["host_name"], one_in)
     return (
-        counts.withColumn("n_documents", counts.agg(F.sum("count")).scalar())
-        .where(f"host_name IS NOT NULL AND count * {one_in} >= n_documents")
-        .withColumnRenamed("count", "est_listings")
+        names.where(frequent.is_hot())
+        .groupBy("host_name")
+        .agg(F.expr("count(*) AS est_listings"), F.expr(f"{frequent.total}L AS n_documents"))
+        .where(f"est_listings * {one_in} >= n_documents")
     )
 
 
+def _merge_group() -> Column:
+    """A large city has a sketch in every task. Merging those in groups first shares the work."""
+    return F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE} AS merge_group")
+
+
 def _tuple_hash(columns: tuple[str, ...]) -> str:
     """Spark's hash skips nulls, so each column also adds whether it is null."""
     return "xxhash64({})".format(", ".join(f"{name} IS NULL, {name}" for name in columns))

@@ -19,6 +19,7 @@ from staylake.functions.predicates import is_real_price
 from staylake.functions.text import words
 from staylake.operators.joins import lookup_each
 from staylake.scratch import materialize
+from staylake.session import task_count
 
 ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")
 HOLD_OUT_ONE_IN = 5
@@ -49,8 +50,8 @@ def predict_prices(documents: DataFrame) -> DataFrame:
     if featured is None:
         return listings.selectExpr("doc_no", "role", "cast(NULL AS double) AS predicted_price")
 
-    model = LinearRegression(solver="normal", regParam=0.003).fit(featured.where("role = 'train'"))
-    explained = materialize(model.transform(featured).drop("terms", "features"))
+    learner = LinearRegression(solver="normal", regParam=0.003)
+    explained = materialize(_with_prediction(featured, learner).drop("terms", "features"))
     placed = _with_place_level(explained, "label - prediction")
     log_price = "least(700, prediction + place_level)"
     return placed.selectExpr(
@@ -70,9 +71,10 @@ def predict_room_types(documents: DataFrame) -> DataFrame:
     )
     usual = priced.agg(F.round(F.avg("log_price"), 3)).first()[0] or 0.0
     dearness = f"floor(5 * least(3, greatest(-3, log_price - ({usual}) - place_level)))"
+    class_number = F.array_position(room_types, F.col("room_type")) - 1
     described = _with_place_level(priced, f"log_price - ({usual})").withColumns(
         {
-            "label": F.array_position(room_types, F.col("room_type")) - 1,
+            "label": F.when(F.expr("role = 'train'"), class_number),
             "terms": _terms(dearness=f"if(log_price IS NULL, NULL, {dearness})"),
         }
     )
@@ -82,9 +84,8 @@ def predict_room_types(documents: DataFrame) -> DataFrame:
         return listings.selectExpr("doc_no", "role", "cast(NULL AS string) AS predicted_room_type")
 
     learner = LogisticRegression(family="multinomial", regParam=0.001, maxIter=20)
-    model = learner.fit(featured.where("role = 'train'"))
     predicted = F.get(room_types, F.col("prediction").cast("int")).alias("predicted_room_type")
-    return model.transform(featured).select("doc_no", "role", predicted)
+    return _with_prediction(featured, learner).select("doc_no", "role", predicted)
 
 
 def _listings(documents: DataFrame, usable: Column) -> DataFrame:
@@ -109,6 +110,15 @@ def _with_features(listings: DataFrame) -> DataFrame | None:
     return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(listings)
 
 
+def _with_prediction(
+    featured: DataFrame, learner: LinearRegression | LogisticRegression
+) -> DataFrame:
+    """Fit on the training rows and add ``prediction`` to all rows."""
+    # With thousands of tasks, their partial sums are too large to be added up in two levels.
+    learner.setAggregationDepth(2 if task_count(featured) < 1000 else 4)
+    return learner.fit(featured.where("role = 'train'")).transform(featured)
+
+
 def _with_place_level(listings: DataFrame, deviation: str) -> DataFrame:
     """Add ``place_level``, the mean ``deviation`` of the listing's neighbourhood.
 

@@ -12,8 +12,6 @@ Each write is all-or-nothing and is skipped if it is already there. After a stop
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +32,8 @@ from staylake.session import concurrently
 from staylake.sources.models import Star, StarStore
 from staylake.sources.table import Table, new_batch_name
 
+_GENERATED_KEYS = ("location_id", "review_id")
+
 
 def load_star(exports: DataFrame, store: StarStore) -> str:
     """Load the sound CSV exports as one load and return its batch name.
@@ -62,12 +62,17 @@ def load_records(
     Otherwise every load gets rows of its own, which saves reading the stored dimensions.
     """
     batch = batch or new_batch_name()
-    finish_loads(store, reuse_keys)
+    finish_loads(store)
     if not store.accepted.has(batch):
         checked = materialize(triage(records, store.facts.read()))
         store.quarantine.append(checked.where("reason IS NOT NULL"), batch)
-        store.accepted.append(clean_for_tables(checked.where("reason IS NULL")), batch)
-        finish_loads(store, reuse_keys)
+        cleaned = clean_for_tables(checked.where("reason IS NULL"))
+        if reuse_keys:
+            in_use = (_in_use(table, cleaned) for table in (store.locations, store.reviews))
+            store.accepted.widened(*_GENERATED_KEYS).append(resolve_keys(cleaned, *in_use), batch)
+        else:
+            store.accepted.append(cleaned, batch)
+        finish_loads(store)
     return batch
 
 
@@ -114,56 +119,51 @@ def triage(records: DataFrame, facts: DataFrame) -> DataFrame:
     return decided.selectExpr(*records.columns, reason)
 
 
-def finish_loads(store: StarStore, reuse_keys: bool = False) -> None:
+def finish_loads(store: StarStore) -> None:
     """Run steps 2 and 3 for every accepted load that has no facts yet."""
     finished = set(store.facts.batch_names())
     for batch in store.accepted.batch_names():
         if batch not in finished:
-            write_dimensions(store, batch, reuse_keys)
-            write_facts(store, batch, reuse_keys)
+            write_dimensions(store, batch)
+            write_facts(store, batch)
 
 
-def write_dimensions(store: StarStore, batch: str, reuse_keys: bool = False) -> None:
+def write_dimensions(store: StarStore, batch: str) -> None:
     """Step 2. A stored host never changes, and a new one takes its first record's values."""
-    records = store.accepted.read_batches(batch)
-    hosts = records.select("host_id", *HOST_VALUES, "src_order")
+    records = _accepted(store, batch)
+    claims = records.select("host_id", *HOST_VALUES, "src_order")
+    new_hosts = absent_rows(claims, store.hosts.read(), "host_id", "src_order")
     concurrently(
         store.spark,
-        lambda: store.hosts.append(
-            absent_rows(hosts, store.hosts.read(), "host_id", "src_order"), batch
-        ),
-        lambda: extend_dimension(store.locations, records, batch, reuse_keys),
-        lambda: extend_dimension(store.reviews, records, batch, reuse_keys),
+        lambda: store.hosts.append(new_hosts, batch),
+        lambda: extend_dimension(store.locations, records.where("location_id IS NULL"), batch),
+        lambda: extend_dimension(store.reviews, records.where("review_id IS NULL"), batch),
         lambda: store.skipped.append(records.where(~has_coordinates()), batch),
     )
 
 
-def write_facts(store: StarStore, batch: str, reuse_keys: bool = False) -> None:
+def write_facts(store: StarStore, batch: str) -> None:
     """Step 3. A record that lacks a coordinate has dimension rows but gets no fact."""
-    records = store.accepted.read_batches(batch).where(has_coordinates()).drop(*HOST_VALUES)
-    if reuse_keys:
-        keyed = resolve_keys(records, store.locations.read(), store.reviews.read())
-    else:
-        locations, reviews = store.locations.read_batches(batch), store.reviews.read_batches(batch)
-        keyed = lookup_each(records, [(locations, LOCATION_VALUES), (reviews, REVIEW_VALUES)])
+    new_rows = []
+    for table in (store.locations, store.reviews):
+        key, *values = table.schema.names
+        new_rows.append((table.read_batches(batch).withColumnRenamed(key, f"new_{key}"), values))
+    keyed = lookup_each(_accepted(store, batch).where(has_coordinates()), new_rows).withColumns(
+        {key: F.coalesce(key, f"new_{key}") for key in _GENERATED_KEYS}
+    )
     store.facts.widened("src_order").append(keyed, batch)
 
 
-def extend_dimension(
-    table: Table, records: DataFrame, batch: str | None = None, reuse_keys: bool = False
-) -> DataFrame:
+def extend_dimension(table: Table, records: DataFrame, batch: str | None = None) -> DataFrame:
     """Append a row per distinct tuple in cleaned records, keyed on from the table's greatest key.
 
     The table's first column is its key. Returns the new rows.
     """
     key, *values = table.schema.names
-
-    def new_rows() -> DataFrame:
-        stored = table.read()
-        known = _in_use(stored, records, values) if reuse_keys else None
-        return build_dimension(records, values, key, "src_order", next_key(stored, key), known)
-
-    return table.append_once(batch or new_batch_name(), new_rows)
+    return table.append_once(
+        batch or new_batch_name(),
+        lambda: build_dimension(records, values, key, "src_order", next_key(table.read(), key)),
+    )
 
 
 def resolve_keys(records: DataFrame, locations: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def resolve_keys(records: DataFrame, locations: DataFrame, reviews: DataFrame) -
 def split_by_stored_keys(records: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
     """Clean records and split them into those that find both stored keys, and the others."""
     keyed = resolve_keys(clean_for_tables(records), star.locations, star.reviews)
-    return split_unresolved(materialize(keyed), ["location_id", "review_id"])
+    return split_unresolved(materialize(keyed), _GENERATED_KEYS)
 
 
 def loaded_star(store: StarStore, batch: str) -> Star:
@@ -227,9 +227,15 @@ def _accept_staged(staged: DataFrame, store: StarStore, batch: str) -> str:
     return batch
 
 
-def _in_use(stored: DataFrame, records: DataFrame, values: Sequence[str]) -> DataFrame:
+def _accepted(store: StarStore, batch: str) -> DataFrame:
+    """A load's records. Their location and review keys are null unless they reuse stored rows."""
+    return store.accepted.widened(*_GENERATED_KEYS).read_batches(batch)
+
+
+def _in_use(dimension: Table, records: DataFrame) -> DataFrame:
     """The stored rows that the records could use, so that a small batch shuffles few of them."""
-    return lookup(stored, records.select(*values).distinct(), values, "left_semi", null_safe=True)
+    _, *values = dimension.schema.names
+    return lookup(dimension.read(), records.select(*values).distinct(), values, "left_semi")
 
 
 def _fingerprint(exports: DataFrame) -> str:

@@ -108,7 +108,7 @@ FROM docs GROUP BY 1, 2"""
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extreme prices that distort mean prices, judged within city and room type."""
+    """The extreme prices that distort mean prices, by the standards of their city and room type."""
     return market.price_outliers(read_table(spark, data_dir, "listing_docs"))
 
 

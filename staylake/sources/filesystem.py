@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system and path for a location, under the session's settings."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -17,10 +17,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    # Calls into the JVM are slow and a stream leaves many names, so fetch them as one text: {a,b}.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(path))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(entry[:-1] for entry in listing.split(f"{filesystem.makeQualified(path)}/")[1:])
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which is a single atomic step on object stores too."""
     filesystem, path = resolve(spark, location)
     filesystem.create(path, False).close()
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.casts import present
 from staylake.operators.joins import lookup
+from staylake.operators.numbering import number_rows
+from staylake.operators.sequences import Sequences
 from staylake.schemas import LISTING_COLUMNS, TEXT
 from staylake.scratch import materialize
 
@@ -48,11 +50,10 @@ def split_large_export(
 
 
 def _split_offsets(records: DataFrame) -> DataFrame:
-    """What to add to a place in a split to get the record's number; one row per 128 MB or so."""
+    """Per split of the input, what to add to a place in it to get the record's number."""
     splits = records.groupBy("part", "split").agg(
-        F.expr("count(*) AS size"), F.expr("max(place) AS last_place")
-    )
-    so_far = F.sum("size").over(Window.orderBy("part", "split"))
-    return materialize(
-        splits.select("part", "split", (so_far - F.col("last_place")).alias("shift"))
+        F.expr("count(*) AS size"), F.expr("min(place) AS first_place"), F.expr("1 AS export")
     )
+    in_order = number_rows(splits, ["part", "split"], "split_no")
+    summed = Sequences.of(in_order, ["export"], "split_no").sum_before("earlier", "size").rows()
+    return summed.selectExpr("part", "split", "coalesce(earlier, 0) + 1 - first_place AS shift")

@@ -105,13 +105,19 @@ def awkward_tables(seed=0, size=300):
             quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
         )
 
+    def flat_in_tower(number):
+        name = chance.choice(["Flat ", "FLAT ", "Flät🌿"]) + str(chance.randrange(10**4))
+        tower = {"host_id": HOT, "latitude": 40.1, "longitude": -73.1}
+        return record() | tower | {"id": size + number, "name": name}
+
+    arrived = [record() for _ in range(size)] + [flat_in_tower(n) for n in range(size // 8)]
     contents = [export(number) for number in range(1, 25)]
     contents += [csv_text(*(listing(nulls=0) | {"id": 10**17 + n} for n in range(60)))]
     contents += [None, None, "", contents[1], contents[1], contents[3][:-30], "id,name\n1,x\n"]
     lines = [json.dumps(document()) for _ in range(size // 5)]
     lines += [None, "", "[1]", lines[0][:-1], '{"id": "7", "name": 3, "host": [], "price": 2}']
     return {
-        "listing_rows": numbered(with_copies([record() for _ in range(size)]), "src_order"),
+        "listing_rows": numbered(with_copies(arrived), "src_order"),
         "listing_docs": numbered(with_copies([document() for _ in range(size)]), "doc_no"),
         "listing_files": numbered(
             [{"file_name": "a.csv", "arrived_at": day(1), "content": text} for text in contents],

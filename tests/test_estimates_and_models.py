@@ -53,6 +53,10 @@ def test_tuples_that_differ_only_in_where_the_null_is_are_distinct(spark):
     assert estimates.dimension_sizes(swapped).first().est_locations == 2
 
 
+def test_an_empty_export_has_nothing_of_anything(spark):
+    assert tuples(estimates.dimension_sizes(records(spark))) == [("all", None, 0, 0, 0, 0, 0)]
+
+
 def test_quantiles_are_real_prices_within_one_percent_of_their_rank(spark, data_dir):
     collection = read_table(spark, data_dir, "listing_docs")
     prices = defaultdict(list)

@@ -201,3 +201,13 @@ def test_a_new_load_first_finishes_a_stopped_one(spark, tmp_path):
     assert sorted_tuples(store.read().joined(), *shown) == [
         ("1", "Alex", 1, 1), ("2", "Alex", 2, 2)
     ]
+
+
+def test_a_stopped_load_that_reuses_keys_can_be_finished_by_any_job(spark, tmp_path):
+    store = StarStore(spark, str(tmp_path))
+    star_load.load_records(records(spark, {"id": 1}), store)
+    with stopping_before("fact_accommodation"), pytest.raises(Stopped):
+        star_load.load_records(records(spark, {"id": 2, "city": "South"}), store, reuse_keys=True)
+    star_load.finish_loads(store)
+    keys = sorted_tuples(store.facts.read(), "accommodation_id", "location_id", "review_id")
+    assert keys == [("1", 1, 1), ("2", 2, 1)]
