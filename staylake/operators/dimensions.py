@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.casts import nan_to_null
 from staylake.functions.predicates import all_present
+from staylake.operators.joins import prefilter
 from staylake.operators.numbering import number_rows
 from staylake.operators.selection import first_per_key
 
@@ -29,7 +30,8 @@ def build_dimension(
 
 def absent_rows(rows: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
     """What an insert-only merge adds: the first row of each key that ``stored`` lacks."""
-    return first_per_key(rows, [key], order).join(stored.select(key), key, "left_anti")
+    taken = prefilter(stored.select(key), rows.select(key))
+    return first_per_key(rows, [key], order).join(taken, key, "left_anti")
 
 
 def without_nan(rows: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def lookup_each(
     return joined
 
 
+def prefilter(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out the stored rows that match none of ``keys``, if that can be done in the scan.
+
+    This spares a small batch from shuffling a large table. Beyond the broadcast threshold all rows
+    are kept, so use it only where rows without a match make no difference.
+    """
+    return lookup(stored, keys, keys.columns, "left_semi") if fits_broadcast(keys) else stored
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str, null_safe: bool
 ) -> DataFrame:

@@ -5,7 +5,7 @@ Every job writes a new version of its tables, so a failed run leaves the old one
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from staylake.plans.star_load import finish_loads
 from staylake.schemas import COLLECTION, FACT_VALUES, LONG, TEXT
 from staylake.scratch import materialize
 from staylake.session import concurrently
-from staylake.sources.models import CollectionStore, StarStore
+from staylake.sources.models import CollectionStore, Dimension, StarStore
 from staylake.sources.table import Table
 
 
@@ -93,28 +93,25 @@ def compact_dimensions(store: StarStore) -> DataFrame:
     before any row goes, so the star is whole wherever a run stops.
     """
     finish_loads(store)
-    tables = {"location": store.locations, "reviews": store.reviews}
-    keys = [table.schema.names[0] for table in tables.values()]
-    mappings = concurrently(store.spark, *(partial(_survivors, table) for table in tables.values()))
-
-    moves = [
-        (mapping.where(f"{key} != new_id").selectExpr(key, f"new_id AS new_{key}"), [key])
-        for key, mapping in zip(keys, mappings)
-    ]
-    repointed = lookup_each(store.facts.read(), moves).withColumns(
-        {key: F.coalesce(f"new_{key}", key) for key in keys}
+    tables = (store.locations, store.reviews)
+    found = concurrently(store.spark, *(partial(_survivors, table) for table in tables))
+    survivors = {table.key: mapping for table, mapping in zip(tables, found)}
+    merged = {key: mapping.where(f"{key} != new_{key}") for key, mapping in survivors.items()}
+
+    facts = lookup_each(store.facts.read(), [(moves, [key]) for key, moves in merged.items()])
+    facts = store.facts.replace(
+        facts.withColumns({key: F.coalesce(f"new_{key}", key) for key in merged})
     )
-    facts = store.facts.replace(repointed)
 
-    def shrink(name: str, key: str, mapping: DataFrame) -> DataFrame:
-        table = tables[name]
-        table.replace(table.read().join(mapping.where(f"{key} != new_id"), key, "left_anti"))
-        return mapping.join(facts.groupBy(key).count(), key, "left").selectExpr(
-            f"'{name}' AS dimension", f"{key} AS old_id", "new_id", "coalesce(count, 0) AS n_facts"
+    def shrink(table: Dimension) -> DataFrame:
+        key = table.key
+        table.replace(table.read().join(merged[key], key, "left_anti"))
+        counted = survivors[key].join(facts.groupBy(key).count(), key, "left")
+        return counted.selectExpr(
+            f"{key} AS old_id", f"new_{key} AS new_id", "coalesce(count, 0) AS n_facts"
         )
 
-    steps = (partial(shrink, *arguments) for arguments in zip(tables, keys, mappings))
-    return reduce(DataFrame.union, concurrently(store.spark, *steps))
+    return _for_each(tables, shrink)
 
 
 def prune_dimensions(store: StarStore) -> DataFrame:
@@ -125,14 +122,14 @@ def prune_dimensions(store: StarStore) -> DataFrame:
     finish_loads(store)
     facts = store.facts.read()
 
-    def prune(name: str, table: Table) -> DataFrame:
-        key, before = table.schema.names[0], table.read()
+    def prune(table: Dimension) -> DataFrame:
+        key, before = table.key, table.read()
         used = facts.select(key).distinct()
         unused = materialize(before.select(key).join(used, key, "left_anti"))
         table.replace(before.join(unused, key, "left_anti"))
-        return unused.selectExpr(f"'{name}' AS dimension", f"{key} AS row_id")
+        return unused.toDF("row_id")
 
-    return _for_each_dimension(store, prune)
+    return _for_each(store.dimensions, prune)
 
 
 def repair_orphans(records: DataFrame, store: StarStore) -> DataFrame:
@@ -148,8 +145,8 @@ def repair_orphans(records: DataFrame, store: StarStore) -> DataFrame:
         records.where(all_present(["id", *STAR_REQUIRED]) & has_coordinates())
     )
 
-    def repair(name: str, table: Table) -> DataFrame:
-        key, *values = table.schema.names
+    def repair(table: Dimension) -> DataFrame:
+        key, values = table.key, table.values
         held = facts.groupBy(key).agg(F.count("*").alias("n_facts"))
         dangling = materialize(held.join(table.read(), key, "left_anti"))
         if key in complete.columns:
@@ -161,22 +158,22 @@ def repair_orphans(records: DataFrame, store: StarStore) -> DataFrame:
             sources = lookup(materialize(holders.distinct()), firsts, ["accommodation_id"], "inner")
         rebuilt = first_per_key(sources.select(key, *values, "src_order"), [key], "src_order")
         added = table.widened("src_order").append(rebuilt)
-        return dangling.join(added, key, "left").selectExpr(
-            f"'{name}' AS dimension", f"{key} AS row_id", "n_facts", "src_order"
-        )
+        outcome = dangling.join(added, key, "left")
+        return outcome.selectExpr(f"{key} AS row_id", "n_facts", "src_order")
 
-    return _for_each_dimension(store, repair)
+    return _for_each(store.dimensions, repair)
 
 
-def _for_each_dimension(store: StarStore, job: Callable[[str, Table], DataFrame]) -> DataFrame:
-    """Run a job on the three dimensions side by side and gather what it reports."""
-    tables = {"host": store.hosts, "location": store.locations, "reviews": store.reviews}
-    steps = (partial(job, name, table) for name, table in tables.items())
-    return reduce(DataFrame.union, concurrently(store.spark, *steps))
+def _for_each(tables: Sequence[Dimension], job: Callable[[Dimension], DataFrame]) -> DataFrame:
+    """Run a job on dimensions side by side, and gather its reports under a ``dimension`` column."""
+    reports = concurrently(tables[0].spark, *(partial(job, table) for table in tables))
+    named = (r.selectExpr(f"'{table.name}' AS dimension", "*") for table, r in zip(tables, reports))
+    return reduce(DataFrame.union, named)
 
 
-def _survivors(table: Table) -> DataFrame:
-    """Each key of a dimension with ``new_id``, the lowest key that holds the same values."""
-    (key, *values), rows = table.schema.names, without_nan(table.read())
-    lowest = lowest_keys(rows, key).withColumnRenamed(key, "new_id")
-    return materialize(lookup(rows, lowest, values, "inner", null_safe=True).select(key, "new_id"))
+def _survivors(table: Dimension) -> DataFrame:
+    """Each key of a dimension with ``new_<key>``, the lowest key that holds the same values."""
+    rows, new_key = without_nan(table.read()), f"new_{table.key}"
+    lowest = lowest_keys(rows, table.key).withColumnRenamed(table.key, new_key)
+    matched = lookup(rows, lowest, table.values, "inner", null_safe=True)
+    return materialize(matched.select(table.key, new_key))

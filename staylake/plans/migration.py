@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.predicates import first_failing, first_missing
-from staylake.operators.dimensions import build_dimension, next_key, without_nan
+from staylake.operators.dimensions import build_dimension, without_nan
 from staylake.operators.joins import lookup, lookup_each
 from staylake.operators.nesting import flatten, nest
 from staylake.operators.selection import last_per_key
@@ -61,7 +61,7 @@ def documents_to_star(documents: DataFrame, store: StarStore) -> DataFrame:
 
     Returns the rejected documents with the value they lack, as stored in ``rejected_documents``.
     """
-    if store.facts.folders() or store.accepted.folders():
+    if any(table.folders() for table in (store.accepted, store.facts, *store.dimensions)):
         raise ValueError("Migrate into a new star: hosts told apart by name match no stored host.")
     required = ["latitude", "longitude", *(name for name in STAR_REQUIRED if name != "host_id")]
     newest = last_per_key(flatten(documents), ["id"], "doc_no")
@@ -73,8 +73,7 @@ def documents_to_star(documents: DataFrame, store: StarStore) -> DataFrame:
     records = clean_for_tables(
         checked.where("reason IS NULL").withColumnRenamed("doc_no", "src_order")
     )
-    first_key = next_key(store.hosts.read(), "host_id")
-    hosts = build_dimension(records, ["host_name"], "host_id", "src_order", first_key)
+    hosts = build_dimension(records, ["host_name"], "host_id", "src_order")
     store.accepted.append(lookup(records, hosts, ["host_name"], "inner"))
     finish_loads(store)
     return rejected

@@ -23,13 +23,13 @@ from staylake.operators.dimensions import (
     next_key,
     split_unresolved,
 )
-from staylake.operators.joins import lookup, lookup_each
+from staylake.operators.joins import lookup, lookup_each, prefilter
 from staylake.plans.cleaning import STAR_REQUIRED, clean_for_tables
 from staylake.plans.validation import accepted_records, stage_records, star_verdicts
 from staylake.schemas import HOST_VALUES, LOCATION_VALUES, REVIEW_VALUES
 from staylake.scratch import materialize
 from staylake.session import concurrently
-from staylake.sources.models import Star, StarStore
+from staylake.sources.models import Dimension, Star, StarStore
 from staylake.sources.table import Table, new_batch_name
 
 _GENERATED_KEYS = ("location_id", "review_id")
@@ -68,8 +68,10 @@ def load_records(
         store.quarantine.append(checked.where("reason IS NOT NULL"), batch)
         cleaned = clean_for_tables(checked.where("reason IS NULL"))
         if reuse_keys:
-            in_use = (_in_use(table, cleaned) for table in (store.locations, store.reviews))
-            store.accepted.widened(*_GENERATED_KEYS).append(resolve_keys(cleaned, *in_use), batch)
+            locations = prefilter(store.locations.read(), cleaned.select(*LOCATION_VALUES))
+            reviews = prefilter(store.reviews.read(), cleaned.select(*REVIEW_VALUES))
+            keyed = resolve_keys(cleaned, locations, reviews)
+            store.accepted.widened(*_GENERATED_KEYS).append(keyed, batch)
         else:
             store.accepted.append(cleaned, batch)
         finish_loads(store)
@@ -90,18 +92,14 @@ def triage(records: DataFrame, facts: DataFrame) -> DataFrame:
 
     The reasons, in order: 'missing_value', 'no_coordinates', 'already_stored', 'repeated_id'.
     """
-    checked = records.withColumns(
-        {
-            "reason": F.when(~all_present(["id", *STAR_REQUIRED]), "missing_value").when(
-                ~has_coordinates(), "no_coordinates"
-            ),
-            "accommodation_id": F.expr("cast(id AS string)"),
-        }
-    )
+    unusable = F.when(~all_present(["id", *STAR_REQUIRED]), "missing_value")
+    unusable = unusable.when(~has_coordinates(), "no_coordinates")
+    checked = records.withColumns({"reason": unusable, "accommodation_id": F.expr("string(id)")})
     claims = checked.where("reason IS NULL").select("accommodation_id", "src_order")
+    stored = prefilter(facts.select("accommodation_id"), claims.select("accommodation_id"))
     # Only ids with a rival are joined back, and a stored fact is a claim without a position.
     contested = (
-        claims.unionByName(facts.select("accommodation_id"), allowMissingColumns=True)
+        claims.unionByName(stored, allowMissingColumns=True)
         .groupBy("accommodation_id")
         .agg(
             F.expr("min(src_order) AS first_claim"),
@@ -144,26 +142,27 @@ def write_dimensions(store: StarStore, batch: str) -> None:
 
 def write_facts(store: StarStore, batch: str) -> None:
     """Step 3. A record that lacks a coordinate has dimension rows but gets no fact."""
-    new_rows = []
-    for table in (store.locations, store.reviews):
-        key, *values = table.schema.names
-        new_rows.append((table.read_batches(batch).withColumnRenamed(key, f"new_{key}"), values))
+    new_rows = [
+        (table.read_batches(batch).withColumnRenamed(table.key, f"new_{table.key}"), table.values)
+        for table in (store.locations, store.reviews)
+    ]
     keyed = lookup_each(_accepted(store, batch).where(has_coordinates()), new_rows).withColumns(
         {key: F.coalesce(key, f"new_{key}") for key in _GENERATED_KEYS}
     )
     store.facts.widened("src_order").append(keyed, batch)
 
 
-def extend_dimension(table: Table, records: DataFrame, batch: str | None = None) -> DataFrame:
+def extend_dimension(table: Dimension, records: DataFrame, batch: str | None = None) -> DataFrame:
     """Append a row per distinct tuple in cleaned records, keyed on from the table's greatest key.
 
-    The table's first column is its key. Returns the new rows.
+    Returns the new rows.
     """
-    key, *values = table.schema.names
-    return table.append_once(
-        batch or new_batch_name(),
-        lambda: build_dimension(records, values, key, "src_order", next_key(table.read(), key)),
-    )
+
+    def new_rows() -> DataFrame:
+        start = next_key(table.read(), table.key)
+        return build_dimension(records, table.values, table.key, "src_order", start)
+
+    return table.append_once(batch or new_batch_name(), new_rows)
 
 
 def resolve_keys(records: DataFrame, locations: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -194,7 +193,8 @@ def record_outcomes(store: StarStore, batch: str) -> DataFrame:
     loaded = loaded_star(store, batch).joined("host_id").withColumn("status", F.lit("loaded"))
     set_aside = store.quarantine.read_batches(batch).selectExpr("src_order", "reason AS status")
     shown = ("accommodation_id", "host_id", *HOST_VALUES, "price", "location_id", "review_id")
-    return loaded.select("src_order", "status", *shown).unionByName(set_aside, True)
+    outcomes = loaded.unionByName(set_aside, allowMissingColumns=True)
+    return outcomes.select("src_order", "status", *shown)
 
 
 def rows_gained(store: StarStore) -> DataFrame:
@@ -207,14 +207,11 @@ def rows_gained(store: StarStore) -> DataFrame:
     gained = facts.selectExpr(
         "'fact_accommodation' AS table_name", "accommodation_id AS row_key", "1L AS n_facts"
     )
-    tables = {
-        "dim_host": store.hosts, "dim_location": store.locations, "dim_reviews": store.reviews
-    }
-    for name, table in tables.items():
-        key = table.schema.names[0]
+    for table in store.dimensions:
+        key = table.key
         counted = added(table).join(facts.groupBy(key).count(), key, "left")
         gained = gained.union(
-            counted.selectExpr(f"'{name}'", f"cast({key} AS string)", "coalesce(count, 0)")
+            counted.selectExpr(f"'dim_{table.name}'", f"string({key})", "coalesce(count, 0)")
         )
     return gained
 
@@ -232,12 +229,6 @@ def _accepted(store: StarStore, batch: str) -> DataFrame:
     return store.accepted.widened(*_GENERATED_KEYS).read_batches(batch)
 
 
-def _in_use(dimension: Table, records: DataFrame) -> DataFrame:
-    """The stored rows that the records could use, so that a small batch shuffles few of them."""
-    _, *values = dimension.schema.names
-    return lookup(dimension.read(), records.select(*values).distinct(), values, "left_semi")
-
-
 def _fingerprint(exports: DataFrame) -> str:
     """Identify a set of exports by their ids and contents, in whatever order they are read."""
     files, ids, digest = exports.selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.casts import has_fraction, to_integer, to_integers, to_number, to_text
 from staylake.functions.predicates import first_failing
-from staylake.operators.joins import lookup
+from staylake.operators.joins import lookup, prefilter
 from staylake.operators.numbering import number_rows
 from staylake.plans.cleaning import DOCUMENT_REQUIRED, STAR_REQUIRED
 from staylake.schemas import LISTING_COLUMNS, LISTING_TYPES, LONG
@@ -84,10 +84,11 @@ def star_verdicts(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """
     verdicts = materialize(_value_verdicts(staged, "star_fault"))
     ids = _of_accepted_files(staged, verdicts).select("id_text", "file_id", "record_no")
+    stored = prefilter(facts.selectExpr("accommodation_id AS id_text"), ids.select("id_text"))
     # A stored id has no place in any file, and a null place sorts before all others.
-    holders = ids.unionByName(facts.selectExpr("accommodation_id AS id_text"), True)
     contested = (
-        holders.groupBy("id_text")
+        ids.unionByName(stored, allowMissingColumns=True)
+        .groupBy("id_text")
         .agg(
             F.expr("min(struct(file_id, record_no)) AS holder"),
             F.expr("count(*) > 1 AND count(file_id) > 0 AS contested"),

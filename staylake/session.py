@@ -18,12 +18,25 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Both cost noticeable time for every step of a plan, and the jobs have many short steps.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join in a caller's own SQL even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load generates more classes than the default 100, and a stream repeats them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For one machine with small data, where starting tasks and creating files take most of the time.
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Every job also runs in any other session."""

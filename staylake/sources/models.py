@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staylake import schemas
 from staylake.operators.joins import lookup_each
 from staylake.schemas import LONG, TEXT, schema_of
 from staylake.sources.table import Table
 
+T = TypeVar("T", bound=Table)
+
 FILE_REPORT = schema_of("file_id", n_records=LONG, verdict=TEXT, record_no=LONG, reason=TEXT)
 
 
@@ -34,6 +38,25 @@ class Star:
         return lookup_each(self.facts, tables, how)
 
 
+class Dimension(Table):
+    """A table in a folder ``dim_<name>`` whose first column is its key."""
+
+    @property
+    def name(self) -> str:
+        """'host', 'location' or 'reviews'."""
+        return self.path.rpartition("/dim_")[2]
+
+    @property
+    def key(self) -> str:
+        """The column by which facts refer to a row."""
+        return self.schema.names[0]
+
+    @property
+    def values(self) -> list[str]:
+        """All other columns."""
+        return self.schema.names[1:]
+
+
 class CollectionStore:
     """A document collection on storage, with the tables that account for its loads.
 
@@ -60,15 +83,16 @@ class StarStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, base: str | None = None):
-        def star_table(name, schema):
-            return Table(spark, f"{path}/{name}", schema, base and f"{base}/{name}.parquet")
+        def star_table(kind: type[T], name: str, schema: StructType) -> T:
+            return kind(spark, f"{path}/{name}", schema, base and f"{base}/{name}.parquet")
 
         self.spark = spark
         self.path = path
-        self.facts = star_table("fact_accommodation", schemas.FACTS)
-        self.hosts = star_table("dim_host", schemas.HOSTS)
-        self.locations = star_table("dim_location", schemas.LOCATIONS)
-        self.reviews = star_table("dim_reviews", schemas.REVIEWS)
+        self.facts = star_table(Table, "fact_accommodation", schemas.FACTS)
+        self.hosts = star_table(Dimension, "dim_host", schemas.HOSTS)
+        self.locations = star_table(Dimension, "dim_location", schemas.LOCATIONS)
+        self.reviews = star_table(Dimension, "dim_reviews", schemas.REVIEWS)
+        self.dimensions = (self.hosts, self.locations, self.reviews)
 
         accepted = schema_of(
             "src_order",

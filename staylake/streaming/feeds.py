@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staylake.session import shuffle_partitions, task_count
 from staylake.streaming.job import StreamJob
 
 
@@ -27,9 +28,10 @@ def backfill(job: StreamJob, rows: DataFrame, order: str, deliveries: int = 2) -
     each one and resumes from its checkpoint, so a failure costs one delivery's work at most.
     """
     inbox = f"{job.path}/inbox"
+    partitions = min(task_count(rows), shuffle_partitions(job.spark))
     for number, delivery in enumerate(split_in_order(rows, order, deliveries)):
         delivery.write.parquet(f"{inbox}/{number:06d}")
-        job.start(watch(job.spark, inbox, rows.schema)).awaitTermination()
+        job.start(watch(job.spark, inbox, rows.schema), partitions=partitions).awaitTermination()
     return job.result()
 
 

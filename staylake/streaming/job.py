@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and own tables lie in one folder.
@@ -49,11 +52,16 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
         return self.output.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at an interval like ``"1 minute"``."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or keep going at an interval like ``"1 minute"``.
+
+        The first start fixes the state's ``partitions`` for good; by default, a full shuffle's.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode("update").trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _stream_settings(self.spark, partitions):
             return writer.foreachBatch(self._on_batch).start(
                 checkpointLocation=f"{self.path}/checkpoint"
             )
@@ -71,13 +79,20 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's settings just while a stream starts, which is when it copies them."""
+    with _STARTING:
+        before = spark.conf.getAll
+        settings = {key: value for key, value in STATE_SETTINGS.items() if key not in before}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in settings:
+                if key in before:
+                    spark.conf.set(key, before[key])
+                else:
+                    spark.conf.unset(key)

@@ -7,19 +7,14 @@ import pytest
 
 from staylake.operators import components, nearest, skew, zoning
 from staylake.scratch import scratch_scope
-from staylake.session import build_session
+from staylake.session import LOCAL_SETTINGS, build_session
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
 def session():
-    settings = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-    }
-    session = build_session(settings)
+    session = build_session(LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -13,13 +13,18 @@ class Stopped(Exception):
     """Stands in for a crash."""
 
 
-@contextmanager
 def stopping_before(folder_name):
     """Fail every write to a table of this folder name just before it would finish."""
+    return stopping_where(lambda path: path.endswith(f"/{folder_name}"))
+
+
+@contextmanager
+def stopping_where(is_doomed):
+    """Fail every write just before it would finish if ``is_doomed`` holds for its table's path."""
     create_marker = table.create_marker
 
     def failing(spark, location):
-        if f"/{folder_name}/_finished/" in location:
+        if is_doomed(location.partition("/_finished/")[0]):
             raise Stopped(location)
         create_marker(spark, location)
 

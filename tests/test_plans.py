@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from staylake.operators.dimensions import absent_rows
 from staylake.queries import all_queries
 from staylake.sources.catalog import read_table
 from staylake.sources.csv_exports import split_exports
@@ -71,6 +72,14 @@ def test_a_large_dimension_is_joined_with_a_salt(plan_of, as_if_large):
     assert facts == "struct<accommodation_id:string,location_id:bigint,review_id:bigint>"
 
 
+def test_a_small_batch_narrows_a_large_table_in_its_scan(spark, capsys):
+    batch, stored = spark.range(9).selectExpr("id", "id AS src_order"), spark.range(10**12)
+    absent_rows(batch, stored, "id", "src_order").explain()
+    assert re.search(
+        r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 10{12}", capsys.readouterr().out
+    )
+
+
 def test_large_deliveries_are_parsed_without_a_shuffle(spark, sample_data, capsys, monkeypatch):
     monkeypatch.setattr("staylake.session.BYTES_PER_TASK", 1)
     split_exports(read_table(spark, sample_data("sf0.01"), "listing_files")).explain("formatted")

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
 import pytest
 
 from staylake.queries import all_queries, equivalent_sql
-from staylake.scratch import scratch_scope
 from tests.awkward_data import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, run_duckdb, tuples
 from tests.conftest import treating_data_as_large
+from tests.side_by_side import run_selected_cases
 
 QUERIES = all_queries()
 
@@ -41,17 +40,11 @@ def outcomes(request, session, sample_data, tmp_path_factory):
         data_dir = write_tables(tmp_path_factory.mktemp(request.param), tables)
 
     def run(name):
-        with scratch_scope(session):
-            result = QUERIES[name](session, data_dir)
-            return result.dtypes, tuples(result)
+        result = QUERIES[name](session, data_dir)
+        return result.dtypes, tuples(result)
 
-    cases = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
-    selected = [case["name"] for case in cases if case["outcomes"] == request.param]
-    sizing = treating_data_as_large(session) if request.param == "awkward" else nullcontext()
-    with sizing, ThreadPoolExecutor(5) as pool:
-        running = {name: pool.submit(run, name) for name in selected}
+    with treating_data_as_large(session) if request.param == "awkward" else nullcontext():
+        running = run_selected_cases(request, session, "name", run, outcomes=request.param)
     return request.param, data_dir, running
 
 

@@ -15,7 +15,8 @@ from staylake.streaming.feeds import split_in_order, watch
 from tests.awkward_data import awkward_tables, write_tables
 from tests.builders import day, records
 from tests.comparing import assert_same_rows, run_duckdb, sorted_tuples, tuples
-from tests.stopping import Stopped, stopping_before
+from tests.side_by_side import run_selected_cases
+from tests.stopping import Stopped, stopping_where
 
 IN_ANY_ORDER = {
     answers.PopularNeighbourhoods: streams.STREAM_POPULAR_NEIGHBOURHOODS_SQL,
@@ -60,30 +61,41 @@ def crashing_after_its_writes(job):
     return job
 
 
-@pytest.mark.parametrize("kind", IN_ANY_ORDER | IN_ORDER)
-def test_crashes_lose_and_double_nothing(spark, tmp_path, data_dir, kind):
-    source = read_table(
-        spark, data_dir, "listing_files" if kind is loads.LoadDocuments else "listing_rows"
-    )
-    deliveries = split_in_order(source, source.columns[0], 3)
-    first, second, third = deliveries if kind in IN_ORDER else reversed(deliveries)
-    inbox = str(tmp_path / "inbox")
-
-    def run(delivery, prepare=lambda job: job):
-        delivery.write.mode("append").parquet(inbox)
-        job = prepare(open_job(kind, spark, tmp_path, data_dir))
-        job.start(watch(spark, inbox, source.schema)).awaitTermination()
-        return job
-
-    with pytest.raises(StreamingQueryException, match="Stopped"):
-        run(first, crashing_after_its_writes)
-    output = open_job(kind, spark, tmp_path, data_dir).output.path.rsplit("/", 1)[1]
-    with stopping_before(output), pytest.raises(StreamingQueryException, match="Stopped"):
-        run(second)
-    result = flatten(run(third).result())
-
-    columns, expected = run_duckdb((IN_ANY_ORDER | IN_ORDER)[kind], data_dir)
-    assert_same_rows(tuples(result, *(name for name, _ in columns)), expected)
+@pytest.fixture(scope="module")
+def after_crashes(request, session, data_dir, tmp_path_factory):
+    """Each job's result after three deliveries: one crashes after its last write, one before."""
+    doomed_tables = set()
+
+    def run(kind):
+        folder = tmp_path_factory.mktemp(kind.__name__)
+        inbox = str(folder / "inbox")
+        table = "listing_files" if kind is loads.LoadDocuments else "listing_rows"
+        source = read_table(session, data_dir, table)
+        deliveries = split_in_order(source, source.columns[0], 3)
+        first, second, third = deliveries if kind in IN_ORDER else reversed(deliveries)
+
+        def deliver(rows, job):
+            rows.write.mode("append").parquet(inbox)
+            job.start(watch(session, inbox, source.schema)).awaitTermination()
+
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            deliver(first, crashing_after_its_writes(open_job(kind, session, folder, data_dir)))
+        job = open_job(kind, session, folder, data_dir)
+        doomed_tables.add(job.output.path)
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            deliver(second, job)
+        doomed_tables.remove(job.output.path)
+        deliver(third, open_job(kind, session, folder, data_dir))
+        return flatten(job.result())
+
+    with stopping_where(doomed_tables.__contains__):
+        return run_selected_cases(request, session, "kind", run)
+
+
+@pytest.mark.parametrize("kind", IN_ORDER | IN_ANY_ORDER)
+def test_crashes_lose_and_double_nothing(after_crashes, data_dir, kind):
+    columns, expected = run_duckdb((IN_ORDER | IN_ANY_ORDER)[kind], data_dir)
+    assert_same_rows(tuples(after_crashes[kind].result(), *dict(columns)), expected)
 
 
 def test_a_running_job_keeps_its_answer_current(spark, tmp_path):
@@ -98,7 +110,7 @@ def test_a_running_job_keeps_its_answer_current(spark, tmp_path):
             [("nan", 2, 1, 400.0)],
         ),
     ]
-    query = job.start(watch(spark, str(inbox), RECORDS), every="100 milliseconds")
+    query = job.start(watch(spark, str(inbox), RECORDS), every="100 milliseconds", partitions=2)
     try:
         for number, (changes, expected) in enumerate(steps):
             records(spark, *changes, first=10 * number).write.mode("append").parquet(str(inbox))
@@ -107,3 +119,4 @@ def test_a_running_job_keeps_its_answer_current(spark, tmp_path):
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
