@@ -5,24 +5,38 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Sequence
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake import schemas
 from staylake.operators.dimensions import next_key
-from staylake.plans import document_load, document_questions, reports, star_load, star_questions
+from staylake.plans import (
+    document_load,
+    document_questions,
+    hosts,
+    maintenance,
+    migration,
+    reports,
+    star_load,
+    star_questions,
+)
 from staylake.plans.integrity import require_constraints
 from staylake.plans.validation import stage_cells
 from staylake.queries import all_queries
 from staylake.scratch import scratch_scope
 from staylake.session import build_session
 from staylake.sources.csv_exports import read_exports
+from staylake.sources.json_lines import read_lines
 from staylake.sources.large_csv import split_large_export
 from staylake.sources.models import CollectionStore, Star, StarStore
 from staylake.streaming import answers, events, loads
 from staylake.streaming.feeds import watch
 
+Store = TypeVar("Store", CollectionStore, StarStore)
+
 DOCUMENT_QUESTIONS = {
     "popular-neighbourhoods": document_questions.popular_neighbourhoods,
     "room-types": lambda documents, _: document_questions.room_types(documents),
@@ -39,6 +53,21 @@ STAR_QUESTIONS = {
     "available": lambda star, _: star_questions.available(star.facts),
     "active-hosts": lambda star, _: star_questions.active_hosts(star.hosts),
 }
+# Jobs that apply a running export to a store, and jobs that tidy a store on their own.
+UPDATES = {
+    "load-documents": (CollectionStore, document_load.load_records),
+    "upsert-documents": (CollectionStore, maintenance.upsert_documents),
+    "load-star": (StarStore, star_load.load_records),
+    "merge-hosts": (StarStore, lambda records, star: hosts.merge_hosts(records, star.hosts)),
+    "upsert-hosts": (StarStore, lambda records, star: hosts.upsert_hosts(records, star.hosts)),
+    "refresh-facts": (StarStore, lambda rows, star: maintenance.refresh_facts(rows, star.facts)),
+    "repair-orphans": (StarStore, maintenance.repair_orphans),
+}
+TIDYING = {
+    "dedupe-documents": (CollectionStore, lambda c: maintenance.dedupe_documents(c.documents)),
+    "compact-dimensions": (StarStore, maintenance.compact_dimensions),
+    "prune-dimensions": (StarStore, maintenance.prune_dimensions),
+}
 STREAM_JOBS = {
     "load-documents": lambda spark, path: loads.LoadDocuments(path, CollectionStore(spark, path)),
     "load-star": lambda spark, path: loads.LoadStar(path, StarStore(spark, path)),
@@ -103,6 +132,36 @@ def load_star(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _named(store.files.read_batches(batch), exports)
 
 
+def restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Append a JSON Lines dump to a collection and show its corrupt lines."""
+    store = CollectionStore(spark, options.collection)
+    return document_load.restore_dump(read_lines(spark, options.dump), store).refused
+
+
+def update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply a running export in Parquet to a collection or a star, and show the tables' sizes."""
+    kind, job = UPDATES[options.job]
+    store = kind(spark, options.store)
+    job(spark.read.schema(schemas.RECORDS).parquet(options.records), store)
+    return _sizes(store)
+
+
+def tidy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Remove repeated or unused rows from a collection or a star, and show the tables' sizes."""
+    kind, job = TIDYING[options.job]
+    store = _loaded(kind(spark, options.store))
+    job(store)
+    return _sizes(store)
+
+
+def migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy the listings of one model into the other, and show those that were rejected."""
+    collection, star = CollectionStore(spark, options.collection), StarStore(spark, options.star)
+    if options.direction == "to-star":
+        return migration.documents_to_star(_loaded(collection).documents.read(), star)
+    return migration.star_to_documents(_loaded(star).read(), collection).refused
+
+
 def ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one question from a collection or a star."""
     if options.star:
@@ -144,17 +203,27 @@ def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _collection(spark: SparkSession, path: str) -> CollectionStore:
-    store = CollectionStore(spark, path)
-    if not store.documents.folders():
-        raise ValueError(f"No collection has been loaded at {path}")
-    return store
+    return _loaded(CollectionStore(spark, path))
 
 
 def _star(spark: SparkSession, path: str) -> Star:
-    store = StarStore(spark, path)
-    if not store.facts.folders():
-        raise ValueError(f"No star has been loaded at {path}")
-    return store.read()
+    return _loaded(StarStore(spark, path)).read()
+
+
+def _loaded(store: Store) -> Store:
+    """An unknown folder reads as empty tables, which would turn a typo into an empty answer."""
+    if not store.tables[0].folders():
+        model = "star" if isinstance(store, StarStore) else "collection"
+        raise ValueError(f"No {model} has been loaded at {store.path}")
+    return store
+
+
+def _sizes(store: Store) -> DataFrame:
+    counts = (
+        table.read().selectExpr(f"'{table.path.rsplit('/', 1)[1]}' AS table", "count(*) AS rows")
+        for table in (*store.tables, store.quarantine)
+    )
+    return reduce(DataFrame.union, counts)
 
 
 def _named(verdicts: DataFrame, exports: DataFrame | None) -> DataFrame:
@@ -186,6 +255,19 @@ def _parser() -> argparse.ArgumentParser:
         if run is load_documents:
             modes.add_argument("--once", action="store_true", help="skip files loaded before")
 
+    restoring, migrating = command(restore), command(migrate)
+    restoring.add_argument("dump", help="a file, folder or glob")
+    migrating.add_argument("direction", choices=["to-star", "to-documents"])
+    migrating.add_argument("--star", required=True, metavar="FOLDER")
+    for on_collection in (restoring, migrating):
+        on_collection.add_argument("--collection", required=True, metavar="FOLDER")
+
+    updating, tidying = command(update), command(tidy)
+    for changing, jobs in ((updating, UPDATES), (tidying, TIDYING)):
+        changing.add_argument("job", choices=jobs)
+        changing.add_argument("--store", required=True, metavar="FOLDER")
+    updating.add_argument("records", help="a Parquet file or folder")
+
     asking = command(ask)
     asking.add_argument("question", choices=DOCUMENT_QUESTIONS)
     for answering in (asking, command(report)):

@@ -43,7 +43,7 @@ def lookup_each(
         raise ValueError(f"A lookup is one of {JOIN_KINDS}, not {how!r}")
     joined = rows
     for table, on in tables:
-        _require_equal_types(rows, table, on)
+        _require_hashable_keys(rows, table, on)
         hot = None if fits_broadcast(table) else find_hot_keys(rows, on)
         if hot:
             joined = _salted_join(joined, table, on, hot, how, null_safe)
@@ -82,9 +82,11 @@ def _join(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def _require_equal_types(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> None:
-    """Equal values of different types hash differently, which would lose salted matches."""
+def _require_hashable_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> None:
+    """Equal keys must hash equally, or a salted join would lose their matches."""
     ours, theirs = dict(rows.dtypes), dict(table.dtypes)
     for key in on:
         if ours[key] != theirs[key]:
             raise TypeError(f"Key {key} is {ours[key]} in the rows but {theirs[key]} in the table")
+        if "collate" in ours[key]:
+            raise TypeError(f"Key {key} has a collation, which Spark's hash functions ignore")

@@ -74,7 +74,7 @@ def spelling_variants(documents: DataFrame, paths: Sequence[str]) -> DataFrame:
         .where("n > 1")
     )
     return (
-        lookup(spellings, commonest, ["field", "folded"], "inner")
+        spellings.join(commonest, ["field", "folded"])
         .where("spelling != usual")
         .select("field", "spelling", "usual", "n_documents")
     )

@@ -7,15 +7,22 @@ Reading every leaf as a variant keeps its JSON type, so each field can be checke
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from staylake.session import leaves_cores_idle, task_count
+from staylake.sources.file_order import number_in_file_order
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _EXACT_NUMBER = "decimal(38, 19)"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at a path, as ``line_no`` and ``body``."""
+    numbered = number_in_file_order(spark.read.text(path), "line_no")
+    return numbered.selectExpr("line_no", "value AS body")
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add ``readable`` and the fields of ``schema`` to rows of ``line_no`` and ``body``.
 

@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.casts import present
-from staylake.operators.joins import lookup
-from staylake.operators.numbering import number_rows
-from staylake.operators.sequences import Sequences
 from staylake.schemas import LISTING_COLUMNS, TEXT
-from staylake.scratch import materialize
+from staylake.sources.file_order import number_in_file_order
 
 
 def split_large_export(
@@ -28,32 +25,18 @@ def split_large_export(
     if unclear := [name for name in LISTING_COLUMNS if names.count(name) != 1]:
         raise ValueError(f"The header of {path} lacks or repeats {', '.join(unclear)}")
 
-    # Extra columns are kept this far, because Spark counts a record's cells only if it reads all.
-    kept = [name if name in LISTING_COLUMNS else f"extra_{n}" for n, name in enumerate(names)]
+    # Extra columns go only after numbering, as Spark counts a record's cells only if it reads all.
     scan = reader.csv(
         path, layout.add("_ragged", TEXT), enforceSchema=False, columnNameOfCorruptRecord="_ragged"
     )
-    located = scan.select(
-        "*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    records = materialize(located.toDF(*kept, "ragged", "part", "split", "place"))
+    numbered = number_in_file_order(scan, "record_no").withColumnRenamed("accommodation_id", "id")
 
     this_file = F.lit(file_id).cast("long").alias("file_id")
     header = spark.range(1, numPartitions=1).select(this_file, F.expr("0L AS record_no"))
-    numbered = lookup(records, _split_offsets(records), ["part", "split"], "inner").select(
+    records = numbered.select(
         this_file,
-        F.expr("place + shift AS record_no"),
-        F.expr("if(ragged IS NULL, NULL, 'wrong number of cells') AS fault"),
+        "record_no",
+        F.expr("if(_ragged IS NULL, NULL, 'wrong number of cells') AS fault"),
         *(present(name).alias(name) for name in LISTING_COLUMNS),
     )
-    return numbered.unionByName(header, allowMissingColumns=True)
-
-
-def _split_offsets(records: DataFrame) -> DataFrame:
-    """Per split of the input, what to add to a place in it to get the record's number."""
-    splits = records.groupBy("part", "split").agg(
-        F.expr("count(*) AS size"), F.expr("min(place) AS first_place"), F.expr("1 AS export")
-    )
-    in_order = number_rows(splits, ["part", "split"], "split_no")
-    summed = Sequences.of(in_order, ["export"], "split_no").sum_before("earlier", "size").rows()
-    return summed.selectExpr("part", "split", "coalesce(earlier, 0) + 1 - first_place AS shift")
+    return records.unionByName(header, allowMissingColumns=True)

@@ -68,6 +68,7 @@ class CollectionStore:
         self.spark = spark
         self.path = path
         self.documents = Table(spark, f"{path}/documents", schemas.COLLECTION, base)
+        self.tables = (self.documents,)
         self.files = Table(spark, f"{path}/files", FILE_REPORT)
         self.quarantine = Table(spark, f"{path}/quarantine", schemas.RECORDS).widened(reason=TEXT)
         self.corrupt_lines = Table(spark, f"{path}/corrupt_lines", schemas.DUMP_LINES)
@@ -93,6 +94,7 @@ class StarStore:
         self.locations = star_table(Dimension, "dim_location", schemas.LOCATIONS)
         self.reviews = star_table(Dimension, "dim_reviews", schemas.REVIEWS)
         self.dimensions = (self.hosts, self.locations, self.reviews)
+        self.tables = (self.facts, *self.dimensions)
 
         accepted = schema_of(
             "src_order",

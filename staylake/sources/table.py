@@ -16,7 +16,7 @@ from staylake.sources.filesystem import create_marker, list_names
 
 APPEND, REPLACE = "append", "replace"
 
-_BATCH_FOLDER = re.compile(rf"\d+\.({APPEND}|{REPLACE})\.")
+_BATCH_NAME = re.compile(rf"\d+\.({APPEND}|{REPLACE})\.")
 
 
 class Batch(NamedTuple):
@@ -58,7 +58,7 @@ class Table:
     def batches(self) -> list[Batch]:
         """Every finished write, oldest first."""
         markers = list_names(self.spark, f"{self.path}/_finished")
-        return [Batch(*marker.split(".")) for marker in markers]
+        return [Batch(*marker.split(".")) for marker in markers if _BATCH_NAME.match(marker)]
 
     def batch_names(self) -> list[str]:
         """The names of all finished writes, oldest first."""
@@ -79,7 +79,7 @@ class Table:
 
     def stale_folders(self) -> list[str]:
         """Replaced versions and failed writes, for the owner to delete when no job is running."""
-        names = [name for name in list_names(self.spark, self.path) if _BATCH_FOLDER.match(name)]
+        names = [name for name in list_names(self.spark, self.path) if _BATCH_NAME.match(name)]
         return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
 
     def read(self) -> DataFrame:

@@ -39,6 +39,23 @@ def test_load_a_star_then_query_and_check_it(run, session, tmp_path):
     assert run("check", "@next", "--star", "@star") == failure
 
 
+def test_restore_tidy_update_and_migrate(run, session, tmp_path):
+    # A made-up dump with a repeated document and a line that is cut off.
+    (tmp_path / "dump.jsonl").write_text('{"id": 7}\n{"id": 7, "na\n{"id": 7}\n')
+    records(session, {"id": 8}, {"id": None}).write.parquet(str(tmp_path / "next"))
+
+    def result_of(*words):
+        assert run(*words, "--out", f"@{words[0]}")[0] == 0
+        return {tuple(row.values()) for row in pq.read_table(tmp_path / words[0]).to_pylist()}
+
+    assert result_of("restore", "@dump.jsonl", "--collection", "@docs") == {(2, '{"id": 7, "na')}
+    assert ("documents", 1) in result_of("tidy", "dedupe-documents", "--store", "@docs")
+    sizes = result_of("update", "upsert-documents", "@next", "--store", "@docs")
+    assert sizes == {("documents", 2), ("quarantine", 1)}
+    rejected = result_of("migrate", "to-star", "--collection", "@docs", "--star", "@star")
+    assert rejected == {(3, 7, "latitude")}
+
+
 def test_a_mistyped_folder_is_an_error_rather_than_an_empty_answer(run):
     status, printed = run("report", "--star", "@nowhere")
     assert status == 1 and "No star has been loaded" in printed

@@ -59,6 +59,13 @@ def test_a_base_is_read_but_never_changed(spark, tmp_path):
     assert {path: path.read_bytes() for path in base.iterdir()} == before
 
 
+def test_stray_files_among_the_markers_are_ignored(spark, tmp_path):
+    table = Table(spark, str(tmp_path), schema_of("id"))
+    table.append(spark.range(1))
+    (tmp_path / "_finished" / ".checksum.crc").touch()
+    assert ids(table) == [0]
+
+
 def test_a_batch_name_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="batch name"):
         Table(spark, str(tmp_path), schema_of("id")).append(spark.range(1), "../elsewhere")
