@@ -9,30 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.operators.joins import lookup, lookup_each
-from staylake.operators.kernels import label_components
 from staylake.scratch import materialize
 
-# Contraction stops at this many edges (3 MB), which one task labels in a fraction of a second.
-EDGES_PER_TASK = 200_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node on an edge ``a, b`` the lowest node it is connected to, as ``component``.
 
     Each pass merges every node into its neighbour with the lowest hash, which shrinks the graph
-    by a constant factor whatever its shape. A chain of a million links therefore takes a few
-    passes rather than a million. A hub's edges are only aggregated or joined with a salt.
+    by a constant factor whatever its shape, until no edge is left. A chain of a million links
+    therefore takes some thirty passes. A hub's edges are only aggregated or joined with a salt.
     Nodes are 64-bit integers; an edge from a node to itself is ignored.
     """
     merges = []
     edges = _distinct_edges(edges)
-    while edges.count() > EDGES_PER_TASK:
+    while not (merges and edges.isEmpty()):
         merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges))))
         edges = _distinct_edges(_contract(edges, merges[-1]))
 
-    labels = materialize(edges.coalesce(1).mapInArrow(label_components, "node long, label long"))
-    if not merges:
-        return labels.withColumnRenamed("label", "component")
+    labels = merges.pop()
     for merged in reversed(merges):
         onward = lookup(merged, labels.selectExpr("node AS label", "label AS final"), ["label"])
         labels = materialize(onward.selectExpr("node", "coalesce(final, label) AS label"))

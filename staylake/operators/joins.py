@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.skew import HotKeys, find_hot_keys
+from staylake.operators.skew import HotKeys, find_each_hot_keys
 from staylake.session import fits_broadcast
 
 JOIN_KINDS = ("left", "inner", "left_semi", "left_anti")
@@ -38,14 +38,17 @@ def lookup_each(
     how: str = "left",
     null_safe: bool = False,
 ) -> DataFrame:
-    """``lookup`` in several tables, without running one join to find the hot keys of the next."""
+    """``lookup`` in several tables, with one pass over ``rows`` for the hot keys of all."""
     if how not in JOIN_KINDS:
         raise ValueError(f"A lookup is one of {JOIN_KINDS}, not {how!r}")
-    joined = rows
     for table, on in tables:
         _require_hashable_keys(rows, table, on)
-        hot = None if fits_broadcast(table) else find_hot_keys(rows, on)
-        if hot:
+    large = {number: on for number, (table, on) in enumerate(tables) if not fits_broadcast(table)}
+    hot_keys = dict(zip(large, find_each_hot_keys(rows, list(large.values()))))
+
+    joined = rows
+    for number, (table, on) in enumerate(tables):
+        if hot := hot_keys.get(number):
             joined = _salted_join(joined, table, on, hot, how, null_safe)
         else:
             joined = _join(joined, table, on, how, null_safe)
@@ -64,12 +67,11 @@ def prefilter(stored: DataFrame, keys: DataFrame) -> DataFrame:
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str, null_safe: bool
 ) -> DataFrame:
-    pieces = hot.pieces_of_row()
     # The salt is the partition that a row comes from. That spreads exact copies too, and unlike a
     # random number it is the same when a lost task runs again.
-    salt = F.spark_partition_id() % pieces
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    salted, copied = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
+    salt, every_salt = "spark_partition_id() % _pieces", "explode(sequence(0, _pieces - 1))"
+    salted = hot.with_pieces(rows).withColumn("_salt", F.expr(salt)).drop("_pieces")
+    copied = hot.with_pieces(table).withColumn("_salt", F.expr(every_salt)).drop("_pieces")
     return _join(salted, copied, [*on, "_salt"], how, null_safe).drop("_salt")
 
 

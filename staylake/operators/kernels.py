@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +14,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LLOYD_STEPS = 100
 
 
-def label_components(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn edges ``a, b`` into ``node, label``, with one label per connected component."""
-    batches = list(edges)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    ends = np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()])
-    nodes, ends = np.unique(ends, return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-
 def seed_centres(points: pa.Table, k: int) -> pa.Table:
     """First centres for one area: k-means++ and Lloyd steps on some of its distinct points."""
     points = points.sort_by("position")

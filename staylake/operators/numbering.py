@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +35,15 @@ def number_across_ranges(
 ) -> DataFrame:
     """Replace a range's number and consecutive places within it by one running number.
 
-    Collects one row per range, so at most one per partition of the sort that made them.
+    Collects and broadcasts one row per range, so at most one per partition of the sort that made
+    them.
     """
-    ranges = sorted(rows.groupBy(range_no).agg(F.min(place), F.count("*")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
-    for number, first_place, size in ranges:
-        shifts[number] = start - first_place
-        start += size
-    literals = ", ".join(f"{shift}L" for shift in shifts)
-    numbered = rows.withColumn(name, F.expr(f"{place} + array({literals})[{range_no}]"))
-    return numbered.drop(range_no, place)
+    ranges = rows.groupBy(range_no).agg(F.min(place), F.count("*")).toArrow().sort_by(range_no)
+    numbers, first_places, sizes = (column.to_numpy() for column in ranges.columns)
+    shifts = start + sizes.cumsum() - sizes - first_places
+    if len(shifts) > 1:
+        table = rows.sparkSession.createDataFrame(pa.table({range_no: numbers, "_shift": shifts}))
+        shifted = rows.join(F.broadcast(table), range_no)
+    else:
+        shifted = rows.withColumn("_shift", F.lit(int(shifts.sum())))
+    return shifted.withColumn(name, F.col(place) + F.col("_shift")).drop(range_no, place, "_shift")

@@ -35,9 +35,9 @@ class Sequences:
         hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys)
         if not hot_keys:
             return cls(keys, order, rows)
-        rows, is_hot = materialize(rows), hot_keys.is_hot()
-        hot = _cut(rows.where(is_hot), order, sum(hot_keys.pieces().values()))
-        return cls(keys, order, rows.where(~is_hot), hot.withColumn("_key", F.struct(*keys)))
+        hot, ordinary = hot_keys.split(materialize(rows))
+        pieced = _cut(hot, order, hot_keys.total_pieces())
+        return cls(keys, order, ordinary, pieced.withColumn("_key", F.struct(*keys)))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

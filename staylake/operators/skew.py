@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.session import shuffle_partitions
@@ -19,54 +20,68 @@ SLOTS_PER_SHARE = 32
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash slots that hold at least one in ``one_in`` of ``total`` rows, with their counts.
+    """The hash slots that hold at least one in ``one_in`` of ``total`` rows.
 
-    Every key with such a share lies in one of them. It is false if there are none.
+    Every key with such a share lies in one of them. ``slots`` has at most ``one_in`` rows, each a
+    ``slot`` and the ``pieces`` to cut it into so that none has over half that share. The object is
+    false if there are none.
     """
 
     keys: Sequence[str]
     one_in: int
-    counts: dict[int, int]
+    slots: pa.Table
     total: int
 
     def __bool__(self) -> bool:
-        return bool(self.counts)
+        return len(self.slots) > 0
 
-    def is_hot(self) -> Column:
-        """Whether a row's key falls into a crowded slot."""
-        return F.expr(_slot(self.keys, self.one_in)).isin(list(self.counts))
+    def total_pieces(self) -> int:
+        """Into how many pieces all crowded slots are cut."""
+        return pc.sum(self.slots["pieces"], min_count=0).as_py()
 
-    def pieces(self) -> dict[int, int]:
-        """Into how many pieces to cut each crowded slot, so that none has over half that share."""
-        return {s: math.ceil(2 * self.one_in * n / self.total) for s, n in self.counts.items()}
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``_pieces``, into how many pieces a row's key is cut: 1 unless it is hot."""
+        slots = rows.sparkSession.createDataFrame(self.slots).toDF("_slot", "_pieces")
+        in_slot = F.expr(f"_slot = {_slot(self.keys, self.one_in)}")
+        marked = rows.join(F.broadcast(slots), in_slot, "left").drop("_slot")
+        return marked.withColumn("_pieces", F.expr("coalesce(_pieces, 1)"))
 
-    def pieces_of_row(self) -> Column:
-        """Into how many pieces a row's key is cut: 1 unless it is hot."""
-        entries = ", ".join(f"{slot}, {pieces}" for slot, pieces in self.pieces().items())
-        of_slot = F.expr(f"map({entries})[{_slot(self.keys, self.one_in)}]")
-        return F.when(self.is_hot(), of_slot).otherwise(1)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key falls into a crowded slot, and the others."""
+        marked = self.with_pieces(rows)
+        hot, others = marked.where("_pieces > 1"), marked.where("_pieces = 1")
+        return hot.drop("_pieces"), others.drop("_pieces")
 
 
 def find_frequent_keys(
-    rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int = 1
-) -> HotKeys:
-    """Count rows per hash slot of their key, reading only the key columns.
-
-    At most ``one_in`` slots can hold that share, which bounds what is collected.
-    """
-    counts = rows.groupBy(F.expr(f"{_slot(keys, one_in)} AS slot")).count()
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], one_in: int, min_rows: int = 1
+) -> list[HotKeys]:
+    """Count rows per hash slot of each set of keys, in one pass over only the key columns."""
+    slots = ", ".join(_slot(keys, one_in) for keys in key_sets)
+    counts = rows.selectExpr(f"posexplode(array({slots})) AS (key_set, slot)")
+    counts = counts.groupBy("key_set", "slot").count()
     crowded = (
-        counts.withColumn("total", counts.agg(F.sum("count")).scalar())
+        counts.withColumn("total", counts.selectExpr(f"sum(count) div {len(key_sets)}").scalar())
         .where(f"count >= {min_rows} AND count * {one_in} >= total")
-        .collect()
+        .withColumn("pieces", F.expr(f"int(ceil({2 * one_in} * count / total))"))
+        .toArrow()
     )
-    total = crowded[0].total if crowded else 0
-    return HotKeys(keys, one_in, {slot: count for slot, count, _ in crowded}, total)
+    total, pieces = pc.max(crowded["total"]).as_py() or 0, crowded.select(["slot", "pieces"])
+    return [
+        HotKeys(keys, one_in, pieces.filter(pc.equal(crowded["key_set"], number)), total)
+        for number, keys in enumerate(key_sets)
+    ]
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that would fill half a shuffle partition or more on their own."""
-    return find_frequent_keys(rows, keys, 2 * shuffle_partitions(rows.sparkSession), MIN_HOT_ROWS)
+    return find_each_hot_keys(rows, [keys])[0]
+
+
+def find_each_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """``find_hot_keys`` for any number of sets of keys, in at most one pass."""
+    one_in = 2 * shuffle_partitions(rows.sparkSession)
+    return find_frequent_keys(rows, key_sets, one_in, MIN_HOT_ROWS) if key_sets else []
 
 
 def _slot(keys: Sequence[str], one_in: int) -> str:

@@ -72,10 +72,10 @@ def top_host_names(documents: DataFrame, one_in: int = 200) -> DataFrame:
     counts only the names behind the frequent hashes, so the long tail is never shuffled.
     """
     names = documents.select("host.host_name").where("host_name IS NOT NULL")
-    frequent = find_frequent_keys(names, ["host_name"], one_in)
+    [frequent] = find_frequent_keys(names, [["host_name"]], one_in)
+    candidates, _ = frequent.split(names)
     return (
-        names.where(frequent.is_hot())
-        .groupBy("host_name")
+        candidates.groupBy("host_name")
         .agg(F.expr("count(*) AS est_listings"), F.expr(f"{frequent.total}L AS n_documents"))
         .where(f"est_listings * {one_in} >= n_documents")
     )

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from staylake.operators import components, nearest, skew, zoning
+from staylake.operators import nearest, skew, zoning
 from staylake.scratch import scratch_scope
 from staylake.session import LOCAL_SETTINGS, build_session
 
@@ -40,7 +40,6 @@ def treating_data_as_large(session):
     try:
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(skew, "MIN_HOT_ROWS", 5)
-            patch.setattr(components, "EDGES_PER_TASK", 20)
             patch.setattr(nearest, "FAN_OUT", 6)
             patch.setattr(zoning, "SEED_POINTS", 20)
             yield

@@ -79,7 +79,7 @@ def test_a_lookup_spreads_even_exact_copies(spark, as_if_large):
 
 def test_even_keys_are_not_hot(spark, as_if_large, skewed):
     assert not find_hot_keys(spark.range(3000), ["id"])
-    assert len(find_hot_keys(skewed, ["key"]).counts) == 2
+    assert len(find_hot_keys(skewed, ["key"]).slots) == 2
 
 
 def test_a_lookup_refuses_keys_of_different_types(spark):

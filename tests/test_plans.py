@@ -67,7 +67,9 @@ def test_a_small_dimension_is_broadcast(plan_of):
 
 def test_a_large_dimension_is_joined_with_a_salt(plan_of, as_if_large):
     plan = plan_of("review_extremes_by_city")
-    assert "Broadcast" not in plan and re.search(r"hashpartitioning\(review_id#\d+L, _salt", plan)
+    assert re.search(r"hashpartitioning\(review_id#\d+L, _salt", plan)
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan)
+    assert {re.sub(r"#\d+", "", columns) for columns in broadcasts} == {"[_slot, _pieces]"}
     [facts] = [read for read in re.findall("ReadSchema: (.*)", plan) if "accommodation_id" in read]
     assert facts == "struct<accommodation_id:string,location_id:bigint,review_id:bigint>"
 
