@@ -28,7 +28,7 @@ def document_key(id_col: str, text_col: str) -> Column:
 
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
-    name = _unused_name(docs, "_fields")
+    name = unused_name(docs, "_fields")
     # Behind a generator the struct is computed once, however many filters and columns use it.
     packed = docs.select("*", F.explode(F.array(fields)).alias(name))
     names = packed.schema[name].dataType.names
@@ -43,13 +43,21 @@ def with_findings(
     ``findings`` has at most one row per ``document``. The function gets that row's other columns
     as a struct, which is null for a document without one.
     """
-    their_key, found = _unused_name(docs, "_document"), _unused_name(docs, "_found")
+    their_key, found = unused_name(docs, "_document"), unused_name(docs, "_found")
     others = [name for name in findings.columns if name != "document"]
     packed = findings.select(F.col("document").alias(their_key), F.struct(*others).alias(found))
     joined = docs.join(packed, key == F.col(their_key), "left")
     return with_fields(joined, fields(F.col(found))).drop(their_key, found)
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """Deal out a table whose scan is too small to give every core a split."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -90,10 +98,3 @@ class _Parcel:
 
     def __reduce__(self) -> tuple:
         return pickle.loads, (self.content,)
-
-
-def _unused_name(docs: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from staylake.llm.decontamination import find_benchmark_overlap
 from staylake.llm.language import identify_languages, train_language_model
+from staylake.llm.line_dedup import remove_repeated_lines
 from staylake.llm.main_text import extract_main_text
-from staylake.llm.packing import pack_documents
+from staylake.llm.packing import END_OF_DOCUMENT_ID, pack_documents
 from staylake.llm.pseudonyms import pseudonymize
 from staylake.llm.quality import assess_quality
+from staylake.llm.simhash import group_near_duplicates
+from staylake.llm.span_dedup import remove_repeated_spans
 from staylake.llm.tables import read_corpus_table
 from staylake.llm.tokenizing import default_tokenizer_path
 from staylake.llm.warc import read_archives, resolve_revisits, write_archives
 from staylake.scratch import scratch_folder
 
-END_OF_DOCUMENT_ID = 1
-
 # Spark hides settings with "secret" in their name from its logs. The example key is public, so
 # anyone can undo pseudonyms made with it.
 PSEUDONYM_KEY_SETTING = "spark.staylake.pseudonyms.secret"
@@ -49,6 +50,19 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one within two edits."""
+    return remove_repeated_lines(_documents(spark, data_dir)).selectExpr(
+        "doc_id", "text", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines"
+    )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of sentences that came earlier in the corpus."""
+    deduplicated = remove_repeated_spans(_documents(spark, data_dir))
+    return deduplicated.select("doc_id", "text", "n_removed_words", "removed_spans")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in benchmark passages, and of which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -122,5 +136,12 @@ FROM (SELECT page_id, coalesce(html, '') AS payload,
 """
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the first document of its near duplicates."""
+    return group_near_duplicates(_documents(spark, data_dir)).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
