@@ -14,7 +14,6 @@ from pyspark.sql.types import StructField, StructType
 from staylake.llm.corpus import share
 from staylake.llm.tiers import plan_steps
 from staylake.llm.tokenizing import Encoder
-from staylake.llm.words import slices
 from staylake.session import shuffle_partitions
 
 END_OF_DOCUMENT_ID = 1
@@ -59,8 +58,7 @@ def pack_documents(
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("hash")
-        of_shard = shard["text"].combine_chunks()
-        encoded = (ids for part in slices(of_shard) for ids in encoder.value.encode(of_shard[part]))
+        encoded = encoder.value.encode(shard["text"].combine_chunks())
         documents = [np.append(ids, end_id).astype("<u4") for ids in encoded]
         first_id = key[0].as_py() << _SHARD_SHIFT
         return _pieces(shard["id"], documents, first_id, tiers, step_tokens)

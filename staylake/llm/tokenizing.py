@@ -1,24 +1,28 @@
-"""Turn texts into token ids, encoding each distinct word only once."""
+"""Turn texts into token ids, encoding each distinct word of a batch only once."""
 
 from __future__ import annotations
 
 import json
 import os
-from array import array
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from staylake.llm.words import Words, cut_bytes
+from staylake.llm.words import Words, cut_bytes, slices
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
-# What a worker remembers, which comes to about 100 MB. Other words are encoded when they come.
-REMEMBERED_WORDS = 700_000
-REMEMBERED_WORD_BYTES = 40
-_WORDS_PER_CALL = 10_000
+
+# How byte-level tokenizers split a text before they merge its bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SEPARATOR, _SEPARATOR_ID = "￿", 2**31
+# The more text is taken at once, the more of its words are repeats.
+_BATCH_BYTES = 4 * 1024 * 1024
 
 
 def default_tokenizer_path() -> str:
@@ -29,61 +33,89 @@ def default_tokenizer_path() -> str:
 class Encoder:
     """Gives the ids of a ``tokenizers`` file, without added special tokens, several times faster.
 
-    A plain byte-level tokenizer never joins a visible character with a space after it. Texts can
-    therefore be cut at those places, and a word's ids hold wherever the word comes again. Texts
-    for any other kind of tokenizer are encoded whole.
+    A plain byte-level BPE never joins a visible character with a space after it. Texts can
+    therefore be cut at those places, and a word's ids hold wherever it comes again. The distinct
+    words are merged by ``tiktoken`` under the file's own vocabulary. The tokenizer itself takes
+    those with an added token or a character past U+07FF, where Unicode versions could disagree,
+    and it takes whole texts if it is of any other kind.
     """
 
     def __init__(self, tokenizer_path: str):
-        definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._tokenizer = Tokenizer.from_str(definition)
+        source = Path(tokenizer_path).read_text(encoding="utf-8")
+        self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = _ends_tokens_before_spaces(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        definition = json.loads(source)
+        self._merger = _merger(definition["model"]) if _is_plain_byte_bpe(definition) else None
+        added = (re.escape(token["content"]) for token in definition["added_tokens"])
+        self._unusual = "|".join([r"[^\x00-\x{7FF}]", *added])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; null has none."""
+        encode = self._word_by_word if self._merger else self._by_tokenizer
+        batches = (encode(texts[part].fill_null("")) for part in slices(texts, _BATCH_BYTES))
+        return [np.frombuffer(ids, np.uint32) for batch in batches for ids in batch.to_pylist()]
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
         whole = Words.of(texts)
         is_cut = np.zeros(len(whole.data) + 1, bool)
-        is_cut[whole.text_starts] = True
-        if self._word_by_word:
-            is_cut[_spaces_after_visible_characters(whole)] = True
+        is_cut[whole.text_starts] = is_cut[_spaces_after_visible_characters(whole)] = True
         cuts = np.flatnonzero(is_cut)
 
         words = cut_bytes(whole.data, cuts).dictionary_encode()
-        ids = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
-        of_text = pa.ListArray.from_arrays(cuts.searchsorted(whole.text_starts), ids)
-        packed = pc.binary_join(of_text, b"").to_numpy(zero_copy_only=False)
-        return [np.frombuffer(each, np.uint32) for each in packed]
-
-    def _packed_ids(self, words: np.ndarray) -> pa.Array:
-        packed = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            texts = [word.decode() for word in words[places]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, word, encoding in zip(places, words[places], encodings):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(word) <= REMEMBERED_WORD_BYTES and len(self._remembered) < REMEMBERED_WORDS:
-                    self._remembered[word] = packed[place]
-        return pa.array(packed, pa.binary())
-
-
-def _ends_tokens_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
+        distinct = words.dictionary.cast(pa.string())
+        unusual = pc.match_substring_regex(distinct, self._unusual)
+        ids = self._by_merger(pc.if_else(unusual, "", distinct))
+        ids = pc.replace_with_mask(ids, unusual, self._by_tokenizer(distinct.filter(unusual)))
+        first_words = cuts.searchsorted(whole.text_starts)
+        return pc.binary_join(pa.ListArray.from_arrays(first_words, ids.take(words.indices)), b"")
+
+    def _by_merger(self, words: pa.Array) -> pa.Array:
+        joined = _SEPARATOR.join(["", *words.to_numpy(zero_copy_only=False), ""])
+        ids = self._merger.encode_to_numpy(joined, allowed_special="all")
+        separators = np.flatnonzero(ids == _SEPARATOR_ID)
+        cuts = ids.itemsize * (separators - np.arange(len(separators)))
+        return cut_bytes(np.delete(ids, separators).tobytes(), cuts).cast(pa.binary())
+
+    def _by_tokenizer(self, texts: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+        return pa.array([np.array(each.ids, np.uint32).tobytes() for each in encoded], pa.binary())
+
+
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    options = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
+        and not definition["normalizer"]
+        and not any(each["rstrip"] or " " in each["content"] for each in definition["added_tokens"])
+        and "merges" in model
+        and not any(map(model.get, options))
+        and all(model["vocab"][a] < model["vocab"][b] for a, b in pairwise(_merged_tokens(model)))
     )
 
 
+def _merger(model: dict) -> tiktoken.Encoding:
+    """A vocabulary writes printable bytes as themselves, and the others as U+0100 and up."""
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {byte: byte for byte in printable} | dict(enumerate(others, 256))
+    tokens = *map(chr, byte_of), *_merged_tokens(model)
+    ranks = {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}
+    return tiktoken.Encoding(
+        "words",
+        pat_str=_BYTE_LEVEL_SPLIT,
+        mergeable_ranks=ranks,
+        special_tokens={_SEPARATOR: _SEPARATOR_ID},
+    )
+
+
+def _merged_tokens(model: dict) -> list[str]:
+    return ["".join(merge).replace(" ", "") for merge in model["merges"]]
+
+
 def _spaces_after_visible_characters(words: Words) -> np.ndarray:
     """Of non-ASCII characters only U+00C0 to U+07FF count, as no white space lies among them."""
     data, ends = np.frombuffer(words.data + b"\0", np.uint8), words.ends

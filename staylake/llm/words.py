@@ -82,9 +82,9 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
     return F.arrow_udf(over_slices, returns)
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Ranges of rows that hold ``SLICE_BYTES`` of text at most, not counting their first row."""
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Ranges of rows that hold ``size`` bytes of text at most, not counting their first row."""
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return [slice(*bounds) for bounds in pairwise(cuts)]
 

@@ -25,11 +25,12 @@ TRICKY = [*"ab  \n\t'sé1.", " ", "　", "\x1f", "\u0085", "à", "漢", "🌿",
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     path, chance = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(1)
     texts = ["".join(chance.choices(TRICKY, k=chance.randrange(25))) for _ in range(5000)]
-    expected = Tokenizer.from_file(path).encode_batch([*texts, ""], add_special_tokens=False)
-    encoder = Encoder(path)
-    for _ in ("new", "remembered"):
-        found = encoder.encode(pa.array([*texts, None]))
-        assert [ids.tolist() for ids in found] == [each.ids for each in expected]
+    texts += [f"é{c}é 1{c}1 .{c}. {c}'s  {c} " for c in map(chr, range(0x900))]
+    tokenizer = Tokenizer.from_file(path)
+    texts += [tokenizer.decode([n, chance.randrange(5000)][: 1 + n % 2]) for n in range(49_000)]
+    expected = tokenizer.encode_batch([*texts, ""], add_special_tokens=False)
+    found = Encoder(path).encode(pa.array([*texts, None]))
+    assert [ids.tolist() for ids in found] == [each.ids for each in expected]
 
 
 @settings(deadline=None)
