@@ -43,11 +43,12 @@ def with_findings(
     ``findings`` has at most one row per ``document``. The function gets that row's other columns
     as a struct, which is null for a document without one.
     """
-    their_key, found = unused_name(docs, "_document"), unused_name(docs, "_found")
+    on, found = unused_name(docs, "_document"), unused_name(docs, "_found")
     others = [name for name in findings.columns if name != "document"]
-    packed = findings.select(F.col("document").alias(their_key), F.struct(*others).alias(found))
-    joined = docs.join(packed, key == F.col(their_key), "left")
-    return with_fields(joined, fields(F.col(found))).drop(their_key, found)
+    packed = findings.select(F.col("document").alias(on), F.struct(*others).alias(found))
+    # With the key computed before the join, texts that the caller doesn't need aren't shuffled.
+    joined = docs.withColumn(on, key).join(packed, on, "left")
+    return with_fields(joined, fields(F.col(found))).drop(on, found)
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
