@@ -52,7 +52,7 @@ def plain_prediction(text):
 def test_predictions_equal_the_plain_backoff(spark):
     ignored = [(None, "fr"), ("", "fr"), ("le chat", None), EXAMPLES[0]]
     model = train_language_model(table(spark, EXAMPLES + ignored, LABELLED))
-    texts = ["THE Katze", "barking", "Leitung—ÜBUNG", "мошка", "zq", "漢字", "x " * 500_000 + "der"]
+    texts = ["THE Katze", "barking", "Leitung—ÜBUNG", "мошка", "zq", "漢字", "1 " * 500_000 + "der"]
     expected = list(map(plain_prediction, [*texts[:-1], "der"]))
     without_letters = [None, "", "12 — 34 🌿"]
     found = identify_languages(numbered(spark, texts + without_letters), model)
