@@ -9,14 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from staylake.llm.corpus import document_key, spread, store, with_findings
-from staylake.llm.words import Words, byte_set, text_function
+from staylake.llm.words import Words, byte_set, expand_ranges, text_function
 from staylake.operators.joins import lookup
 
 _ENDS_SENTENCE = np.frombuffer(byte_set(rb"[.!?]"), bool)
 _CLOSES_QUOTE = np.frombuffer(byte_set(rb"""["')\]]"""), bool)
+_WORDS_PER_CLAUSE = 4
 
 _SPANS = "array<struct<high: long, low: long, start: int, stop: int>>"
 _CUT = "text string, n_words long, spans array<struct<start: int, stop: int>>"
@@ -29,14 +30,16 @@ def remove_repeated_spans(
     text_col: str = "text",
     sentences: int = 3,
     min_words: int = 15,
-    enough_words: int = 30,
+    enough_words: int = 24,
 ) -> DataFrame:
     """Rewrite the text without repeated passages; add ``n_removed_words`` and ``removed_spans``.
 
     A sentence ends with its line, or with ``.``, ``!`` or ``?`` before white space. A span is a
     run of at least ``sentences`` sentences and ``min_words`` words, so that stock phrases don't
-    match by chance; a run of ``enough_words`` words is one however few its sentences. The shortest
-    spans that start and that end at each sentence are hashed, white space aside, to 128 bits.
+    match by chance; a run of ``enough_words`` words is one however few its sentences. A sentence
+    longer than that is cut at places that its words' hashes pick, so that text without punctuation
+    is cut alike wherever it stands. The shortest spans that start and that end at each sentence
+    are hashed, white space aside, to 128 bits.
 
     Of equal spans the first stays, by ``document_key`` and then position, and the sentences of all
     others go, also within one document. ``removed_spans`` has the ``start`` and ``stop`` of each
@@ -74,7 +77,7 @@ def remove_repeated_spans(
 def _spans(texts: pa.Array, sentences: int, min_words: int, enough_words: int) -> pa.Array:
     """Each text's spans: the halves of the hash, and the range in the text's bytes."""
     words = Words.of(texts)
-    bounds = _sentence_bounds(words)
+    bounds = _sentence_bounds(words, longest=enough_words)
     at = np.arange(len(bounds))
 
     def ahead(n_words: int) -> np.ndarray:
@@ -104,7 +107,7 @@ def _spans(texts: pa.Array, sentences: int, min_words: int, enough_words: int) -
     return pa.ListArray.from_arrays(first.searchsorted(words.first_words), spans)
 
 
-def _sentence_bounds(words: Words) -> np.ndarray:
+def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
     """The number of every word that begins a sentence, and last the number of words."""
     data = np.frombuffer(words.data + b" ", np.uint8)
     last, before_last = data[words.ends - 1], data[np.maximum(words.ends - 2, words.starts)]
@@ -112,6 +115,12 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     begins = np.concatenate([[True], ends])
     begins[words.starts.searchsorted(np.flatnonzero(data == ord("\n")))] = True
     begins[words.first_words] = True
+
+    bounds = np.flatnonzero(begins)
+    runs_on = np.diff(bounds) > longest
+    _, inside = expand_ranges(bounds[:-1][runs_on] + 1, bounds[1:][runs_on])
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.runs(inside - 1, inside + 1)), np.uint64)
+    begins[inside[hashes % _WORDS_PER_CLAUSE == 0]] = True
     return np.flatnonzero(begins)
 
 

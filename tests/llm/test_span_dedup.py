@@ -6,7 +6,7 @@ import random
 import re
 
 from staylake.llm.span_dedup import remove_repeated_spans
-from tests.llm.corpora import by_id, numbered, prose, sentence, space_words
+from tests.llm.corpora import by_id, numbered, prose, sentence, space_words, word
 
 
 def words_left(texts):
@@ -19,7 +19,7 @@ def words_left(texts):
             for stop in range(len(sentences) + 1)
             for first in range(stop)
         }
-        spans = {(a, b) for (a, b), run in runs.items() if len(run) >= (15 if b - a >= 3 else 30)}
+        spans = {(a, b) for (a, b), run in runs.items() if len(run) >= (15 if b - a >= 3 else 24)}
         removed = set()
         for first, stop in sorted(spans):
             if (first + 1, stop) not in spans or (first, stop - 1) not in spans:
@@ -31,16 +31,18 @@ def words_left(texts):
 
 def test_removals_equal_the_plain_walk(spark, as_if_large):
     chance = random.Random(1)
-    stock = [sentence(chance, chance.choice([1, 2, 5, 9, 16, 31])) for _ in range(60)]
-    stock = [each + chance.choice(["", "", '"', "x"]) for each in stock]
+    stock = [sentence(chance, chance.choice([1, 2, 5, 9, 16, 24])) for _ in range(60)]
+    stock = [each + chance.choice(["", "", '"', ")"]) for each in stock]
 
     def stitched():
         starts = chance.choices(range(len(stock)), k=3)
         picked = [each for start in starts for each in stock[start : start + chance.randint(1, 6)]]
         return "".join(each + chance.choice([" ", " ", "  ", "\n", "\r\n"]) for each in picked)
 
-    texts = [None, "", " \n", "Go on. " * 30, *(stitched() for _ in range(80)), *[prose(chance)] * 60]
-    found = by_id(remove_repeated_spans(numbered(spark, texts)), "text", "n_removed_words", "removed_spans")
+    texts = [None, "", " \n", "Go on. " * 30, *[prose(chance)] * 60]
+    texts += [stitched() for _ in range(80)]
+    deduplicated = remove_repeated_spans(numbered(spark, texts))
+    found = by_id(deduplicated, "text", "n_removed_words", "removed_spans")
     assert [space_words(text) for text, _, _ in found] == words_left(texts)
     for old, (new, n_removed, spans) in zip(texts, found):
         assert n_removed == len(space_words(old)) - len(space_words(new))
@@ -62,3 +64,11 @@ def test_a_shared_passage_goes_and_the_layout_around_it_stays(spark):
         "Well. Yes. No. Thank you.": "Well. Yes. No. Thank you.",
     }
     assert by_id(remove_repeated_spans(numbered(spark, cases)), "text") == list(cases.values())
+
+
+def test_a_passage_without_punctuation_is_found_inside_other_sentences(spark):
+    chance = random.Random(3)
+    passages = [sentence(chance, 51).rstrip(".") for _ in range(30)]
+    texts = [f"{word(chance)} {passage} {prose(chance, 2)}" for passage in passages * 2]
+    n_removed = by_id(remove_repeated_spans(numbered(spark, texts)), "n_removed_words")
+    assert max(n_removed[:30]) == 0 and 15 <= min(n_removed[30:]) <= max(n_removed) <= 53
