@@ -59,6 +59,11 @@ class Element:
     first_block: int = 0
     stop_block: int = 0
 
+    @property
+    def n_blocks(self) -> int:
+        """How many blocks lie inside."""
+        return self.stop_block - self.first_block
+
 
 @dataclass
 class Block:
@@ -80,7 +85,7 @@ class Page:
         self.elements = [self._top]
         self._open: Counter[str] = Counter()
         self._runs: list[tuple[str, Element]] = []
-        self._read(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+        self._read(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
 
     def _read(self, html: str) -> None:
         position = 0

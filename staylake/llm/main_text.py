@@ -31,6 +31,7 @@ FEATURES = {
     "log_length": "greatest(-2, least(2, ln(length(block.text) / 60)))",
     "ends_sentence": "int(right(block.text, 1) IN ('.', '!', '?', '。'))",
     "link_share": "pow(block.link_chars / length(block.text), 2)",
+    "among_links": "block.among_links",
     "advert_label": "int(block.text RLIKE '(?i)^\\\\W*(advertisement|sponsored( \\\\w+)?)\\\\W*$')",
     "in_furniture": "int(block.in_furniture)",
     "in_core": "int(block.in_core)",
@@ -45,6 +46,7 @@ DEFAULT_WEIGHTS = {
     "log_length": 0.7,
     "ends_sentence": 0.5,
     "link_share": -9.0,
+    "among_links": -6.0,
     "advert_label": -12.0,
     "in_furniture": -15.0,
     "in_core": 5.0,

@@ -3,46 +3,53 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from staylake.llm.html_blocks import Element, Page, common_ancestor
 
 # Tags, and words of class, id or role names, that sites give to what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
+_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond "
-    "share sharing sidebar signup social sponsor sponsored subscribe tags toolbar topbar "
-    "widget".split()
+    "byline complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr "
+    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo recommended related share sharing sidebar signup social sponsor sponsored "
+    "subscribe tags toolbar topbar widget".split()
 )
-# The same for the article itself.
-_ARTICLE_TAGS = frozenset(["article", "main"])
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# The same for the article itself, and for the wider area that it stands in.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_AREA_WORDS = frozenset("content main".split())
 
 # Names such as "has-sidebar" or "tag-social" describe an element's state or topic, not its kind.
 _STATE_NAME = re.compile(r"\b(?:has|with|without|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# An author, a date or a link: short, and no sentence.
+_CAPTION = re.compile(r".{0,59}[^.!?]")
+_HEADINGS = ("h1", "h2", "h3")
 
 # In the search for the core, text counts more below the headline and in a marked article, and
 # less with every level between it and an element.
 _HEADED_WEIGHT = 3.0
-_ARTICLE_WEIGHT = 4.0
+_MARKED_WEIGHT = 4.0
 _PARENT_SHARE = 0.5
 
 
 class PlacedBlock(NamedTuple):
     """A block and what the element tree says about it.
 
-    The core is the element that holds most of the page's plain text closely, and the article the
-    marked element around it; ``in_article`` is null on a page without one. ``hops`` is the tree
-    distance to the block before, and ``sibling`` the last earlier block of the same container.
+    The core is the element that holds most of the page's plain text closely. ``in_article`` is
+    null on a page that doesn't mark its article. ``among_links`` is the share of links among the
+    blocks of its container, outside the core's own. ``hops`` is the tree distance to the block
+    before, and ``sibling`` the last earlier block of the same container.
     """
 
     text: str
     link_chars: int
+    among_links: float
     in_furniture: bool
     in_core: bool
     in_article: bool | None
@@ -52,126 +59,173 @@ class PlacedBlock(NamedTuple):
 
 
 PLACED_BLOCK = (
-    "struct<text: string, link_chars: int, in_furniture: boolean, in_core: boolean, "
-    "in_article: boolean, is_headline: boolean, hops: int, sibling: int>"
+    "struct<text: string, link_chars: int, among_links: double, in_furniture: boolean, "
+    "in_core: boolean, in_article: boolean, is_headline: boolean, hops: int, sibling: int>"
 )
 
 
 def place_blocks(html: str) -> list[PlacedBlock]:
     """The blocks of a page in order, each with its place."""
-    page = Page(html)
-    words = {element: _name_words(element.names) for element in page.elements}
-    furniture = _furniture(page, words)
-    articles = _enclosing_articles(page, words)
-    containers = _containers(page, articles)
-    headline = _headline(page, furniture, articles)
-    core = _core(page, furniture, articles, containers, headline)
-    in_core, article = _blocks_of_core(page, core), articles[core]
-
-    placed, previous, last_in = [], page.elements[0], {}
-    for number, block in enumerate(page.blocks):
-        box = block.element.box
-        placed.append(
-            PlacedBlock(
+    return list(_Layout(Page(html)).placed_blocks())
+
+
+class _Layout:
+    """The parts of one page. Each attribute is worked out from those before it."""
+
+    def __init__(self, page: Page):
+        self.elements, self.blocks = page.elements, page.blocks
+        self.words = {element: _name_words(element.names) for element in page.elements}
+        self.plain_chars = [0, *accumulate(len(b.text) - b.link_chars for b in page.blocks)]
+        self.links = [0, *accumulate(2 * b.link_chars > len(b.text) for b in page.blocks)]
+        self.marked = self._nearest_marked()
+        self.furniture = self._furniture()
+        self.containers = self._containers()
+        self.headline = self._headline(page.title)
+        self.core = self._core()
+
+    def placed_blocks(self) -> Iterator[PlacedBlock]:
+        in_core = self._blocks_of_core()
+        in_article = self._blocks_of_article(in_core)
+        previous, last_in = self.elements[0], {}
+        for number, block in enumerate(self.blocks):
+            box, container = block.element.box, self.containers[block.element]
+            n_blocks = max(container.n_blocks, 1)
+            yield PlacedBlock(
                 text=block.text,
                 link_chars=block.link_chars,
-                in_furniture=block.element in furniture,
+                among_links=(container is not self.core) * _sum(self.links, container) / n_blocks,
+                in_furniture=block.element in self.furniture,
                 in_core=number in in_core,
-                in_article=article and article.first_block <= number < article.stop_block,
-                is_headline=number == headline,
+                in_article=None if in_article is None else number in in_article,
+                is_headline=number == self.headline,
                 hops=box.depth + previous.depth - 2 * common_ancestor(box, previous).depth,
-                sibling=last_in.get(containers[box]),
+                sibling=last_in.get(container),
             )
-        )
-        previous, last_in[containers[box]] = box, number
-    return placed
+            previous, last_in[container] = box, number
+
+    def _nearest_marked(self) -> dict[Element, Element | None]:
+        """For each element the nearest article or main tag around it, or else such a name."""
+        nearest = {None: None}
+        for element in self.elements:
+            outer = nearest[element.parent]
+            is_marked = _is_tagged(element) or self._is_named(element) and not _is_tagged(outer)
+            nearest[element] = element if is_marked else outer
+        return nearest
+
+    def _is_named(self, element: Element) -> bool:
+        words = self.words[element] if element.tag in ("div", "section", "td") else set()
+        return bool(words & _ARTICLE_WORDS or words & _AREA_WORDS)
+
+    def _furniture(self) -> set[Element]:
+        """The elements in furniture. A form or a named element around the page's body is none."""
+        has_landmark, has_article = set(), set()
+        for element in reversed(self.elements):
+            if element.tag in ("h1", "main") or element in has_landmark:
+                has_landmark.update((element, element.parent))
+            if self.marked[element] is element or element in has_article:
+                has_article.add(element.parent)
+
+        def wraps_body(element: Element) -> bool:
+            share = _sum(self.plain_chars, element) / max(self.plain_chars[-1], 1)
+            # Readers' comments are often marked as articles too.
+            holds_article = element in has_article and not self.words[element] & _COMMENT_WORDS
+            return element in has_landmark and share > 1 / 3 or holds_article and share > 2 / 3
+
+        found = set(self._threads()) - has_landmark
+        for element in self.elements:
+            named = element.tag == "form" or self.words[element] & _FURNITURE_WORDS
+            inside = element.parent in found or element.tag in _FURNITURE_TAGS
+            if inside or named and not wraps_body(element):
+                found.add(element)
+        return found
+
+    def _threads(self) -> Iterator[Element]:
+        """Comments and teasers that no name gives away, and an element that holds little else.
+
+        They are look-alike siblings that all start or all end with a caption, and no prose follows.
+        """
+        alike = defaultdict(list)
+        for element in self.elements:
+            if element.tag in ("article", "div", "li") and element.n_blocks > 1:
+                alike[element.parent, element.tag, element.names].append(element)
+        for (parent, tag, _), entries in alike.items():
+            starts = (self._is_caption(entry.first_block) for entry in entries)
+            ends = (self._is_caption(entry.stop_block - 1) for entry in entries)
+            around = parent.parent if tag == "li" else parent
+            after = self.blocks[entries[-1].stop_block : entries[-1].stop_block + 1]
+            prose_follows = any(block.element.box.parent is around for block in after)
+            if len(entries) > 1 and not prose_follows and (all(starts) or all(ends)):
+                others = parent.n_blocks - sum(entry.n_blocks for entry in entries)
+                is_titled = others == 1 and len(self.blocks[parent.first_block].text) <= 60
+                yield from [parent] if is_titled or not others else entries
+
+    def _is_caption(self, number: int) -> bool:
+        block = self.blocks[number]
+        return block.element.box.tag not in _HEADINGS and bool(_CAPTION.fullmatch(block.text))
+
+    def _containers(self) -> dict[Element, Element]:
+        """For each element the nearest one that holds several blocks or is a part of its own."""
+        nearest = {None: self.elements[0]}
+        for element in self.elements:
+            several = element.box is element and element.n_blocks > 1 and element.tag != "p"
+            apart = element in self.furniture and element.parent not in self.furniture
+            holds = several or apart or self.marked[element] is element
+            nearest[element] = element if holds else nearest[element.parent]
+        return nearest
+
+    def _headline(self, title: str) -> int | None:
+        """The first of the headings with most signs of being the article's own."""
+        signs = Counter()
+        for number, block in enumerate(self.blocks):
+            tag, is_title = block.element.box.tag, title.startswith(block.text)
+            in_text = block.element not in self.furniture
+            if tag == "h1" or tag in _HEADINGS and is_title and in_text:
+                signs[number] = is_title + in_text + (self.marked[block.element] is not None)
+        return max(+signs, key=signs.get, default=None)
+
+    def _core(self) -> Element:
+        weights = Counter()
+        for block in self.blocks:
+            if block.element not in self.furniture:
+                plain_chars = len(block.text) - block.link_chars
+                weight = _MARKED_WEIGHT if self.marked[block.element] else 1.0
+                weights[self.containers[block.element]] += weight * plain_chars
+        headed = [] if self.headline is None else self.blocks[self.headline : self.headline + 2]
+        for container in {self.containers[block.element] for block in headed}:
+            weights[container] *= _HEADED_WEIGHT
+        for element in reversed(self.elements):
+            weights[element.parent] += _PARENT_SHARE * weights[element]
+
+        candidates = self.elements
+        if not headed or _is_tagged(self.marked[headed[0].element]):
+            candidates = [e for e in candidates if weights[e] and _is_tagged(self.marked[e])]
+        return max(reversed(candidates or self.elements), key=weights.__getitem__)
+
+    def _blocks_of_core(self) -> set[int]:
+        """Those in the core and in its look-alike siblings, over which a text is often split."""
+        parts, look = [self.core], (self.core.parent, self.core.tag, self.core.names)
+        if self.core.names or self.core.tag == "section":
+            parts = [each for each in self.elements if (each.parent, each.tag, each.names) == look]
+        return {number for part in parts for number in range(part.first_block, part.stop_block)}
+
+    def _blocks_of_article(self, in_core: set[int]) -> range | None:
+        """All of the article around the core, but of a wider area only headline to core."""
+        marked = self.marked[self.core]
+        if marked is None or not in_core:
+            return None
+        blocks = range(marked.first_block, marked.stop_block)
+        if marked.tag == "article" or self.words[marked] & _ARTICLE_WORDS:
+            return blocks
+        return range(min(in_core | {self.headline} & set(blocks)), max(in_core) + 1)
 
 
 def _name_words(names: str) -> set[str]:
     return set(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names)))) if names else set()
 
 
-def _furniture(page: Page, words: dict[Element, set[str]]) -> set[Element]:
-    """The elements in furniture. A form or a named element around the page's body is none."""
-    plain_chars, has_landmark = Counter(), set()
-    for block in page.blocks:
-        plain_chars[block.element] += len(block.text) - block.link_chars
-    for element in reversed(page.elements):
-        plain_chars[element.parent] += plain_chars[element]
-        if element.tag in ("h1", "main") or element in has_landmark:
-            has_landmark.update((element, element.parent))
-
-    found = set()
-    for element in page.elements:
-        named = element.tag == "form" or words[element] & _FURNITURE_WORDS
-        wraps = element in has_landmark and 3 * plain_chars[element] > plain_chars[None]
-        if element.parent in found or element.tag in _FURNITURE_TAGS or named and not wraps:
-            found.add(element)
-    return found
-
-
-def _enclosing_articles(page: Page, words: dict[Element, set[str]]) -> dict[Element, Element]:
-    """For each element the nearest article tag around it, or else the nearest article name."""
-    nearest = {None: None}
-    for element in page.elements:
-        outer = nearest[element.parent]
-        named = element.tag in ("div", "section", "td") and words[element] & _ARTICLE_WORDS
-        is_article = _is_tagged(element) or named and not _is_tagged(outer)
-        nearest[element] = element if is_article else outer
-    return nearest
-
-
-def _containers(page: Page, articles: dict[Element, Element]) -> dict[Element, Element]:
-    """For each element the nearest one around it that is an article or holds several blocks."""
-    nearest = {None: page.elements[0]}
-    for element in page.elements:
-        several = element.box is element and element.stop_block - element.first_block > 1
-        holds = several and element.tag != "p" or articles[element] is element
-        nearest[element] = element if holds else nearest[element.parent]
-    return nearest
-
-
-def _headline(page: Page, furniture: set[Element], articles: dict[Element, Element]) -> int | None:
-    """The first of the top-level headings with most signs of being the article's own."""
-    signs = {
-        number: (block.element not in furniture)
-        + (articles[block.element] is not None)
-        + page.title.startswith(block.text)
-        for number, block in enumerate(page.blocks)
-        if block.element.box.tag == "h1"
-    }
-    return max((number for number in signs if signs[number]), key=signs.get, default=None)
-
-
-def _core(
-    page: Page,
-    furniture: set[Element],
-    articles: dict[Element, Element],
-    containers: dict[Element, Element],
-    headline: int | None,
-) -> Element:
-    weights = Counter()
-    for block in page.blocks:
-        if block.element not in furniture:
-            weight = _ARTICLE_WEIGHT if articles[block.element] else 1.0
-            weights[containers[block.element]] += weight * (len(block.text) - block.link_chars)
-    if headline is not None:
-        for headed in {containers[block.element] for block in page.blocks[headline : headline + 2]}:
-            weights[headed] *= _HEADED_WEIGHT
-    for element in reversed(page.elements):
-        weights[element.parent] += _PARENT_SHARE * weights[element]
-    tagged = [each for each in page.elements if weights[each] and _is_tagged(articles[each])]
-    return max(reversed(tagged or page.elements), key=weights.__getitem__)
-
-
-def _is_tagged(article: Element | None) -> bool:
-    return article is not None and article.tag in _ARTICLE_TAGS
-
-
-def _blocks_of_core(page: Page, core: Element) -> set[int]:
-    """The blocks in the core and in its look-alike siblings, over which a text is often split."""
-    parts = [core]
-    if core.names or core.tag == "section":
-        look = (core.parent, core.tag, core.names)
-        parts = [other for other in page.elements if (other.parent, other.tag, other.names) == look]
-    return {number for part in parts for number in range(part.first_block, part.stop_block)}
+def _is_tagged(element: Element | None) -> bool:
+    return element is not None and element.tag in ("article", "main")
+
+
+def _sum(running_totals: list[int], element: Element) -> int:
+    return running_totals[element.stop_block] - running_totals[element.first_block]

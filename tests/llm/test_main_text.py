@@ -15,7 +15,7 @@ from staylake.llm.html_blocks import Page
 from staylake.llm.main_text import extract_main_text, fit_block_weights
 from staylake.llm.min_cut import source_side
 from staylake.llm.page_layout import place_blocks
-from tests.llm.corpora import by_id, prose, sentence, table, word
+from tests.llm.corpora import by_id, numbered, prose, sentence, table, word
 
 LAYOUTS = {
     "semantic": """<header><h1>{site}</h1><p>{short}</p></header><nav>{menu}</nav>
@@ -29,11 +29,23 @@ LAYOUTS = {
         <div class="sidebar"><h3>{site}</h3><p>{long}</p></div></div>
         <div class="site_footer">{short}</div>""",
     "unnamed": """<div class="a1">{menu}</div><div class="b2"><div class="c3"><h1>{title}</h1>{body}
-        </div><div class="d4">{comments}</div></div><div class="e5"><div>{menu}</div>{short}</div>""",
+        </div><div class="d4">{comments}</div></div>
+        <div class="e5"><div>{menu}</div>{short}</div>""",
     "table": """<table><tr><td colspan=2>{menu}<tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td colspan=2>{short}</table>""",
     "inside a form": """<form action="/x"><div class="menu">{menu}</div><div id="story">
         <h1>{title}</h1>{body}</div><div class="foot">{short}</div></form>""",
+    "flat": "<div>{menu}</div><h1>{title}</h1>{body}<div><div>{menu}</div><p>{short}</p></div>",
+    "long thread": """<div class=a1><p>{long}</p><button>OK</button></div><div class=b2>{menu}</div>
+        <div class=c3><div><div><h2>{title}</h2></div><div class=d4>{body}</div></div>
+        <div class=e5><h3>{site}</h3><p>{long}</p>{menu}</div>
+        <div><h3>{site}</h3>{comments}{comments}{comments}{comments}</div></div><p>{long}</p>""",
+    "wide main": """<nav>{menu}</nav><main><div class=a1><h1>{title}</h1>{body}</div>
+        <div class=b2>{comments}{comments}</div><div class=c3><p>{long}</p>{menu}</div></main>""",
+    "named wrapper": """<div class="layout sidebar-right"><div class=entry><h2>{title}</h2>{body}
+        </div><div class=sidebar>{menu}<p>{short}</p></div></div>""",
+    "thread in article": """<article><h1>{title}</h1><div class=a1>{body}</div>
+        <div class=b2><h3>{site}</h3>{comments}</div></article>""",
 }
 
 
@@ -56,7 +68,8 @@ def invented_page(chance, layout):
         short=sentence(chance),
         long=prose(chance, 3),
     )
-    return f"<html><head><title>{title} | x</title></head><body>{markup}", "\n".join([title, *lines])
+    page = f"<html><head><title>{title} | x</title></head><body>{markup}"
+    return page, "\n".join([title, *lines])
 
 
 def invented_pages(spark, seed):
@@ -67,7 +80,7 @@ def invented_pages(spark, seed):
 
 
 def extracted(spark, *pages):
-    return by_id(extract_main_text(table(spark, list(enumerate(pages)), "id long, html string")), "text")
+    return by_id(extract_main_text(numbered(spark, pages), "text"), "text")
 
 
 def test_the_cut_is_the_cheapest_of_all_labellings():
@@ -98,7 +111,8 @@ def test_learned_weights_hold_on_other_pages(spark):
 
 
 def test_neighbours_keep_a_lone_link_but_not_a_list_of_links(spark, monkeypatch):
-    text, link = prose(random.Random(5)), "<p><a href=x>The full report is on the next page.</a></p>"
+    text = prose(random.Random(5))
+    link = "<p><a href=x>The full report is on the next page.</a></p>"
     page = f"<article><p>{text}</p>{link}<p>{text}</p><div>{link * 4}</div></article>"
     assert extracted(spark, page) == [f"{text}\nThe full report is on the next page.\n{text}"]
     for cost in ("ADJACENT_COST", "NEARNESS_COST", "SIBLING_COST"):
@@ -106,6 +120,16 @@ def test_neighbours_keep_a_lone_link_but_not_a_list_of_links(spark, monkeypatch)
     assert extracted(spark, page) == [f"{text}\n{text}"]
 
 
+def test_sections_lists_and_tables_of_an_article_stay(spark):
+    text = prose(random.Random(6))
+    section = f"<div><h2>A part</h2><p>{text}</p></div>"
+    steps = "<ol><li><p>First<p>Mix it.<li><p>Then<p>Bake it.</ol>"
+    grid = "<table><tr><th>Size<td>4<tr><th>Cost<td>7</table>"
+    page = f"<div><h1>Cake</h1>{section * 2}{steps}<p>{text}</p>{grid}</div>"
+    lines = ["Cake", *["A part", text] * 2, "First", "Mix it.", "Then", "Bake it.", text]
+    assert extracted(spark, page) == ["\n".join([*lines, "Size", "4", "Cost", "7"])]
+
+
 def test_pages_without_an_article_and_very_large_pages(spark):
     lines = [f"Line number {n} of a very long page." for n in range(20_000)]
     long_page = "<article><p>" + "<p>".join(lines)
@@ -123,7 +147,7 @@ def test_pages_without_an_article_and_very_large_pages(spark):
         ("<STYLE>p{}</STYLE><script>'<p>no'</script>yes<script>never closed", ["yes"]),
         ("<p hidden>no<p>a<svg/>b<span style='display: none'>no</span>", ["ab"]),
         ("<select><option>no</select><textarea><p>no</textarea><![odd]>yes<p", ["yes"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
 )
 def test_broken_and_hidden_markup(markup, blocks):
@@ -131,9 +155,10 @@ def test_broken_and_hidden_markup(markup, blocks):
 
 
 _TAGS = "p li td tr div b a br h1 article nav form svg script html".split()
+_PIECES = ["x", " ", "<", '="', *(f"<{end}{tag}>" for tag in _TAGS for end in ("", "/"))]
 
 
-@given(st.lists(st.sampled_from(["x", " ", "<", '="', *(f"<{e}{t}>" for t in _TAGS for e in "/ ")])))
+@given(st.lists(st.sampled_from(_PIECES)))
 def test_any_tag_soup_can_be_placed(pieces):
-    blocks = place_blocks("".join(pieces).replace("< ", "<"))
+    blocks = place_blocks("".join(pieces))
     assert all(block.text == block.text.strip() != "" for block in blocks)
