@@ -51,7 +51,8 @@ def find_benchmark_overlap(
     searched = with_fields(docs, last)
     if earlier:
         passes = (docs.select(key.alias("document"), F.inline(F.array(each))) for each in earlier)
-        hits = reduce(DataFrame.union, (store(found.where("size(hit_words) > 0")) for found in passes))
+        with_hits = [store(found.where("size(hit_words) > 0")) for found in passes]
+        hits = reduce(DataFrame.union, with_hits)
         merged = hits.groupBy("document").agg(
             *(F.flatten(F.collect_set(name)).alias(name) for name in ("hit_words", "item_ids"))
         )
@@ -137,7 +138,8 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
 
 
 def _search(index: Broadcast, text_col: str) -> Column:
-    return text_function(lambda texts: index.value.hits(texts), _HITS)(F.col(text_col).cast("string"))
+    search = text_function(lambda texts: index.value.hits(texts), _HITS)
+    return search(F.col(text_col).cast("string"))
 
 
 def _with_earlier_hits(earlier: Column) -> Column:

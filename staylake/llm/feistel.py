@@ -25,8 +25,8 @@ class KeyedCycle:
     def move(self, value: int, size: int, domain: str) -> int:
         """The image of a value below ``size``. Each ``domain`` has an order of its own."""
         keyed = hashlib.blake2b(f"{domain}/{size}/".encode(), key=hashlib.sha256(self.key).digest())
-        rank = _feistel(keyed, value, size, range(FEISTEL_PASSES), 1)
-        return _feistel(keyed, (rank + self.direction) % size, size, range(FEISTEL_PASSES)[::-1], -1)
+        rank = _feistel(keyed, value, size, sign=1)
+        return _feistel(keyed, (rank + self.direction) % size, size, sign=-1)
 
     def move_symbols(self, symbols: Sequence, alphabets: Sequence[Sequence], domain: str) -> list:
         """The image of a row of symbols, each of which stays within its own alphabet."""
@@ -41,11 +41,12 @@ class KeyedCycle:
         return moved[::-1]
 
 
-def _feistel(keyed: hashlib.blake2b, value: int, size: int, passes: range, sign: int) -> int:
+def _feistel(keyed: hashlib.blake2b, value: int, size: int, sign: int) -> int:
+    """The network, or with ``sign`` -1 its inverse."""
     side = math.isqrt(size - 1) + 1
     halves = list(divmod(value, side))
     while True:
-        for number in passes:
+        for number in range(FEISTEL_PASSES)[::sign]:
             changed = number % 2
             mixer = keyed.copy()
             mixer.update(b"%d/%d" % (number, halves[1 - changed]))

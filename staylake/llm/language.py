@@ -26,6 +26,7 @@ UNSEEN_COUNT = 0.2
 
 _MAYBE_LETTER = byte_set(rb"[A-Za-z\x80-\xFF]")
 _TERM_COUNTS = "language string, level int, term string, n long"
+_PREDICTION = "lang_pred string, score double"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class LanguageModel:
         probability = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         decided = has_letter & (len(self.levels[0]) > 0)
         languages = pa.array(np.where(decided, best, UNDETERMINED), pa.string())
-        return pa.StructArray.from_arrays([languages, probability * decided], ["lang_pred", "score"])
+        scores = np.where(decided, probability, 0)
+        return pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         gains = self._term_gains(0, words)
@@ -114,7 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     with score 0. Repeated rows give repeated results.
     """
     shared = share(docs.sparkSession, model)
-    predict = text_function(lambda part: shared.value.predict(part), "lang_pred string, score double")
+    predict = text_function(lambda part: shared.value.predict(part), _PREDICTION)
     return with_fields(spread(docs), predict(F.make_valid_utf8(text_col)))
 
 

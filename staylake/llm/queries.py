@@ -120,7 +120,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages with revisits for repeated payloads, and list what the archives hold."""
     folder = scratch_folder(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("long")
+    measures = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     records = read_archives(spark, folder).withColumns(measures).drop("payload")
     return resolve_revisits(records, carried=list(measures)).selectExpr(
         "bigint(page_id) AS page_id", *measures, "record_type", "bigint(refers_to) AS refers_to"

@@ -94,9 +94,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(first))
 
     # Counting each byte's values and then their bits takes an eighth of counting bits directly.
-    votes = [
-        np.bincount(256 * owners + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
+    tallies = (
+        np.bincount(256 * owners + byte, minlength=256 * len(texts)).reshape(-1, 256)
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    majority = 2 * np.hstack(votes) > n_shingles[:, None]
+    )
+    majority = 2 * np.hstack([tally @ _BITS_OF_BYTE for tally in tallies]) > n_shingles[:, None]
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())

@@ -20,7 +20,7 @@ DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # How byte-level tokenizers split a text before they merge its bytes.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_SEPARATOR, _SEPARATOR_ID = "￿", 2**31
+_SEPARATOR, _SEPARATOR_ID = "\uffff", 2**31
 # The more text is taken at once, the more of its words are repeats.
 _BATCH_BYTES = 4 * 1024 * 1024
 

@@ -79,7 +79,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     The columns are ``archive``, those of ``HEADER_FIELDS`` as text, and ``payload``: the record's
     block without HTTP headers. A damaged archive fails the job with its name.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     records = files.select("path", "content").mapInArrow(
         _split_archives, "archive string, header string, payload binary"
     )

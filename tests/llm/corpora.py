@@ -17,7 +17,8 @@ def word(chance):
 
 
 def sentence(chance, n_words=None):
-    return " ".join(word(chance) for _ in range(n_words or chance.randint(4, 14))).capitalize() + "."
+    words = (word(chance) for _ in range(n_words or chance.randint(4, 14)))
+    return " ".join(words).capitalize() + "."
 
 
 def prose(chance, sentences=8):

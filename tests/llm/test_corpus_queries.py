@@ -45,7 +45,8 @@ def test_query_matches_its_sql(spark, data_dir, query, statement):
         for name in CORPUS_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected, found = connection.sql(statement), query(spark, data_dir)
-        assert found.dtypes == [*zip(expected.columns, (SPARK_TYPES[str(t)] for t in expected.types))]
+        types = [SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert found.dtypes == list(zip(expected.columns, types))
         assert_same_rows(tuples(found), expected.fetchall())
 
 
@@ -65,7 +66,7 @@ def test_fingerprints_are_shown_as_hex(spark, data_dir, texts):
 
 def test_piece_checksums_cover_the_tokenizers_ids(spark, data_dir, texts):
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
-    ids = {n: tokenizer.encode(text, add_special_tokens=False).ids + [1] for n, text in texts.items()}
+    ids = {n: tokenizer.encode(t, add_special_tokens=False).ids + [1] for n, t in texts.items()}
     pieces = queries.packed_pieces(spark, data_dir).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:

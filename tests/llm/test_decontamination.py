@@ -45,8 +45,8 @@ def test_skipping_misses_no_occurrence(length):
 def test_hits_equal_trying_every_position(spark, block_chars):
     chance = random.Random(1)
     items = [(n, prose(chance, 2)) for n in range(8, 14)]
-    items += [(1, "Odd-one"), (2, "ÉCLAIR"), (3, None), (4, "?!"), (None, "no name"), (1, "odd one")]
-    items += [(100, items[0][1])]
+    items += [(1, "Odd-one"), (2, "ÉCLAIR"), (3, None), (4, "?!"), (None, "no name")]
+    items += [(1, "odd one"), (100, items[0][1])]
 
     def excerpt():
         words = (chance.choice(items)[1] or "").split()

@@ -37,7 +37,7 @@ def plain_prediction(text):
     totals = dict.fromkeys(["de", "en", "ru"], 0.0)
     for word in words(text):
         for n in (0, 5, 4, 3, 2, 1):
-            known = [term for term in terms(word, n) if any(counts[n, each][term] for each in totals)]
+            known = [t for t in terms(word, n) if any(counts[n, each][t] for each in totals)]
             unseen = UNSEEN_COUNT / max(counts[n, each].total() for each in totals)
             for language in totals:
                 seen = counts[n, language]

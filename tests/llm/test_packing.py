@@ -18,7 +18,7 @@ from staylake.llm.tiers import Piece, attention_cost, plan_steps
 from staylake.llm.tokenizing import Encoder, default_tokenizer_path
 from tests.llm.corpora import numbered, prose
 
-TRICKY = [*"ab  \n\t'sé1.", " ", "　", "\x1f", "\u0085", "à", "漢", "🌿", "<|endoftext|>"]
+TRICKY = [*"ab  \n\t'sé1.", " ", "\u3000", "\x1f", "\u0085", "à", "漢", "🌿", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -67,7 +67,8 @@ def test_sequences_give_back_every_document(spark):
     docs = numbered(spark, texts)
     pieces = pack_documents(docs, path, 1, shard_bytes=300_000)
     rows = sorted(pieces.collect())
-    assert rows == sorted(pack_documents(docs.repartition(7), path, 1, shard_bytes=300_000).collect())
+    split_otherwise = pack_documents(docs.repartition(7), path, 1, shard_bytes=300_000)
+    assert rows == sorted(split_otherwise.collect())
 
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 50256).collect()}
     restored = defaultdict(list)
@@ -75,7 +76,8 @@ def test_sequences_give_back_every_document(spark):
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
         assert len(ids) == piece.context and piece.start == len(restored[piece.doc_id])
         restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
-    expected = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(path)
+    expected = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     assert list(restored.values()) == [each.ids + [1] for each in expected]
     assert all(piece.doc_tokens == len(restored[piece.doc_id]) for piece in rows)
     assert {row.context for row in sequences.values()} == {512, 1024, 2048}

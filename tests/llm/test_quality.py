@@ -77,8 +77,10 @@ def test_the_threshold_follows_the_labels(spark, labels, threshold):
 
 
 def test_verdicts_agree_with_labels_that_were_held_back(spark, sample_data):
-    docs, labels = (read_corpus_table(spark, sample_data("sf0.01"), t) for t in ("documents", "labels"))
+    docs = read_corpus_table(spark, sample_data("sf0.01"), "documents")
+    labels = read_corpus_table(spark, sample_data("sf0.01"), "labels")
     judged = assess_quality(docs, labels.where("doc_id % 2 = 0")).where("NOT base_failed")
-    outcomes = Counter(by_id(judged.join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "kept"))
+    held_back = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    outcomes = Counter(by_id(held_back, "quality", "kept"))
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False] and outcomes[0, False] >= 5

@@ -81,7 +81,8 @@ def test_groups_equal_comparing_all_documents(spark, as_if_large):
     close = [(a, b) for a, b in combinations(ids, 2) if distance(prints[a], prints[b]) <= 3]
     assert any(prints[a] != prints[b] for a, b in close)
     found = group_near_duplicates(numbered(spark, texts))
-    assert by_id(found, "fingerprint", "component_id") == [*zip(prints, lowest_connected(ids, close))]
+    expected = list(zip(prints, lowest_connected(ids, close)))
+    assert by_id(found, "fingerprint", "component_id") == expected
 
 
 def test_one_shingle_gives_sparks_own_hash(spark):

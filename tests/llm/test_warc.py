@@ -46,7 +46,7 @@ def test_pages_come_back_and_copies_are_stored_once(spark, tmp_path, as_if_large
 
 def test_each_record_is_one_well_formed_gzip_member(spark, tmp_path):
     html = "<p>é" * 300
-    rows = [(None, None, html), (7, "http://a/b c\r\nX: 1", html), (7, "http://a/b c\r\nX: 1", html)]
+    rows = [(None, None, html), *[(7, "http://a/b c\r\nX: 1", html)] * 2]
     folder, moment = tmp_path / "archives", datetime(2024, 5, 6, tzinfo=UTC)
     write_archives(table(spark, rows, PAGES), str(folder), captured_at=moment)
 
