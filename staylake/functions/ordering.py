@@ -31,6 +31,15 @@ def recency(*values: str | Column) -> Column:
     return F.struct("exported_at", "src_order", *values)
 
 
+def microseconds(timestamp: str) -> Column:
+    """A timestamp without a zone as microseconds since 1970, whatever the session's zone.
+
+    Spark's own differences go through that zone, and so misplace the hour that summer time skips.
+    """
+    minutes = f"unix_date(date({timestamp})) * 1440L + hour({timestamp}) * 60 + minute({timestamp})"
+    return F.expr(f"({minutes}) * 60000000 + bigint(extract(SECOND FROM {timestamp}) * 1000000)")
+
+
 def z_order(latitude: str, longitude: str) -> Column:
     """A point's place on a Z-shaped curve over the globe; close places mean close points."""
 

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.casts import to_number, to_text
+from staylake.functions.ordering import microseconds
 from staylake.operators.sequences import Sequences
 from staylake.plans.document_questions import PREMIUM_PRICE
 from staylake.sources.table import Table
 
 TRACKED = ("host_id", "room_type", "price", "minimum_nights", "availability_365")
 
-_MICROSECONDS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', exported_at)"
-
 
 def listing_history(records: DataFrame) -> DataFrame:
     """One row per unbroken run of equal tracked values, valid until the next run begins.
@@ -29,7 +28,7 @@ def listing_history(records: DataFrame) -> DataFrame:
         dated.withColumn("price", to_number("price"))
         .groupBy("id", "exported_at")
         .agg(F.max_by(F.struct(*TRACKED), "src_order").alias("terms"))
-        .withColumn("moment", F.expr(_MICROSECONDS))
+        .withColumn("moment", microseconds("exported_at"))
     )
     runs = (
         Sequences.of(captures, ["id"], "moment", sized_by=dated)
