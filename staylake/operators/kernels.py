@@ -14,19 +14,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LLOYD_STEPS = 100
 
 
-def seed_centres(points: pa.Table, k: int) -> pa.Table:
-    """First centres for one area: k-means++ and Lloyd steps on some of its distinct points."""
-    points = points.sort_by("position")
-    places, weights = _places(points, "x", "y"), points["weight"].to_numpy()
-    if len(places) <= k:
-        return _centres_row(points, places, settled=False)
+def seed_centres(cells: pa.Table, k: int) -> pa.Table:
+    """First centres for one area: k-means++ and Lloyd steps on all its points, summed up in cells.
+
+    If the cells are too few, centres repeat, and ``refine_centres`` moves those to far points.
+    """
+    cells = cells.sort_by([("ring", "ascending"), ("sector", "ascending")])
+    places, weights = _places(cells, "x", "y"), cells["weight"].to_numpy()
     random = np.random.default_rng(0)
-    centres = places[:1]
-    while len(centres) < k:
+    centres = places[[weights.argmax()]]
+    while len(centres) < min(k, cells["n_points"].to_numpy().sum()):
         gap = _distances(places, centres).min(axis=1)
-        chance = weights * (gap / gap.max()) ** 2
+        chance = weights * (gap / gap.max()) ** 2 if gap.any() else weights
         centres = np.vstack([centres, places[random.choice(len(places), p=chance / chance.sum())]])
-    return _centres_row(points, _lloyd(places, weights, centres), settled=False)
+    return _centres_row(cells, _lloyd(places, weights, centres), settled=False)
 
 
 def refine_centres(cells: pa.Table, tolerance: float) -> pa.Table:

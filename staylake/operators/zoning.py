@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from staylake.operators.joins import lookup
 from staylake.operators.kernels import refine_centres, seed_centres
-from staylake.operators.selection import top_per_group
 from staylake.scratch import materialize
 
-SEED_POINTS = 1000
 MAX_PASSES = 200
 
 # Around each centre, points are summed up in rings and sectors. Rings widen with the distance, so
@@ -29,12 +27,14 @@ def with_zones(rows: DataFrame, k: int, tolerance: float) -> DataFrame:
 
     In each pass Spark assigns all points and sums them up in a bounded number of cells per area.
     The cells give the exact means, and many Lloyd steps on them cost less than one on the points.
-    An area leaves the loop as soon as it has settled.
+    The first centres come from such cells too, around the area's middle. An area leaves the loop
+    as soon as it has settled.
     """
     points = materialize(rows.groupBy("area", "x", "y").agg(F.count("*").alias("weight")))
     area_type = points.schema["area"].dataType.simpleString()
     schema = f"area {area_type}, xs array<double>, ys array<double>, settled boolean"
-    seeds = top_per_group(points, ["area"], [F.xxhash64("x", "y"), "x", "y"], max(SEED_POINTS, k))
+    middle = (F.expr(f"array(round(avg({axis}), 4)) AS {axis}s") for axis in "xy")
+    seeds = _summed_in_cells(_assigned(points, materialize(points.groupBy("area").agg(*middle)), 1))
     centres = materialize(seeds.groupBy("area").applyInArrow(lambda t: seed_centres(t, k), schema))
 
     settled = []
@@ -67,6 +67,7 @@ def _summed_in_cells(assigned: DataFrame) -> DataFrame:
             F.expr("sum(x * weight) / sum(weight) AS x"),
             F.expr("sum(y * weight) / sum(weight) AS y"),
             F.expr("sum(weight) AS weight"),
+            F.expr("count(*) AS n_points"),
             F.expr("max(struct(reach, x AS far_x, y AS far_y)) AS farthest"),
         )
         .select("*", "farthest.*")

@@ -3,14 +3,15 @@
 Every document gets a ``role``: 'fill' if its own value is unusable, 'test' if it is held out to
 measure the model, and 'train' otherwise. Holding out by id keeps a listing's copies together.
 
-Both models read a listing as a bag of terms from a vocabulary of fixed size. Places are too many
-for that, so their effect is aggregated and joined back, and never has to fit into a model.
+Both models read every word of a title, hashed into a fixed number of features, and a few traits
+hashed into features of their own. Places are too many for that, so their effect is aggregated and
+joined back, and never has to fit into a model.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from staylake.session import task_count
 
 ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")
 HOLD_OUT_ONE_IN = 5
-VOCABULARY_SIZE = 600
+FEATURE_SLOTS = {"words": 2**16, "traits": 2**13}
 
 # A place counts this many average listings beside its own, so that few listings say little.
 PRIOR_LISTINGS = 5
@@ -40,18 +41,17 @@ def predict_prices(documents: DataFrame) -> DataFrame:
     described = _listings(documents, usable=is_real_price()).withColumns(
         {
             "label": F.expr("if(role = 'train', ln(price), NULL)"),
-            "terms": _terms(room="lower(trim(room_type))", stay="least(minimum_nights, 30) div 7"),
+            **_terms(room="lower(trim(room_type))", stay="least(minimum_nights, 30) div 7"),
         }
     )
     listings = materialize(
-        described.select("doc_no", "role", "city", "neighbourhood", "terms", "label")
+        described.select("doc_no", "role", "city", "neighbourhood", *FEATURE_SLOTS, "label")
     )
-    featured = _with_features(listings)
-    if featured is None:
+    if listings.where("role = 'train'").isEmpty():
         return listings.selectExpr("doc_no", "role", "cast(NULL AS double) AS predicted_price")
 
-    learner = LinearRegression(solver="normal", regParam=0.003)
-    explained = materialize(_with_prediction(featured, learner).drop("terms", "features"))
+    learner = LinearRegression(solver="l-bfgs", regParam=0.0003, standardization=False, maxIter=25)
+    explained = materialize(_with_prediction(listings, learner).drop(*FEATURE_SLOTS, "features"))
     placed = _with_place_level(explained, "label - prediction")
     log_price = "least(700, prediction + place_level)"
     return placed.selectExpr(
@@ -75,17 +75,18 @@ def predict_room_types(documents: DataFrame) -> DataFrame:
     described = _with_place_level(priced, f"log_price - ({usual})").withColumns(
         {
             "label": F.when(F.expr("role = 'train'"), class_number),
-            "terms": _terms(dearness=f"if(log_price IS NULL, NULL, {dearness})"),
+            **_terms(dearness=f"if(log_price IS NULL, NULL, {dearness})"),
         }
     )
-    listings = materialize(described.select("doc_no", "role", "terms", "label"))
-    featured = _with_features(listings)
-    if featured is None:
+    listings = materialize(described.select("doc_no", "role", *FEATURE_SLOTS, "label"))
+    if listings.where("role = 'train'").isEmpty():
         return listings.selectExpr("doc_no", "role", "cast(NULL AS string) AS predicted_room_type")
 
-    learner = LogisticRegression(family="multinomial", regParam=0.001, maxIter=20)
+    learner = LogisticRegression(
+        family="multinomial", regParam=0.0001, standardization=False, maxIter=25
+    )
     predicted = F.get(room_types, F.col("prediction").cast("int")).alias("predicted_room_type")
-    return _with_prediction(featured, learner).select("doc_no", "role", predicted)
+    return _with_prediction(listings, learner).select("doc_no", "role", predicted)
 
 
 def _listings(documents: DataFrame, usable: Column) -> DataFrame:
@@ -94,29 +95,24 @@ def _listings(documents: DataFrame, usable: Column) -> DataFrame:
     return documents.select("*", "location.city", "location.neighbourhood", role)
 
 
-def _terms(**traits: str) -> Column:
-    """The title's words, and a ``trait=value`` term for each SQL expression in ``traits``."""
+def _terms(**traits: str) -> dict[str, Column]:
+    """The title's ``words``, and as ``traits`` a ``trait=value`` term for each SQL expression."""
     named = ", ".join(f"concat_ws('', '{trait}=', {value})" for trait, value in traits.items())
-    return F.array_union(words("name"), F.expr(f"array({named})"))
-
-
-def _with_features(listings: DataFrame) -> DataFrame | None:
-    """Add ``features`` over the commonest training terms; None if there are no training rows."""
-    terms = listings.where("role = 'train'").selectExpr("explode(terms) AS term")
-    ranked = terms.groupBy("term").count().orderBy(F.desc("count"), "term")
-    vocabulary = [row.term for row in ranked.take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return None
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(listings)
+    return {"words": F.array_distinct(words("name")), "traits": F.expr(f"array({named})")}
 
 
 def _with_prediction(
-    featured: DataFrame, learner: LinearRegression | LogisticRegression
+    listings: DataFrame, learner: LinearRegression | LogisticRegression
 ) -> DataFrame:
-    """Fit on the training rows and add ``prediction`` to all rows."""
+    """Fit on the training rows and add ``features`` and ``prediction`` to all rows."""
     # With thousands of tasks, their partial sums are too large to be added up in two levels.
-    learner.setAggregationDepth(2 if task_count(featured) < 1000 else 4)
-    return learner.fit(featured.where("role = 'train'")).transform(featured)
+    learner.setAggregationDepth(2 if task_count(listings) < 1000 else 4)
+    vectors = [f"hashed_{terms}" for terms in FEATURE_SLOTS]
+    for (terms, slots), vector in zip(FEATURE_SLOTS.items(), vectors):
+        hashing = HashingTF(numFeatures=slots, inputCol=terms, outputCol=vector)
+        listings = hashing.transform(listings)
+    featured = VectorAssembler(inputCols=vectors, outputCol="features").transform(listings)
+    return learner.fit(featured.where("role = 'train'")).transform(featured).drop(*vectors)
 
 
 def _with_place_level(listings: DataFrame, deviation: str) -> DataFrame:

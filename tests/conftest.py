@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from staylake.operators import nearest, skew, zoning
+from staylake.operators import nearest, skew
 from staylake.scratch import scratch_scope
 from staylake.session import LOCAL_SETTINGS, build_session
 
@@ -29,7 +29,7 @@ def spark(session):
 @pytest.fixture(scope="session")
 def sample_data():
     """Maps a size such as ``"sf0.01"`` to its data folder."""
-    root = os.environ["TEST_DATA_DIR"]
+    root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample data")
     return lambda size: os.path.join(root, size)
 
 
@@ -41,7 +41,6 @@ def treating_data_as_large(session):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(skew, "MIN_HOT_ROWS", 5)
             patch.setattr(nearest, "FAN_OUT", 6)
-            patch.setattr(zoning, "SEED_POINTS", 20)
             yield
     finally:
         session.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -87,8 +87,16 @@ def by_role(collection, predicted, value):
     return rows
 
 
-def test_prices_are_predicted_far_better_than_by_the_median(spark, sample_data):
-    collection = read_table(spark, sample_data("sf0.01"), "listing_docs")
+@pytest.fixture(params=[0, 20], ids=["plain", "with filler"])
+def collection(request, spark, sample_data):
+    """The sample collection, with some words out of 3,000 meaningless ones added to each title."""
+    word = "concat(' filler', pmod(xxhash64(doc_no, place), 3000))"
+    filler = f"array_join(transform(array_repeat(0, {request.param}), (_, place) -> {word}), '')"
+    stored = read_table(spark, sample_data("sf0.1" if request.param else "sf0.01"), "listing_docs")
+    return stored.withColumn("name", F.concat("name", F.expr(filler)))
+
+
+def test_prices_are_predicted_far_better_than_by_the_median(collection):
     rows = by_role(collection, prediction.predict_prices(collection), "price")
     median = statistics.median(price for _, price in rows["train"])
     error = statistics.mean(abs(math.log(guess / price)) for guess, price in rows["test"])
@@ -96,8 +104,7 @@ def test_prices_are_predicted_far_better_than_by_the_median(spark, sample_data):
     assert error <= 0.65 * plain_error
 
 
-def test_room_types_are_predicted_far_better_than_by_the_commonest(spark, sample_data):
-    collection = read_table(spark, sample_data("sf0.01"), "listing_docs")
+def test_room_types_are_predicted_far_better_than_by_the_commonest(collection):
     rows = by_role(collection, prediction.predict_room_types(collection), "room_type")
     [(commonest, _)] = Counter(kind for _, kind in rows["train"]).most_common(1)
     wrong = sum(guess != kind for guess, kind in rows["test"])
