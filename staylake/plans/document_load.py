@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.predicates import all_present, first_missing
-from staylake.operators.dimensions import next_key
 from staylake.operators.joins import lookup
 from staylake.operators.nesting import nest
+from staylake.operators.numbering import number_rows
 from staylake.plans.cleaning import DOCUMENT_REQUIRED, clean_for_documents
 from staylake.plans.validation import accepted_records, document_verdicts, stage_records
 from staylake.schemas import DOCUMENT, SUB_DOCUMENTS, TEXT
@@ -21,6 +22,7 @@ from staylake.sources.models import CollectionStore
 from staylake.sources.table import Table, new_batch_name
 
 DOCUMENTS_PER_FILE = 20_000
+FILES_PER_COMMIT = 100_000
 
 
 class DocumentLoad(NamedTuple):
@@ -35,12 +37,21 @@ def to_documents(records: DataFrame) -> DataFrame:
     return nest(clean_for_documents(records), SUB_DOCUMENTS)
 
 
+def next_doc_no(collection: Table) -> int:
+    """One above the greatest ``doc_no``. Numbers rise with each write, so only the last is read."""
+    for folder in reversed(collection.folders()):
+        greatest = collection.scan([folder]).agg(F.max("doc_no")).first()[0]
+        if greatest is not None:
+            return greatest + 1
+    return 1
+
+
 def with_doc_no(documents: DataFrame, order: str, collection: Table) -> DataFrame:
     """Number documents above all stored ones, by a unique ``order``. Gaps save a sort."""
     shift = 0
     if collection.folders():
         lowest = documents.agg(F.min(order)).first()[0] or 0
-        shift = max(0, next_key(collection.read(), "doc_no") - lowest)
+        shift = max(0, next_doc_no(collection) - lowest)
     return documents.withColumn("doc_no", F.col(order) + shift)
 
 
@@ -74,26 +85,40 @@ def load_staged_documents(
     return _append_accepted(staged, verdicts, store, batch)
 
 
-def load_documents_once(exports: DataFrame, store: CollectionStore) -> DocumentLoad:
+def load_documents_once(
+    exports: DataFrame, store: CollectionStore, files_per_commit: int = FILES_PER_COMMIT
+) -> DocumentLoad:
     """Load the exports that no earlier run has finished, so it is safe to stop and run again.
 
-    A file whose content was delivered before, under any name, gets the verdict 'repeat'.
+    A file whose content was delivered before, under any name, gets the verdict 'repeat'. A stop
+    loses the work on ``files_per_commit`` files at most.
+    """
+    batches = list(commit_pending_files(exports, store, files_per_commit))
+    refused = store.files.read_batches(*batches).where("verdict != 'ok'")
+    return DocumentLoad(_from_files(store).read_batches(*batches), refused)
+
+
+def commit_pending_files(
+    exports: DataFrame, store: CollectionStore, files_per_commit: int
+) -> Iterator[str]:
+    """Load the unfinished exports in ranges of file ids, and yield each range's batch once stored.
 
     The verdicts are written first but count only once the documents of the same batch name are
     stored. So there is no moment at which a file is loaded but not yet noted, or the reverse.
     """
-    finished = finished_files(store)
-    pending = lookup(exports, finished.select("file_id"), ["file_id"], "left_anti")
-    deliveries = materialize(_mark_repeats(pending, finished))
-    if deliveries.isEmpty():
-        return DocumentLoad(_from_files(store).read_batches(), store.files.read_batches())
-
-    repeats = deliveries.where("is_repeat").select("file_id")
-    staged = stage_records(lookup(pending, repeats, ["file_id"], "left_anti"))
-    verdicts = deliveries.join(document_verdicts(staged), "file_id", "left")
-    batch = new_batch_name()
-    noted = store.files.widened(digest=TEXT).append(verdicts.fillna({"verdict": "repeat"}), batch)
-    return _append_accepted(staged, noted.drop("digest"), store, batch)
+    unfinished = exports.select("file_id").join(finished_files(store), "file_id", "left_anti")
+    pending = number_rows(unfinished, ["file_id"], "file_no", start=0)
+    ranges = pending.groupBy(F.expr(f"file_no div {files_per_commit}"))
+    for _, low, high in sorted(ranges.agg(F.min("file_id"), F.max("file_id")).collect()):
+        between = F.col("file_id").between(low, high)
+        ids, in_range = pending.where(between), exports.where(between)
+        deliveries = materialize(_mark_repeats(_having(in_range, ids), finished_files(store)))
+        staged = stage_records(_having(in_range, deliveries.where("NOT is_repeat")))
+        verdicts = deliveries.join(document_verdicts(staged), "file_id", "left")
+        batch, files = new_batch_name(), store.files.widened(digest=TEXT)
+        noted = files.append(verdicts.fillna({"verdict": "repeat"}), batch)
+        _append_accepted(staged, noted, store, batch)
+        yield batch
 
 
 def finished_files(store: CollectionStore) -> DataFrame:
@@ -167,6 +192,11 @@ def _append_accepted(
     return DocumentLoad(stored, verdicts.where("verdict != 'ok'"))
 
 
+def _having(exports: DataFrame, files: DataFrame) -> DataFrame:
+    """The exports among the files of one commit, whose number is bounded."""
+    return exports.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
+
+
 def _mark_repeats(exports: DataFrame, finished: DataFrame) -> DataFrame:
     """Compare files by SHA-256, so that their content is never shuffled."""
     digests = materialize(exports.selectExpr("file_id", "sha2(content, 256) AS digest"))

@@ -23,15 +23,19 @@ def host_records(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_hosts(records: DataFrame, hosts: Table, batch: str | None = None) -> DataFrame:
+def merge_hosts(
+    records: DataFrame, hosts: Table, batch: str | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """Append the hosts that the table lacks, each from its first record, and return them.
 
-    If there are none, nothing is written but an empty batch.
+    If there are none, nothing is written but an empty batch. A caller that knows which of the
+    records' host ids are stored passes those as ``known``, and the table is not read.
     """
     candidates = host_records(records).selectExpr(
         "host_id", *HOST_VALUES, "src_order AS first_src_order"
     )
-    absent = absent_rows(candidates, hosts.read(), "host_id", "first_src_order")
+    stored = hosts.read() if known is None else known
+    absent = absent_rows(candidates, stored, "host_id", "first_src_order")
     return with_origin(hosts).append(absent, batch)
 
 

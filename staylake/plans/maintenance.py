@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from staylake.functions.digests import content_digest
 from staylake.functions.ordering import recency
 from staylake.functions.predicates import all_present, has_coordinates
 from staylake.operators.dimensions import lowest_keys, without_nan
@@ -55,7 +56,7 @@ def dedupe_documents(collection: Table) -> DataFrame:
     """Keep each listing's newest document. Returns them with ``n_copies`` and ``n_versions``."""
     documents = collection.read()
     flat = flatten(documents)
-    versions = flat.groupBy(*flat.drop("doc_no").columns).agg(
+    versions = flat.groupBy("id", content_digest(flat, "doc_no")).agg(
         F.expr("count(*) AS copies"), F.expr("max(doc_no) AS doc_no")
     )
     newest = versions.groupBy("id").agg(

@@ -2,79 +2,53 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylake.operators.selection import head
 from staylake.plans import document_questions, star_questions, tallies
 from staylake.plans.document_load import load_staged_documents
 from staylake.plans.document_questions import PREMIUM_PRICE
+from staylake.plans.prepared import PreparedCollection
 from staylake.plans.star_load import load_staged_star
 from staylake.plans.validation import stage_records
 from staylake.session import concurrently
-from staylake.sources.clustered import cluster
 from staylake.sources.models import CollectionStore, Star, StarStore
-from staylake.sources.table import Table
-
-# The sorted copies of the collection, one per question: its sort keys and the fields it holds.
-LAYOUTS = {
-    "by_price": (
-        ["price", "location.neighbourhood", "minimum_nights"],
-        ["price", "location", "minimum_nights"],
-    ),
-    "by_room_type": (["room_type"], ["room_type"]),
-    "by_reviews": (["review.number_of_reviews", "id"], ["doc_no", "id", "name", "price", "review"]),
-    "by_availability": (
-        ["-availability_365", "price"],
-        ["doc_no", "id", "name", "price", "availability_365"],
-    ),
-    "by_host_name": (["host.host_name"], ["host"]),
-}
 
+_LAYOUTS = ("by_price", "by_reviews", "by_availability", "room_types", "host_names", "extremes")
 _CELL_TYPES = {"label": "string", "minimum_nights": "bigint", "amount": "bigint", "price": "double"}
 _HOST_COUNT = "calculated_host_listings_count"
 
 
-def prepare_layouts(store: CollectionStore) -> dict[str, DataFrame]:
-    """Write the sorted copies that let each question skip data, and return them by name.
-
-    Copies that match the collection's current content are kept, so preparing again costs nothing.
-    """
-    documents = store.documents.read()
-    version = hashlib.sha256("\n".join(store.documents.folders()).encode()).hexdigest()[:32]
-
-    def prepare(name: str) -> DataFrame:
-        keys, fields = LAYOUTS[name]
-        held = documents.select(*fields)
-        table = Table(store.spark, f"{store.path}/layouts/{name}", held.schema)
-        return table.replace(cluster(held, keys), version)
-
-    return dict(zip(LAYOUTS, concurrently(store.spark, *(partial(prepare, n) for n in LAYOUTS))))
-
-
 def document_report(store: CollectionStore, min_price: float = PREMIUM_PRICE) -> DataFrame:
-    """The first row of each question's answer, read from the collection's sorted copies."""
-    layouts = prepare_layouts(store)
-    reviews = "review.number_of_reviews"
-    reviewed = layouts["by_reviews"].where(f"{reviews} IS NOT NULL")
-    bookable = layouts["by_availability"].where("availability_365 > 0")
-    premium = document_questions.premium_listings(layouts["by_price"], min_price)
-    hosts = tallies.per_host_name(layouts["by_host_name"])
-
-    listing, by_id = {"label": "name", "price": "price"}, ["id", "doc_no"]
-    sections = [
-        _section("a", _neighbourhood_cells(premium), 1),
-        _section("b", _room_type_cells(layouts["by_room_type"]), 1),
-        _section("c_high", _cells(reviewed, *by_id, **listing, amount=reviews), 1, by_id),
-        _section("c_low", _cells(reviewed, *by_id, **listing, amount=reviews), 1, by_id, True),
-        _section("d", _cells(bookable, *by_id, **listing, amount="availability_365"), 1, by_id),
-        _section("e", _cells(hosts, label="host_name", amount=_HOST_COUNT), 1),
-    ]
-    return reduce(DataFrame.union, sections).drop("position")
+    """The first row of each question's answer, from prepared storage that is caught up first."""
+    prepared = PreparedCollection(store).prepare(*_LAYOUTS)
+    extremes = prepared.extremes()
+    most_open = F.col("availability_365") == extremes.most_open_days
+    answers = _document_answers(prepared, extremes, min_price, most_open)
+    sections = (_section(question, cells, 1, cells.columns) for question, cells in answers.items())
+    report = reduce(DataFrame.union, sections).drop("position")
+    return report.withColumn("minimum_nights", F.expr("if(question = 'a', minimum_nights, NULL)"))
+
+
+def whole_answers(
+    prepared: PreparedCollection,
+    neighbourhood: str,
+    nights: tuple[int, int],
+    min_price: float = PREMIUM_PRICE,
+) -> DataFrame:
+    """Every row of each question's answer and of a 'lookup' of stays, in a report's columns."""
+    answers = _document_answers(prepared, prepared.extremes(), min_price, F.lit(True))
+    stays = prepared.find_stays(neighbourhood, nights)
+    answers["lookup"] = _listing_cells(stays, "availability_365")
+    for question in ("c_high", "c_low"):
+        answers[question] = answers[question].orderBy("id", "doc_no").limit(1)
+    labelled = (cells.withColumn("question", F.lit(name)) for name, cells in answers.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return stacked.select("question", "label", "minimum_nights", "doc_no", "id", "amount", "price")
 
 
 def star_report(star: Star, rows: int = 5, min_price: float = PREMIUM_PRICE) -> DataFrame:
@@ -133,6 +107,28 @@ def compare_answers(documents: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def _document_answers(
+    prepared: PreparedCollection, extremes: Row, min_price: float, wanted_open: Column
+) -> dict[str, DataFrame]:
+    """Each question's rows, with the columns that settle ties first; for c, all tied rows."""
+    premium = document_questions.premium_listings(prepared.read("by_price"), min_price)
+    bookable = prepared.read("by_availability").where("availability_365 > 0").where(wanted_open)
+    reviews = "review.number_of_reviews"
+    return {
+        "a": _neighbourhood_cells(premium),
+        "b": _cells(prepared.room_types(), label="room_type", amount="total_bookings"),
+        "c_high": _listing_cells(prepared.with_reviews(extremes.most_reviews), reviews),
+        "c_low": _listing_cells(prepared.with_reviews(extremes.fewest_reviews), reviews),
+        "d": _listing_cells(bookable, "availability_365"),
+        "e": _cells(prepared.active_hosts(), label="host_name", amount=_HOST_COUNT),
+    }
+
+
+def _listing_cells(documents: DataFrame, amount: str) -> DataFrame:
+    shown = {"label": "name", "minimum_nights": "minimum_nights", "price": "price"}
+    return _cells(documents, "id", "doc_no", amount=amount, **shown)
+
+
 def _figures(
     listings: DataFrame, premium: DataFrame, reviews: DataFrame, hosts: DataFrame
 ) -> DataFrame:

@@ -54,37 +54,55 @@ def load_staged_star(staged: DataFrame, store: StarStore) -> str:
 
 
 def load_records(
-    records: DataFrame, store: StarStore, batch: str | None = None, reuse_keys: bool = False
+    records: DataFrame,
+    store: StarStore,
+    batch: str | None = None,
+    reuse_keys: bool = False,
+    known: Star | None = None,
 ) -> str:
     """Load a running export and return the batch name. Unusable records go to the quarantine.
 
     With ``reuse_keys``, locations and review statistics that are stored keep their keys.
     Otherwise every load gets rows of its own, which saves reading the stored dimensions.
+
+    ``known`` is read in place of the star. It needs only the stored rows that the records match,
+    and the greatest location and review key.
     """
     batch = batch or new_batch_name()
     finish_loads(store)
     if not store.accepted.has(batch):
-        checked = materialize(triage(records, store.facts.read()))
+        known = known or store.read()
+        checked = materialize(triage(records, known.facts))
         store.quarantine.append(checked.where("reason IS NOT NULL"), batch)
         cleaned = clean_for_tables(checked.where("reason IS NULL"))
         if reuse_keys:
-            locations = prefilter(store.locations.read(), cleaned.select(*LOCATION_VALUES))
-            reviews = prefilter(store.reviews.read(), cleaned.select(*REVIEW_VALUES))
+            locations = prefilter(known.locations, cleaned.select(*LOCATION_VALUES))
+            reviews = prefilter(known.reviews, cleaned.select(*REVIEW_VALUES))
             keyed = resolve_keys(cleaned, locations, reviews)
             store.accepted.widened(*_GENERATED_KEYS).append(keyed, batch)
         else:
             store.accepted.append(cleaned, batch)
-        finish_loads(store)
+        write_dimensions(store, batch, known)
+        write_facts(store, batch)
     return batch
 
 
 def accept_exports(exports: DataFrame, store: StarStore) -> str:
-    """Step 1 for CSV exports, unless these very exports were accepted before."""
-    fingerprint = _fingerprint(exports)
-    for batch in store.accepted.batch_names():
-        if batch.startswith(fingerprint):
-            return batch
-    return _accept_staged(stage_records(exports), store, fingerprint + new_batch_name())
+    """Step 1 for CSV exports, unless these very exports were accepted before.
+
+    A load is named by digests of its file ids and of its contents. The second is taken while
+    parsing, and takes a pass of its own only if an earlier load had the same ids.
+    """
+    hashed = exports.withColumn("digest", F.xxhash64("file_id", "content"))
+    name = f"exports-{_fingerprint(exports.select(F.xxhash64('file_id')))}-"
+    if earlier := [batch for batch in store.accepted.batch_names() if batch.startswith(name)]:
+        contents = _fingerprint(hashed.select("digest"))
+        for batch in earlier:
+            if batch.startswith(f"{name}{contents}-"):
+                return batch
+    staged = stage_records(hashed, "digest")
+    contents = _fingerprint(staged.where("record_no = 0 OR fault IS NOT NULL").select("digest"))
+    return _accept_staged(staged, store, f"{name}{contents}-{new_batch_name()}")
 
 
 def triage(records: DataFrame, facts: DataFrame) -> DataFrame:
@@ -126,16 +144,21 @@ def finish_loads(store: StarStore) -> None:
             write_facts(store, batch)
 
 
-def write_dimensions(store: StarStore, batch: str) -> None:
+def write_dimensions(store: StarStore, batch: str, known: Star | None = None) -> None:
     """Step 2. A stored host never changes, and a new one takes its first record's values."""
-    records = _accepted(store, batch)
+    records, known = _accepted(store, batch), known or store.read()
     claims = records.select("host_id", *HOST_VALUES, "src_order")
-    new_hosts = absent_rows(claims, store.hosts.read(), "host_id", "src_order")
+    new_hosts = absent_rows(claims, known.hosts, "host_id", "src_order")
+
+    def extend(table: Dimension) -> DataFrame:
+        unkeyed = records.where(f"{table.key} IS NULL")
+        return extend_dimension(table, unkeyed, batch, known.dimensions[table.key])
+
     concurrently(
         store.spark,
         lambda: store.hosts.append(new_hosts, batch),
-        lambda: extend_dimension(store.locations, records.where("location_id IS NULL"), batch),
-        lambda: extend_dimension(store.reviews, records.where("review_id IS NULL"), batch),
+        lambda: extend(store.locations),
+        lambda: extend(store.reviews),
         lambda: store.skipped.append(records.where(~has_coordinates()), batch),
     )
 
@@ -152,14 +175,16 @@ def write_facts(store: StarStore, batch: str) -> None:
     store.facts.widened("src_order").append(keyed, batch)
 
 
-def extend_dimension(table: Dimension, records: DataFrame, batch: str | None = None) -> DataFrame:
+def extend_dimension(
+    table: Dimension, records: DataFrame, batch: str | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """Append a row per distinct tuple in cleaned records, keyed on from the table's greatest key.
 
-    Returns the new rows.
+    Returns the new rows. If ``known`` rows hold that key, the table is not read.
     """
 
     def new_rows() -> DataFrame:
-        start = next_key(table.read(), table.key)
+        start = next_key(table.read() if known is None else known, table.key)
         return build_dimension(records, table.values, table.key, "src_order", start)
 
     return table.append_once(batch or new_batch_name(), new_rows)
@@ -229,9 +254,7 @@ def _accepted(store: StarStore, batch: str) -> DataFrame:
     return store.accepted.widened(*_GENERATED_KEYS).read_batches(batch)
 
 
-def _fingerprint(exports: DataFrame) -> str:
-    """Identify a set of exports by their ids and contents, in whatever order they are read."""
-    files, ids, digest = exports.selectExpr(
-        "count(*)", "hex(bit_xor(xxhash64(file_id)))", "hex(bit_xor(xxhash64(file_id, content)))"
-    ).first()
-    return f"exports-{files}-{ids}-{digest}-"
+def _fingerprint(digests: DataFrame) -> str:
+    """Identify a set of hashes, in whatever order they are read."""
+    count, mixed = digests.toDF("digest").selectExpr("count(*)", "hex(bit_xor(digest))").first()
+    return f"{count}-{mixed}"

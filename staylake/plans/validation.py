@@ -7,6 +7,7 @@ both models and the records of the accepted files all come from those.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +25,16 @@ INTEGER_COLUMNS = tuple(name for name, kind in LISTING_TYPES.items() if kind ==
 # The price is not among these, because a bad one refuses nothing.
 DOUBLE_COLUMNS = ("latitude", "longitude", "reviews_per_month")
 
-# Positions below this leave room in 64 bits for thousands of further loads.
-_MAX_POSITION = 2**50
+# The ids and numbers of so many files take 32 MB.
+FILES_PER_BROADCAST = 2_000_000
 
 
-def stage_records(exports: DataFrame) -> DataFrame:
-    """Parse and type the exports once, into scratch."""
-    return stage_cells(split_exports(exports))
+def stage_records(exports: DataFrame, *carried: str) -> DataFrame:
+    """Parse and type the exports once, into scratch, with their ``carried`` columns."""
+    return stage_cells(split_exports(exports, *carried), *carried)
 
 
-def stage_cells(cells: DataFrame) -> DataFrame:
+def stage_cells(cells: DataFrame, *carried: str) -> DataFrame:
     """Type the result of ``split_exports`` or ``split_large_export``, into scratch.
 
     Adds ``id_text``, the id as written, and ``document_fault`` and ``star_fault``, which name the
@@ -68,6 +69,7 @@ def stage_cells(cells: DataFrame) -> DataFrame:
             "fault",
             fault(DOCUMENT_REQUIRED, unused="host_id").alias("document_fault"),
             fault(STAR_REQUIRED, unused="id").alias("star_fault"),
+            *carried,
         )
     )
 
@@ -83,7 +85,8 @@ def star_verdicts(staged: DataFrame, facts: DataFrame) -> DataFrame:
     That is an id held by ``facts`` or by an earlier record of any file whose values are sound.
     """
     verdicts = materialize(_value_verdicts(staged, "star_fault"))
-    ids = _of_accepted_files(staged, verdicts).select("id_text", "file_id", "record_no")
+    ids = staged.where("record_no > 0").select("id_text", "file_id", "record_no")
+    ids = lookup(ids, verdicts.where("verdict != 'ok'").select("file_id"), ["file_id"], "left_anti")
     stored = prefilter(facts.selectExpr("accommodation_id AS id_text"), ids.select("id_text"))
     # A stored id has no place in any file, and a null place sorts before all others.
     contested = (
@@ -111,17 +114,22 @@ def star_verdicts(staged: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def accepted_records(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The records of the 'ok' files, with a ``src_order`` that rises by file, then record."""
-    records, files = _of_accepted_files(staged, verdicts), verdicts.where("verdict = 'ok'")
-    bounds = files.selectExpr("min(file_id)", "max(file_id)", "max(n_records)").first()
-    lowest, highest, longest = (value or 0 for value in bounds)
-    if (highest - lowest + 1) * longest < _MAX_POSITION:
-        records = records.withColumn("_file_no", F.col("file_id") - lowest)
-    else:
-        numbered = number_rows(files.select("file_id"), ["file_id"], "_file_no", start=0)
-        records = lookup(records, numbered, ["file_id"], "inner")
-    position = F.expr(f"_file_no * {longest} + record_no")
-    return records.withColumn("src_order", position).drop("_file_no")
+    """The records of the 'ok' files, with a ``src_order`` that rises by file, then record.
+
+    The records are never shuffled. The accepted files' numbers are sent to them instead, in ranges
+    of at most ``FILES_PER_BROADCAST``, each of which filters its own scan by file id.
+    """
+    accepted = verdicts.where("verdict = 'ok'").select("file_id", "n_records")
+    files = number_rows(accepted, ["file_id"], "file_no", start=0)
+    ranges = files.groupBy(F.expr(f"file_no div {FILES_PER_BROADCAST}"))
+    ranges = ranges.agg(F.min("file_id"), F.max("file_id"), F.max("n_records")).collect()
+
+    numbers = files.select("file_id", "file_no")
+    bounds = [F.col("file_id").between(low, high) for _, low, high, _ in ranges] or [F.lit(False)]
+    parts = (staged.where(ids).join(F.broadcast(numbers.where(ids)), "file_id") for ids in bounds)
+    longest = max((n_records for *_, n_records in ranges), default=0)
+    records = reduce(DataFrame.union, parts).where("record_no > 0")
+    return records.selectExpr("*", f"file_no * {longest} + record_no AS src_order").drop("file_no")
 
 
 def dry_run(exports: DataFrame, facts: DataFrame) -> DataFrame:
@@ -203,9 +211,3 @@ def _value_verdicts(staged: DataFrame, model_fault: str) -> DataFrame:
         "coalesce(broken.record_no, bad.record_no) AS record_no",
         "coalesce(broken.why, concat(bad.why, ' is missing or unreadable')) AS reason",
     )
-
-
-def _of_accepted_files(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Refused files are the few, so leaving them out usually needs no shuffle of the records."""
-    refused = verdicts.where("verdict != 'ok'").select("file_id")
-    return lookup(staged.where("record_no > 0"), refused, ["file_id"], "left_anti")

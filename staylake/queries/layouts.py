@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.functions.predicates import all_present
 from staylake.operators.nesting import flatten, project
-from staylake.plans import document_questions, star_questions
-from staylake.queries.shared_sql import DOCS, FACTS
+from staylake.plans import reports, star_questions
+from staylake.plans.cleaning import DOCUMENT_REQUIRED
+from staylake.plans.document_load import to_documents
+from staylake.plans.prepared import PreparedCollection
+from staylake.queries.shared_sql import CLEANED, DOCS, DOCUMENT_FIELDS, FACTS, FITS_DOCUMENTS
 from staylake.scratch import scratch_folder
 from staylake.sources import clustered
-from staylake.sources.catalog import read_table
+from staylake.sources.catalog import read_table, scratch_collection
 
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +38,8 @@ FROM docs"""
 
 def clustered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find Downtown stays of 2 to 7 nights in a copy stored by neighbourhood and minimum stay."""
-    stored = clustered.write_clustered(
-        read_table(spark, data_dir, "listing_docs"),
-        scratch_folder(spark, "by-neighbourhood"),
-        ["location.neighbourhood", "minimum_nights", "doc_no"],
-    )
-    return flatten(document_questions.find_stays(stored, "Downtown", nights=(2, 7)))
+    prepared = PreparedCollection(scratch_collection(spark, copy_of=data_dir)).prepare("by_place")
+    return flatten(prepared.find_stays("Downtown", nights=(2, 7)))
 
 
 CLUSTERED_LOOKUP_SQL = f"""
@@ -47,6 +47,36 @@ WITH {DOCS} SELECT * FROM docs
 WHERE neighbourhood = 'Downtown' AND minimum_nights BETWEEN 2 AND 7"""
 
 
+def serve_growing_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the collection, append the running export, and give each question's whole answer."""
+    prepared = PreparedCollection(scratch_collection(spark, copy_of=data_dir)).prepare()
+    valid = read_table(spark, data_dir, "listing_rows").where(all_present(DOCUMENT_REQUIRED))
+    prepared.append(to_documents(valid), "src_order")
+    return reports.whole_answers(prepared, "Downtown", nights=(2, 7))
+
+
+_LISTING = "name, minimum_nights, doc_no, id"
+
+SERVE_GROWING_COLLECTION_SQL = f"""
+WITH {DOCS}, {CLEANED}, grown AS (
+    FROM docs UNION ALL BY NAME
+    SELECT row_number() OVER (ORDER BY src_order) + (SELECT coalesce(max(doc_no), 0) FROM docs)
+               AS doc_no, {DOCUMENT_FIELDS}
+    FROM cleaned WHERE {FITS_DOCUMENTS}
+), reviewed AS (
+    SELECT {_LISTING}, number_of_reviews, price FROM grown WHERE number_of_reviews IS NOT NULL)
+SELECT 'a' AS question, neighbourhood AS label, minimum_nights, NULL::BIGINT AS doc_no,
+       NULL::BIGINT AS id, count(*) AS amount, avg(price) AS price
+FROM grown WHERE grown.price > 300 GROUP BY neighbourhood, minimum_nights
+UNION ALL SELECT 'b', room_type, NULL, NULL, NULL, count(*), NULL FROM grown GROUP BY room_type
+UNION ALL (SELECT 'c_high', * FROM reviewed ORDER BY number_of_reviews DESC, id, doc_no LIMIT 1)
+UNION ALL (SELECT 'c_low', * FROM reviewed ORDER BY number_of_reviews, id, doc_no LIMIT 1)
+UNION ALL SELECT 'd', {_LISTING}, availability_365, price FROM grown WHERE availability_365 > 0
+UNION ALL SELECT 'e', host_name, NULL, NULL, NULL, count(*), NULL FROM grown GROUP BY host_name
+UNION ALL SELECT 'lookup', {_LISTING}, availability_365, price FROM grown
+          WHERE neighbourhood = 'Downtown' AND minimum_nights BETWEEN 2 AND 7"""
+
+
 def available_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all open listings as numbered pages of 1,000, in one stable order."""
     listings = star_questions.open_listings(read_table(spark, data_dir, "fact_accommodation"))

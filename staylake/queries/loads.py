@@ -26,7 +26,6 @@ from staylake.schemas import DOCUMENT, LISTING_TYPES, LONG, SUB_DOCUMENTS, TEXT
 from staylake.scratch import scratch_folder
 from staylake.sources.catalog import read_table, scratch_collection, scratch_star
 from staylake.sources.csv_exports import write_staging
-from staylake.streaming.feeds import split_in_order
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +91,12 @@ WITH {PARSED}, {NEW_DOCUMENTS} SELECT file_id, record_no, {DOCUMENT_FIELDS} FROM
 
 
 def load_documents_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load half the exports, restart on all, run once more, and show that each landed once."""
+    """Stop a load after half the exports, restart, run once more, and show each landed once."""
     exports, store = read_table(spark, data_dir, "listing_files"), scratch_collection(spark)
-    before_the_stop = split_in_order(exports, "file_id", 2)[0]
-    for delivered in (before_the_stop, exports, exports):
-        document_load.load_documents_once(delivered, store)
+    half = max(exports.count() // 2, 1)
+    next(document_load.commit_pending_files(exports, store, half), None)
+    document_load.load_documents_once(exports, store)
+    document_load.load_documents_once(exports, store)
     return document_load.file_statuses(store)
 
 

@@ -77,7 +77,7 @@ KEY_SELECTIVITY_SQL = f"WITH {DOCS} " + " UNION ALL ".join(
 
 def export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each export that was sent again adds, removes or changes, listing by listing."""
-    return quality.export_corrections(read_table(spark, data_dir, "listing_files"))
+    return quality.export_corrections(read_table(spark, data_dir, "export_deliveries"))
 
 
 _DIFFERING = ", ".join(
@@ -85,7 +85,7 @@ _DIFFERING = ", ".join(
 )
 
 EXPORT_CORRECTIONS_SQL = f"""
-WITH {RAW}, pairs AS (
+WITH listing_files AS (FROM export_deliveries), {RAW}, pairs AS (
     SELECT file_id AS later, lag(file_id) OVER (PARTITION BY file_name ORDER BY file_id) AS previous
     FROM listing_files JOIN sound USING (file_id) QUALIFY previous IS NOT NULL
 ), listings AS (

@@ -168,18 +168,28 @@ SELECT question,
        label, minimum_nights, amount, price
 FROM answers QUALIFY position <= 5"""
 
-# Joins on the hot keys come last, after the facts are summed up per host and per review row.
+
+def salted_join(rows: str, dimension: str, key: str) -> str:
+    """SQL for a join that splits the keys with over a 500th of the facts, so at most 499."""
+    pieces = "int(ceil(500 * count(*) / (SELECT count(*) FROM accommodation))) AS pieces"
+    crowded = f"(SELECT {key} AS key, {pieces} FROM accommodation GROUP BY key HAVING pieces > 1) c"
+    return f"""
+        (SELECT /*+ BROADCAST(c) */ r.*, spark_partition_id() % coalesce(pieces, 1) AS salt
+         FROM {rows} r LEFT JOIN {crowded} ON {key} = key)
+        JOIN (SELECT /*+ BROADCAST(c) */ d.*, explode(sequence(0, coalesce(pieces, 1) - 1)) AS salt
+              FROM {dimension} d LEFT JOIN {crowded} ON {key} = key)
+        USING ({key}, salt)"""
+
+
+# Crowded location and review keys are salted, and hosts are joined once the facts are summed up.
 MARKET_SUMMARY = f"""
-WITH listed AS (
-    SELECT l.city, a.room_type, a.host_id, a.review_id, count(*) AS n,
-           sum(CASE WHEN NOT isnan(a.price) THEN a.price END) AS prices,
-           count(CASE WHEN NOT isnan(a.price) THEN a.price END) AS n_prices
-    FROM accommodation a JOIN location l ON a.location_id = l.location_id
-    GROUP BY l.city, a.room_type, a.host_id, a.review_id
+WITH placed AS (
+    SELECT city, room_type, host_id, review_id, nanvl(price, NULL) AS price
+    FROM {salted_join("accommodation", "location", "location_id")}
 ), per_host AS (
-    SELECT city, room_type, host_id, sum(n) AS n, sum(n * number_of_reviews) AS n_reviews,
-           sum(prices) AS prices, sum(n_prices) AS n_prices
-    FROM listed JOIN reviews USING (review_id)
+    SELECT city, room_type, host_id, count(*) AS n, sum(number_of_reviews) AS n_reviews,
+           sum(price) AS prices, count(price) AS n_prices
+    FROM {salted_join("placed", "reviews", "review_id")}
     GROUP BY city, room_type, host_id
 )
 SELECT city, room_type, sum(n) AS n_listings, count(*) AS n_hosts,

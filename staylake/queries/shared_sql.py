@@ -79,7 +79,7 @@ CLEANED = f"""cleaned AS (
         coalesce({real("reviews_per_month")}, 0) AS reviews_per_month)
     FROM listing_rows)"""
 
-_TOKEN = r'("([^"]|"")*"|[^",\n]*?)(,|\r?\n)'
+_TOKEN = r'("([^"]|"")*"|(?:[^",\n][^,\n]*?)??)(,|\r?\n)'
 _PIVOT = ", ".join(f"max(cell) FILTER (heading = '{name}') AS {name}" for name in LISTING_COLUMNS)
 
 # sound: the files that aren't malformed, with their record counts. raw: their cells, as text.

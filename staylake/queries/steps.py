@@ -31,9 +31,8 @@ from staylake.queries.shared_sql import (
     real,
 )
 from staylake.schemas import DOCUMENT, HOST_VALUES, SUB_DOCUMENTS
-from staylake.scratch import scratch_folder
 from staylake.sources.catalog import read_star, read_table, scratch_collection, scratch_star
-from staylake.sources.csv_exports import write_staging
+from staylake.sources.csv_exports import Staging, split_exports
 
 _VALID_DOCUMENTS = f"""{CLEANED}, valid AS (
     SELECT * REPLACE (coalesce(number_of_reviews_ltm, 0) AS number_of_reviews_ltm)
@@ -57,7 +56,7 @@ def _cast_cells(
     spark: SparkSession, data_dir: str, cast: Callable[[str], Column], *columns: str
 ) -> DataFrame:
     exports = read_table(spark, data_dir, "listing_files")
-    cells = write_staging(exports, scratch_folder(spark, "staging")).records
+    cells = Staging.of(split_exports(exports)).records
     values = (cast(name).alias(f"{name}_value") for name in columns)
     return cells.select("file_id", "record_no", *columns, *values)
 

@@ -10,6 +10,7 @@ from staylake.sources.models import CollectionStore, Star, StarStore
 
 TABLE_SCHEMAS = {
     "listing_files": schemas.EXPORT_FILES,
+    "export_deliveries": schemas.EXPORT_FILES,
     "listing_rows": schemas.RECORDS,
     "doc_dump": schemas.DUMP_LINES,
     "listing_docs": schemas.COLLECTION,

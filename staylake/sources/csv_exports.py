@@ -2,10 +2,8 @@
 
 An export is a row of ``schemas.EXPORT_FILES``: a file id and the file's text. Spark's CSV reader
 doesn't fit these, since it matches the columns of all files by position and repairs broken
-quoting silently. Built-in string functions split them instead, so nothing leaves the JVM.
-
-The dialect: commas separate cells, ``"`` quotes a cell and is doubled inside one, a backslash is
-plain text, records end in LF or CRLF, and empty lines are no records.
+quoting silently. The built-in string functions of ``csv_grammar`` split them instead, so nothing
+leaves the JVM.
 """
 
 from __future__ import annotations
@@ -15,21 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.functions.casts import present
 from staylake.operators.joins import lookup
 from staylake.operators.numbering import number_rows
-from staylake.operators.selection import first_per_key
-from staylake.schemas import LISTING_COLUMNS
-from staylake.scratch import materialize
 from staylake.session import leaves_cores_idle, task_count
+from staylake.sources import csv_grammar as grammar
 from staylake.sources.table import Table
 
-# All quantifiers are possessive, so matching is linear and needs no stack, whatever the length.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = rf"^{_CELL}(?:,{_CELL})*+\z"
-_CELL_TEXT = r'"?((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
-
 
 class Staging(NamedTuple):
     """The text cells of all sound files, and the first fault of each malformed one."""
@@ -37,96 +26,74 @@ class Staging(NamedTuple):
     records: DataFrame
     malformed: DataFrame
 
+    @classmethod
+    def of(cls, split: DataFrame) -> Staging:
+        """Part the result of ``split_exports`` into the two."""
+        records = split.where("record_no > 0 AND fault IS NULL").drop("fault")
+        malformed = split.where("fault IS NOT NULL").select("file_id", "record_no", "fault")
+        return cls(records, malformed)
+
+
+def list_exports(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
+    """``file_id, file_name, arrived_at`` of the files at a path, folder or glob, by age and name.
+
+    Spark scans no file of zero bytes, so those have no time of arrival and come last.
+    """
+    files = spark.read.load(path, "binaryFile")
+    names = spark.createDataFrame(zip(files.inputFiles()), "file_name string")
+    names = names.selectExpr("replace(file_name, ':///', ':/') AS file_name")
+    times = files.selectExpr("_metadata.file_path AS file_name", "modificationTime")
+    order = [F.asc_nulls_last("modificationTime"), "file_name"]
+    numbered = number_rows(names.join(times, "file_name", "left"), order, "file_id", first_id)
+    arrived_at = "cast(modificationTime AS timestamp_ntz) AS arrived_at"
+    return numbered.selectExpr("file_id", "file_name", arrived_at)
+
 
 def read_exports(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
-    """Read the UTF-8 files at a path, folder or glob as exports, numbered by age, then name.
+    """The files of ``list_exports`` with their content, which is null if it isn't valid UTF-8.
 
-    A file that isn't valid UTF-8 gets null content, so loads refuse it. Spark leaves out files of
-    zero bytes. Each file becomes one value in memory; beyond some 100 MB, see ``large_csv``.
+    Each file becomes one value in memory; beyond some 100 MB, see ``large_csv``.
     """
-    files = spark.read.format("binaryFile").load(path)
-    listing = files.select("path", "modificationTime")
-    numbered = number_rows(listing, ["modificationTime", "path"], "file_id", first_id)
-    return lookup(files, numbered.select("path", "file_id"), ["path"], "inner").selectExpr(
-        "file_id",
-        "path AS file_name",
-        "cast(modificationTime AS timestamp_ntz) AS arrived_at",
-        r"regexp_replace(try_validate_utf8(string(content)), r'^\x{FEFF}', '') AS content",
-    )
+    listing = list_exports(spark, path, first_id)
+    text = r"regexp_replace(try_validate_utf8(string(content)), r'^\x{FEFF}', '') AS content"
+    files = spark.read.load(path, "binaryFile").selectExpr("_metadata.file_path AS file_name", text)
+    filled = lookup(files, listing, ["file_name"])
+    return listing.where("arrived_at IS NULL").withColumn("content", F.lit("")).unionByName(filled)
 
 
-def split_exports(exports: DataFrame) -> DataFrame:
+def split_exports(exports: DataFrame, *carried: str) -> DataFrame:
     """Split exports into ``file_id, record_no, fault`` and the 17 listing columns as text.
 
     Cells are found by header name; missing ones are null and all others keep their exact text.
-    Every file has a row without cells for its header, ``record_no`` 0, so that empty files are
-    accounted for. ``fault`` says why a row makes its file malformed, and is null for a sound row.
+    A sound file also has a row without cells for its header, ``record_no`` 0, so that one without
+    records is accounted for. A malformed file has only one row, for its first ``fault``. That is
+    settled while the file is still one row, so no join is needed. ``carried`` columns come along.
     """
-    records = _with_layout(exports).selectExpr(
-        "file_id", "width", "places", "header_fault", "posexplode_outer(records) AS (place, record)"
-    )
+    files = exports.select("file_id", "content", *carried)
     if leaves_cores_idle(exports):
-        records = records.repartition(task_count(exports), "file_id", F.expr("place div 256"))
-    fault = """
-        CASE WHEN place = 0 OR header_fault IS NOT NULL THEN header_fault
-             WHEN cells IS NULL THEN 'broken quoting'
-             WHEN size(cells) != width THEN concat(size(cells), ' cells instead of ', width)
-        END AS fault"""
-    cells = F.expr(f"if(place > 0, {_cells_of('record')}, NULL)")
-    return records.withColumn("cells", cells).select(
-        "file_id",
-        F.expr("cast(coalesce(place, 0) AS bigint) AS record_no"),
-        F.expr(fault),
-        *(
-            present(f"get(cells, places[{index}])").alias(name)
-            for index, name in enumerate(LISTING_COLUMNS)
-        ),
-    )
-
-
-def write_staging(exports: DataFrame, path: str) -> Staging:
-    """Append the exports to the staging tables at ``path`` and return what was added."""
-    spark = exports.sparkSession
-    split = materialize(split_exports(exports))
-    faults = first_per_key(
-        split.where("fault IS NOT NULL").select("file_id", "record_no", "fault"),
-        ["file_id"],
-        "record_no",
-    )
-    malformed = Table(spark, f"{path}/malformed", faults.schema).append(faults)
-    records = split.where("record_no > 0").drop("fault")
-    sound = lookup(records, malformed.select("file_id"), ["file_id"], "left_anti")
-    return Staging(Table(spark, f"{path}/records", sound.schema).append(sound), malformed)
+        files = files.repartition(task_count(exports), "file_id")
+    files = files.selectExpr("file_id", *carried, f"{grammar.records_of('content')} AS records")
+    files = files.selectExpr("*", "records IS NOT NULL AS readable", "get(records, 0) first_record")
 
-
-def _with_layout(exports: DataFrame) -> DataFrame:
-    """Cut each file into records and read from its header where the listing columns are."""
-    wanted = "array({})".format(", ".join(f"'{name}'" for name in LISTING_COLUMNS))
-    header = _cells_of("get(records, 0)")
+    ragged = "array_position(transform(grid, cells -> array_size(cells) <=> width), false) - 1"
+    fault = f"if(bad_record > 0, {grammar.record_fault('grid[int(bad_record)]')}, header_fault)"
     return (
-        exports.selectExpr("file_id", f"regexp_extract_all(content, r'{_RECORD}', 0) AS records")
-        .selectExpr("*", f"transform({header}, h -> if(h = 'accommodation_id', 'id', h)) AS header")
-        .selectExpr("*", f"filter({wanted}, c -> size(filter(header, h -> h = c)) != 1) AS unclear")
-        .selectExpr(
+        grammar.with_layout(files)
+        .selectExpr("*", f"transform(records, record -> {grammar.cells_of('record')}) AS grid")
+        .selectExpr("*", f"if(header_fault IS NULL, {ragged}, 0) AS bad_record")
+        .selectExpr("*", f"{fault} AS fault")
+        .selectExpr("*", "posexplode_outer(if(fault IS NULL, grid, NULL)) AS (place, cells)")
+        .select(
             "file_id",
-            "records",
-            "size(header) AS width",
-            f"transform({wanted}, c -> cast(array_position(header, c) - 1 AS int)) AS places",
-            """CASE WHEN records IS NULL THEN 'no readable content'
-                    WHEN size(records) = 0 THEN 'no header'
-                    WHEN header IS NULL THEN 'broken quoting'
-                    WHEN size(unclear) > 0
-                    THEN concat('header lacks or repeats ', array_join(unclear, ', '))
-               END AS header_fault""",
+            F.expr("coalesce(place, bad_record) AS record_no"),
+            "fault",
+            *grammar.listing_cells("if(place > 0, cells, NULL)"),
+            *carried,
         )
     )
 
 
-def _cells_of(record: str) -> str:
-    """SQL for a record's cells with their quoting undone, or null if the quoting is broken."""
-    inside_quotes = f"regexp_extract_all(concat({record}, ','), r'{_CELL_TEXT}', 1)"
-    return f"""
-        CASE WHEN NOT contains({record}, '"') THEN split({record}, ',', -1)
-             WHEN {record} RLIKE r'{_WELL_QUOTED}'
-             THEN transform({inside_quotes}, cell -> replace(cell, '""', '"'))
-        END"""
+def write_staging(exports: DataFrame, path: str) -> Staging:
+    """Append the exports to the staging table at ``path`` in one write; returns what was added."""
+    split = split_exports(exports)
+    return Staging.of(Table(exports.sparkSession, path, split.schema).append(split))

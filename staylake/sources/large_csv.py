@@ -1,42 +1,113 @@
-"""Read one export of any size with Spark's own CSV reader."""
+"""Read exports of any size, each by many tasks at once, under the same grammar as small ones.
+
+A task can't tell from its own lines whether they begin inside a quoted cell. So every line with a
+quote says how it would end in either case, and running aggregates over just those facts settle
+which lines belong together.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.functions.casts import present
-from staylake.schemas import LISTING_COLUMNS, TEXT
+from staylake.operators.joins import lookup
+from staylake.operators.numbering import number_rows
+from staylake.operators.selection import first_per_key
+from staylake.operators.sequences import Sequences
+from staylake.scratch import materialize
+from staylake.session import leaves_cores_idle, task_count
+from staylake.sources import csv_grammar as grammar
+from staylake.sources.csv_exports import list_exports
 from staylake.sources.file_order import number_in_file_order
 
+_BYTE_ORDER_MARK_BYTES = 3
+
+
+def split_large_export(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
+    """Exactly ``split_exports(read_exports(...))``, but with no file ever whole in memory."""
+    scan = spark.read.text(path, lineSep="\n").selectExpr(
+        "value AS text", "_metadata.file_path AS file_name", "_metadata.file_size"
+    )
+    lines = number_in_file_order(scan, "line_no")
+    spans = materialize(_quoted_spans(lines))
+    files = materialize(_describe_files(list_exports(spark, path, first_id), lines, spans))
+    records = number_rows(_records(lines, spans, files), ["line_no"], "position")
+    layouts = materialize(_layouts(files, records))
+
+    if leaves_cores_idle(scan):
+        records = records.repartition(task_count(scan), F.expr("position div 256"))
+    split = lookup(records, layouts.where("header_fault IS NULL"), ["file_id"], "inner").selectExpr(
+        "*", "position - header_position AS record_no", f"{grammar.cells_of('text')} AS cells"
+    )
+    faults = split.selectExpr("file_id", "record_no", f"{grammar.record_fault('cells')} AS fault")
+    faults = faults.union(layouts.selectExpr("file_id", "0L", "header_fault"))
+    malformed = materialize(first_per_key(faults.dropna(), ["file_id"], "record_no"))
+    sound = lookup(split, malformed.select("file_id"), ["file_id"], "left_anti")
+    cells = grammar.listing_cells("if(record_no > 0, cells, NULL)")
+    listed = sound.select("file_id", "record_no", *cells)
+    return malformed.unionByName(listed, allowMissingColumns=True)
+
 
-def split_large_export(
-    spark: SparkSession, path: str, file_id: int = 1, line_breaks_in_cells: bool = True
-) -> DataFrame:
-    """What ``split_exports`` gives, for one export in a file or in parts with the same header.
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The ``first_line`` and ``last_line`` of each record of several lines; null if it never ends.
 
-    Parts are taken in order of their names and streamed, one task each. If no cell holds a line
-    break, say so, and Spark splits even a single file over many tasks. Unlike ``split_exports``,
-    this reads a stray quote as text, and a bad header raises ``ValueError`` at once.
+    A line either ends alike however it begins, or keeps the state it begins in, or turns it round.
+    So the state before a line follows from the last of the first kind and the turns since.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=line_breaks_in_cells)
-    layout = reader.csv(path).schema
-    names = ["id" if name == "accommodation_id" else name for name in layout.names]
-    if unclear := [name for name in LISTING_COLUMNS if names.count(name) != 1]:
-        raise ValueError(f"The header of {path} lacks or repeats {', '.join(unclear)}")
-
-    # Extra columns go only after numbering, as Spark counts a record's cells only if it reads all.
-    scan = reader.csv(
-        path, layout.add("_ragged", TEXT), enforceSchema=False, columnNameOfCorruptRecord="_ragged"
+    quoting = lines.where("contains(text, '\"')").selectExpr(
+        "file_name",
+        "line_no",
+        f"{grammar.ends_inside_quotes('text')} AS from_outside",
+        f"""{grammar.ends_inside_quotes("concat(chr(34), text)")} AS from_inside""",
+    )
+    phase = "int(from_outside) + coalesce(turns, 0) AS phase"
+    fixed = f"if(from_outside = from_inside, struct(line_no, {phase}), NULL)"
+    inside = "(coalesce(turns, 0) + coalesce(fixed.phase, 0)) % 2 = 1"
+    return (
+        Sequences.of(materialize(quoting), ["file_name"], "line_no")
+        .sum_before("turns", F.expr("int(from_outside AND NOT from_inside)"))
+        .max_before("fixed", F.expr(fixed))
+        .where(f"if({inside}, NOT from_inside, from_outside)")
+        .min_after("last_line", "line_no")
+        .where(f"NOT {inside}")
+        .rows()
+        .selectExpr("file_name", "line_no AS first_line", "last_line")
     )
-    numbered = number_in_file_order(scan, "record_no").withColumnRenamed("accommodation_id", "id")
-
-    this_file = F.lit(file_id).cast("long").alias("file_id")
-    header = spark.range(1, numPartitions=1).select(this_file, F.expr("0L AS record_no"))
-    records = numbered.select(
-        this_file,
-        "record_no",
-        F.expr("if(_ragged IS NULL, NULL, 'wrong number of cells') AS fault"),
-        *(present(name).alias(name) for name in LISTING_COLUMNS),
+
+
+def _describe_files(listing: DataFrame, lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Whether each file is UTF-8, its line without a line feed, and where a quote stays open."""
+    all_ended = f"max(file_size) - sum(octet_length(text) + 1) IN (0, {_BYTE_ORDER_MARK_BYTES})"
+    read = lines.groupBy("file_name").agg(
+        F.expr("every(is_valid_utf8(text)) AS readable"),
+        F.expr(f"if({all_ended}, NULL, max(line_no)) AS unended_line"),
+    )
+    unclosed = spans.where("last_line IS NULL").selectExpr("file_name", "first_line AS open_line")
+    described = listing.join(read, "file_name", "left").join(unclosed, "file_name", "left")
+    return described.fillna({"readable": True})
+
+
+def _records(lines: DataFrame, spans: DataFrame, files: DataFrame) -> DataFrame:
+    """Each record's ``text`` and first ``line_no``. One that never ends gets just that line."""
+    members = spans.selectExpr("first_line", "explode(sequence(first_line, last_line)) AS line_no")
+    placed = (
+        lookup(lines, files, ["file_name"], "inner")
+        .where("open_line IS NULL OR line_no <= open_line")
+        .join(materialize(members), "line_no", "left")
+        .withColumn("text", F.expr(r"if(line_no <=> unended_line, text, concat(text, '\n'))"))
+    )
+    single = placed.where("first_line IS NULL").select("file_id", "line_no", "text")
+    joined = F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '')")
+    several = placed.where("first_line IS NOT NULL").groupBy("file_id", "first_line").agg(joined)
+    line_end = r"if(endswith(text, '\r\n'), 2, int(endswith(text, '\n')))"
+    bare = F.expr(f"left(text, length(text) - {line_end})")
+    return single.union(several).where(r"text NOT IN ('', '\n', '\r\n')").withColumn("text", bare)
+
+
+def _layouts(files: DataFrame, records: DataFrame) -> DataFrame:
+    starts = materialize(records.groupBy("file_id").agg(F.min("position").alias("position")))
+    headers = records.join(starts, ["file_id", "position"], "left_semi").selectExpr(
+        "file_id", "position AS header_position", "text AS first_record"
     )
-    return records.unionByName(header, allowMissingColumns=True)
+    headed = files.select("file_id", "readable").join(headers, "file_id", "left")
+    return grammar.with_layout(headed).drop("readable", "first_record")

@@ -84,12 +84,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change a DataFrame that was already returned."""
-        return self._scan(self.folders())
+        return self.scan(self.folders())
 
     def read_batches(self, *names: str) -> DataFrame:
         """The rows that the named writes stored."""
         wanted = set(names)
-        return self._scan([self._folder(batch) for batch in self.batches() if batch.name in wanted])
+        return self.scan([self._folder(batch) for batch in self.batches() if batch.name in wanted])
+
+    def scan(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def append(
         self, rows: DataFrame, batch: str | None = None, rows_per_file: int = 0
@@ -118,12 +124,7 @@ class Table:
             typed = build().select(*self.schema.names).to(self.schema)
             typed.write.option("maxRecordsPerFile", rows_per_file).parquet(self._folder(batch))
             create_marker(self.spark, f"{self.path}/_finished/{'.'.join(batch)}")
-        return self._scan([self._folder(batch)])
+        return self.scan([self._folder(batch)])
 
     def _folder(self, batch: Batch) -> str:
         return f"{self.path}/{'.'.join(batch)}"
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)

@@ -114,9 +114,10 @@ def awkward_tables(seed=0, size=300):
     contents = [export(number) for number in range(1, 25)]
     contents += [csv_text(*(listing(nulls=0) | {"id": 10**17 + n} for n in range(60)))]
     contents += [None, None, "", contents[1], contents[1], contents[3][:-30], "id,name\n1,x\n"]
+    contents += [csv_text({"id": 55}, {"id": 56}).replace("Garden flat", '55" TV and ""')]
     lines = [json.dumps(document()) for _ in range(size // 5)]
     lines += [None, "", "[1]", lines[0][:-1], '{"id": "7", "name": 3, "host": [], "price": 2}']
-    return {
+    tables = {
         "listing_rows": numbered(with_copies(arrived), "src_order"),
         "listing_docs": numbered(with_copies([document() for _ in range(size)]), "doc_no"),
         "listing_files": numbered(
@@ -129,3 +130,4 @@ def awkward_tables(seed=0, size=300):
         "dim_location": dimension("location_id"),
         "dim_reviews": dimension("review_id", "number_of_reviews", "number_of_reviews_ltm"),
     }
+    return tables | {"export_deliveries": tables["listing_files"]}

@@ -174,6 +174,25 @@ def test_every_export_lands_once_wherever_a_document_load_stops(spark, tmp_path,
     ]
 
 
+def test_a_restarted_document_load_parses_only_what_is_left(spark, tmp_path, monkeypatch):
+    parsed, stage_records = [], document_load.stage_records
+
+    def crashing_at_the_second_range(files):
+        parsed.append(sorted(row.file_id for row in files.collect()))
+        if len(parsed) == 2:
+            raise Stopped
+        return stage_records(files)
+
+    monkeypatch.setattr(document_load, "stage_records", crashing_at_the_second_range)
+    delivered = exports(spark, *(csv_text({"id": n}) for n in (1, 2, 3, 1, 5)))
+    store = CollectionStore(spark, str(tmp_path))
+    with pytest.raises(Stopped):
+        document_load.load_documents_once(delivered, store, files_per_commit=2)
+    document_load.load_documents_once(delivered, store, files_per_commit=2)
+    assert parsed == [[1, 2], [3], [3], [5]]
+    assert [row[1] for row in sorted_tuples(store.documents.read())] == [1, 2, 3, 5]
+
+
 @pytest.mark.parametrize("table", ["accepted", "dim_location", "fact_accommodation"])
 def test_a_stopped_star_load_ends_like_an_unbroken_one(spark, tmp_path, loaded, table):
     delivered, store = exports(spark, EIGHT_LISTINGS), StarStore(spark, str(tmp_path))

@@ -5,11 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylake.operators.dimensions import absent_rows
+from staylake.plans import validation
+from staylake.plans.star_questions import run_sql
 from staylake.queries import all_queries
+from staylake.queries.questions import salted_join
+from staylake.scratch import materialize
 from staylake.sources.catalog import read_table
 from staylake.sources.csv_exports import split_exports
+from staylake.sources.models import Star
 
 
 @pytest.fixture
@@ -88,3 +94,36 @@ def test_large_deliveries_are_parsed_without_a_shuffle(spark, sample_data, capsy
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("regexp_extract_all(content") == 1
+
+
+def test_accepted_records_are_not_shuffled(spark, sample_data, as_if_large, capsys, monkeypatch):
+    staged = validation.stage_records(read_table(spark, sample_data("sf0.01"), "listing_files"))
+    verdicts = materialize(validation.document_verdicts(staged))
+    in_one_range = validation.accepted_records(staged, verdicts)
+    monkeypatch.setattr(validation, "FILES_PER_BROADCAST", 16)
+    in_three = validation.accepted_records(staged, verdicts)
+    in_three.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 3
+    assert sorted(in_three.collect()) == sorted(in_one_range.collect())
+
+
+def test_the_report_reads_only_the_documents_at_the_extremes(plan_of):
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of("document_report")))
+    assert pushed.count("EqualTo(review.number_of_reviews,") == 2
+    assert "EqualTo(availability_365," in pushed and "GreaterThan(price,300.0)" in pushed
+
+
+def test_the_market_summary_spreads_a_hot_review_key(spark, plan_of, as_if_large):
+    facts = spark.range(0, 6400, numPartitions=32).selectExpr("if(id % 2 = 0, 1, id) AS review_id")
+    reviews = spark.range(6400).toDF("review_id")
+    statement = f"SELECT * FROM {salted_join('accommodation', 'reviews', 'review_id')}"
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of("sql_over_tables")
+        joined = run_sql(Star(facts, reviews, reviews, reviews), statement)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(re.findall(r"hashpartitioning\((review|location)_id#\d+L, salt", plan)) == 4
+    assert sum(sizes) == 6400 and max(sizes) <= 1600

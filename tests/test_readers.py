@@ -19,6 +19,22 @@ from tests.builders import HEADER, csv_text, exports, frame
 from tests.comparing import sorted_tuples
 
 RECORD = csv_text({}).splitlines()[1]
+FAULTS = {
+    None: (0, "no readable content"),
+    "": (0, "no header"),
+    "\r\n\n": (0, "no header"),
+    HEADER.replace(",city", ""): (0, "header lacks or repeats city"),
+    HEADER + ",accommodation_id": (0, "header lacks or repeats id"),
+    HEADER.replace("price", "Price"): (0, "header lacks or repeats price"),
+    f'"{HEADER}': (0, "broken quoting"),
+    f"{HEADER}\n{RECORD}\n{RECORD},": (2, "18 cells instead of 17"),
+    f"{HEADER}\n{RECORD}\n1,cut off": (2, "2 cells instead of 17"),
+    f"{HEADER}\n \n{RECORD}": (1, "1 cells instead of 17"),
+    f'{HEADER}\n"{RECORD}\n{RECORD}': (1, "broken quoting"),
+    f"{HEADER}\n" + RECORD.replace("Garden", '"Garden"'): (1, "broken quoting"),
+    f"{HEADER}\n" + RECORD.replace("Northport", '"Nor'): (1, "broken quoting"),
+    f'{HEADER}\n{RECORD}\n1,"two\nlines"x,"\n{RECORD}': (2, "broken quoting"),
+}
 
 
 def test_any_text_survives_any_layout(spark, tmp_path):
@@ -59,23 +75,17 @@ def test_a_very_long_quoted_cell_stays_whole(spark, tmp_path):
     assert staging.records.first().name == name
 
 
+def test_a_quote_opens_quoting_only_at_the_start_of_a_cell(spark, tmp_path):
+    names = ['55" TV', 'a "" b', 'x"', ' "y']
+    text = "\n".join([HEADER, *(RECORD.replace("Garden flat", name) for name in names)])
+    staging = write_staging(exports(spark, text), str(tmp_path))
+    assert sorted_tuples(staging.records, "record_no", "name") == list(enumerate(names, 1))
+    assert len(list(tmp_path.glob("_finished/*"))) == 1
+
+
 def test_malformed_files_give_no_records_and_say_why(spark, tmp_path):
-    faults = {
-        None: (0, "no readable content"),
-        "": (0, "no header"),
-        "\r\n\n": (0, "no header"),
-        HEADER.replace(",city", ""): (0, "header lacks or repeats city"),
-        HEADER + ",accommodation_id": (0, "header lacks or repeats id"),
-        HEADER.replace("price", "Price"): (0, "header lacks or repeats price"),
-        f'"{HEADER}': (0, "broken quoting"),
-        f"{HEADER}\n{RECORD}\n{RECORD},": (2, "18 cells instead of 17"),
-        f"{HEADER}\n{RECORD}\n1,cut off": (2, "2 cells instead of 17"),
-        f"{HEADER}\n \n{RECORD}": (1, "1 cells instead of 17"),
-        f'{HEADER}\n"{RECORD}\n{RECORD}': (1, "broken quoting"),
-        f"{HEADER}\n" + RECORD.replace("Garden", '"Garden"'): (1, "broken quoting"),
-    }
-    staging = write_staging(exports(spark, *faults, HEADER), str(tmp_path))
-    assert [row[1:] for row in sorted_tuples(staging.malformed)] == list(faults.values())
+    staging = write_staging(exports(spark, *FAULTS, HEADER), str(tmp_path))
+    assert [row[1:] for row in sorted_tuples(staging.malformed)] == list(FAULTS.values())
     assert staging.records.isEmpty()
 
 
@@ -84,34 +94,30 @@ def test_files_are_numbered_by_age_and_lose_their_byte_order_mark(spark, tmp_pat
         (tmp_path / name).write_text(csv_text({"name": name}), encoding="utf-8-sig", newline="")
         os.utime(tmp_path / name, (1000 + age, 1000 + age))
     (tmp_path / "not UTF-8.csv").write_text(csv_text({"name": "Café"}), encoding="latin-1")
+    (tmp_path / "100% empty.csv").touch()
     found = sorted_tuples(read_exports(spark, str(tmp_path)), "file_id", "content")
-    assert found == [(1, csv_text({"name": "b.csv"})), (2, csv_text({"name": "a.csv"})), (3, None)]
+    texts = csv_text({"name": "b.csv"}), csv_text({"name": "a.csv"}), None, ""
+    assert found == list(enumerate(texts, 1))
 
 
-@pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_export_reads_like_a_small_one(spark, tmp_path, line_breaks):
-    names = ['Loft, "top"', " a\\b ", "NA", "", "two\nlines" if line_breaks else "one line"]
-    rows = [{"id": n, "name": names[n % 5]} for n in range(600)]
+def test_both_readers_understand_every_file_alike(spark, tmp_path, as_if_large):
+    chance = random.Random(3)
+    pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", "\r", "é", "x", ',"', '",']
+    names = ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(1500)]
     layout = {"columns": ["extra", *LISTING_COLUMNS[:0:-1], "accommodation_id"]}
-    (tmp_path / "part-1.csv").write_text(csv_text(*rows[:100], **layout), newline="")
-    (tmp_path / "part-2.csv").write_text(csv_text(*rows[100:], **layout), newline="")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    texts = [csv_text(*({"name": name} for name in names), **layout).replace("Alex", 'Al"ex')]
+    texts += [f"{HEADER}\n{RECORD.replace('Garden flat', name)}\n{RECORD}" for name in names[:40]]
+    texts += [f"{start}{HEADER}\r\n{RECORD}{end}" for start in "\ufeff\n" for end in ("\r", "\r\n")]
+    for number, text in enumerate([*texts, HEADER, *FAULTS]):
+        (tmp_path / f"{number}.csv").write_bytes(b"id\n\xff" if text is None else text.encode())
+    small = sorted_tuples(split_exports(read_exports(spark, str(tmp_path))))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
-        large = split_large_export(spark, str(tmp_path), line_breaks_in_cells=line_breaks)
+        assert spark.read.text(str(tmp_path / "0.csv")).rdd.getNumPartitions() > 8
+        large = split_large_export(spark, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    small = split_exports(exports(spark, csv_text(*rows)))
-    assert sorted_tuples(large) == sorted_tuples(small)
-
-
-def test_a_large_export_is_checked_too(spark, tmp_path):
-    path = tmp_path / "listings.csv"
-    path.write_text(f"{HEADER}\n{RECORD}\n{RECORD},more\n1,cut off\n")
-    faulty = split_large_export(spark, str(path)).where("fault IS NOT NULL")
-    assert sorted_tuples(faulty, "record_no") == [(2,), (3,)]
-    path.write_text(HEADER.replace("city", "price"))
-    with pytest.raises(ValueError, match="lacks or repeats price, city"):
-        split_large_export(spark, str(path))
+    assert sorted_tuples(large) == small and len(small) > len(names)
 
 
 def restored(spark, *bodies):

@@ -6,11 +6,10 @@ import pytest
 
 from staylake.operators.dimensions import without_nan
 from staylake.operators.nesting import flatten
-from staylake.plans import hosts, maintenance, migration, reports, star_load
-from staylake.plans.document_load import load_records
+from staylake.plans import hosts, maintenance, migration, star_load
 from staylake.sources.catalog import read_table, scratch_collection, scratch_star
 from tests.awkward_data import awkward_tables, write_tables
-from tests.builders import csv_text, documents, exports, records
+from tests.builders import csv_text, documents, exports
 from tests.comparing import sorted_tuples, tuples
 from tests.stopping import Stopped, stopping_before
 
@@ -109,14 +108,3 @@ def test_documents_survive_a_migration_there_and_back(spark):
     back = migration.star_to_documents(star.read(), scratch_collection(spark))
     assert sorted_tuples(back.refused, "reason") == [("bad_id",), ("orphan_review",)]
     assert sorted_tuples(back.documents.drop("doc_no")) == tuples(collection.drop("doc_no"))[:5]
-
-
-def test_sorted_copies_are_rewritten_only_when_the_collection_changes(spark):
-    store = scratch_collection(spark)
-    load_records(records(spark, {}), store)
-    first, second = (
-        [c.inputFiles() for c in reports.prepare_layouts(store).values()] for _ in "12"
-    )
-    assert first == second
-    load_records(records(spark, {"name": "Busy", "number_of_reviews": 99}), store)
-    assert reports.document_report(store).where("question = 'c_high'").first().label == "Busy"
