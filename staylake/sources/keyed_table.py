@@ -1,14 +1,14 @@
-"""A table with one row per key, where a write costs as much as the rows it changes."""
+"""Tables with one row per key, where a write costs as much as the rows it changes."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from staylake.operators.joins import lookup
 from staylake.operators.selection import last_per_key
 from staylake.schemas import LONG
 from staylake.sources.table import Table
@@ -16,8 +16,8 @@ from staylake.sources.table import Table
 BATCHES_BEFORE_COMPACTION = 32
 
 
-class KeyedTable:
-    """Upserts are appended, and reading keeps each key's newest row.
+class FoldedTable(ABC):
+    """Changes are appended without reading anything, and folded per key by readers.
 
     Every so often the appended batches are folded into one, so reads don't slow down over time.
     """
@@ -32,33 +32,43 @@ class KeyedTable:
         """Whether a write of this name has finished."""
         return self.log.has(batch)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those found in ``matching``: distinct values of key columns."""
-        rows = self.log.read()
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi", null_safe=True)
-        return last_per_key(rows, self.keys, "_version").where("NOT _removed").select(*self.columns)
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The current rows."""
 
-    def upsert(self, rows: DataFrame, batch: str, remove_if: str = "false") -> DataFrame:
-        """Insert or update ``rows``, one per key; those that meet ``remove_if`` remove their key.
-
-        Returns the rows as stored under the batch name, removals included.
-        """
+    def _append(self, rows: DataFrame, batch: str, remove_if: str = "false") -> None:
         if len(self.log.folders()) >= BATCHES_BEFORE_COMPACTION:
             self.log.replace(self._stamped(self.read(), "false"))
-        return self.log.append(self._stamped(rows, remove_if), batch).select(*self.columns)
-
-    def add_counts(self, changes: DataFrame, batch: str) -> DataFrame:
-        """Add signed ``changes`` to the counts of their keys; a key left with all zeros goes."""
-        counts = [name for name in self.columns if name not in self.keys]
-        stored = self.read(matching=changes.select(*self.keys).distinct())
-        totals = (
-            stored.unionByName(changes)
-            .groupBy(*self.keys)
-            .agg(*(F.sum(name).alias(name) for name in counts))
-        )
-        return self.upsert(totals, batch, " AND ".join(f"{name} = 0" for name in counts))
+        self.log.append(self._stamped(rows, remove_if), batch)
 
     def _stamped(self, rows: DataFrame, remove_if: str) -> DataFrame:
         version = len(self.log.batches())
         return rows.withColumns({"_version": F.lit(version), "_removed": F.expr(remove_if)})
+
+
+class KeyedTable(FoldedTable):
+    """Each key has the values that were written for it last."""
+
+    def read(self) -> DataFrame:
+        newest = last_per_key(self.log.read(), self.keys, "_version")
+        return newest.where("NOT _removed").select(*self.columns)
+
+    def upsert(self, rows: DataFrame, batch: str, remove_if: str = "false") -> None:
+        """Insert or update ``rows``, one per key; those meeting ``remove_if`` remove their key."""
+        self._append(rows, batch, remove_if)
+
+
+class CountTable(FoldedTable):
+    """Each key has the sums of what was added to it; a key left with all zeros is gone."""
+
+    def read(self) -> DataFrame:
+        return self._summed(self.log.read())
+
+    def add(self, changes: DataFrame, batch: str) -> None:
+        """Add signed ``changes`` to the counts of their keys."""
+        self._append(self._summed(changes), batch)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        counts = [name for name in self.columns if name not in self.keys]
+        totals = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counts))
+        return totals.where(" OR ".join(f"{name} != 0" for name in counts))

@@ -1,7 +1,7 @@
 """The five market questions, kept current from a stream of records in any order of arrival.
 
-There are no watermarks, because a record counts however late it comes. Each batch writes only the
-answer rows that it changes.
+There are no watermarks, because a record counts however late it comes. Each batch writes only what
+it changes in the answer, and reads none of it.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from staylake.functions.casts import to_number, to_text
 from staylake.functions.ordering import recency
 from staylake.functions.predicates import all_present
 from staylake.plans.document_questions import PREMIUM_PRICE
-from staylake.schemas import DOUBLE, LONG, TEXT, schema_of
-from staylake.scratch import materialize
-from staylake.sources.keyed_table import KeyedTable
+from staylake.schemas import LONG, TEXT, schema_of
+from staylake.sources.keyed_table import CountTable, KeyedTable
 from staylake.streaming.job import StreamJob
-from staylake.streaming.state import CurrentRecords, aggregate_marking_new, signed
+from staylake.streaming.state import aggregate_marking_new, dated_record, newer_records, signed
 
 
 class PopularNeighbourhoods(StreamJob):
@@ -31,31 +30,27 @@ class PopularNeighbourhoods(StreamJob):
     GROUP = ("neighbourhood", "minimum_nights")
 
     def __init__(self, spark: SparkSession, path: str, min_price: float = PREMIUM_PRICE):
-        answer = schema_of(*self.GROUP, total_listings=LONG, avg_price=DOUBLE)
-        super().__init__(spark, path, KeyedTable(spark, f"{path}/answer", answer, self.GROUP))
         priced = (*self.GROUP, "price")
+        prices = CountTable(spark, f"{path}/answer", schema_of(*priced, n=LONG), priced)
+        super().__init__(spark, path, prices)
         self.min_price = min_price
-        self.listings = CurrentRecords(spark, f"{path}/listings", *priced)
-        self.prices = KeyedTable(spark, f"{path}/prices", schema_of(*priced, n=LONG), priced)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(all_present(["id", "minimum_nights"])).withColumns(
             {"neighbourhood": to_text("neighbourhood"), "price": to_number("price")}
         )
-        return usable.select("id", recency(*self.GROUP, "price").alias("record"))
+        listings = usable.select(F.expr("string(id) AS key"), dated_record(*self.GROUP, "price"))
+        return signed(newer_records(listings, self.state_buckets()))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        moves = signed(self.listings.advance(rows, batch)).where(F.col("price") > self.min_price)
-        changed = self.prices.add_counts(moves.selectExpr(*self.GROUP, "price", "sign AS n"), batch)
-        groups = changed.select(*self.GROUP).distinct()
-        # A group without any price left must still get a row, so that it is removed.
-        totals = (
-            self.prices.read(matching=groups)
-            .unionByName(groups, allowMissingColumns=True)
-            .groupBy(*self.GROUP)
-            .agg(F.expr("sum(n) AS total_listings"), F.expr("sum(price * n) / sum(n) AS avg_price"))
+        premium = rows.where(F.col("price") > self.min_price)
+        self.output.add(premium.withColumnRenamed("sign", "n"), batch)
+
+    def result(self) -> DataFrame:
+        groups = self.output.read().groupBy(*self.GROUP)
+        return groups.agg(
+            F.expr("sum(n) AS total_listings"), F.expr("sum(price * n) / sum(n) AS avg_price")
         )
-        self.output.upsert(totals, batch, remove_if="total_listings IS NULL")
 
 
 class DailyRoomTypes(StreamJob):
@@ -67,35 +62,21 @@ class DailyRoomTypes(StreamJob):
         answer = schema_of(
             export_day=DateType(), room_type=TEXT, n_records=LONG, total_bookings=LONG
         )
-        super().__init__(spark, path, KeyedTable(spark, f"{path}/answer", answer, self.GROUP))
+        super().__init__(spark, path, CountTable(spark, f"{path}/answer", answer, self.GROUP))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Each record updates two keys in one state: its group's, with a null id, and its listing's.
         dated = stream.where("exported_at IS NOT NULL").select(
             F.expr("cast(exported_at AS date) AS export_day"),
             to_text("room_type").alias("room_type"),
-            F.expr("explode(if(id IS NULL, array(id), array(NULL, id))) AS id"),
+            "id",
+        )
+        listings = aggregate_marking_new(dated.where("id IS NOT NULL"), dated.columns)
+        return dated.selectExpr(*self.GROUP, "1L AS n_records", "0L AS total_bookings").union(
+            listings.selectExpr(*self.GROUP, "0L", "bigint(is_new)")
         )
-        return aggregate_marking_new(dated, [*self.GROUP, "id"], F.expr("count(*) AS records"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        changed = materialize(
-            rows.groupBy(*self.GROUP).agg(
-                F.expr("max(records) FILTER (WHERE id IS NULL) AS n_records"),
-                F.expr("count_if(is_new AND id IS NOT NULL) AS total_bookings"),
-            )
-        )
-        # The state counts a group's records in full, but yields only its new listings.
-        totals = (
-            self.output.read(matching=changed.select(*self.GROUP))
-            .unionByName(changed)
-            .groupBy(*self.GROUP)
-            .agg(
-                F.expr("max(n_records) AS n_records"),
-                F.expr("sum(total_bookings) AS total_bookings"),
-            )
-        )
-        self.output.upsert(totals, batch)
+        self.output.add(rows, batch)
 
 
 class ReviewExtremes(StreamJob):
@@ -153,18 +134,18 @@ class ActiveHosts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         answer = schema_of("host_id", n_listings=LONG, n_listings_ever=LONG)
-        super().__init__(spark, path, KeyedTable(spark, f"{path}/answer", answer, ["host_id"]))
-        self.listings = CurrentRecords(spark, f"{path}/listings", "host_id")
+        super().__init__(spark, path, CountTable(spark, f"{path}/answer", answer, ["host_id"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        holding = ["id", "host_id"]
-        newest = F.max(recency("host_id")).alias("record")
-        return aggregate_marking_new(stream.where(all_present(holding)), holding, newest)
+        # A record counts under its listing, which can move to another host, and under the pair of
+        # both, which can't: there a newer record cancels the one it replaces.
+        both = stream.where(all_present(["id", "host_id"])).selectExpr(
+            "*", "stack(2, string(id), true, concat(id, '/', host_id), false) AS (key, moves)"
+        )
+        holdings = both.select("key", dated_record("host_id", "moves"))
+        return signed(newer_records(holdings, self.state_buckets())).selectExpr(
+            "host_id", "if(moves, sign, 0) AS n_listings", "if(moves, 0, sign) AS n_listings_ever"
+        )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        holdings = materialize(rows)
-        moves = signed(self.listings.advance(holdings, batch))
-        changes = moves.selectExpr("host_id", "sign AS n_listings", "0L AS n_listings_ever").union(
-            holdings.where("is_new").selectExpr("host_id", "0L", "1L")
-        )
-        self.output.add_counts(changes, batch)
+        self.output.add(rows, batch)

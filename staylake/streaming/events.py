@@ -7,37 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from staylake.functions.casts import to_number
-from staylake.functions.ordering import recency
+from staylake.functions.digests import content_digest
 from staylake.functions.predicates import all_present
-from staylake.operators.dimensions import without_nan
 from staylake.operators.joins import lookup
 from staylake.operators.sequences import Sequences
 from staylake.plans.document_questions import PREMIUM_PRICE
 from staylake.schemas import DOUBLE, RECORDS, schema_of
-from staylake.scratch import materialize
 from staylake.sources.table import Table
 from staylake.streaming.job import StreamJob
-from staylake.streaming.state import CurrentRecords, aggregate_marking_new
+from staylake.streaming.state import (
+    aggregate_marking_new,
+    bundled,
+    dated_record,
+    newer_records,
+    unbundled,
+)
 
 
 class DropResends(StreamJob):
     """Pass each record on once. A resend equals an earlier record in all but ``src_order``."""
 
-    # What may differ between a record and its resend: in doubles, null and NaN count as equal.
-    VARYING = ("src_order", *(field.name for field in RECORDS if field.dataType == DOUBLE))
+    needs_order = True
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, Table(spark, f"{path}/records", RECORDS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        comparable = without_nan(stream.withColumn("original", F.struct(*self.VARYING)))
-        content = [name for name in RECORDS.names if name != "src_order"]
-        return aggregate_marking_new(comparable, content, F.min("original").alias("original"))
+        digests = stream.select(content_digest(stream, "src_order").alias("digest"), "src_order")
+        firsts = aggregate_marking_new(digests, ["digest"], F.min("src_order").alias("src_order"))
+        return bundled(stream, firsts.select("src_order", "is_new"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.output.append(
-            rows.where("is_new").drop(*self.VARYING).select("*", "original.*"), batch
-        )
+        records, firsts = unbundled(rows)
+        self.output.append(records.join(firsts.where("is_new"), "src_order", "left_semi"), batch)
 
 
 class PriceChanges(StreamJob):
@@ -47,21 +49,24 @@ class PriceChanges(StreamJob):
     tells both whether a record is stale and which price it replaces.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, path: str):
         change = {"old_price": DOUBLE, "new_price": DOUBLE, "crossed_300": BooleanType()}
         events = schema_of("src_order", "id", "exported_at", **change)
         super().__init__(spark, path, Table(spark, f"{path}/events", events))
-        self.listings = CurrentRecords(spark, f"{path}/listings", "price")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         priced = stream.withColumn("price", to_number("price"))
         usable = priced.where(all_present(["id", "exported_at", "price"]))
-        return usable.select("id", "src_order", recency("price").alias("record"))
+        records = usable.select("id", "src_order", "exported_at", dated_record("price"))
+        keyed = records.selectExpr("string(id) AS key", "record")
+        moves = newer_records(keyed, self.state_buckets())
+        return bundled(records, moves.selectExpr("bigint(key) AS id", "replaced"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        records = materialize(rows)
-        # A listing that doesn't advance had only stale records in this batch.
-        before = self.listings.advance(records, batch).select("id", "replaced")
+        # A listing that is not in ``before`` had only stale records in this batch.
+        records, before = unbundled(rows)
         sequenced = Sequences.of(
             lookup(records, before, ["id"], "inner"), ["id"], "src_order", sized_by=records
         )
@@ -69,11 +74,11 @@ class PriceChanges(StreamJob):
             sequenced.max_before("earlier", "record")
             .rows()
             .withColumn("old", F.greatest("earlier", "replaced"))
-            .where("record.exported_at >= old.exported_at AND record.price != old.price")
+            .where("record.moment >= old.moment AND record.price != old.price")
             .selectExpr(
                 "src_order",
                 "id",
-                "record.exported_at",
+                "exported_at",
                 "old.price AS old_price",
                 "record.price AS new_price",
                 f"(old.price > {PREMIUM_PRICE}) != (record.price > {PREMIUM_PRICE}) AS crossed_300",

@@ -12,13 +12,18 @@ from staylake.session import shuffle_partitions, task_count
 from staylake.streaming.job import StreamJob
 
 
-def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+def watch(
+    spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that land in a folder or its sub-folders.
 
-    A batch takes all files that have landed. For the jobs that depend on the order of records, a
-    delivery must therefore appear as a whole, and after those that come before it.
+    A batch takes all files that have landed, or about ``batch_bytes`` of them. A job that
+    ``needs_order`` must take all, and a delivery must appear whole and after those before it.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(inbox)
 
 
 def backfill(job: StreamJob, rows: DataFrame, order: str, deliveries: int = 2) -> DataFrame:

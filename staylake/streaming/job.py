@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake.scratch import scratch_scope
-from staylake.sources.keyed_table import KeyedTable
+from staylake.session import shuffle_partitions
+from staylake.sources.filesystem import create_marker, list_names
+from staylake.sources.keyed_table import FoldedTable
 from staylake.sources.table import Table
 
 # No record is ever too late, so state grows with the listings and must not live on the heap.
@@ -23,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# With partitions of the usual 128 MB, a bucket of state then holds some thousands of keys.
+BUCKETS_PER_PARTITION = 128
+
 _STARTING = Lock()
 
 
@@ -35,7 +40,10 @@ class StreamJob(ABC):
     batch again under the same name, and every table skips a batch that it already has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, output: Table | KeyedTable):
+    # Whether the result depends on records coming in ``src_order`` from batch to batch.
+    needs_order = False
+
+    def __init__(self, spark: SparkSession, path: str, output: Table | FoldedTable):
         self.spark = spark
         self.path = path
         self.output = output
@@ -52,6 +60,15 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
         return self.output.read()
 
+    def state_buckets(self) -> int:
+        """How many groups share the keys' state. The first start fixes it, like the partitions."""
+        folder = f"{self.path}/buckets"
+        for name in filter(str.isdigit, list_names(self.spark, folder)):
+            return int(name)
+        buckets = BUCKETS_PER_PARTITION * shuffle_partitions(self.spark)
+        create_marker(self.spark, f"{folder}/{buckets}")
+        return buckets
+
     def start(
         self, stream: DataFrame, every: str | None = None, partitions: int | None = None
     ) -> StreamingQuery:
@@ -60,8 +77,8 @@ class StreamJob(ABC):
         The first start fixes the state's ``partitions`` for good; by default, a full shuffle's.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode("update").trigger(**trigger)
         with _stream_settings(self.spark, partitions):
+            writer = self.transform(stream).writeStream.outputMode("update").trigger(**trigger)
             return writer.foreachBatch(self._on_batch).start(
                 checkpointLocation=f"{self.path}/checkpoint"
             )

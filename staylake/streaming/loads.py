@@ -1,13 +1,16 @@
-"""The batch loads, run on every batch of a stream."""
+"""The batch loads, run on every batch of a stream at a cost that follows the batch's size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from staylake.plans import document_load, hosts, star_load
-from staylake.sources.models import CollectionStore, StarStore
+from staylake.plans.cleaning import clean_for_tables
+from staylake.sources.models import CollectionStore, Star, StarStore
 from staylake.sources.table import Table
 from staylake.streaming.job import StreamJob
+from staylake.streaming.state import bundled, unbundled
+from staylake.streaming.stored_rows import Lookup, known_rows, stored_matches
 
 
 class LoadDocuments(StreamJob):
@@ -26,12 +29,28 @@ class LoadDocuments(StreamJob):
 class LoadStar(StreamJob):
     """Grow a star from records in order. A location or review row keeps its key for good."""
 
+    needs_order = True
+
     def __init__(self, path: str, star: StarStore):
         super().__init__(star.spark, path, star.facts)
         self.star = star
+        self.lookups = (
+            Lookup(star.facts, ["accommodation_id"]),
+            Lookup(star.hosts, ["host_id"]),
+            Lookup(star.locations, star.locations.values),
+            Lookup(star.reviews, star.reviews.values),
+        )
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return bundled(stream, stored_matches(clean_for_tables(stream), self.lookups))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        star_load.load_records(rows, self.star, batch, reuse_keys=True)
+        records, matches = unbundled(rows)
+        # The job's own writes start a batch too, which has no records and must write nothing.
+        if not records.isEmpty():
+            star_load.finish_loads(self.star)
+            known = Star(*known_rows(matches, self.lookups))
+            star_load.load_records(records, self.star, batch, reuse_keys=True, known=known)
 
     def result(self) -> DataFrame:
         """Every fact with the values of its dimension rows."""
@@ -41,9 +60,17 @@ class LoadStar(StreamJob):
 class MergeHosts(StreamJob):
     """Insert each unknown host from its first record; a host in the table never changes."""
 
+    needs_order = True
+
     def __init__(self, path: str, table: Table):
         super().__init__(table.spark, path, hosts.with_origin(table))
-        self.table = table
+        self.lookup = Lookup(table, ["host_id"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        claims = hosts.host_records(stream)
+        return bundled(claims, stored_matches(claims, [self.lookup]))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        hosts.merge_hosts(rows, self.table, batch)
+        claims, matches = unbundled(rows)
+        if not claims.isEmpty():
+            hosts.merge_hosts(claims, self.lookup.table, batch, *known_rows(matches, [self.lookup]))

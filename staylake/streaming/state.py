@@ -1,15 +1,17 @@
-"""Two kinds of memory that streaming jobs need: which keys are new, and what a listing was."""
+"""What streaming jobs remember in Spark's keyed state: which keys are new, and what each was."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from staylake.schemas import schema_of
+from staylake.functions.ordering import microseconds
 from staylake.scratch import materialize
-from staylake.sources.keyed_table import KeyedTable
+from staylake.streaming.newest import BUCKET_STATE, MOVES, advance_bucket, newest_of_each_key
 
 
 def aggregate_marking_new(stream: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
@@ -24,28 +26,50 @@ def aggregate_marking_new(stream: DataFrame, keys: Sequence[str], *values: Colum
     )
 
 
-class CurrentRecords:
-    """Each listing's newest record, in a table that also tells which record it replaced.
+def dated_record(*values: str) -> Column:
+    """A ``record`` of values that is greater if newer: by ``moment``, null oldest, then arrival."""
+    moment = F.coalesce(microseconds("exported_at"), F.lit(-(2**63))).alias("moment")
+    return F.struct(moment, "src_order", *values).alias("record")
 
-    Spark's own state yields only a key's new value. To take a listing out of the group it has
-    left, a job needs the old one too.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, *values: str):
-        record = schema_of("exported_at", "src_order", *values)
-        self.table = KeyedTable(
-            spark, path, schema_of("id", current=record, replaced=record), ["id"]
-        )
+def newer_records(stream: DataFrame, buckets: int) -> DataFrame:
+    """From a text ``key`` and a ``dated_record``: ``key, current, replaced`` where one was newer.
 
-    def advance(self, records: DataFrame, batch: str) -> DataFrame:
-        """Take in ``id, record`` rows. Returns ``id, current, replaced`` where one was newer."""
-        newest = materialize(records.groupBy("id").agg(F.max("record").alias("current")))
-        stored = self.table.read(matching=newest.select("id"))
-        compared = newest.join(stored.selectExpr("id", "current AS replaced"), "id", "left")
-        return self.table.upsert(compared.where("replaced IS NULL OR current > replaced"), batch)
+    An aggregate yields only a key's new value. To take a listing out of the group that it has
+    left, a job needs the old one too. Keys share their state in hash ``buckets``, as a Python call
+    per key would be far slower. Each task first keeps only its newest record of a hot key.
+    """
+    schema = stream.schema["record"].dataType
+    entries = stream.selectExpr(
+        f"pmod(xxhash64(key), {buckets}) AS bucket",
+        "key",
+        "record.moment",
+        "record.src_order",
+        "to_json(record) AS record",
+    )
+    moves = (
+        entries.mapInPandas(newest_of_each_key, entries.schema)
+        .groupBy("bucket")
+        .applyInPandasWithState(
+            advance_bucket, MOVES, BUCKET_STATE, "update", GroupStateTimeout.NoTimeout
+        )
+    )
+    return moves.withColumns({end: F.from_json(end, schema) for end in ("current", "replaced")})
 
 
 def signed(moves: DataFrame) -> DataFrame:
-    """Turn the result of ``advance`` into records with ``sign`` 1 if current, -1 if replaced."""
+    """Turn ``newer_records`` into records with ``sign`` 1 if current, -1 if replaced."""
     sides = moves.selectExpr("stack(2, current, 1L, replaced, -1L) AS (record, sign)")
     return sides.where("record IS NOT NULL").select("record.*", "sign")
+
+
+def bundled(*streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that a batch has both its records and what the state says."""
+    parts = (each.select(F.struct("*").alias(f"part_{n}")) for n, each in enumerate(streams))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def unbundled(batch: DataFrame) -> list[DataFrame]:
+    """The parts of a batch of ``bundled`` streams, computed once."""
+    stored = materialize(batch)
+    return [stored.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in stored.columns]

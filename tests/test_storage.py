@@ -12,7 +12,7 @@ from staylake.schemas import LONG, schema_of
 from staylake.scratch import materialize, scratch_folder, scratch_scope
 from staylake.session import concurrently
 from staylake.sources import clustered, keyed_table
-from staylake.sources.keyed_table import KeyedTable
+from staylake.sources.keyed_table import CountTable, KeyedTable
 from staylake.sources.table import Table
 from tests.builders import documents, frame
 from tests.comparing import sorted_tuples, tuples
@@ -73,14 +73,24 @@ def test_a_batch_name_cannot_leave_its_folder(spark, tmp_path):
 
 def test_counts_add_up_across_repeats_removals_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "BATCHES_BEFORE_COMPACTION", 2)
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"])
+    table = CountTable(spark, str(tmp_path), COUNTS, ["id"])
     steps = {"a": [(1, 2), (None, 1), (3, 1)], "b": [(1, -2), (None, 1)], "c": [(1, 5), (3, -1)]}
     for batch in ("a", "b", "c", "a"):
-        table.add_counts(frame(spark, [{"id": i, "n": n} for i, n in steps[batch]], COUNTS), batch)
+        table.add(frame(spark, [{"id": i, "n": n} for i, n in steps[batch]], COUNTS), batch)
     assert sorted_tuples(table.read()) == [(None, 2), (1, 5)]
     assert len(table.log.folders()) <= 2
 
 
+def test_the_newest_upsert_wins_across_removals_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BATCHES_BEFORE_COMPACTION", 2)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"])
+    steps = {"a": [(1, 2), (2, 2), (3, 2)], "b": [(1, 0), (2, 5)], "c": [(1, 7), (3, 0)]}
+    for batch in ("a", "b", "c", "a"):
+        rows = frame(spark, [{"id": i, "n": n} for i, n in steps[batch]], COUNTS)
+        table.upsert(rows, batch, remove_if="n = 0")
+    assert sorted_tuples(table.read()) == [(1, 7), (2, 5)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(session, tmp_path):
     (tmp_path / "someone-elses").mkdir()
     before = session.conf.get("spark.checkpoint.dir", None)

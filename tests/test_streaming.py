@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.classic.dataframe import DataFrame
 
 from staylake.operators.nesting import flatten
+from staylake.plans import hosts, star_load
 from staylake.queries import streams
 from staylake.schemas import RECORDS
 from staylake.sources.catalog import read_table
@@ -120,3 +122,88 @@ def test_a_running_job_keeps_its_answer_current(spark, tmp_path):
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def run_on(job, inbox, delivery):
+    delivery.write.mode("append").parquet(str(inbox))
+    job.start(watch(job.spark, str(inbox), delivery.schema), partitions=2).awaitTermination()
+
+
+@pytest.fixture(scope="module")
+def folders_scanned(request, session, data_dir, tmp_path_factory):
+    """For each job, the folders from before its second batch that the third one's writes read."""
+    read, write = [], DataFrame.write.fget
+
+    def noting_inputs(rows):
+        read.extend(rows.inputFiles())
+        return write(rows)
+
+    def run(growing):
+        folder = tmp_path_factory.mktemp(growing.__name__)
+        job = open_job(growing, session, folder, data_dir)
+        table = "listing_files" if growing is loads.LoadDocuments else "listing_rows"
+        source = read_table(session, data_dir, table)
+        first, *later = split_in_order(source, source.columns[0], 3)
+        run_on(job, folder / "inbox", first)
+        old = [f"{data_dir}/dim_host", *map(str, folder.glob("**/0*.append.*"))]
+        for delivery in later:
+            before = len(read)
+            run_on(job, folder / "inbox", delivery)
+        return old, [path for path in old if any(path in name for name in read[before:])]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(noting_inputs))
+        return run_selected_cases(request, session, "growing", run)
+
+
+@pytest.mark.parametrize(
+    "growing",
+    [
+        loads.LoadDocuments,
+        loads.LoadStar,
+        loads.MergeHosts,
+        answers.PopularNeighbourhoods,
+        answers.ActiveHosts,
+        events.PriceChanges,
+    ],
+)
+def test_a_batch_scans_nothing_that_was_stored_long_before(folders_scanned, growing):
+    old, scanned = folders_scanned[growing].result()
+    assert len(old) > 1 and not scanned
+
+
+def test_a_stream_notices_what_other_jobs_did_to_its_table(spark, tmp_path):
+    table, inbox = StarStore(spark, str(tmp_path)).hosts, tmp_path / "inbox"
+    job = loads.MergeHosts(str(tmp_path / "job"), table)
+    run_on(job, inbox, records(spark, {"host_id": 1}, {"host_id": 2}))
+    hosts.merge_hosts(records(spark, {"host_id": 3, "host_name": "Batch"}), table)
+    run_on(job, inbox, records(spark, {"host_id": 3}, {"host_id": 1}, first=10))
+    table.replace(table.read().where("host_id != 1"))
+    with stopping_where(lambda path: True), pytest.raises(Stopped):
+        hosts.merge_hosts(records(spark, {"host_id": 4}), table)
+    late = ({"host_id": n, "host_name": "Late"} for n in (1, 2, 4))
+    run_on(job, inbox, records(spark, *late, first=20))
+    names = [(1, "Late"), (2, "Alex"), (3, "Batch"), (4, "Late")]
+    assert sorted_tuples(table.read(), "host_id", "host_name") == names
+
+
+def test_a_running_load_builds_on_a_stored_star_and_comes_to_rest(spark, tmp_path):
+    star, inbox = StarStore(spark, str(tmp_path)), str(tmp_path / "inbox")
+    star_load.load_records(records(spark, {"id": 1}, {"id": 2, "city": "South"}), star)
+    records(spark, {"id": 1}, {"id": 3}, {"id": 4, "city": "West"}).write.parquet(inbox)
+    job = loads.LoadStar(str(tmp_path / "job"), star)
+    query = job.start(watch(spark, inbox, RECORDS), every="100 milliseconds", partitions=2)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    keys = sorted_tuples(star.facts.read(), "accommodation_id", "location_id")
+    assert keys == [("1", 1), ("2", 2), ("3", 1), ("4", 3)] and len(star.facts.batches()) == 2
+
+
+def test_a_backlog_can_be_taken_in_small_batches(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), answers.Available(spark, str(tmp_path / "job"))
+    for number in (1, 2):
+        records(spark, {"id": number}, first=number).write.mode("append").parquet(inbox)
+    job.start(watch(spark, inbox, RECORDS, batch_bytes=1), partitions=1).awaitTermination()
+    assert job.result().count() == len(job.output.log.batches()) == 2
