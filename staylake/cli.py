@@ -24,11 +24,13 @@ from staylake.plans import (
     star_questions,
 )
 from staylake.plans.integrity import require_constraints
+from staylake.plans.large_load import load_large_export
+from staylake.plans.prepared import PreparedCollection
 from staylake.plans.validation import stage_cells
 from staylake.queries import all_queries
 from staylake.scratch import scratch_scope
 from staylake.session import build_session
-from staylake.sources.csv_exports import read_exports
+from staylake.sources.csv_exports import list_exports, read_exports
 from staylake.sources.json_lines import read_lines
 from staylake.sources.large_csv import split_large_export
 from staylake.sources.models import CollectionStore, Star, StarStore
@@ -38,12 +40,12 @@ from staylake.streaming.feeds import watch
 Store = TypeVar("Store", CollectionStore, StarStore)
 
 DOCUMENT_QUESTIONS = {
-    "popular-neighbourhoods": document_questions.popular_neighbourhoods,
-    "room-types": lambda documents, _: document_questions.room_types(documents),
-    "most-reviewed": lambda documents, _: document_questions.most_reviewed(documents),
-    "least-reviewed": lambda documents, _: document_questions.least_reviewed(documents),
-    "available": lambda documents, _: document_questions.available(documents),
-    "active-hosts": lambda documents, _: document_questions.active_hosts(documents),
+    "popular-neighbourhoods": PreparedCollection.popular_neighbourhoods,
+    "room-types": lambda prepared, _: prepared.room_types(),
+    "most-reviewed": lambda prepared, _: prepared.most_reviewed(),
+    "least-reviewed": lambda prepared, _: prepared.least_reviewed(),
+    "available": lambda prepared, _: prepared.available(),
+    "active-hosts": lambda prepared, _: prepared.active_hosts(),
 }
 STAR_QUESTIONS = {
     "popular-neighbourhoods": star_questions.popular_neighbourhoods,
@@ -108,28 +110,33 @@ def load_documents(spark: SparkSession, options: argparse.Namespace) -> DataFram
     """Append CSV exports to a collection and show the verdict on each file."""
     store = CollectionStore(spark, options.collection)
     first_id = next_key(store.files.read(), "file_id")
-    exports = None
     if options.large:
         staged = stage_cells(split_large_export(spark, options.csv, first_id))
         document_load.load_staged_documents(staged, store)
     else:
-        exports = read_exports(spark, options.csv, first_id)
         load = document_load.load_documents_once if options.once else document_load.load_documents
-        load(exports, store)
-    return _named(store.files.read().where(f"file_id >= {first_id}"), exports)
+        load(read_exports(spark, options.csv, first_id), store)
+    return _named(store.files.read(), list_exports(spark, options.csv, first_id))
 
 
 def load_star(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV exports into a star and show the verdict on each file."""
     store = StarStore(spark, options.star)
-    exports = None
     if options.large:
         staged = stage_cells(split_large_export(spark, options.csv))
         batch = star_load.load_staged_star(staged, store)
     else:
-        exports = read_exports(spark, options.csv)
-        batch = star_load.load_star(exports, store)
-    return _named(store.files.read_batches(batch), exports)
+        batch = star_load.load_star(read_exports(spark, options.csv), store)
+    return _named(store.files.read_batches(batch), list_exports(spark, options.csv))
+
+
+def load_both(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load one CSV file of any size into both models, and show the ids without coordinates."""
+    stores = CollectionStore(spark, options.collection), StarStore(spark, options.star)
+    load = load_large_export(options.csv, *stores)
+    if fault := load.refused.first():
+        raise ValueError(f"Refused for {fault.model}, record {fault.record_no}: {fault.reason}")
+    return load.skipped
 
 
 def restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -162,12 +169,23 @@ def migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return migration.star_to_documents(_loaded(star).read(), collection).refused
 
 
+def prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a collection's new documents to the sorted copies and counts that its questions read."""
+    PreparedCollection(_collection(spark, options.collection)).prepare()
+
+
 def ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one question from a collection or a star."""
     if options.star:
         return STAR_QUESTIONS[options.question](_star(spark, options.star), options.min_price)
-    documents = _collection(spark, options.collection).documents.read()
-    return DOCUMENT_QUESTIONS[options.question](documents, options.min_price)
+    prepared = PreparedCollection(_collection(spark, options.collection))
+    return DOCUMENT_QUESTIONS[options.question](prepared, options.min_price)
+
+
+def find_stays(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show a neighbourhood's documents whose minimum stay is in a range."""
+    prepared = PreparedCollection(_collection(spark, options.collection))
+    return prepared.find_stays(options.neighbourhood, options.nights)
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -193,7 +211,10 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Start or resume a streaming job on the Parquet files that land in an inbox."""
     job = STREAM_JOBS[options.job](spark, options.folder)
     schema = schemas.EXPORT_FILES if isinstance(job, loads.LoadDocuments) else schemas.RECORDS
-    job.start(watch(spark, options.inbox, schema), options.every).awaitTermination()
+    if options.batch_bytes and job.needs_order:
+        raise ValueError(f"{options.job} needs whole deliveries, so it takes no --batch-bytes")
+    arriving = watch(spark, options.inbox, schema, options.batch_bytes)
+    job.start(arriving, options.every).awaitTermination()
     return job.result()
 
 
@@ -226,11 +247,9 @@ def _sizes(store: Store) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _named(verdicts: DataFrame, exports: DataFrame | None) -> DataFrame:
-    if exports is not None:
-        names = exports.selectExpr("file_id", "substring_index(file_name, '/', -1) AS file_name")
-        verdicts = names.join(verdicts, "file_id")
-    return verdicts.orderBy(verdicts.verdict == "ok", "file_id")
+def _named(verdicts: DataFrame, files: DataFrame) -> DataFrame:
+    names = files.selectExpr("file_id", "substring_index(file_name, '/', -1) AS file_name")
+    return names.join(verdicts, "file_id").orderBy(verdicts.verdict == "ok", "file_id")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -251,15 +270,18 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("csv", help="a file, folder or glob")
         loading.add_argument(target, required=True, metavar="FOLDER")
         modes = loading.add_mutually_exclusive_group()
-        modes.add_argument("--large", action="store_true", help="stream it as one large export")
+        modes.add_argument("--large", action="store_true", help="split each file over many tasks")
         if run is load_documents:
             modes.add_argument("--once", action="store_true", help="skip files loaded before")
 
-    restoring, migrating = command(restore), command(migrate)
+    loading, restoring, migrating = command(load_both), command(restore), command(migrate)
+    loading.add_argument("csv", help="a file")
     restoring.add_argument("dump", help="a file, folder or glob")
     migrating.add_argument("direction", choices=["to-star", "to-documents"])
-    migrating.add_argument("--star", required=True, metavar="FOLDER")
-    for on_collection in (restoring, migrating):
+    finding = command(find_stays)
+    finding.add_argument("neighbourhood")
+    finding.add_argument("nights", nargs=2, type=int, help="the shortest and the longest")
+    for on_collection in (loading, restoring, migrating, finding, command(prepare)):
         on_collection.add_argument("--collection", required=True, metavar="FOLDER")
 
     updating, tidying = command(update), command(tidy)
@@ -279,7 +301,7 @@ def _parser() -> argparse.ArgumentParser:
     stating, checking = command(sql), command(check)
     stating.add_argument("statement")
     checking.add_argument("records", nargs="*", help="Parquet files or folders")
-    for on_star in (stating, checking):
+    for on_star in (loading, migrating, stating, checking):
         on_star.add_argument("--star", required=True, metavar="FOLDER")
 
     streaming = command(stream)
@@ -287,6 +309,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--inbox", required=True, metavar="FOLDER")
     streaming.add_argument("--folder", required=True, help="the job's checkpoint and tables")
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    streaming.add_argument("--batch-bytes", type=int, help="take a backlog in batches of this size")
 
     querying = command(query)
     querying.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -63,3 +63,17 @@ def test_a_mistyped_folder_is_an_error_rather_than_an_empty_answer(run):
 
 def test_queries_are_listed_with_their_purpose(run):
     assert "doc_room_types                 Documents per room type" in run("list")[1]
+
+
+def test_load_one_file_into_both_models_then_prepare_and_look_up(run, tmp_path):
+    # A made-up export, and a copy that is cut off inside its last cell.
+    text = csv_text({"id": 1}, {"id": 22, "latitude": "", "minimum_nights": 9, "city": "North"})
+    (tmp_path / "all.csv").write_text(text)
+    (tmp_path / "cut.csv").write_text(text.replace("North\r\n", '"Nor'))
+    targets = "--collection", "@docs", "--star", "@star"
+    refusal = (1, "staylake: Refused for documents, record 2: broken quoting\n")
+    assert run("load-both", "@cut.csv", *targets) == refusal
+    assert "22|" in run("load-both", "@all.csv", *targets)[1]
+    assert run("prepare", "--collection", "@docs") == (0, "")
+    run("find-stays", "Downtown", "8", "30", "--collection", "@docs", "--out", "@found")
+    assert pq.read_table(tmp_path / "found")["id"].to_pylist() == [22]
