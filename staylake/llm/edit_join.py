@@ -65,12 +65,14 @@ def _cut(lines: DataFrame, parts: str, reach: str) -> DataFrame:
     """Narrow ``key`` by each of the equal ``parts`` of a line, shifted up to ``reach`` each way."""
     width = f"(band * {CHARS_PER_EDIT} div ({parts}))"
     start = f"if(2 * part < {parts}, part * {width}, size - ({parts} - part) * {width}) + shift"
-    key = f"xxhash64(key, part, substr(text, int({start}) + 1, int({width})))"
+    key = f"xxhash64(key, part, substr(wide, 4 * int({start}) + 1, 4 * int({width})))"
+    # With four bytes to every character, finding a position doesn't take a walk along the text.
     return (
-        lines.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part")
+        lines.selectExpr("*", "encode(text, 'UTF-32') AS wide")
+        .selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part")
         .selectExpr("*", f"explode(sequence(-({reach}), {reach})) AS shift")
         .withColumns({"key": F.expr(key), "indexed": F.expr("indexed AND shift = 0")})
-        .drop("part", "shift")
+        .drop("wide", "part", "shift")
     )
 
 
