@@ -72,13 +72,13 @@ def store(rows: DataFrame) -> DataFrame:
     Spark would keep them until a garbage collection, and they can be as large as the corpus.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP) == "true":
+        return materialize(rows)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows)
     finally:
-        if before != "true":
-            settings.set(_SHUFFLE_CLEANUP, before)
+        settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def draw(*columns: str | Column) -> Column:

@@ -21,6 +21,7 @@ from staylake.operators.joins import lookup
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
+MAX_LANGUAGES = 1000
 # A term that a language never showed counts as seen this often in the best attested language.
 UNSEEN_COUNT = 0.2
 
@@ -125,7 +126,10 @@ def _sample(texts: DataFrame, sample_bytes: int) -> DataFrame:
     drawn = texts.withColumns({"draw": draw("text"), "size": F.octet_length("text")})
     sizes = drawn.groupBy("language").agg(F.sum("size").alias("total"), F.min("draw").alias("low"))
     sizes = store(sizes)
-    part = sample_bytes // max(sizes.count(), 1)
+    n_languages = sizes.count()
+    if n_languages > MAX_LANGUAGES:
+        raise ValueError(f"A model holds {MAX_LANGUAGES} languages at most, not {n_languages}")
+    part = sample_bytes // max(n_languages, 1)
     # Thinning to about twice its part first keeps a common language from filling one task.
     thinned = lookup(drawn, sizes, ["language"]).where(f"draw <= greatest(low, {2 * part} / total)")
     in_order = Window.partitionBy("language").orderBy("draw")
