@@ -25,6 +25,9 @@ from staylake.session import task_count
 ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")
 HOLD_OUT_ONE_IN = 5
 FEATURE_SLOTS = {"words": 2**16, "traits": 2**13}
+# Penalties on the terms' weights, per training row, so that a rare word says little at any scale.
+PRICE_SHRINKAGE = 10.0
+ROOM_SHRINKAGE = 1.0
 
 # A place counts this many average listings beside its own, so that few listings say little.
 PRIOR_LISTINGS = 5
@@ -44,14 +47,13 @@ def predict_prices(documents: DataFrame) -> DataFrame:
             **_terms(room="lower(trim(room_type))", stay="least(minimum_nights, 30) div 7"),
         }
     )
-    listings = materialize(
-        described.select("doc_no", "role", "city", "neighbourhood", *FEATURE_SLOTS, "label")
-    )
-    if listings.where("role = 'train'").isEmpty():
+    listings = _with_features(described, "doc_no", "role", "city", "neighbourhood", "label")
+    n_examples = listings.where("role = 'train'").count()
+    if not n_examples:
         return listings.selectExpr("doc_no", "role", "cast(NULL AS double) AS predicted_price")
 
-    learner = LinearRegression(solver="l-bfgs", regParam=0.0003, standardization=False, maxIter=25)
-    explained = materialize(_with_prediction(listings, learner).drop(*FEATURE_SLOTS, "features"))
+    learner = LinearRegression(solver="l-bfgs", regParam=PRICE_SHRINKAGE / n_examples)
+    explained = materialize(_with_prediction(listings, learner).drop("features"))
     placed = _with_place_level(explained, "label - prediction")
     log_price = "least(700, prediction + place_level)"
     return placed.selectExpr(
@@ -78,13 +80,12 @@ def predict_room_types(documents: DataFrame) -> DataFrame:
             **_terms(dearness=f"if(log_price IS NULL, NULL, {dearness})"),
         }
     )
-    listings = materialize(described.select("doc_no", "role", *FEATURE_SLOTS, "label"))
-    if listings.where("role = 'train'").isEmpty():
+    listings = _with_features(described, "doc_no", "role", "label")
+    n_examples = listings.where("role = 'train'").count()
+    if not n_examples:
         return listings.selectExpr("doc_no", "role", "cast(NULL AS string) AS predicted_room_type")
 
-    learner = LogisticRegression(
-        family="multinomial", regParam=0.0001, standardization=False, maxIter=25
-    )
+    learner = LogisticRegression(family="multinomial", regParam=ROOM_SHRINKAGE / n_examples)
     predicted = F.get(room_types, F.col("prediction").cast("int")).alias("predicted_room_type")
     return _with_prediction(listings, learner).select("doc_no", "role", predicted)
 
@@ -101,18 +102,26 @@ def _terms(**traits: str) -> dict[str, Column]:
     return {"words": F.array_distinct(words("name")), "traits": F.expr(f"array({named})")}
 
 
-def _with_prediction(
-    listings: DataFrame, learner: LinearRegression | LogisticRegression
-) -> DataFrame:
-    """Fit on the training rows and add ``features`` and ``prediction`` to all rows."""
-    # With thousands of tasks, their partial sums are too large to be added up in two levels.
-    learner.setAggregationDepth(2 if task_count(listings) < 1000 else 4)
+def _with_features(described: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the hashed terms as ``features``, in scratch."""
     vectors = [f"hashed_{terms}" for terms in FEATURE_SLOTS]
     for (terms, slots), vector in zip(FEATURE_SLOTS.items(), vectors):
         hashing = HashingTF(numFeatures=slots, inputCol=terms, outputCol=vector)
-        listings = hashing.transform(listings)
-    featured = VectorAssembler(inputCols=vectors, outputCol="features").transform(listings)
-    return learner.fit(featured.where("role = 'train'")).transform(featured).drop(*vectors)
+        described = hashing.transform(described)
+    featured = VectorAssembler(inputCols=vectors, outputCol="features").transform(described)
+    # The assembler names every slot in the column's metadata, which would travel with each task.
+    size = {"ml_attr": {"num_attrs": sum(FEATURE_SLOTS.values())}}
+    return materialize(featured.select(*kept, F.col("features").alias("features", metadata=size)))
+
+
+def _with_prediction(
+    featured: DataFrame, learner: LinearRegression | LogisticRegression
+) -> DataFrame:
+    """Fit on the training rows and add ``prediction`` to all rows."""
+    learner.setStandardization(False).setMaxIter(20)
+    # With thousands of tasks, their partial sums are too large to be added up in two levels.
+    learner.setAggregationDepth(2 if task_count(featured) < 1000 else 4)
+    return learner.fit(featured.where("role = 'train'")).transform(featured)
 
 
 def _with_place_level(listings: DataFrame, deviation: str) -> DataFrame:

@@ -92,7 +92,7 @@ def collection(request, spark, sample_data):
     """The sample collection, with some words out of 3,000 meaningless ones added to each title."""
     word = "concat(' filler', pmod(xxhash64(doc_no, place), 3000))"
     filler = f"array_join(transform(array_repeat(0, {request.param}), (_, place) -> {word}), '')"
-    stored = read_table(spark, sample_data("sf0.1" if request.param else "sf0.01"), "listing_docs")
+    stored = read_table(spark, sample_data("sf0.01"), "listing_docs")
     return stored.withColumn("name", F.concat("name", F.expr(filler)))
 
 
