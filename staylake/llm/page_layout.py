@@ -28,7 +28,7 @@ _AREA_WORDS = frozenset("content main".split())
 _STATE_NAME = re.compile(r"\b(?:has|with|without|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # An author, a date or a link: short, and no sentence.
-_CAPTION = re.compile(r".{0,59}[^.!?]")
+_CAPTION = re.compile(r".{0,59}[^.!?。！？]")
 _HEADINGS = ("h1", "h2", "h3")
 
 # In the search for the core, text counts more below the headline and in a marked article, and
@@ -140,25 +140,32 @@ class _Layout:
         return found
 
     def _threads(self) -> Iterator[Element]:
-        """Comments and teasers that no name gives away, and an element that holds little else.
-
-        They are look-alike siblings that all start or all end with a caption, and no prose follows.
-        """
+        """Comments and teasers that no name gives away, or an element that holds little else."""
         alike = defaultdict(list)
         for element in self.elements:
             if element.tag in ("article", "div", "li") and element.n_blocks > 1:
                 alike[element.parent, element.tag, element.names].append(element)
-        for (parent, tag, _), entries in alike.items():
-            starts = (self._is_caption(entry.first_block) for entry in entries)
-            ends = (self._is_caption(entry.stop_block - 1) for entry in entries)
-            around = parent.parent if tag == "li" else parent
-            after = self.blocks[entries[-1].stop_block : entries[-1].stop_block + 1]
-            prose_follows = any(block.element.box.parent is around for block in after)
-            if len(entries) > 1 and not prose_follows and (all(starts) or all(ends)):
+        for (parent, _, _), entries in alike.items():
+            if len(entries) > 1 and self._trails_the_text(entries) and self._are_signed(entries):
                 others = parent.n_blocks - sum(entry.n_blocks for entry in entries)
-                is_titled = others == 1 and len(self.blocks[parent.first_block].text) <= 60
+                is_titled = others == 1 and _CAPTION.fullmatch(self.blocks[parent.first_block].text)
                 yield from [parent] if is_titled or not others else entries
 
+    def _trails_the_text(self, entries: list[Element]) -> bool:
+        """Whether text comes before the siblings, none beside them, and none is the page's bulk."""
+        first, stop = entries[0], entries[-1].stop_block
+        around = first.parent.parent if first.tag == "li" else first.parent
+        return (
+            self.plain_chars[first.first_block] > 0
+            and all(each.element.box.parent is not around for each in self.blocks[stop : stop + 1])
+            and all(2 * _sum(self.plain_chars, entry) < self.plain_chars[-1] for entry in entries)
+        )
+
+    def _are_signed(self, entries: list[Element]) -> bool:
+        starts = (self._is_caption(entry.first_block) for entry in entries)
+        ends = (self._is_caption(entry.stop_block - 1) for entry in entries)
+        return all(starts) or all(ends)
+
     def _is_caption(self, number: int) -> bool:
         block = self.blocks[number]
         return block.element.box.tag not in _HEADINGS and bool(_CAPTION.fullmatch(block.text))
@@ -216,7 +223,8 @@ class _Layout:
         blocks = range(marked.first_block, marked.stop_block)
         if marked.tag == "article" or self.words[marked] & _ARTICLE_WORDS:
             return blocks
-        return range(min(in_core | {self.headline} & set(blocks)), max(in_core) + 1)
+        first = min(self.headline, *in_core) if self.headline in blocks else min(in_core)
+        return range(first, max(in_core) + 1)
 
 
 def _name_words(names: str) -> set[str]:

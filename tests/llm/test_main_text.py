@@ -130,6 +130,13 @@ def test_sections_lists_and_tables_of_an_article_stay(spark):
     assert extracted(spark, page) == ["\n".join([*lines, "Size", "4", "Cost", "7"])]
 
 
+def test_bare_page_sections_are_not_taken_for_a_thread(spark):
+    text = prose(random.Random(7))
+    menu, foot = "<div><a href=a>Home</a><br><a href=b>News</a></div>", "<div>About<br>Terms</div>"
+    page = f"{menu}<div><div>Monday</div><p>{text}</p><p>{text}</p></div>{foot}"
+    assert extracted(spark, page) == [f"Monday\n{text}\n{text}"]
+
+
 def test_pages_without_an_article_and_very_large_pages(spark):
     lines = [f"Line number {n} of a very long page." for n in range(20_000)]
     long_page = "<article><p>" + "<p>".join(lines)
