@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylake.llm.words import Words, byte_set, dense_codes, text_function
+from staylake.llm.words import Words, byte_set, dense_codes, is_first, text_function
 
 # A power of two, since windows are compared by doubling.
 REPEAT_WINDOW = 8
@@ -66,7 +66,7 @@ def _character_counts(words: Words) -> dict[str, np.ndarray]:
 def _line_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     lines = Words.of(texts, _NOT_NEWLINE)
     has_word = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.ends)
-    is_repeat = ~_is_first(_codes_within_texts(lines))
+    is_repeat = ~is_first(_codes_within_texts(lines))
     return {
         "n_lines": _per_text(lines, has_word),
         "n_dup_lines": _per_text(lines, has_word & is_repeat),
@@ -79,7 +79,7 @@ def _word_counts(words: Words) -> dict[str, np.ndarray]:
         "n_words": words.counts(),
         "n_repeat_words": _per_text(words, _in_repeated_window(codes)),
         "n_doubled_words": _per_text(words, np.diff(codes, prepend=-1) == 0),
-        "n_distinct_words": _per_text(words, _is_first(codes)),
+        "n_distinct_words": _per_text(words, is_first(codes)),
     }
 
 
@@ -103,9 +103,5 @@ def _codes_within_texts(words: Words) -> np.ndarray:
     return dense_codes(words.owners() << 32 | dense_codes(words.values()))
 
 
-def _is_first(codes: np.ndarray) -> np.ndarray:
-    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-
-
 def _per_text(words: Words, counted: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(counted).searchsorted(words.first_words))

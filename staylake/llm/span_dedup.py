@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from staylake.llm.corpus import document_key, spread, store, with_findings
-from staylake.llm.words import Words, byte_set, expand_ranges, text_function
+from staylake.llm.words import Words, byte_set, dense_codes, expand_ranges, is_first, text_function
 from staylake.operators.joins import lookup
 
 _ENDS_SENTENCE = np.frombuffer(byte_set(rb"[.!?]"), bool)
 _CLOSES_QUOTE = np.frombuffer(byte_set(rb"""["')\]]"""), bool)
 _WORDS_PER_CLAUSE = 4
 
-_SPANS = "array<struct<high: long, low: long, start: int, stop: int>>"
+# A span's hash, its range of bytes as ``start << 32 | stop``, and whether its text had it before.
+_SPANS = "array<struct<high: long, low: long, range: long, again: boolean>>"
 _CUT = "text string, n_words long, spans array<struct<start: int, stop: int>>"
 _RANGES = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
@@ -53,13 +54,14 @@ def remove_repeated_spans(
     texts = spread(docs.select(key, text).toDF("document", "text"))
     spans = store(texts.select("document", F.inline(text_function(find, _SPANS)("text"))))
 
-    # Counting hashes is far cheaper than ranking places, so only the repeated ones are ranked.
-    by_hash = ["high", "low"]
-    hashes = store(spans.groupBy(by_hash).count().where("count > 1").drop("count"))
-    repeated = store(lookup(spans, hashes, by_hash, "left_semi"))
-    firsts = store(repeated.groupBy(by_hash).agg(F.expr("min(struct(document, start)) AS first")))
-    later = lookup(repeated, firsts, by_hash, "inner").where("struct(document, start) > first")
-    removals = later.groupBy("document").agg(F.expr("collect_set(array(start, stop)) AS ranges"))
+    # Counting hashes is far cheaper than ranking documents, so only the shared ones are ranked.
+    fresh, by_hash = spans.where("NOT again").drop("again"), ["high", "low"]
+    hashes = store(fresh.groupBy(by_hash).count().where("count > 1").drop("count"))
+    shared = store(lookup(fresh, hashes, by_hash, "left_semi"))
+    firsts = store(shared.groupBy(by_hash).agg(F.min("document").alias("first")))
+    later = lookup(shared, firsts, by_hash, "inner").where("document > first")
+    repeats = later.unionByName(spans.where("again"), allowMissingColumns=True)
+    removals = repeats.groupBy("document").agg(F.collect_set("range").alias("ranges"))
 
     def cut(found: Column) -> Column:
         changed = F.when(found.isNotNull(), text.cast("binary"))
@@ -75,7 +77,6 @@ def remove_repeated_spans(
 
 
 def _spans(texts: pa.Array, sentences: int, min_words: int, enough_words: int) -> pa.Array:
-    """Each text's spans: the halves of the hash, and the range in the text's bytes."""
     words = Words.of(texts)
     bounds = _sentence_bounds(words, longest=enough_words)
     at = np.arange(len(bounds))
@@ -96,12 +97,14 @@ def _spans(texts: pa.Array, sentences: int, min_words: int, enough_words: int) -
     in_one_text = stop <= words.first_words[owners + 1]
     first, stop, owners = first[in_one_text], stop[in_one_text], owners[in_one_text]
 
-    hashes = np.frombuffer(b"".join(map(xxh3_128_digest, words.runs(first, stop))), "<i8")
+    digests = pa.array(list(map(xxh3_128_digest, words.runs(first, stop))), pa.binary(16))
+    high, low = np.frombuffer(digests.buffers()[1], "<i8", 2 * len(first)).reshape(-1, 2).T
+    origins = words.text_starts[owners]
     fields = {
-        "high": hashes[0::2],
-        "low": hashes[1::2],
-        "start": (words.starts[first] - words.text_starts[owners]).astype(np.int32),
-        "stop": (words.ends[stop - 1] - words.text_starts[owners]).astype(np.int32),
+        "high": high,
+        "low": low,
+        "range": (words.starts[first] - origins) << 32 | (words.ends[stop - 1] - origins),
+        "again": ~is_first(dense_codes(owners << 32 | dense_codes(digests))),
     }
     spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(first.searchsorted(words.first_words), spans)
@@ -125,20 +128,19 @@ def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    rows = zip(texts.to_numpy(zero_copy_only=False), ranges.to_pylist())
-    results = [_without(text, each) if each else (None, 0, []) for text, each in rows]
+    rows = zip(texts.to_numpy(zero_copy_only=False), ranges.to_numpy(zero_copy_only=False))
+    results = [_without(text, each) if text else (None, 0, []) for text, each in rows]
     fields = {"text": pa.string(), "n_words": pa.int64(), "spans": _RANGES}
     return pa.array(results, pa.struct(fields))
 
 
-def _without(text: bytes, ranges: list[list[int]]) -> tuple[str, int, list[tuple[int, int]]]:
+def _without(text: bytes, ranges: np.ndarray) -> tuple[str, int, list[tuple[int, int]]]:
     """What is left of a text, the number of words that go, and where they were."""
-    cuts = []
-    for start, stop in sorted(ranges):
-        if cuts and not text[cuts[-1] : start].strip():
-            cuts[-1] = max(cuts[-1], stop)
-        else:
-            cuts += start, stop
+    starts, stops = np.divmod(np.sort(ranges), 1 << 32)
+    stops = np.maximum.accumulate(stops)
+    gaps = np.column_stack([stops[:-1], starts[1:]])[stops[:-1] < starts[1:]]
+    kept = [(start, stop) for start, stop in gaps.tolist() if text[start:stop].strip()]
+    cuts = starts[0], *chain.from_iterable(kept), stops[-1]
     parts = [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])]
     places = list(accumulate(len(part.decode()) for part in parts))
     n_words = sum(len(part.split()) for part in parts[1::2])

@@ -109,3 +109,8 @@ def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np
 def dense_codes(values: pa.Array | np.ndarray) -> np.ndarray:
     """Number the distinct values from 0, in order of first appearance."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
+def is_first(codes: np.ndarray) -> np.ndarray:
+    """Which of some ``dense_codes`` appear for the first time."""
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
