@@ -29,6 +29,13 @@ def pair_sketch(text: str) -> str:
     return _let("letters", f"split({text}, '')", f"aggregate({bits}, 0L, (all, one) -> all ^ one)")
 
 
+def common_start(a: str, b: str) -> str:
+    """SQL for how many characters two texts start alike with; at least all, if they are equal."""
+    longer = "n + shiftleft(1, bit)"
+    return f"""aggregate(sequence(int(log2(length({a}) + 1)), 0, -1), 0,
+        (n, bit) -> if(substr({a}, 1, {longer}) = substr({b}, 1, {longer}), {longer}, n))"""
+
+
 def _sweep_band(rows: str, columns: str, max_edits: int) -> str:
     """Walk the distance table by columns. Each bit of a word is one diagonal near the main one.
 
@@ -55,12 +62,9 @@ def _sweep_band(rows: str, columns: str, max_edits: int) -> str:
 
 
 def _reversed_rests(a: str, b: str) -> str:
-    """Both texts, backwards, without their common start, whose length a binary search finds."""
-    longer = "n + shiftleft(1, bit)"
-    common = f"""aggregate(sequence(int(log2(length({a}) + 1)), 0, -1), 0,
-        (n, bit) -> if(substr({a}, 1, {longer}) = substr({b}, 1, {longer}), {longer}, n))"""
+    """Both texts, backwards, without their common start."""
     rests = f"array(reverse(substr({a}, common + 1)), reverse(substr({b}, common + 1)))"
-    return _let("common", common, rests)
+    return _let("common", common_start(a, b), rests)
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.corpus import store
-from staylake.llm.edit_distance import banded_distance, pair_sketch
+from staylake.llm.edit_distance import banded_distance, common_start, pair_sketch
 from staylake.operators.joins import lookup
+from staylake.operators.numbering import number_rows
 
 # The width of a band of lengths, and how many characters a line needs for each edit it may take.
 CHARS_PER_EDIT = 16
 # The most lines that meet in one place. A more crowded bucket is split; no match is lost.
 BUCKET_LINES = 1000
+_NEIGHBOURS = 32
 
 
 def lines_with_earlier_match(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -55,6 +57,7 @@ def _segments(lines: DataFrame, max_edits: int) -> DataFrame:
     ).selectExpr(
         "*",
         "band AS key",
+        f"band * {CHARS_PER_EDIT} AS covered",
         f"band = size div {CHARS_PER_EDIT} AS indexed",
         f"least(band, {max_edits}) AS edits",
     )
@@ -62,8 +65,11 @@ def _segments(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _cut(lines: DataFrame, parts: str, reach: str) -> DataFrame:
-    """Narrow ``key`` by each of the equal ``parts`` of a line, shifted up to ``reach`` each way."""
-    width = f"(band * {CHARS_PER_EDIT} div ({parts}))"
+    """Narrow ``key`` by each of the equal ``parts`` of a line, shifted up to ``reach`` each way.
+
+    Together the parts take ``covered`` characters, which every line indexed under the key has.
+    """
+    width = f"(covered div ({parts}))"
     start = f"if(2 * part < {parts}, part * {width}, size - ({parts} - part) * {width}) + shift"
     key = f"xxhash64(key, part, substr(wide, 4 * int({start}) + 1, 4 * int({width})))"
     # With four bytes to every character, finding a position doesn't take a walk along the text.
@@ -88,15 +94,28 @@ def _shared(postings: DataFrame) -> DataFrame:
 def _search_crowded(members: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
     """Settle buckets in which very many lines share a segment, without comparing them all.
 
-    Close variants of one line mostly match the bucket's earliest. The rest are cut four times as
-    finely, and each line is indexed under just its rarest pieces, still one more than its edits.
-    That parts the lines that share only an opening or a template.
+    Close variants of one line mostly match a neighbour in alphabetical order, read forwards or
+    backwards, or else the bucket's earliest line. For the rest, the start and end that a whole
+    bucket shares are cut off, the remainder is cut finely, and each line is indexed under just its
+    rarest pieces, still one more than its edits. That parts lines that share only a template.
     """
+    lines = suspects.join(members, "line", "left_semi")
     earliest = members.where("indexed").groupBy("key").agg(F.min_by("line", "rank").alias("line"))
-    settled = store(_verified(*_tiled(earliest, members), suspects, max_edits))
+    settled = suspects.select("line", "text").limit(0)
+
+    def unsettled(probes: DataFrame) -> DataFrame:
+        return probes.join(settled, "line", "left_anti")
+
+    for order in ("text", "reverse(text) AS text"):
+        ranked = number_rows(lines.selectExpr("line", order), ["text"], "position")
+        blocks = ranked.selectExpr(f"position div {_NEIGHBOURS} AS key", "line")
+        settled = settled.union(store(_verified(blocks, unsettled(blocks), suspects, max_edits)))
+    by_earliest = _verified(*_tiled(earliest, unsettled(members)), suspects, max_edits)
+    settled = settled.union(store(by_earliest))
 
-    parts = f"least(4 * (edits + 1), band * {CHARS_PER_EDIT} div 4)"
-    pieces = _cut(members.withColumn("bucket", F.col("key")), parts, reach="edits")
+    middles = _reversed_rests(_reversed_rests(members))
+    parts = "greatest(edits + 1, least(4 * (edits + 1), covered div 4))"
+    pieces = _cut(middles.withColumn("bucket", F.col("key")), parts, reach="edits")
     own = pieces.where("indexed").select("key", "line", "bucket", "edits")
     rarest = "slice(sort_array(collect_list(struct(count, key))), 1, int(edits) + 1).key"
     index = (
@@ -105,10 +124,25 @@ def _search_crowded(members: DataFrame, suspects: DataFrame, max_edits: int) ->
         .agg(F.expr(f"{rarest} AS keys"))
         .selectExpr("explode(keys) AS key", "line")
     )
-    probes = _cut(members.join(settled, "line", "left_anti"), parts, reach="edits")
+    probes = _cut(unsettled(middles), parts, reach="edits")
     return settled.union(_verified(*_tiled(index, probes), suspects, max_edits))
 
 
+def _reversed_rests(members: DataFrame) -> DataFrame:
+    """Each text backwards, without the start that its bucket shares. Distances stay as they are."""
+    starts = members.groupBy("key").agg(F.min("text"), F.max("text"), F.min("size"))
+    starts = starts.toDF("key", "low", "high", "shortest").selectExpr(
+        "key", "shortest", f"least(shortest, {common_start('low', 'high')}) AS common"
+    )
+    rests = lookup(members, store(starts), ["key"], "inner").selectExpr(
+        *("key", "line", "indexed", "edits"),
+        "reverse(substr(text, common + 1)) AS text",
+        "size - common AS size",
+        "shortest - common AS covered",
+    )
+    return store(rests)
+
+
 def _tiled(index: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New keys, under which each bounded block of a bucket's probes meets each of its index."""
     index, probes = (store(side.select("key", "line")) for side in (index, probes))

@@ -38,6 +38,8 @@ def families_of_lines(seed):
         alphabet = chance.sample("abcdefghijklmnopqrsé🌿", 4)
         origin = "".join(chance.choices(alphabet, k=size))
         lines += [mutated(chance, origin, chance.randrange(4), alphabet) for _ in range(25)]
+    for template in ("Page {} of the long list", "Seen by a visitor from far away on day {}"):
+        lines += [template.format(chance.randrange(10 ** chance.randint(4, 6))) for _ in range(40)]
     chance.shuffle(lines)
     return [None, "", "\n", *("\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4))]
 
@@ -62,6 +64,7 @@ def test_the_bit_parallel_distance_is_exact_within_its_band(spark, max_edits):
 @pytest.mark.parametrize("max_edits, bucket_lines", [(2, 1000), (3, 1000), (2, 3)])
 def test_removals_equal_comparing_all_pairs(spark, monkeypatch, max_edits, bucket_lines):
     monkeypatch.setattr(edit_join, "BUCKET_LINES", bucket_lines)
+    monkeypatch.setattr(edit_join, "_NEIGHBOURS", 2)
     texts = families_of_lines(max_edits + bucket_lines)
     found = remove_repeated_lines(numbered(spark, texts), max_edits=max_edits)
     assert by_id(found, "text", "n_lines", "removed_lines") == plain_dedup(texts, max_edits)
