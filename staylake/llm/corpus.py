@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.scratch import materialize
+from staylake.scratch import materialize, scratch_scope
 from staylake.session import estimated_bytes
 
 # Spark doesn't split a scan more finely than this.
@@ -81,6 +82,13 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, "false")
 
 
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    callers_scope = copy_context()
+    with scratch_scope(spark):
+        return callers_scope.run(store, compute())
+
+
 def draw(*columns: str | Column) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the given values."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("draw"), *columns), 11) / float(2**53)

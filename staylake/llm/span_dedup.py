@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from staylake.llm.corpus import document_key, spread, store, with_findings
+from staylake.llm.corpus import document_key, spread, store, store_outcome, with_findings
 from staylake.llm.words import Words, byte_set, dense_codes, expand_ranges, is_first, text_function
 from staylake.operators.joins import lookup
 
 _ENDS_SENTENCE = np.frombuffer(byte_set(rb"[.!?]"), bool)
 _CLOSES_QUOTE = np.frombuffer(byte_set(rb"""["')\]]"""), bool)
 _WORDS_PER_CLAUSE = 4
+# The spans take twice the room of the compressed text, so they are shuffled a part at a time.
+_HASH_PARTS = 2
+_HASH = ["high", "low"]
 
 # A span's hash, its range of bytes as ``start << 32 | stop``, and whether its text had it before.
 _SPANS = "array<struct<high: long, low: long, range: long, again: boolean>>"
@@ -52,22 +55,14 @@ def remove_repeated_spans(
     key, text = document_key(id_col, text_col), F.make_valid_utf8(text_col)
     find = partial(_spans, sentences=sentences, min_words=min_words, enough_words=enough_words)
     texts = spread(docs.select(key, text).toDF("document", "text"))
-    spans = store(texts.select("document", F.inline(text_function(find, _SPANS)("text"))))
-
-    # Counting hashes is far cheaper than ranking documents, so only the shared ones are ranked.
-    fresh, by_hash = spans.where("NOT again").drop("again"), ["high", "low"]
-    hashes = store(fresh.groupBy(by_hash).count().where("count > 1").drop("count"))
-    shared = store(lookup(fresh, hashes, by_hash, "left_semi"))
-    firsts = store(shared.groupBy(by_hash).agg(F.min("document").alias("first")))
-    later = lookup(shared, firsts, by_hash, "inner").where("document > first")
-    repeats = later.unionByName(spans.where("again"), allowMissingColumns=True)
-    removals = repeats.groupBy("document").agg(F.collect_set("range").alias("ranges"))
+    spans = texts.select("document", F.inline(text_function(find, _SPANS)("text")))
+    removals = store_outcome(docs.sparkSession, lambda: _removals(store(spans)))
 
     def cut(found: Column) -> Column:
         changed = F.when(found.isNotNull(), text.cast("binary"))
         return F.struct(F.arrow_udf(_cut, _CUT)(changed, found["ranges"]).alias("removed_spans"))
 
-    return with_findings(docs, key, store(removals), cut).withColumns(
+    return with_findings(docs, key, removals, cut).withColumns(
         {
             text_col: F.coalesce("removed_spans.text", text_col),
             "n_removed_words": F.col("removed_spans.n_words"),
@@ -76,6 +71,23 @@ def remove_repeated_spans(
     )
 
 
+def _removals(spans: DataFrame) -> DataFrame:
+    """The ``ranges`` of each document's spans that are not the first with their hash."""
+    fresh = spans.where("NOT again").drop("again")
+    parts = (fresh.where(f"pmod(low, {_HASH_PARTS}) = {part}") for part in range(_HASH_PARTS))
+    shared = reduce(DataFrame.union, map(_shared, parts))
+    firsts = store(shared.groupBy(_HASH).agg(F.min("document").alias("first")))
+    later = lookup(shared, firsts, _HASH, "inner").where("document > first")
+    repeats = later.unionByName(spans.where("again"), allowMissingColumns=True)
+    return repeats.groupBy("document").agg(F.collect_set("range").alias("ranges"))
+
+
+def _shared(spans: DataFrame) -> DataFrame:
+    """The spans that several documents have. Counting is far cheaper than ranking them all."""
+    hashes = store(spans.groupBy(_HASH).count().where("count > 1").drop("count"))
+    return store(lookup(spans, hashes, _HASH, "left_semi"))
+
+
 def _spans(texts: pa.Array, sentences: int, min_words: int, enough_words: int) -> pa.Array:
     words = Words.of(texts)
     bounds = _sentence_bounds(words, longest=enough_words)
