@@ -113,7 +113,8 @@ def top_hosts_by_city(star: Star, k: int = 5) -> DataFrame:
     )
     top = top_per_group(per_host, ["city"], [F.desc("n_listings"), "host_id"], k)
     totals = per_host.groupBy("city").sum("n_listings").toDF("its_city", "in_city")
-    named = lookup(materialize(top), star.hosts.select("host_id", "host_name"), ["host_id"])
+    # A host has one row per city at most, so no pass for hot keys is needed.
+    named = top.join(star.hosts.select("host_id", "host_name"), "host_id", "left")
     share = "n_listings / in_city AS city_share"
     return named.join(totals, F.expr("city <=> its_city")).selectExpr(
         "city", "position", "host_id", "host_name", "n_listings", share
