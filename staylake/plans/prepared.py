@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -71,6 +71,7 @@ class PreparedCollection:
 
     def __init__(self, store: CollectionStore):
         self.store = store
+        self._table = cache(self._open_table)
 
     def prepare(self, *names: str) -> PreparedCollection:
         """Bring the named layouts up to date, or all. Only the documents they lack are sorted."""
@@ -161,7 +162,7 @@ class PreparedCollection:
     def _build(self, name: str, folders: list[str]) -> DataFrame:
         return LAYOUTS[name].of(self.store.documents.scan(folders))
 
-    def _table(self, name: str) -> Table:
+    def _open_table(self, name: str) -> Table:
         schema = self._build(name, []).schema.toNullable()
         return Table(self.store.spark, f"{self.store.path}/layouts/{name}", schema)
 
