@@ -7,15 +7,28 @@ from __future__ import annotations
 
 # The band has twice as many diagonals and one more, and must fit a signed 64-bit sum.
 MOST_EDITS = 30
+# The sweep spells out every diagonal in SQL, so wider bands are left to Spark's own function.
+_SWEPT_EDITS = 2
+# That takes quadratic time, so very long texts are first swept for a close match.
+_LONG_CHARS, _CLOSE_EDITS = 20_000, 5
+
+
+def within_edits(a: str, b: str, edits: str) -> str:
+    """SQL for whether two texts are at most ``edits`` apart, which may be any number, by row."""
+    narrow = f"{banded_distance(a, b, _SWEPT_EDITS)} <= {edits}"
+    wide = _let("pair", _middles(a, b), f"levenshtein(pair[0], pair[1], {edits}) >= 0")
+    close = f"{banded_distance(a, b, _CLOSE_EDITS)} <= least({edits}, {_CLOSE_EDITS})"
+    return f"""CASE
+        WHEN {edits} <= {_SWEPT_EDITS} THEN {narrow}
+        WHEN length({a}) > {_LONG_CHARS} AND {close} THEN true
+        ELSE {wide} END"""
 
 
 def banded_distance(a: str, b: str, max_edits: int) -> str:
     """SQL for the edits between two texts by code point; any greater number past ``max_edits``."""
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"The number of edits must be from 0 to {MOST_EDITS}, not {max_edits}")
-    rests = _reversed_rests(a, b)
-    middles = _let("rest", rests, _reversed_rests("rest[0]", "rest[1]"))
-    letters = f"transform({middles}, middle -> array_remove(split(middle, ''), ''))"
+    letters = f"transform({_middles(a, b)}, middle -> array_remove(split(middle, ''), ''))"
     distance = _let("pair", letters, _sweep_band("pair[0]", "pair[1]", max_edits))
     return f"if(abs(length({a}) - length({b})) > {max_edits}, {max_edits + 1}, {distance})"
 
@@ -61,6 +74,11 @@ def _sweep_band(rows: str, columns: str, max_edits: int) -> str:
     return f"aggregate({columns}, {start}, (s, letter) -> {step}, s -> s.distance)"
 
 
+def _middles(a: str, b: str) -> str:
+    """Both texts without their common start and end, which leaves their distance as it is."""
+    return _let("rest", _reversed_rests(a, b), _reversed_rests("rest[0]", "rest[1]"))
+
+
 def _reversed_rests(a: str, b: str) -> str:
     """Both texts, backwards, without their common start."""
     rests = f"array(reverse(substr({a}, common + 1)), reverse(substr({b}, common + 1)))"

@@ -3,157 +3,193 @@
 After Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins" (2011).
 
 A line that may take ``e`` edits is indexed under ``e + 1`` segments, of which any such edits leave
-one whole. Lines in one band of lengths are cut alike, half the segments counted from the start and
-half from the end. So a line probes only the bands near its length, and each segment only within
-the shift that the edits on its nearer side can cause. Every candidate is then verified exactly.
-
-Only the existence of an earlier match is asked for. Pairs are therefore never written out, and a
-line stops at its first match.
+one whole. All segments for one band of lengths are equally wide, so a line probes with at most one
+window per character, however many edits it may take. A hit counts only within the shift that the
+edits can cause. Every candidate is then verified exactly.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.corpus import store
-from staylake.llm.edit_distance import banded_distance, common_start, pair_sketch
+from staylake.llm.corpus import spread, store
+from staylake.llm.edit_distance import pair_sketch, within_edits
 from staylake.operators.joins import lookup
 from staylake.operators.numbering import number_rows
 
-# The width of a band of lengths, and how many characters a line needs for each edit it may take.
+# How many characters a line needs for each edit it may take.
 CHARS_PER_EDIT = 16
 # The most lines that meet in one place. A more crowded bucket is split; no match is lost.
 BUCKET_LINES = 1000
 _NEIGHBOURS = 32
+_PIECE_CHARS = 4
+# Longer lines may take so many edits that their sketches rule nothing out.
+_SKETCHED_CHARS = 160
+# Windows take many times the room of their text, so they are shuffled a few bands at a time.
+_PASSES = 12
+_SMALLEST_PASS_CHARS = 16_000_000
 
 
-def lines_with_earlier_match(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The ``text`` of each line that is similar to one of lower ``rank``, possibly several times.
+def lines_with_earlier_match(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
+    """The ``text`` of each line that is similar to one of lower ``rank``.
 
     ``lines`` has distinct texts. Two are similar within one edit for every ``CHARS_PER_EDIT``
-    characters of the shorter, up to ``max_edits``.
+    characters of the shorter, and within ``max_edits`` if that is given.
     """
+    if max_edits is not None and max_edits < 0:
+        raise ValueError(f"The number of edits must be 0 or more, not {max_edits}")
     lines = lines.selectExpr("xxhash64(text) AS line", "rank", "text", "length(text) AS size")
     lines = lines.where(f"size >= {CHARS_PER_EDIT}")
-    postings = store(_shared(_segments(lines, max_edits).select("key", "line", "indexed")))
-    suspects = lines.join(postings, "line", "left_semi")
-    suspects = store(suspects.withColumn("sketch", F.expr(pair_sketch("text"))))
-
-    crowded = store(postings.groupBy("key").count().where(f"count > {BUCKET_LINES}").select("key"))
-    ordinary = lookup(postings, crowded, ["key"], "left_anti")
-    found = _verified(ordinary.where("indexed"), ordinary, suspects, max_edits)
-    if not crowded.isEmpty():
-        members = store(lookup(_segments(suspects, max_edits), crowded, ["key"], "left_semi"))
-        found = found.union(_search_crowded(members, suspects, max_edits))
-    return found.select("text")
-
-
-def _segments(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each line with every ``key`` that it probes. Under those marked it is also ``indexed``."""
-    shortest = f"greatest(1, (size - {max_edits}) div {CHARS_PER_EDIT})"
-    banded = lines.selectExpr(
-        "*", f"explode(sequence({shortest}, (size + {max_edits}) div {CHARS_PER_EDIT})) AS band"
-    ).selectExpr(
-        "*",
-        "band AS key",
-        f"band * {CHARS_PER_EDIT} AS covered",
-        f"band = size div {CHARS_PER_EDIT} AS indexed",
-        f"least(band, {max_edits}) AS edits",
-    )
-    return _cut(banded, parts="edits + 1", reach="least(part, edits - part)")
+    passes = (store(_meetings(lines, *bands, max_edits)) for bands in _band_ranges(lines))
+    meetings = reduce(DataFrame.union, passes)
+
+    found = _verified(meetings.where("other IS NOT NULL"), lines, max_edits)
+    crowd = meetings.where("other IS NULL")
+    if not crowd.isEmpty():
+        members = store(lines.join(crowd, "line", "left_semi"))
+        found = found.union(_search_crowded(members, max_edits))
+    return lines.join(found, "line", "left_semi").select("text")
+
+
+def _edits(size: str, max_edits: int | None) -> str:
+    by_length = f"int({size} div {CHARS_PER_EDIT})"
+    return by_length if max_edits is None else f"least({by_length}, {max_edits})"
 
 
-def _cut(lines: DataFrame, parts: str, reach: str) -> DataFrame:
-    """Narrow ``key`` by each of the equal ``parts`` of a line, shifted up to ``reach`` each way.
+def _band(size: str) -> str:
+    """A length rounded down to its three highest bits. Similar lines are at most a band apart."""
+    return f"({size}) & shiftleft(7, length(bin({size})) - 3)"
 
-    Together the parts take ``covered`` characters, which every line indexed under the key has.
+
+def _band_ranges(lines: DataFrame) -> list[tuple[int, int]]:
+    """The first and last band of each pass. Together they cover all lines."""
+    totals = sorted(lines.groupBy(F.expr(_band("size"))).agg(F.sum("size")).collect())
+    share = max(sum(chars for _, chars in totals) / _PASSES, _SMALLEST_PASS_CHARS)
+    ranges, filled = [(0, 0)], 0
+    for band, chars in totals:
+        if filled and filled + chars > share:
+            ranges.append((band, band))
+            filled = 0
+        ranges[-1] = ranges[-1][0], band
+        filled += chars
+    return ranges
+
+
+def _meetings(lines: DataFrame, first: int, last: int, max_edits: int | None) -> DataFrame:
+    """Each ``line`` of some bands with each ``other``, no longer, of which it holds a segment.
+
+    The lines that meet in a crowded bucket are listed singly instead, with a null ``other``.
     """
-    width = f"(covered div ({parts}))"
-    start = f"if(2 * part < {parts}, part * {width}, size - ({parts} - part) * {width}) + shift"
-    key = f"xxhash64(key, part, substr(wide, 4 * int({start}) + 1, 4 * int({width})))"
+    edits = _edits("size", max_edits)
+    own, above = _band("size"), _band(f"size + {edits}")
+    lines = spread(lines.where(f"({above}) >= {first} AND ({own}) <= {last}"))
+    fewest = f"greatest(1, band div {CHARS_PER_EDIT + 1})"
+    segment = f"int({fewest} * {CHARS_PER_EDIT} div ({fewest} + 1))"
+
+    # A wide segment is indexed without its first and without its last character. One of the two
+    # starts at an even place of any line that holds the segment, which halves the probes.
+    def banded(bands: str) -> DataFrame:
+        return (
+            lines.selectExpr("*", f"explode(array_distinct(array({bands}))) AS band")
+            .where(f"band BETWEEN {first} AND {last}")
+            .selectExpr("*", f"{segment} AS segment", f"if({segment} >= 14, 2, 1) AS step")
+            .selectExpr("*", "segment - step + 1 AS width")
+        )
+
+    probes = _windows(banded(own), "(size - width) div step + 1", "n * step")
+    places = _places(probes.repartition("key"))
+    starts = f"(n div step) * size div ({edits} + 1) + n % step"
+    index = _windows(banded(f"{own}, {above}"), f"({edits} + 1) * step", starts)
+    index = store(_places(index))
+    crowded = store(index.groupBy("key").count().where(f"count > {BUCKET_LINES}").select("key"))
+    shorter = "(b.size < a.size OR b.size = a.size AND b.line < a.line)"
+    if crowded.isEmpty():
+        return _hits(index, places, shorter, max_edits)
+
+    pairs = _hits(index.join(crowded, "key", "left_anti"), places, shorter, max_edits)
+    postings = index.select("key", "line").union(probes.select("key", "line"))
+    crowd = postings.join(crowded, "key", "left_semi").select("line").distinct()
+    return pairs.unionByName(crowd, allowMissingColumns=True)
+
+
+def _windows(lines: DataFrame, count: str, start: str) -> DataFrame:
+    """The ``key`` of ``count`` windows of each line, the ``n``-th of them ``at`` its ``start``."""
     # With four bytes to every character, finding a position doesn't take a walk along the text.
+    # Behind a generator the fields are computed once per line, not again for every window.
+    fields = F.struct(*lines.drop("text", "rank").columns, F.encode("text", "UTF-32").alias("wide"))
     return (
-        lines.selectExpr("*", "encode(text, 'UTF-32') AS wide")
-        .selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part")
-        .selectExpr("*", f"explode(sequence(-({reach}), {reach})) AS shift")
-        .withColumns({"key": F.expr(key), "indexed": F.expr("indexed AND shift = 0")})
-        .drop("wide", "part", "shift")
+        lines.select(F.inline(F.array(fields)))
+        .selectExpr("*", f"explode(sequence(0L, {count} - 1)) AS n")
+        .selectExpr("*", f"int({start}) AS at")
+        .selectExpr(
+            "xxhash64(band, substr(wide, 4 * at + 1, 4 * width)) AS key", "line", "size", "at"
+        )
     )
 
 
-def _shared(postings: DataFrame) -> DataFrame:
-    """The postings through which two lines meet. Most lines have none and need no further work."""
-    buckets = postings.where("indexed").groupBy("key")
-    buckets = buckets.agg(F.expr("count(*) > 1 AS several"), F.min("line").alias("other"))
-    hits = lookup(postings, buckets, ["key"], "inner").where("several OR other != line")
-    both = "array(struct(line, indexed), struct(other AS line, true AS indexed))"
-    return hits.selectExpr("key", f"inline({both})").distinct()
+def _places(windows: DataFrame) -> DataFrame:
+    """One row per line and key, with the range of places, as a line may repeat itself."""
+    places = F.min("at").alias("low"), F.max("at").alias("high")
+    return windows.groupBy("key", "line", "size").agg(*places)
 
 
-def _search_crowded(members: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Settle buckets in which very many lines share a segment, without comparing them all.
+def _hits(index: DataFrame, probes: DataFrame, wanted: str, max_edits: int | None) -> DataFrame:
+    """The ``wanted`` pairs of a probing ``line`` (a) and an indexed ``other`` (b) that may match.
 
-    Close variants of one line mostly match a neighbour in alphabetical order, read forwards or
-    backwards, or else the bucket's earliest line. For the rest, the start and end that a whole
-    bucket shares are cut off, the remainder is cut finely, and each line is indexed under just its
-    rarest pieces, still one more than its edits. That parts lines that share only a template.
+    A whole segment's shifts against the start and against the end add up to the edits at most.
     """
-    lines = suspects.join(members, "line", "left_semi")
-    earliest = members.where("indexed").groupBy("key").agg(F.min_by("line", "rank").alias("line"))
-    settled = suspects.select("line", "text").limit(0)
+    edits = _edits("least(a.size, b.size)", max_edits)
+    in_reach = f"""
+        a.key = b.key AND {wanted} AND abs(a.size - b.size) <= {edits}
+        AND 2L * (a.high - b.low) >= a.size - b.size - {edits}
+        AND 2L * (a.low - b.high) <= a.size - b.size + {edits}"""
+    hits = probes.alias("a").join(index.alias("b"), F.expr(in_reach))
+    return hits.selectExpr("a.line", "b.line AS other").distinct()
 
-    def unsettled(probes: DataFrame) -> DataFrame:
-        return probes.join(settled, "line", "left_anti")
 
+def _search_crowded(lines: DataFrame, max_edits: int | None) -> DataFrame:
+    """Settle the lines of which very many share a segment, without comparing them all.
+
+    Close variants of one line mostly match a neighbour in alphabetical order, read forwards or
+    backwards. For the rest, all lines are cut finely, and each is indexed under just its rarest
+    pieces, still one more than its edits. That parts lines that share only a template.
+    """
+    settled = lines.select("line").limit(0)
     for order in ("text", "reverse(text) AS text"):
-        ranked = number_rows(lines.selectExpr("line", order), ["text"], "position")
-        blocks = ranked.selectExpr(f"position div {_NEIGHBOURS} AS key", "line")
-        settled = settled.union(store(_verified(blocks, unsettled(blocks), suspects, max_edits)))
-    by_earliest = _verified(*_tiled(earliest, unsettled(members)), suspects, max_edits)
-    settled = settled.union(store(by_earliest))
-
-    middles = _reversed_rests(_reversed_rests(members))
-    parts = "greatest(edits + 1, least(4 * (edits + 1), covered div 4))"
-    pieces = _cut(middles.withColumn("bucket", F.col("key")), parts, reach="edits")
-    own = pieces.where("indexed").select("key", "line", "bucket", "edits")
-    rarest = "slice(sort_array(collect_list(struct(count, key))), 1, int(edits) + 1).key"
+        ranked = number_rows(lines.selectExpr("line", "rank", order), ["text"], "position")
+        blocks = ranked.selectExpr(f"position div {_NEIGHBOURS} AS key", "line", "rank")
+        pairs = blocks.join(settled, "line", "left_anti")
+        pairs = pairs.join(blocks.toDF("key", "other", "earlier"), "key").where("earlier < rank")
+        settled = settled.union(_verified(store(pairs.select("line", "other")), lines, max_edits))
+
+    cut = lines.selectExpr("*", "0 AS band", f"{_PIECE_CHARS} AS width")
+    own = _windows(cut, "size div width", "n * width")
+    rarest = "sort_array(collect_list(struct(count, key, at)))"
     index = (
-        lookup(own, own.groupBy("key").count(), ["key"], "inner")
-        .groupBy("bucket", "line", "edits")
-        .agg(F.expr(f"{rarest} AS keys"))
-        .selectExpr("explode(keys) AS key", "line")
-    )
-    probes = _cut(unsettled(middles), parts, reach="edits")
-    return settled.union(_verified(*_tiled(index, probes), suspects, max_edits))
-
-
-def _reversed_rests(members: DataFrame) -> DataFrame:
-    """Each text backwards, without the start that its bucket shares. Distances stay as they are."""
-    starts = members.groupBy("key").agg(F.min("text"), F.max("text"), F.min("size"))
-    starts = starts.toDF("key", "low", "high", "shortest").selectExpr(
-        "key", "shortest", f"least(shortest, {common_start('low', 'high')}) AS common"
-    )
-    rests = lookup(members, store(starts), ["key"], "inner").selectExpr(
-        *("key", "line", "indexed", "edits"),
-        "reverse(substr(text, common + 1)) AS text",
-        "size - common AS size",
-        "shortest - common AS covered",
+        lookup(own, store(own.groupBy("key").count()), ["key"], "inner")
+        .groupBy("line", "size")
+        .agg(F.expr(f"slice({rarest}, 1, {_edits('size', max_edits)} + 1) AS pieces"))
+        .selectExpr("line", "size", "inline(pieces)")
     )
-    return store(rests)
+    probes = _windows(cut.join(settled, "line", "left_anti"), "size - width + 1", "n")
+    pairs = store(_hits(*_tiled(_places(index), _places(probes)), "a.line != b.line", max_edits))
+    return settled.union(_verified(pairs, lines, max_edits))
 
 
 def _tiled(index: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New keys, under which each bounded block of a bucket's probes meets each of its index."""
-    index, probes = (store(side.select("key", "line")) for side in (index, probes))
+    index, probes = store(index), store(probes)
     blocks = F.expr(f"ceil(count(*) / {BUCKET_LINES})")
     rows, columns = (side.groupBy("key").agg(blocks) for side in (index, probes))
     shapes = store(rows.join(columns, "key").toDF("key", "rows", "columns"))
 
     def dealt(side: DataFrame, row: str, column: str) -> DataFrame:
         tiles = lookup(side, shapes, ["key"], "inner")
-        tiles = tiles.selectExpr("key", "line", f"{row} AS row", f"{column} AS column")
-        return tiles.selectExpr("xxhash64(key, row, column) AS key", "line")
+        tiles = tiles.selectExpr(*side.columns, f"{row} AS row", f"{column} AS column")
+        return tiles.withColumn("key", F.xxhash64("key", "row", "column")).select(side.columns)
 
     return (
         dealt(index, "pmod(line, rows)", "explode(sequence(0, columns - 1))"),
@@ -161,15 +197,31 @@ def _tiled(index: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _verified(index: DataFrame, probes: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """The ``line`` and ``text`` of the probes that are similar to an earlier line of their key."""
-    probing = probes.select("key", "line").join(lines, "line").alias("a")
-    indexed = index.select("key", "line").join(lines, "line").alias("b")
-    edits = f"least(a.size div {CHARS_PER_EDIT}, b.size div {CHARS_PER_EDIT}, {max_edits})"
-    similar = f"""
-        a.key = b.key AND CASE
-            WHEN abs(a.size - b.size) > {edits} THEN false
-            WHEN bit_count(a.sketch ^ b.sketch) + abs(a.size - b.size) > 4 * {edits} THEN false
-            WHEN a.rank <= b.rank THEN false
-            ELSE {banded_distance("a.text", "b.text", max_edits)} <= {edits} END"""
-    return probing.join(indexed, F.expr(similar), "left_semi").select("line", "text")
+def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int | None) -> DataFrame:
+    """The later ``line`` of each pair that is similar.
+
+    One match is enough, so a line meets its other candidates only if its earliest one fails.
+    """
+    involved = pairs.selectExpr("explode(array(line, other)) AS line").distinct()
+    sketch = F.expr(f"if(size < {_SKETCHED_CHARS}, {pair_sketch('text')}, NULL)")
+    lines = store(lines.join(involved, "line", "left_semi").withColumn("sketch", sketch))
+    others = lines.withColumnRenamed("line", "other")
+    edits = _edits("least(a.size, b.size)", max_edits)
+    similar = f"""CASE
+        WHEN abs(a.size - b.size) > {edits} THEN false
+        WHEN bit_count(a.sketch ^ b.sketch) + abs(a.size - b.size) > 4 * {edits} THEN false
+        ELSE {within_edits("a.text", "b.text", edits)} END"""
+
+    def with_lines(some: DataFrame) -> DataFrame:
+        return some.join(lines.alias("a"), "line").join(others.alias("b"), "other")
+
+    ordered = with_lines(pairs).selectExpr(
+        "if(a.rank > b.rank, line, other) AS line",
+        "if(a.rank > b.rank, other, line) AS other",
+        "least(a.rank, b.rank) AS earlier",
+    )
+    earliest = ordered.groupBy("line").agg(F.min_by("other", "earlier").alias("other"))
+    settled = store(with_lines(earliest).where(similar).select("line"))
+    rest = ordered.select("line", "other").join(settled, "line", "left_anti")
+    rest = rest.join(earliest, ["line", "other"], "left_anti")
+    return settled.union(store(with_lines(rest).where(similar).select("line").distinct()))

@@ -13,14 +13,15 @@ _DIGEST = "unhex(md5(text)) AS digest"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None
 ) -> DataFrame:
     """Rewrite the text without its repeated lines, and add ``n_lines`` and ``removed_lines``.
 
     A line goes if any earlier line of any document is within one edit for every 16 characters of
-    the shorter of the two, up to ``max_edits``. So short lines go only as exact repeats, and no
-    two lines that stay are similar. Lines end at ``\\n`` and are ordered by ``document_key`` and
-    then by their number, from 0, which is how ``removed_lines`` lists them.
+    the shorter of the two, with no upper limit unless ``max_edits`` gives one. So short lines go
+    only as exact repeats, and no two lines that stay are similar. Lines end at ``\\n`` and are
+    ordered by ``document_key`` and then by their number, from 0, which is how ``removed_lines``
+    lists them.
 
     Lines of only white space always stay. A null text stays null, and it and the empty text have
     no lines. Lines of any length are compared whole. Repeated rows get the same result.

@@ -51,7 +51,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one within two edits."""
+    """Every document without the lines within one edit per 16 characters of an earlier one."""
     return remove_repeated_lines(_documents(spark, data_dir)).selectExpr(
         "doc_id", "text", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines"
     )

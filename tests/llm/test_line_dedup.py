@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 
 from staylake.llm import corpus, edit_join
-from staylake.llm.edit_distance import banded_distance, pair_sketch
+from staylake.llm.edit_distance import banded_distance, pair_sketch, within_edits
 from staylake.llm.line_dedup import remove_repeated_lines
 from staylake.scratch import materialize
 from tests.llm.corpora import by_id, edits, mutated, numbered, prose, space_words, table
@@ -70,7 +71,48 @@ def test_removals_equal_comparing_all_pairs(spark, monkeypatch, max_edits, bucke
     assert by_id(found, "text", "n_lines", "removed_lines") == plain_dedup(texts, max_edits)
 
 
-def test_hot_and_very_long_lines_without_python(spark, as_if_large, monkeypatch, capsys):
+def test_any_number_of_edits_is_verified_exactly(spark):
+    chance = random.Random(4)
+    origins = ["".join(chance.choices("abé🌿", k=chance.randrange(120))) for _ in range(200)]
+    pairs = [(text, mutated(chance, text, chance.randrange(90))) for text in origins]
+    cases = [(a, b, edits(a, b) + spare, spare >= 0) for a, b in pairs for spare in (-2, -1, 0)]
+    rows = table(spark, cases, "a string, b string, allowed int, expected boolean")
+    wrong = rows.where("allowed >= 0").where(f"{within_edits('a', 'b', 'allowed')} != expected")
+    assert wrong.collect() == []
+
+
+def test_the_allowed_edits_grow_with_the_line(spark):
+    chance = random.Random(5)
+    start, end = prose(chance, 2), prose(chance, 2)
+    cases = {f"{start} garden {end}": [], f"{start} kitchen {end}": [0]}
+    for size in (48, 127, 160, 255, 319, 1000, 5000):
+        for kind in ("replace", "insert", "delete"):
+            for extra in (0, 1):
+                letters, n_edits = chance.choices("abcdefghé🌿", k=size), size // 16 + extra
+                origin = "".join(letters)
+                for at in (n * size // n_edits + 5 for n in range(n_edits)):
+                    letters[at] = "#" if kind == "replace" else f"#{letters[at]}"
+                first, second = [origin, "".join(letters)][:: -1 if kind == "delete" else 1]
+                cases |= {first: [], second: [] if extra else [0]}
+    found = remove_repeated_lines(numbered(spark, cases))
+    assert by_id(found, "removed_lines") == list(cases.values())
+
+
+@pytest.mark.parametrize("bucket_lines", [1000, 3])
+def test_unlimited_removals_equal_comparing_all_pairs(spark, monkeypatch, bucket_lines):
+    monkeypatch.setattr(edit_join, "BUCKET_LINES", bucket_lines)
+    monkeypatch.setattr(edit_join, "_NEIGHBOURS", 2)
+    monkeypatch.setattr(edit_join, "_PASSES", 2)
+    monkeypatch.setattr(edit_join, "_SMALLEST_PASS_CHARS", 1)
+    chance = random.Random(bucket_lines)
+    origins = ["".join(chance.choices("abé🌿", k=size)) for size in (19, 46, 62, 124, 155)] * 10
+    texts = [mutated(chance, text, chance.randrange(len(text) // 9)) for text in origins]
+    found = remove_repeated_lines(numbered(spark, texts))
+    assert by_id(found, "text", "n_lines", "removed_lines") == plain_dedup(texts, math.inf)
+
+
+@pytest.mark.parametrize("max_edits", [2, None])
+def test_hot_and_very_long_lines_without_python(spark, as_if_large, monkeypatch, capsys, max_edits):
     def explained(rows):
         rows.explain()
         return materialize(rows)
@@ -78,8 +120,9 @@ def test_hot_and_very_long_lines_without_python(spark, as_if_large, monkeypatch,
     monkeypatch.setattr(corpus, "materialize", explained)
     long_line, notice = prose(random.Random(1), 2000), "All rights reserved."
     texts = [long_line, f"x{long_line}y", f"xx{long_line}yyy", *[f"{notice}\n{notice}"] * 300]
-    found = remove_repeated_lines(numbered(spark, texts))
-    assert by_id(found, "text") == [long_line, "", texts[2], notice, *[""] * 299]
+    found = remove_repeated_lines(numbered(spark, texts), max_edits=max_edits)
+    third = texts[2] if max_edits else ""
+    assert by_id(found, "text") == [long_line, "", third, notice, *[""] * 299]
     found.explain()
     plans = capsys.readouterr().out
     assert "_salt" in plans
