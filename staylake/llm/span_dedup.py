@@ -17,7 +17,8 @@ from staylake.operators.joins import lookup
 
 _ENDS_SENTENCE = np.frombuffer(byte_set(rb"[.!?]"), bool)
 _CLOSES_QUOTE = np.frombuffer(byte_set(rb"""["')\]]"""), bool)
-_WORDS_PER_CLAUSE = 4
+# The most words between two cuts of a run-on sentence; the mean is four.
+_CLAUSE_WORDS = 7
 # The spans take twice the room of the compressed text, so they are shuffled a part at a time.
 _HASH_PARTS = 2
 _HASH = ["high", "low"]
@@ -41,9 +42,9 @@ def remove_repeated_spans(
     A sentence ends with its line, or with ``.``, ``!`` or ``?`` before white space. A span is a
     run of at least ``sentences`` sentences and ``min_words`` words, so that stock phrases don't
     match by chance; a run of ``enough_words`` words is one however few its sentences. A sentence
-    longer than that is cut at places that its words' hashes pick, so that text without punctuation
-    is cut alike wherever it stands. The shortest spans that start and that end at each sentence
-    are hashed, white space aside, to 128 bits.
+    longer than that is cut at the smallest hash of every seven word pairs in a row, ties included,
+    so that text without punctuation is cut often, and alike wherever it stands. The shortest spans
+    that start and that end at each sentence are hashed, white space aside, to 128 bits.
 
     Of equal spans the first stays, by ``document_key`` and then position, and the sentences of all
     others go, also within one document. ``removed_spans`` has the ``start`` and ``stop`` of each
@@ -133,12 +134,24 @@ def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
 
     bounds = np.flatnonzero(begins)
     runs_on = np.diff(bounds) > longest
-    _, inside = expand_ranges(bounds[:-1][runs_on] + 1, bounds[1:][runs_on])
+    sentence, inside = expand_ranges(bounds[:-1][runs_on] + 1, bounds[1:][runs_on])
     hashes = np.fromiter(map(xxh3_64_intdigest, words.runs(inside - 1, inside + 1)), np.uint64)
-    begins[inside[hashes % _WORDS_PER_CLAUSE == 0]] = True
+    begins[inside[_winnowed(hashes, sentence, min(_CLAUSE_WORDS, longest))]] = True
     return np.flatnonzero(begins)
 
 
+def _winnowed(hashes: np.ndarray, groups: np.ndarray, window: int) -> np.ndarray:
+    """Which hashes are the smallest, or tie for it, of some ``window`` in a row of one group."""
+    n_windows = max(len(hashes) - window + 1, 0)
+    places = [slice(shift, shift + n_windows) for shift in range(window)]
+    smallest = reduce(np.minimum, (hashes[place] for place in places))
+    in_one_group = groups[places[0]] == groups[places[-1]]
+    picked = np.zeros(len(hashes), bool)
+    for place in places:
+        picked[place] |= in_one_group & (hashes[place] == smallest)
+    return picked
+
+
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     rows = zip(texts.to_numpy(zero_copy_only=False), ranges.to_numpy(zero_copy_only=False))
     results = [_without(text, each) if text else (None, 0, []) for text, each in rows]

@@ -72,3 +72,12 @@ def test_a_passage_without_punctuation_is_found_inside_other_sentences(spark):
     texts = [f"{word(chance)} {passage} {prose(chance, 2)}" for passage in passages * 2]
     n_removed = by_id(remove_repeated_spans(numbered(spark, texts)), "n_removed_words")
     assert max(n_removed[:30]) == 0 and 15 <= min(n_removed[30:]) <= max(n_removed) <= 53
+
+
+def test_a_long_run_of_one_word_or_phrase_is_found_in_another_text(spark):
+    # Junk text, made up for the test.
+    runs = [f"{unit} " * 200 for unit in ("ka", "lo", "mi", "ren", "tu sa", "vel or ni")]
+    texts = [f"{start} {run}{end}" for start, end in ("AB", "CD") for run in runs]
+    left = by_id(remove_repeated_spans(numbered(spark, texts)), "text")
+    assert all(text.startswith(f"A {run[:2]}") for text, run in zip(left, runs))
+    assert all(len(space_words(text)) <= 8 for text in left[len(runs) :])
