@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import string
 
 import pytest
 
-from staylake.llm import corpus, edit_join
+from staylake.llm import bloom, corpus, edit_join
 from staylake.llm.edit_distance import banded_distance, pair_sketch, within_edits
 from staylake.llm.line_dedup import remove_repeated_lines
 from staylake.scratch import materialize
 from tests.llm.corpora import by_id, edits, mutated, numbered, prose, space_words, table
+from tests.measuring import costs
 
 
 def plain_dedup(texts, max_edits):
@@ -127,3 +129,32 @@ def test_hot_and_very_long_lines_without_python(spark, as_if_large, monkeypatch,
     plans = capsys.readouterr().out
     assert "_salt" in plans
     assert not any(node in plans for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+
+
+def test_windows_that_meet_nothing_are_not_shuffled(spark):
+    chance = random.Random(6)
+    texts = ["".join(chance.choices(string.ascii_lowercase, k=500)) for _ in range(400)]
+    with costs(spark) as cost:
+        found = remove_repeated_lines(numbered(spark, [*texts, texts[0][9:]]))
+        assert by_id(found, "text") == [*texts, ""]
+    assert 0 < cost.shuffled_rows < sum(map(len, texts)) / 8
+
+
+@pytest.mark.parametrize("most_words", [bloom.MOST_WORDS, 1])
+def test_evenly_spread_edits_are_found_by_a_filter_of_any_size(spark, monkeypatch, most_words):
+    monkeypatch.setattr(bloom, "MOST_WORDS", most_words)
+    monkeypatch.setattr(edit_join, "_PASSES", 2)
+    monkeypatch.setattr(edit_join, "_SMALLEST_PASS_CHARS", 1)
+    chance, texts = random.Random(most_words), []
+    for size in list(range(16, 260)) * 12:
+        letters, n_edits = chance.choices(f"{string.ascii_lowercase}é🌿", k=size), size // 16
+        origin, bounds = "".join(letters), [n * size // (n_edits + 1) for n in range(n_edits + 2)]
+        grown = 0
+        for part in chance.sample(range(n_edits + 1), n_edits):
+            at = chance.randrange(bounds[part], bounds[part + 1])
+            changes = ["#", f"#{letters[at]}", f"{letters[at]}#", *[""] * 2 * (grown > 0)]
+            letters[at] = chance.choice(changes)
+            grown += len(letters[at]) - 1
+        texts += chance.sample([origin, "".join(letters)], 2)
+    found = remove_repeated_lines(numbered(spark, texts))
+    assert by_id(found, "removed_lines") == [[], [0]] * (len(texts) // 2)
