@@ -9,7 +9,7 @@ import string
 import pytest
 
 from staylake.llm import bloom, corpus, edit_join
-from staylake.llm.edit_distance import banded_distance, pair_sketch, within_edits
+from staylake.llm.edit_distance import banded_distance, close_by_pieces, pair_sketch, within_edits
 from staylake.llm.line_dedup import remove_repeated_lines
 from staylake.scratch import materialize
 from tests.llm.corpora import by_id, edits, mutated, numbered, prose, space_words, table
@@ -158,3 +158,13 @@ def test_evenly_spread_edits_are_found_by_a_filter_of_any_size(spark, monkeypatc
         texts += chance.sample([origin, "".join(letters)], 2)
     found = remove_repeated_lines(numbered(spark, texts))
     assert by_id(found, "removed_lines") == [[], [0]] * (len(texts) // 2)
+
+
+def test_pieces_prove_close_texts_close_and_no_others(spark):
+    chance = random.Random(7)
+    origins = [prose(chance, 12)[: chance.randrange(600)] for _ in range(100)]
+    pairs = [(text, mutated(chance, text, chance.randrange(6))) for text in origins]
+    pairs += [(origins[0], origins[0] + "x" * 300), (origins[0] + "x" * 300, origins[0]), ("", "")]
+    rows = table(spark, pairs, "a string, b string").selectExpr("*", "levenshtein(a, b) AS exact")
+    proofs = (close_by_pieces("a", "b", allowed) for allowed in ("exact - 1", "4 * exact"))
+    assert set(map(tuple, rows.selectExpr(*proofs).collect())) == {(False, True)}
