@@ -77,11 +77,14 @@ def split_exports(exports: DataFrame, *carried: str) -> DataFrame:
 
     ragged = "array_position(transform(grid, cells -> array_size(cells) <=> width), false) - 1"
     fault = f"if(bad_record > 0, {grammar.record_fault('grid[int(bad_record)]')}, header_fault)"
+    kept = ("file_id", *carried, "places", "grid")
     return (
         grammar.with_layout(files)
         .selectExpr("*", f"transform(records, record -> {grammar.cells_of('record')}) AS grid")
         .selectExpr("*", f"if(header_fault IS NULL, {ragged}, 0) AS bad_record")
-        .selectExpr("*", f"{fault} AS fault")
+        # Behind a generator these are computed once per file. Spark would else copy them into a
+        # caller's filter, where each record's width check would split the whole file again.
+        .selectExpr(*kept, f"inline(array(struct(bad_record, {fault} AS fault)))")
         .selectExpr("*", "posexplode_outer(if(fault IS NULL, grid, NULL)) AS (place, cells)")
         .select(
             "file_id",

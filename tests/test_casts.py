@@ -9,9 +9,10 @@ import pytest
 
 from staylake.functions import casts
 from staylake.functions.text import ascii_lower, month_of_date, words
+from staylake.queries import steps
 from staylake.schemas import TEXT, schema_of
 from staylake.scratch import materialize
-from tests.builders import frame
+from tests.builders import csv_text, exports, frame
 from tests.comparing import tuples
 
 EDGE_CASES = [
@@ -59,6 +60,22 @@ def test_several_integers_at_once_equal_one_at_a_time(spark):
     assert all(several == [one] for several, one in found.values())
 
 
+@pytest.mark.parametrize(
+    "query, column",
+    [
+        (steps.cast_double, "latitude"),
+    ],
+)
+def test_a_cast_does_not_split_an_export_again_for_each_record(spark, tmp_path, query, column):
+    export = csv_text(*({column: number} for number in range(1, 5001)))
+    exports(spark, export, "cut").write.parquet(str(tmp_path / "listing_files.parquet"))
+    cast = query(spark, str(tmp_path))
+    plan = cast._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Filter .*regexp_extract_all\(content", plan)
+    found = sorted(tuples(cast, "record_no", f"{column}_value"))
+    assert found == [(number, number) for number in range(1, 5001)]
+
+
 def test_only_the_exact_tokens_are_missing(spark):
     lookalikes = [" ", "na", "NA ", "none", "Null", "NAN"]
     found = applied(spark, [*casts.MISSING_TOKENS, *lookalikes], casts.present("text"))

@@ -12,7 +12,8 @@ import pytest
 from staylake.functions.casts import MISSING_TOKENS
 from staylake.operators.nesting import flatten
 from staylake.schemas import DOCUMENT, DUMP_LINES, LISTING_COLUMNS
-from staylake.sources.csv_exports import read_exports, split_exports, write_staging
+from staylake.scratch import materialize
+from staylake.sources.csv_exports import Staging, read_exports, split_exports, write_staging
 from staylake.sources.json_lines import parse_lines
 from staylake.sources.large_csv import split_large_export
 from tests.builders import HEADER, csv_text, exports, frame
@@ -100,6 +101,16 @@ def test_files_are_numbered_by_age_and_lose_their_byte_order_mark(spark, tmp_pat
     assert found == list(enumerate(texts, 1))
 
 
+def test_leaving_out_malformed_files_splits_no_file_again(spark):
+    def splits(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("_all(content")
+
+    split = split_exports(materialize(exports(spark, csv_text({"id": 1}, {"id": 2}), "cut")))
+    sound = Staging.of(split).records
+    assert 0 < splits(sound) <= splits(split)
+    assert sorted_tuples(sound, "file_id", "record_no", "id") == [(1, 1, "1"), (1, 2, "2")]
+
+
 def test_both_readers_understand_every_file_alike(spark, tmp_path, as_if_large):
     chance = random.Random(3)
     pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", "\r", "é", "x", ',"', '",']
