@@ -65,6 +65,7 @@ def test_several_integers_at_once_equal_one_at_a_time(spark):
     [
         (steps.cast_double, "latitude"),
         (steps.cast_int32, "host_id"),
+        (steps.cast_long, "id"),
     ],
 )
 def test_a_cast_does_not_split_an_export_again_for_each_record(spark, tmp_path, query, column):
