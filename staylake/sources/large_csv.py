@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators.joins import lookup
-from staylake.operators.numbering import number_rows
+from staylake.operators.numbering import number_across_ranges
 from staylake.operators.selection import first_per_key
 from staylake.operators.sequences import Sequences
 from staylake.scratch import materialize
-from staylake.session import leaves_cores_idle, task_count
+from staylake.session import shuffle_partitions
 from staylake.sources import csv_grammar as grammar
 from staylake.sources.csv_exports import list_exports
 from staylake.sources.file_order import number_in_file_order
 
 _BYTE_ORDER_MARK_BYTES = 3
+# Blocks of consecutive lines are dealt out by hash, so it takes many to fill partitions evenly.
+_BLOCKS_PER_PARTITION = 32
 
 
 def split_large_export(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
@@ -31,11 +33,9 @@ def split_large_export(spark: SparkSession, path: str, first_id: int = 1) -> Dat
     lines = number_in_file_order(scan, "line_no")
     spans = materialize(_quoted_spans(lines))
     files = materialize(_describe_files(list_exports(spark, path, first_id), lines, spans))
-    records = number_rows(_records(lines, spans, files), ["line_no"], "position")
+    records = _records(materialize(_placed(lines, spans, files)))
     layouts = materialize(_layouts(files, records))
 
-    if leaves_cores_idle(scan):
-        records = records.repartition(task_count(scan), F.expr("position div 256"))
     split = lookup(records, layouts.where("header_fault IS NULL"), ["file_id"], "inner").selectExpr(
         "*", "position - header_position AS record_no", f"{grammar.cells_of('text')} AS cells"
     )
@@ -87,21 +87,43 @@ def _describe_files(listing: DataFrame, lines: DataFrame, spans: DataFrame) -> D
     return described.fillna({"readable": True})
 
 
-def _records(lines: DataFrame, spans: DataFrame, files: DataFrame) -> DataFrame:
-    """Each record's ``text`` and first ``line_no``. One that never ends gets just that line."""
-    members = spans.selectExpr("first_line", "explode(sequence(first_line, last_line)) AS line_no")
-    placed = (
+def _placed(lines: DataFrame, spans: DataFrame, files: DataFrame) -> DataFrame:
+    """Each line with its span's ``first_line``, and as ``place`` the records begun in its block.
+
+    This is the only shuffle of the whole text. A record that never ends keeps just its first line.
+    """
+    size = lines.count() // (_BLOCKS_PER_PARTITION * shuffle_partitions(lines.sparkSession)) + 1
+    ended = r"if(line_no <=> unended_line, text, concat(text, '\n')) AS text"
+    marks = spans.selectExpr(
+        f"explode(sequence(first_line div {size}, last_line div {size})) AS block",
+        "first_line AS line_no",
+        "first_line",
+        "last_line",
+    )
+    so_far = "OVER (PARTITION BY block ORDER BY line_no, file_id ROWS UNBOUNDED PRECEDING)"
+    in_span = f"if(line_no <= max(last_line) {so_far}, max(first_line) {so_far}, NULL)"
+    return (
         lookup(lines, files, ["file_name"], "inner")
         .where("open_line IS NULL OR line_no <= open_line")
-        .join(materialize(members), "line_no", "left")
-        .withColumn("text", F.expr(r"if(line_no <=> unended_line, text, concat(text, '\n'))"))
+        .selectExpr(f"line_no div {size} AS block", "line_no", "file_id", ended)
+        .unionByName(marks, allowMissingColumns=True)
+        .selectExpr("block", "line_no", "file_id", "text", f"{in_span} AS first_line")
+        .where(r"text IS NOT NULL AND (first_line IS NOT NULL OR text NOT IN ('', '\n', '\r\n'))")
+        .selectExpr("*", f"count_if(line_no = coalesce(first_line, line_no)) {so_far} AS place")
     )
-    single = placed.where("first_line IS NULL").select("file_id", "line_no", "text")
+
+
+def _records(placed: DataFrame) -> DataFrame:
+    """Each record's ``text``, and its ``position`` among the records of all files."""
+    single = placed.where("first_line IS NULL").select("file_id", "block", "place", "text")
+    start = (F.min_by(name, "line_no") for name in ("block", "place"))
     joined = F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '')")
-    several = placed.where("first_line IS NOT NULL").groupBy("file_id", "first_line").agg(joined)
+    several = placed.where("first_line IS NOT NULL").groupBy("file_id", "first_line")
+    several = several.agg(*start, joined).drop("first_line").toDF(*single.columns)
+    records = single.union(materialize(several))
     line_end = r"if(endswith(text, '\r\n'), 2, int(endswith(text, '\n')))"
     bare = F.expr(f"left(text, length(text) - {line_end})")
-    return single.union(several).where(r"text NOT IN ('', '\n', '\r\n')").withColumn("text", bare)
+    return number_across_ranges(records, "block", "place", "position").withColumn("text", bare)
 
 
 def _layouts(files: DataFrame, records: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from staylake.sources.json_lines import parse_lines
 from staylake.sources.large_csv import split_large_export
 from tests.builders import HEADER, csv_text, exports, frame
 from tests.comparing import sorted_tuples
+from tests.measuring import costs
 
 RECORD = csv_text({}).splitlines()[1]
 FAULTS = {
@@ -131,6 +132,16 @@ def test_both_readers_understand_every_file_alike(spark, tmp_path, as_if_large):
     assert sorted_tuples(large) == small and len(small) > len(names)
 
 
+def test_the_text_of_a_large_export_is_shuffled_once(spark, tmp_path):
+    chance, file = random.Random(4), tmp_path / "export.csv"
+    names = [chance.randbytes(500).hex() + "\n" * (number % 50 == 0) for number in range(1000)]
+    file.write_bytes(csv_text(*({"name": name} for name in names)).encode())
+    with costs(spark) as cost:
+        sound = Staging.of(split_large_export(spark, str(file))).records
+        assert sorted_tuples(sound, "record_no", "name") == list(enumerate(names, 1))
+    assert 0 < cost.shuffled_bytes < 1.5 * file.stat().st_size
+
+
 def restored(spark, *bodies):
     lines = frame(spark, [{"line_no": n, "body": b} for n, b in enumerate(bodies)], DUMP_LINES)
     parsed = flatten(parse_lines(lines, DOCUMENT))
