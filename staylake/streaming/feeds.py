@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from staylake.session import shuffle_partitions, task_count
 from staylake.streaming.job import StreamJob
 
+# A task sorts all that a batch asks of its part of the state, which can be a kilobyte a row.
+ROWS_PER_PARTITION = 250_000
+
 
 def watch(
     spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int | None = None
@@ -31,9 +35,13 @@ def backfill(job: StreamJob, rows: DataFrame, order: str, deliveries: int = 2) -
 
     The rows land in the job's inbox in deliveries of about equal size. The stream stops after
     each one and resumes from its checkpoint, so a failure costs one delivery's work at most.
+
+    Spark never splits a stream's partitions later, so there is one for every ``ROWS_PER_PARTITION``
+    rows, however well these compress and however few partitions the session's shuffles have.
     """
     inbox = f"{job.path}/inbox"
     partitions = min(task_count(rows), shuffle_partitions(job.spark))
+    partitions = max(partitions, ceil(rows.count() / ROWS_PER_PARTITION))
     for number, delivery in enumerate(split_in_order(rows, order, deliveries)):
         delivery.write.parquet(f"{inbox}/{number:06d}")
         job.start(watch(job.spark, inbox, rows.schema), partitions=partitions).awaitTermination()

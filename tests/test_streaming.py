@@ -13,7 +13,7 @@ from staylake.schemas import RECORDS
 from staylake.sources.catalog import read_table
 from staylake.sources.models import CollectionStore, StarStore
 from staylake.streaming import answers, events, loads
-from staylake.streaming.feeds import split_in_order, watch
+from staylake.streaming.feeds import backfill, split_in_order, watch
 from tests.awkward_data import awkward_tables, write_tables
 from tests.builders import day, records
 from tests.comparing import assert_same_rows, run_duckdb, sorted_tuples, tuples
@@ -207,3 +207,11 @@ def test_a_backlog_can_be_taken_in_small_batches(spark, tmp_path):
         records(spark, {"id": number}, first=number).write.mode("append").parquet(inbox)
     job.start(watch(spark, inbox, RECORDS, batch_bytes=1), partitions=1).awaitTermination()
     assert job.result().count() == len(job.output.log.batches()) == 2
+
+
+def test_a_backfill_spreads_its_state_by_the_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("staylake.streaming.feeds.ROWS_PER_PARTITION", 3, raising=False)
+    job = loads.MergeHosts(str(tmp_path / "job"), StarStore(spark, str(tmp_path)).hosts)
+    claims = records(spark, *({"host_id": number} for number in range(31)))
+    assert backfill(job, claims, "src_order", deliveries=1).count() == 31
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 11
