@@ -15,7 +15,8 @@ def ascii_lower(text: str) -> Column:
 
 def words(text: str) -> Column:
     """The runs of letters and digits in the whole text, lower-cased; none for null."""
-    return F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    lowered = F.coalesce(ascii_lower(text), F.lit(""))
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def month_of_date(text: str) -> Column:
