@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import string
+from itertools import product
 
 import pytest
 
@@ -160,6 +161,34 @@ def test_evenly_spread_edits_are_found_by_a_filter_of_any_size(spark, monkeypatc
     assert by_id(found, "removed_lines") == [[], [0]] * (len(texts) // 2)
 
 
+def test_large_filters_stay_on_the_executors(spark, as_if_large):
+    chance = random.Random(8)
+    texts = ["".join(chance.choices(string.ascii_lowercase, k=2000)) for _ in range(2000)]
+    with costs(spark) as cost:
+        found = remove_repeated_lines(numbered(spark, [*texts, texts[0][9:]]))
+        assert by_id(found, "removed_lines") == [*[[]] * len(texts), [0]]
+    assert max(stage.resultSize() for stage in cost.stages) < sum(map(len, texts)) / 16
+
+
+@pytest.mark.parametrize("zones", [3, 8])
+def test_a_segment_is_found_however_far_it_moves_out_of_its_zone(spark, monkeypatch, zones):
+    monkeypatch.setattr(edit_join, "_MOST_ZONES", zones)
+    monkeypatch.setattr(edit_join, "_ZONE_CHARS", 1)
+    chance, texts = random.Random(zones), []
+    for size in range(16, 400, 5):
+        n_edits = size // 16
+        for whole, before, after in product(range(n_edits + 1), *[("", "#", "#{}")] * 2):
+            letters = chance.choices(f"{string.ascii_lowercase}é🌿", k=size)
+            origin = "".join(letters)
+            for part in set(range(n_edits + 1)) - {whole}:
+                at = part * size // (n_edits + 1) + 2
+                letters[at] = (before if part < whole else after).format(letters[at])
+            if len(changed := "".join(letters)) >= size:
+                texts += chance.sample([origin, changed], 2)
+    found = remove_repeated_lines(numbered(spark, texts))
+    assert by_id(found, "removed_lines") == [[], [0]] * (len(texts) // 2)
+
+
 def test_pieces_prove_close_texts_close_and_no_others(spark):
     chance = random.Random(7)
     origins = [prose(chance, 12)[: chance.randrange(600)] for _ in range(100)]
