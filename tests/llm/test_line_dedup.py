@@ -197,3 +197,20 @@ def test_pieces_prove_close_texts_close_and_no_others(spark):
     rows = table(spark, pairs, "a string, b string").selectExpr("*", "levenshtein(a, b) AS exact")
     proofs = (close_by_pieces("a", "b", allowed) for allowed in ("exact - 1", "4 * exact"))
     assert set(map(tuple, rows.selectExpr(*proofs).collect())) == {(False, True)}
+
+
+def test_a_crowd_of_near_copies_is_not_paired_under_its_rarer_segments(spark, monkeypatch):
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    compared, verified = [], edit_join._verified
+    monkeypatch.setattr(edit_join, "_verified", counted)
+    monkeypatch.setattr(edit_join, "BUCKET_LINES", 350)
+    origin = "".join(random.Random(9).choices(string.ascii_lowercase, k=240))
+    texts = [f"{origin[:at]}{mark}{origin[at:]}" for at in range(40, 240) for mark in ("#", "##")]
+    # With another start, these two meet the crowd only under the segments that few of it share.
+    texts = [f"{'A' * 9}{origin[9:]}", *texts, f"{origin[:9]}{'B' * 9}{origin[18:]}"]
+    found = remove_repeated_lines(numbered(spark, texts))
+    assert by_id(found, "removed_lines") == [[], *[[0]] * (len(texts) - 1)]
+    assert sum(compared) < 25 * len(texts)
