@@ -9,7 +9,7 @@ from itertools import product
 
 import pytest
 
-from staylake.llm import bloom, corpus, edit_join
+from staylake.llm import bloom, corpus, edit_distance, edit_join
 from staylake.llm.edit_distance import banded_distance, close_by_pieces, pair_sketch, within_edits
 from staylake.llm.line_dedup import remove_repeated_lines
 from staylake.scratch import materialize
@@ -214,3 +214,62 @@ def test_a_crowd_of_near_copies_is_not_paired_under_its_rarer_segments(spark, mo
     found = remove_repeated_lines(numbered(spark, texts))
     assert by_id(found, "removed_lines") == [[], *[[0]] * (len(texts) - 1)]
     assert sum(compared) < 25 * len(texts)
+
+
+def most_rows_written(cost):
+    return max(stage.shuffleWriteRecords() + stage.outputRecords() for stage in cost.stages)
+
+
+def test_near_copies_that_fill_no_bucket_are_not_listed_in_pairs(spark):
+    origin = "".join(random.Random(10).choices(string.ascii_lowercase, k=70))
+    texts = [f"{origin[:40]}{number:03}{origin[40:]}" for number in range(900)]
+    with costs(spark) as cost:
+        found = remove_repeated_lines(numbered(spark, texts))
+        assert by_id(found, "removed_lines") == [[], *[[0]] * (len(texts) - 1)]
+    assert most_rows_written(cost) < 50 * len(texts)
+
+
+@pytest.mark.parametrize("bucket_lines", [1000, 12])
+def test_families_lose_no_match_within_or_between_them(spark, monkeypatch, bucket_lines):
+    monkeypatch.setattr(edit_join, "BUCKET_LINES", bucket_lines)
+    monkeypatch.setattr(edit_join, "_NEIGHBOURS", 2)
+    monkeypatch.setattr(edit_join, "_TILE_PAIRS", 50)
+    chance, texts = random.Random(bucket_lines), []
+    for size in (30, 63, 79, 126, 158):
+        variants = [prose(chance, 20)[:size]]
+        for _ in range(150):
+            parent = chance.choice(variants[:30])
+            variants.append(mutated(chance, parent, chance.randint(1, size // 9)))
+        texts += [*variants, *(prose(chance)[: size // 8] + variants[0] for _ in range(50))]
+    chance.shuffle(texts)
+    docs = numbered(spark, texts)
+    allowed = "int(least(length(text), length(other)) div 16)"
+    pairs = docs.crossJoin(docs.toDF("earlier", "other"))
+    pairs = pairs.where(f"earlier < doc_id AND abs(length(text) - length(other)) <= {allowed}")
+    close = pairs.where(f"levenshtein(text, other, {allowed}) >= 0")
+    repeats = set(by_id(close, "doc_id"))
+    expected = [[0] * (number in repeats) for number in range(len(texts))]
+    assert by_id(remove_repeated_lines(docs), "removed_lines") == expected
+
+
+def test_a_crowd_without_matches_is_not_listed_in_pairs(spark):
+    chance = random.Random(11)
+    template = "".join(chance.choices(string.ascii_lowercase, k=74))
+    texts = [chr(0x4E00 + number) * 5 + template for number in range(1200)]
+    with costs(spark) as cost:
+        found = remove_repeated_lines(numbered(spark, [*texts, texts[600][:-3]]))
+        assert by_id(found, "text") == [*texts, ""]
+    assert most_rows_written(cost) < 100 * len(texts)
+
+
+def test_ends_prove_distant_texts_distant_and_no_others(spark):
+    chance = random.Random(12)
+    origins = ["".join(chance.choices("abé🌿", k=chance.randrange(60))) for _ in range(500)]
+    pairs = [(text, mutated(chance, text, chance.randrange(12))) for text in origins]
+    cases = [(a, b, edits(a, b), False) for a, b in pairs]
+    passage = prose(chance)
+    cases += [("x" * 9 + passage, "y" * 10 + passage, 8, True)]
+    cases += [(passage + "x" * 10, passage + "y" * 9, 8, True)]
+    rows = table(spark, cases, "a string, b string, allowed int, expected boolean")
+    proof = edit_distance.apart_at_an_end("a", "b", "length(a) - length(b)", "allowed")
+    assert rows.where(f"{proof} != expected").collect() == []
