@@ -273,3 +273,37 @@ def test_ends_prove_distant_texts_distant_and_no_others(spark):
     rows = table(spark, cases, "a string, b string, allowed int, expected boolean")
     proof = edit_distance.apart_at_an_end("a", "b", "length(a) - length(b)", "allowed")
     assert rows.where(f"{proof} != expected").collect() == []
+
+
+@pytest.mark.parametrize("alphabet", ["abcdefghijklmnop", "абвгдежзийклмно🌿"])
+def test_lines_that_share_only_a_frequent_phrase_are_not_paired(spark, monkeypatch, alphabet):
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    def stammer():
+        return "".join(chance.sample(alphabet, 5)) * 12
+
+    compared, verified, chance = [], edit_join._verified, random.Random(13)
+    monkeypatch.setattr(edit_join, "_verified", counted)
+    # Junk lines, made up for the test.
+    texts = [f"{stammer()}{' and so on' * 5}{stammer()}" for _ in range(300)]
+    found = remove_repeated_lines(numbered(spark, [*texts, texts[7][10:]]))
+    assert by_id(found, "text") == [*texts, ""]
+    assert sum(compared) < len(texts)
+
+
+def test_tallies_prove_distant_texts_distant_and_no_others(spark):
+    chance = random.Random(14)
+    origins = ["".join(chance.choices("ab'é🌿", k=chance.randrange(400))) for _ in range(100)]
+    pairs = [(text, mutated(chance, text, chance.randrange(12))) for text in origins]
+    cases = [(a, b, edits(a, b), False) for a, b in pairs]
+    for size, (more, allowed) in product(range(130), [("ééé", 2), ("ééé", 3), ("", 2), ("", 3)]):
+        cases += [("🌿" * (size + 3), "🌿" * size + more, allowed, allowed < 3)]
+    letters = [letter.encode() for letter in "ab'é🌿"]
+    tallies = (f"{edit_distance.letter_tally(text, letters)} AS of_{text}" for text in "ab")
+    rows = table(spark, cases, "a string, b string, allowed int, expected boolean")
+    rows = rows.selectExpr("*", "length(a) - length(b) AS longer_by", *tallies)
+    words = rows.schema["of_a"].dataType.names
+    proof = edit_distance.apart_by_tallies("of_a", "of_b", words, "longer_by", "allowed")
+    assert rows.where(f"{proof} != expected").collect() == []
