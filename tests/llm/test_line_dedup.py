@@ -307,3 +307,18 @@ def test_tallies_prove_distant_texts_distant_and_no_others(spark):
     words = rows.schema["of_a"].dataType.names
     proof = edit_distance.apart_by_tallies("of_a", "of_b", words, "longer_by", "allowed")
     assert rows.where(f"{proof} != expected").collect() == []
+
+
+def test_a_family_is_searched_by_many_tasks(spark, as_if_large, monkeypatch):
+    def measured(*arguments):
+        with costs(spark) as cost:
+            found = matched(*arguments)
+        tasks.append(cost.stages[0].numTasks())
+        return found
+
+    tasks, matched = [], edit_join._matched
+    monkeypatch.setattr(edit_join, "_matched", measured)
+    template = "".join(random.Random(15).choices(string.ascii_lowercase, k=74))
+    texts = [chr(0x4E00 + number) * 5 + template for number in range(300)]
+    assert by_id(remove_repeated_lines(numbered(spark, texts)), "text") == texts
+    assert min(tasks) > 1
