@@ -322,3 +322,24 @@ def test_a_family_is_searched_by_many_tasks(spark, as_if_large, monkeypatch):
     texts = [chr(0x4E00 + number) * 5 + template for number in range(300)]
     assert by_id(remove_repeated_lines(numbered(spark, texts)), "text") == texts
     assert min(tasks) > 1
+
+
+def test_a_further_pass_adds_few_steps(spark, monkeypatch):
+    def counted(rows):
+        stored.append(rows.columns)
+        return materialize(rows)
+
+    def steps(passes):
+        stored.clear()
+        monkeypatch.setattr(edit_join, "_PASSES", passes)
+        monkeypatch.setattr(edit_join, "_FEW_PASSES", passes)
+        found = remove_repeated_lines(numbered(spark, [*texts, *copies]))
+        assert by_id(found, "text") == [*texts, *[""] * len(copies)]
+        return len(stored)
+
+    monkeypatch.setattr(edit_join, "_SMALLEST_PASS_CHARS", 1)
+    monkeypatch.setattr(corpus, "materialize", counted)
+    stored, chance = [], random.Random(16)
+    texts = ["".join(chance.choices(string.ascii_lowercase, k=k)) for k in (200, 210, 220) * 100]
+    copies = [text[10:] for text in texts[1:3]]
+    assert steps(3) - steps(1) == 2 * 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -82,3 +83,15 @@ def test_sequences_give_back_every_document(spark):
     assert all(piece.doc_tokens == len(restored[piece.doc_id]) for piece in rows)
     assert {row.context for row in sequences.values()} == {512, 1024, 2048}
     assert sum(sum(row.piece_lengths) < row.context for row in sequences.values()) <= 3
+
+
+def test_the_vocabulary_is_built_only_where_texts_are_encoded(spark):
+    docs = numbered(spark, ["A few words."])
+    tracemalloc.start()
+    try:
+        pieces = pack_documents(docs, default_tokenizer_path(), 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pieces.count() == 1
+    assert peak < 5 * os.path.getsize(default_tokenizer_path())
