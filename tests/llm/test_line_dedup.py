@@ -343,3 +343,20 @@ def test_a_further_pass_adds_few_steps(spark, monkeypatch):
     texts = ["".join(chance.choices(string.ascii_lowercase, k=k)) for k in (200, 210, 220) * 100]
     copies = [text[10:] for text in texts[1:3]]
     assert steps(3) - steps(1) == 2 * 2
+
+
+def test_a_passage_shared_at_a_distant_place_is_not_joined(spark, monkeypatch):
+    def counted(postings):
+        joined.append(postings.count())
+        return pool_keys(postings)
+
+    def letters():
+        return "".join(chance.choices(string.ascii_lowercase, k=200))
+
+    joined, pool_keys, chance = [], edit_join.pool_keys, random.Random(17)
+    monkeypatch.setattr(edit_join, "pool_keys", counted)
+    passages = [letters() for _ in range(200)]
+    texts = [text for passage in passages for text in (passage + letters(), letters() + passage)]
+    found = remove_repeated_lines(numbered(spark, [*texts, texts[0][20:]]))
+    assert by_id(found, "text") == [*texts, ""]
+    assert 0 < sum(joined) < 2 * len(texts)
